@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` uses it.
+    """Evaluate ``value`` once for all of ``body``; Spark shares nothing inside array functions."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
 
-    Spark shares no subexpressions inside array functions, nor between a pushed-down filter and
-    the projection that it came from.
+def once(value: Column) -> Column:
+    """A costly value as a generator of exactly one row, which must be a column of its own.
+
+    Spark copies a plain expression into every filter that uses it. It pushes no filter through
+    a generator, so the value is computed once per row.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.explode_outer(F.array(value))
 
 
 def distinct_values(values: Column) -> Column:

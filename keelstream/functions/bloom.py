@@ -101,23 +101,37 @@ def _positions(key: Column, item: Column, hashes: Column, word_count: Column) ->
 
 
 def _words(key: Column, items: Column, hashes: Column, word_count: Column) -> Column:
-    """The bit array of the items as 64-bit words, in the time that one sort takes.
+    """The bit array of the items as 64-bit words. Most filters need just one."""
+    return let(
+        F.flatten(F.transform(items, lambda item: _positions(key, item, hashes, word_count))),
+        lambda bits: F.when(word_count == 1, F.array(_one_word(bits))).otherwise(
+            _many_words(bits, word_count)
+        ),
+    )
+
+
+def _one_word(bits: Column) -> Column:
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        bits,
+        F.lit(0).cast("long"),
+        lambda word, bit: word.bitwiseOR(F.call_function("shiftleft", one, _place_in_word(bit))),
+    )
+
+
+def _many_words(bits: Column, word_count: Column) -> Column:
+    """Group the bits by word in the time that one sort takes.
 
     Bit ``p`` is written as the odd number ``2p + 1`` and each word boundary as an even number.
     Once both are sorted together, the bits of a word are those between two boundaries.
     """
-    bits = F.flatten(F.transform(items, lambda item: _positions(key, item, hashes, word_count)))
     stride = F.lit(2 * _WORD_BITS).cast("long")
     boundaries = F.sequence(F.lit(0).cast("long"), word_count * stride, stride)
 
-    def set_bit(word: Column, mark: Column) -> Column:
-        place = _place_in_word(F.shiftright(mark, 1))
-        return word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
     def pack(marks: Column) -> Column:
         def word_between(start: Column, end: Column) -> Column:
             inside = F.slice(marks, start + 2, end - start - 1)
-            return F.aggregate(inside, F.lit(0).cast("long"), set_bit)
+            return _one_word(F.transform(inside, lambda mark: F.shiftright(mark, 1)))
 
         return let(
             F.array_compact(F.transform(marks, lambda mark, at: F.when(mark % 2 == 0, at))),

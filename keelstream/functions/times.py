@@ -97,4 +97,4 @@ def parse_status(text: Column, parsed: Column) -> Column:
 
 
 def _to_milliseconds(zoned_text: Column) -> Column:
-    return F.regexp_replace(zoned_text, r"(\.\d{3})\d+", "$1").try_cast("timestamp_ltz")
+    return F.timestamp_millis(F.unix_millis(zoned_text.try_cast("timestamp_ltz")))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.functions.times import utc
 from keelstream.operators import devices, postbacks, replies
 from keelstream.options import OptionError, Options
 from keelstream.schemas import INSTALLS, conform
+from keelstream.sinks import key_value
 from keelstream.sinks.device_store import DeviceStore
 from keelstream.sources.log import LogSource
 from keelstream.streaming.consumer import Batch, Consumer, Continuity
@@ -54,10 +54,7 @@ def load_install_history(source: DataFrame, options: Mapping[str, Any]) -> RunRe
     All four options are required, so that repeating a run gives the same store.
     """
     options = Options(options).require("start", "end", "now", "store")
-    try:
-        start, end, now = (utc(options[name]) for name in ("start", "end", "now"))
-    except ValueError as error:
-        raise OptionError(f"start, end and now must be ISO 8601 times: {error}") from error
+    start, end, now = map(options.instant, ("start", "end", "now"))
     if end < start:
         raise OptionError("end lies before start")
     store = DeviceStore(Folder(source.sparkSession, options["store"]))
@@ -80,6 +77,7 @@ def merge_range(
     rows = postbacks.in_range(conform(source, INSTALLS), start, end)
     version = store.version()
     merged = devices.merge(store.read(), devices.per_device(postbacks.installs(rows)), now)
+    merged = merged.withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
 
     calls, new_apps = (F.coalesce(F.sum(name), F.lit(0)) for name in ("calls", "new_apps"))
     counters = Observation()
@@ -110,7 +108,7 @@ def stream_install_history(
     """
     options = Options({"continuity": Continuity.UNCHECKED.value, **options}).require("store")
     store = DeviceStore(Folder(spark, options["store"]))
-    fixed_now = utc(options["now"]) if "now" in options else None
+    fixed_now = options.instant("now") if "now" in options else None
 
     def add(batch: Batch) -> None:
         events = postbacks.installs(postbacks.parse_events(batch.rows))
@@ -141,3 +139,22 @@ def redrive(attempts: DataFrame, store: DeviceStore, failed_calls: Folder) -> Da
         F.col("new_apps").alias("added_apps"),
         F.greatest("expires_at", "stored_expiry").alias("expires_at"),
     )
+
+
+def export(store: DeviceStore, options: Mapping[str, Any]) -> dict[str, int]:
+    """Send the store to the key-value server at ``url``; count the calls that succeeded or failed.
+
+    The outcome of every call is written to the new folder ``outcomes``. ``connections``,
+    ``callsPerSecond`` and ``maxAttempts`` are optional.
+    """
+    options = Options(options).require("url", "outcomes")
+    outcomes = key_value.send(
+        key_value.store_commands(store.read()),
+        key_value.connector(options["url"]),
+        connections=options.positive("connections") or key_value.CONNECTIONS,
+        calls_per_second=options.positive("callsPerSecond"),
+        max_attempts=options.positive("maxAttempts") or key_value.MAX_ATTEMPTS,
+    )
+    written = Folder(outcomes.sparkSession, options["outcomes"]).write(outcomes)
+    succeeded = F.count_if(F.col("error").isNull()).alias("succeeded")
+    return written.agg(succeeded, F.count("error").alias("failed")).first().asDict()

@@ -6,7 +6,7 @@ in, so the cost does not multiply by the number of groups that read a topic.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelstream.operators.records import (
@@ -45,15 +45,14 @@ def offset_documents(saved: DataFrame, *by: str) -> DataFrame:
     Topics and partitions are sorted, so that equal positions give equal text.
     """
 
-    def sorted_map(key: str, value: str):
-        return F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, value))))
+    def entries(key: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, value)))
 
     per_topic = saved.groupBy(*by, "topic").agg(
-        F.sort_array(F.collect_list(F.struct("partition", "next_offset"))).alias("offsets")
-    )
-    document = F.transform_values(
-        sorted_map("topic", "offsets"), lambda _, offsets: F.map_from_entries(offsets)
+        entries("partition", "next_offset").alias("offsets")
     )
+    topics = F.map_from_entries(entries("topic", "offsets"))
+    document = F.transform_values(topics, lambda _, offsets: F.map_from_entries(offsets))
     return per_topic.groupBy(*by).agg(
         F.to_json(document).alias("starting_offsets"),
         F.count("*").alias("topic_count"),
@@ -71,15 +70,19 @@ def starting_positions(groups: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
-def trigger_shares(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFrame:
-    """Share each group's cap per trigger among its partitions, in proportion to their backlog.
+def proportional_share(cap: Column, total_backlog: Column) -> Column:
+    """A partition's part of a cap, in proportion to its ``backlog``.
 
-    Every partition with a backlog gets at least one offset, so that none starves.
+    The part is rounded down exactly, but is at least one so that no partition starves.
     """
-    backlog = F.col("backlog").cast("decimal(19, 0)")
-    cap = F.greatest("max_offsets_per_trigger", F.lit(1)).cast("decimal(19, 0)")
-    total = F.sum(backlog).over(Window.partitionBy("group_id"))
-    share = F.least(F.greatest(F.call_function("div", cap * backlog, total), F.lit(1)), "backlog")
+    share = F.call_function("div", cap.cast("decimal(19, 0)") * F.col("backlog"), total_backlog)
+    return F.least(F.greatest(share, F.lit(1)), "backlog")
+
+
+def trigger_shares(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFrame:
+    """The offsets that each group's next trigger takes from each partition with a backlog."""
+    total = F.sum(F.col("backlog").cast("decimal(19, 0)")).over(Window.partitionBy("group_id"))
+    share = proportional_share(F.col("max_offsets_per_trigger"), total)
     return (
         subscribed_offsets(saved, groups)
         .join(log_bounds(rows), PARTITION)

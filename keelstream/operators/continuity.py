@@ -13,27 +13,34 @@ from keelstream.operators.skew import with_preceding
 
 MISSING, GAP, OVERLAP = "missing", "gap", "overlap"
 
+_MISPLACEMENT = f"""CASE WHEN from_offset > saved_offset THEN '{GAP}'
+                         WHEN from_offset < saved_offset THEN '{OVERLAP}' END"""
+
 
 def misplacement() -> Column:
     """'gap' or 'overlap' where ``from_offset`` differs from ``saved_offset``, else null."""
-    start, saved = F.col("from_offset"), F.col("saved_offset")
-    return F.when(start > saved, GAP).when(start < saved, OVERLAP)
+    return F.expr(_MISPLACEMENT)
 
 
-def advance(position: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Compare one batch's ranges with a consumer's position, one row per partition of either.
+def advance(position: DataFrame, rows: DataFrame) -> DataFrame:
+    """Compare one batch with a consumer's position, giving one row per partition of either.
 
     ``saved_offset`` is the position before the batch and ``next_offset`` the position after it,
-    which never moves back. ``fault`` names the break in continuity, if there is one.
+    which never moves back. ``fault`` names the break in continuity, if there is one, and
+    ``checksum`` stands for the offsets delivered.
     """
-    saved = position.select(*PARTITION, F.col("next_offset").alias("saved_offset"))
-    topic_has_rows = F.count("from_offset").over(Window.partitionBy("topic")) > 0
-    missing = F.col("from_offset").isNull() & topic_has_rows
-    return ranges.join(saved, PARTITION, "full").withColumns(
-        {
-            "fault": F.when(missing, MISSING).otherwise(misplacement()),
-            "next_offset": F.greatest("next_offset", "saved_offset"),
-        }
+    ranges = rows.groupBy(*PARTITION).agg(
+        F.expr("max(batch_no) AS batch_no"),
+        F.expr("min(offset) AS from_offset"),
+        F.expr("max(offset) AS to_offset"),
+        F.expr("sum(hash(offset)) AS checksum"),
+    )
+    saved = position.selectExpr(*PARTITION, "next_offset AS saved_offset")
+    is_missing = "from_offset IS NULL AND count(from_offset) OVER (PARTITION BY topic) > 0"
+    return ranges.join(saved, PARTITION, "full").selectExpr(
+        "*",
+        "greatest(to_offset + 1, saved_offset) AS next_offset",
+        f"if({is_missing}, '{MISSING}', {_MISPLACEMENT}) AS fault",
     )
 
 

@@ -51,14 +51,6 @@ def per_device(calls: DataFrame) -> DataFrame:
     )
 
 
-def combine(versions: DataFrame) -> DataFrame:
-    """Unite the few rows that separate writes have left for each key."""
-    return versions.groupBy("store_key").agg(
-        distinct_values(F.flatten(F.collect_list("apps"))).alias("apps"),
-        F.max("expires_at").alias("expires_at"),
-    )
-
-
 def compare(updates: DataFrame, stored: DataFrame, how: str = "left") -> DataFrame:
     """Put each key's stored state beside its :func:`per_device` update.
 

@@ -1,6 +1,7 @@
 """Per-device membership filters, which answer lookups without the lists of apps."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from keelstream.operators.lookups import PAIR, keyed
 from keelstream.operators.skew import salted_join
 
 
+@cache
 def new_filter() -> Column:
     """A filter over the non-null ``apps`` of a row's key."""
     return bloom.build(F.col("store_key"), distinct_values(F.col("apps")))

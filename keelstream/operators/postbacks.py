@@ -1,12 +1,13 @@
 """Reported app installs, as warehouse rows (postbacks) or as JSON events from the log."""
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelstream.functions import json
-from keelstream.functions.arrays import let
+from keelstream.functions.arrays import once
 from keelstream.functions.text import decode_utf8
 from keelstream.functions.times import (
     SECONDS_PER_DAY,
@@ -24,9 +25,7 @@ HORIZON_SECONDS = 31_536_000
 
 LOAD_DELAY_SECONDS = 3_600
 INCOMPLETE_VERDICTS = ["no_timestamp", "no_device", "no_app"]
-EVENT_MEMBERS = (
-    "dev_id: variant, advertiser_app_store_id: variant, timestamp: variant, country: variant"
-)
+EVENT_MEMBERS = ["dev_id", "advertiser_app_store_id", "timestamp", "country"]
 
 
 def store_key() -> Column:
@@ -143,35 +142,29 @@ def to_documents(postbacks: DataFrame) -> DataFrame:
 
 def parse_events(rows: DataFrame) -> DataFrame:
     """Read log rows as postbacks. A row that is none has an ``error`` and null fields."""
-
-    def fields(event: Column) -> Column:
-        device = json.as_string(event["dev_id"])
-        app = json.as_string(event["advertiser_app_store_id"])
-        return F.struct(
-            event.isNotNull().alias("well_formed"),
-            device.alias("dev_id"),
-            app.alias("advertiser_app_store_id"),
-            parse_rfc3339(json.as_string(event["timestamp"])).alias("timestamp"),
-            json.as_string(event["country"]).alias("country"),
-        )
-
-    text = decode_utf8(F.col("value"))
-    # Filters are not pushed through a generator, so each value is parsed exactly once.
-    parsed = F.inline(F.array(let(json.parse_object(text, EVENT_MEMBERS), fields)))
+    events = rows.select(*PLACE, "batch_no", "value")
+    for columns in _event_steps():
+        events = events.withColumns(columns)
+    return events.drop("value", "event")
+
+
+@cache
+def _event_steps() -> list[dict[str, Column]]:
+    """Built once, since composing them takes longer than running a small micro-batch."""
+    value = F.col("value")
+    event = json.parse_object(value, ", ".join(f"{name}: variant" for name in EVENT_MEMBERS))
+    members = {name: json.as_string(F.col("event")[name]) for name in EVENT_MEMBERS}
+    members["timestamp"] = once(parse_rfc3339(members["timestamp"]))
     error = (
-        F.when(~F.col("well_formed"), "not one well-formed JSON object")
+        F.when(F.col("event").isNull(), "not one well-formed JSON object")
         .when(F.col("dev_id").isNull(), "dev_id is not a string")
         .when(F.col("advertiser_app_store_id").isNull(), "advertiser_app_store_id is not a string")
         .when(F.col("timestamp").isNull(), "timestamp is not a real time with a zone")
     )
-    members = ["dev_id", "advertiser_app_store_id", "timestamp", "country"]
-    return rows.select(*PLACE, "batch_no", "value", parsed).select(
-        *PLACE,
-        "batch_no",
-        *(F.when(error.isNull(), F.col(name)).alias(name) for name in members),
-        error.alias("error"),
-        F.when(error.isNotNull(), text).alias("rejected_text"),
-    )
+    accepted = F.col("error").isNull()
+    outcome = {name: F.when(accepted, F.col(name)) for name in EVENT_MEMBERS}
+    outcome["rejected_text"] = F.when(~accepted, decode_utf8(value))
+    return [{"event": event}, members, {"error": error}, outcome]
 
 
 def event_records(rows: DataFrame, countries: DataFrame) -> DataFrame:

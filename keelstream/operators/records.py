@@ -82,9 +82,8 @@ def mark_unread(rows: DataFrame, position: DataFrame) -> DataFrame:
     ``position`` has one row per partition. Spark broadcasts it if its files are small enough,
     and otherwise shuffles the rows and splits any partition that is too large for one task.
     """
-    floors = position.select(*PARTITION, F.col("next_offset").alias("_floor"))
-    unread = F.col("_floor").isNull() | (F.col("offset") >= F.col("_floor"))
-    return rows.join(floors, PARTITION, "left").withColumn("unread", unread).drop("_floor")
+    marked = rows.join(position.select(*PARTITION, "next_offset"), PARTITION, "left")
+    return marked.selectExpr("* EXCEPT (next_offset)", "(offset < next_offset) IS NOT TRUE AS unread")
 
 
 def unread(rows: DataFrame, position: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Job settings whose names ignore case."""
 
 from collections.abc import Iterator, Mapping
+from datetime import datetime
 from typing import Any
 
+from keelstream.functions.times import utc
+
 
 class OptionError(ValueError):
     """A job cannot start because a setting is missing or unreadable."""
@@ -51,6 +54,14 @@ class Options(Mapping[str, str]):
         """A true or false option; false if it is not set."""
         return self.choice(name, ["true", "false"], "false") == "true"
 
+    def instant(self, name: str) -> datetime:
+        """A required ISO 8601 time; without a zone it is in UTC."""
+        text = self.require(name)[name]
+        try:
+            return utc(text)
+        except ValueError as error:
+            raise OptionError(f"{name} must be an ISO 8601 time, not {text!r}") from error
+
     def positive(self, name: str) -> int | None:
         """A whole number of at least one; None if it is not set."""
         if name not in self:

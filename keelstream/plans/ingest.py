@@ -1,52 +1,30 @@
 """The reliable consumer at work on the recorded log, one micro-batch per recorded batch."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.jobs.archive import TRIGGER_INTERVAL, archive_topics
 from keelstream.operators.continuity import GAP
-from keelstream.operators.records import PARTITION, PLACE, value_bytes
+from keelstream.operators.records import PARTITION, PLACE, offset_ranges, value_bytes
 from keelstream.plans.settings import (
     INSTALLS,
     STATUSES,
     consumer_options,
     copy_offsets,
     offset_store,
+    until_broken,
 )
 from keelstream.schemas import ARCHIVED_RECORDS, LONG, TOPIC_RECORDS, schema_of
-from keelstream.session import run_folder
-from keelstream.sources.log import RecordedLog
+from keelstream.session import run_folder, session_options
+from keelstream.sources.log import KafkaLog, RecordedLog
 from keelstream.sources.tables import load
-from keelstream.streaming.consumer import (
-    INCIDENTS,
-    Batch,
-    Consumer,
-    Continuity,
-    ContinuityError,
-    Listener,
-    Stage,
-)
+from keelstream.streaming.consumer import INCIDENTS, Batch, Consumer, Continuity, Listener, Stage
 from keelstream.streaming.drills import Crash, run_with_crashes
 
-log = logging.getLogger(__name__)
-
 _BATCH_SIZES = schema_of(batch_no=LONG, row_count=LONG, null_values=LONG, characters=LONG)
 
 
-def until_broken(job: Callable[[], None]) -> int | None:
-    """Run a consumer job; if a broken batch stops it, log why and return that batch's number."""
-    try:
-        job()
-    except ContinuityError as stop:
-        log.error("%s", stop)
-        return stop.batch_no
-    return None
-
-
 def archive_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive statuses and installs from the offsets of group 'archiver'; return the archive."""
     run = run_folder(spark, "archive-topics")
@@ -166,3 +144,33 @@ def custom_batch_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     consumer = Consumer.from_options(spark, options, TRIGGER_INTERVAL)
     until_broken(lambda: consumer.run(source, measure))
     return sizes.read(_BATCH_SIZES)
+
+
+def live_broker_ingest(spark: SparkSession, data_dir: str, group_id: str = "archiver") -> DataFrame:
+    """Ingest a group's topics in batches under its own cap; return each batch's offset ranges.
+
+    The group starts at its saved offsets, or at the latest, and fails if the log has lost any.
+    It catches up with the brokers named in ``spark.keelstream.kafka.bootstrap.servers``. Without
+    that setting the recorded log stands in for them, on a timed trigger.
+    """
+    run = run_folder(spark, "broker-ingest")
+    archive = run / "archive"
+    group = load(spark, data_dir, "consumer_groups").where(F.col("group_id") == group_id).first()
+    if group and group.topics.strip():
+        copy_offsets(run, data_dir)
+        options = session_options(spark) | consumer_options(run, group_id, group.topics)
+        if "kafka.bootstrap.servers" in options:
+            source = KafkaLog(options)
+        else:
+            source = RecordedLog(load(spark, data_dir, "topic_records"), fail_on_data_loss=True)
+        options |= {
+            "path": archive,
+            "keepPlaces": True,
+            "maxOffsetsPerTrigger": max(1, group.max_offsets_per_trigger),
+            "availableNow": not source.ends,
+            "triggerInterval": "100 milliseconds",
+            # The cap can cut a batch at a hole in the offsets, which then looks like a gap.
+            "continuity": Continuity.TOLERANT.value,
+        }
+        archive_topics(spark, source, options)
+    return offset_ranges(archive.read(TOPIC_RECORDS))

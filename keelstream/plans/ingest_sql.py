@@ -1,6 +1,6 @@
 """What the ingest plans return, in DuckDB's SQL."""
 
-from keelstream.plans.shared_sql import DECODED_VALUE, strict_consumers
+from keelstream.plans.shared_sql import DECODED_VALUE, RECORDS, SUBSCRIPTIONS, strict_consumers
 
 _ARCHIVER = strict_consumers("VALUES ('archiver', 'statuses'), ('archiver', 'installs')")
 _HISTORY = strict_consumers("VALUES ('history', 'installs')")
@@ -73,3 +73,19 @@ SELECT batch_no, count(*) AS row_count, count(*) - count(value) AS null_values,
        coalesce(sum(length({DECODED_VALUE})), 0)::BIGINT AS characters
 FROM written GROUP BY batch_no
 """
+
+LIVE_BROKER_INGEST = f"""
+WITH backlog AS (
+    SELECT topic, partition, "offset",
+           row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS ahead,
+           max_offsets_per_trigger::HUGEINT * count(*) OVER (PARTITION BY topic, partition)
+               // count(*) OVER () AS share
+    FROM consumer_groups JOIN ({SUBSCRIPTIONS}) USING (group_id) JOIN ({RECORDS}) USING (topic)
+    LEFT JOIN saved_offsets USING (group_id, topic, partition)
+    WHERE group_id = 'archiver' AND topic <> '' AND (next_offset IS NULL OR "offset" >= next_offset)
+)
+SELECT (ahead // greatest(share, 1))::BIGINT AS batch_no, topic, partition,
+       min("offset") AS from_offset, max("offset") AS to_offset, max("offset") + 1 AS next_offset,
+       count(*) AS row_count
+FROM backlog GROUP BY ALL
+"""

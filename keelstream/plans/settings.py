@@ -1,5 +1,8 @@
 """The clock, topics and consumer set-up that the plans share."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,9 @@ from keelstream.sinks.device_store import DeviceStore
 from keelstream.sinks.offset_store import OffsetStore
 from keelstream.sources.replay import Replay, even_cuts
 from keelstream.sources.tables import load
+from keelstream.streaming.consumer import ContinuityError
+
+log = logging.getLogger(__name__)
 
 # The plans run as of a fixed time, so that their results can be reproduced.
 NOW = utc("2024-02-01")
@@ -54,6 +60,16 @@ def consumer_options(run: Folder, group_id: str, *topics: str) -> dict[str, obje
     }
 
 
+def until_broken(job: Callable[[], None]) -> int | None:
+    """Run a consumer job; if a broken batch stops it, log why and return that batch's number."""
+    try:
+        job()
+    except ContinuityError as stop:
+        log.error("%s", stop)
+        return stop.batch_no
+    return None
+
+
 def arrivals(rows: DataFrame, column: str, run: Folder) -> Replay:
     """``rows`` as a stream of a few large batches, in the order of a time or batch column."""
     return Replay(rows, even_cuts(rows, column), run / "arrivals")

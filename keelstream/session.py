@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.folders import Folder
-from keelstream.options import OptionError
+from keelstream.options import OptionError, Options
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,11 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     )
 
 
+def session_options(spark: SparkSession) -> dict[str, str]:
+    """The job options that were given to Spark as ``--conf spark.keelstream.NAME=VALUE``."""
+    return Options(spark.conf.getAll).under("spark.keelstream.")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The library's home below ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,10 +1,13 @@
 """The per-device store: apps, expiry and a membership filter under each key."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
+from keelstream.functions.arrays import distinct_values
 from keelstream.functions.bloom import FILTER
-from keelstream.operators.devices import combine
 from keelstream.operators.filters import new_filter
 from keelstream.schemas import DEVICE_HISTORY, schema_of
 from keelstream.sinks.keyed_table import KeyedTable
@@ -15,12 +18,27 @@ DEVICE_STORE = schema_of(DEVICE_HISTORY, filter=FILTER)
 class DeviceStore(KeyedTable):
     """An update adds apps to its keys and can only extend their expiry, so it may be repeated.
 
-    Rows are given as (store_key, apps, expires_at); the store keeps each filter in step.
+    Rows are given as (store_key, apps, expires_at) and the store builds their filters. A row
+    whose apps have not changed can bring its ``filter`` along, which saves building it again.
     """
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, DEVICE_STORE, lambda versions: self._typed(combine(versions)))
-        self._filter = new_filter()
+        super().__init__(folder, DEVICE_STORE, _unite)
+
+    def replacing(self, rows: DataFrame, version: int) -> AbstractContextManager[None]:
+        """See :meth:`KeyedTable.replacing`."""
+        return super().replacing(_with_filters(rows.to(DEVICE_STORE)), version)
+
+
+def _unite(versions: DataFrame) -> DataFrame:
+    """Merge a key's rows, of which there is at most one per version since the last snapshot."""
+    united = versions.groupBy("store_key").agg(
+        distinct_values(F.flatten(F.collect_list("apps"))).alias("apps"),
+        F.max("expires_at").alias("expires_at"),
+        F.when(F.count("*") == 1, F.first("filter")).alias("filter"),
+    )
+    return _with_filters(united)
+
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*DEVICE_HISTORY.names, self._filter.alias("filter"))
+def _with_filters(devices: DataFrame) -> DataFrame:
+    return devices.withColumn("filter", F.coalesce("filter", new_filter()))

@@ -7,6 +7,7 @@ arrive in any order, which makes retried tasks harmless.
 
 import time
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
 import pandas as pd
@@ -18,6 +19,8 @@ from keelstream.functions.arrays import distinct_values
 from keelstream.functions.bloom import ERROR_RATE
 
 APPS_PER_CALL = 1_000
+CONNECTIONS = 8
+MAX_ATTEMPTS = 3
 
 _LINE_END = "\r\n"
 
@@ -70,13 +73,22 @@ def write_bulk_files(calls: DataFrame, folder: Folder) -> None:
     encoded.write.text(folder.path, lineSep=_LINE_END)
 
 
+def connector(url: str) -> Callable[[], Any]:
+    """Connects to ``redis://[:password@]host:port/db``. Needs the optional package ``redis``."""
+    try:
+        from redis import Redis
+    except ImportError as error:
+        raise ImportError("sending to a server needs the package redis on all nodes") from error
+    return partial(Redis.from_url, url)
+
+
 def send(
     calls: DataFrame,
     connect: Callable[[], Any],
     *,
-    connections: int = 8,
+    connections: int = CONNECTIONS,
     calls_per_second: int | None = None,
-    max_attempts: int = 3,
+    max_attempts: int = MAX_ATTEMPTS,
     calls_per_pipeline: int = 200,
     retry_pause_seconds: float = 0.5,
 ) -> DataFrame:

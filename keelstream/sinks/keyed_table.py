@@ -63,6 +63,7 @@ class KeyedTable:
         self._changes_per_snapshot = changes_per_snapshot
         self._snapshots = folder / "snapshots"
         self._changes = folder / "changes"
+        self._head = 0
         self._own_version: int | None = None
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -147,10 +148,11 @@ class KeyedTable:
 
     def _versions(self) -> tuple[int, int]:
         """The versions of the newest snapshot and of the newest write; 0 for none."""
-        head = snapshot = max(self._snapshots.numbers(VERSION), default=0)
-        while (self._changes / _part(head + 1)).exists():
-            head += 1
-        return snapshot, head
+        snapshot = max(self._snapshots.numbers(VERSION), default=0)
+        self._head = max(self._head, snapshot)
+        while (self._changes / _part(self._head + 1)).exists():
+            self._head += 1
+        return snapshot, self._head
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The table's columns with the table's types, null where ``rows`` has none."""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.operators.consumers import offset_documents
-from keelstream.operators.records import PARTITION, log_bounds, unread
+from keelstream.operators.consumers import data_loss, offset_documents, proportional_share
+from keelstream.operators.records import PARTITION, first_deliveries, log_bounds, unread
+from keelstream.operators.skew import with_preceding
 from keelstream.options import Options
 from keelstream.schemas import TOPIC_RECORDS, conform
 from keelstream.sources.replay import Replay
@@ -46,30 +47,63 @@ class LogSource(Protocol):
         """
 
 
+class DataLossError(RuntimeError):
+    """The log can no longer serve some saved offsets."""
+
+
 class RecordedLog:
     """A table of log rows, delivered again in the batches of its ``batch_no``.
 
-    Rows before ``first_live_batch`` were in the log before the consumer started, so one that
-    starts at the latest offsets does not get them.
+    A subscription with a cap gets what a broker would give it instead: each record once, in
+    batches that share the cap among the partitions. Rows before ``first_live_batch`` were in the
+    log before the consumer started, so one that starts at the latest offsets does not get them.
     """
 
     ends = True
 
-    def __init__(self, rows: DataFrame, first_live_batch: int | None = None):
+    def __init__(
+        self, rows: DataFrame, first_live_batch: int | None = None, fail_on_data_loss: bool = False
+    ):
         self._rows = conform(rows, TOPIC_RECORDS)
         self._first_live_batch = first_live_batch
+        self._fail_on_data_loss = fail_on_data_loss
 
     def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
         """See :meth:`LogSource.open`."""
         rows, start = self._rows, saved
         if subscription.topics is not None:
             rows = rows.where(F.col("topic").isin(list(subscription.topics)))
+        if self._fail_on_data_loss:
+            _refuse_data_loss(saved, rows)
         if self._first_live_batch is not None and saved.isEmpty():
             is_live = F.col("batch_no") >= self._first_live_batch
             ends = log_bounds(rows.where(~is_live)).withColumnRenamed("log_end", "next_offset")
             scratch.add_once("latest", ends)
             rows, start = rows.where(is_live), (scratch / "latest").read(ends.schema)
-        return Replay(unread(rows, start), F.col("batch_no"), scratch).deliver()
+        rows = unread(rows, start)
+        if subscription.max_offsets_per_trigger:
+            rows = _in_capped_batches(rows, subscription.max_offsets_per_trigger, scratch)
+        return Replay(rows, F.col("batch_no"), scratch).deliver()
+
+
+def _refuse_data_loss(saved: DataFrame, rows: DataFrame) -> None:
+    if lost := data_loss(saved, rows).where(F.col("status") != "ok").first():
+        raise DataLossError(f"the saved offset of {lost.topic}/{lost.partition} is {lost.status}")
+
+
+def _in_capped_batches(rows: DataFrame, cap: int, scratch: Folder) -> DataFrame:
+    backlogs = rows.groupBy(*PARTITION).agg(F.count_distinct("offset").alias("backlog"))
+    total = backlogs.select(F.sum("backlog")).scalar()
+    shares = backlogs.select(*PARTITION, proportional_share(F.lit(cap), total).alias("share"))
+    scratch.add_once("shares", shares)
+    ranked = with_preceding(
+        first_deliveries(rows), PARTITION, ["offset"], like=rows, ahead=(F.sum, F.lit(1))
+    )
+    return (
+        ranked.join((scratch / "shares").read(shares.schema), PARTITION)
+        .withColumn("batch_no", F.expr("coalesce(ahead, 0) div share"))
+        .select(*TOPIC_RECORDS.names)
+    )
 
 
 PartitionLister = Callable[[SparkSession, Mapping[str, str]], Iterable[tuple[str, int]]]

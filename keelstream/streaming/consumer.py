@@ -174,6 +174,12 @@ class _BatchHandler:
         self._sink = sink
         self._listener = listener
         self._is_fatal = F.col("fault").isin(consumer.continuity.fatal_faults)
+        identity = F.xxhash64("group_id", *PARTITION, "saved_offset", "from_offset", "checksum")
+        self._summary = [
+            F.max("batch_no").alias("number"),
+            F.hex(F.bit_xor(identity)).alias("name"),
+            F.count_if(self._is_fatal).alias("faults"),
+        ]
 
     def __call__(self, delivered: DataFrame, batch_id: int) -> None:
         if "batch_no" not in delivered.columns:
@@ -185,19 +191,11 @@ class _BatchHandler:
     def _process(self, marked: DataFrame, batch_id: int) -> None:
         consumer = self._consumer
         rows = marked.where("unread").drop("unread")
-        progress = advance(self._position, _ranges(rows))
-        progress = progress.withColumn("group_id", F.lit(consumer.group_id))
-        identity = F.xxhash64("group_id", *PARTITION, "saved_offset", "from_offset", "checksum")
+        progress = advance(self._position, rows).withColumn("group_id", F.lit(consumer.group_id))
         summary = Observation()
-        observed = progress.observe(
-            summary,
-            F.max("batch_no").alias("batch_no"),
-            F.hex(F.bit_xor(identity)).alias("name"),
-            F.count_if(self._is_fatal).alias("faults"),
-        )
 
         # The new offsets are computed first and take effect only if this block succeeds.
-        with consumer.offsets.updating(observed):
+        with consumer.offsets.updating(progress.observe(summary, *self._summary)):
             number, name, faults = summary.get.values()
             if consumer.incidents:
                 consumer.incidents.add_once(f"batch={batch_id}-{name}", _incidents(marked, progress))
@@ -220,15 +218,6 @@ class _BatchHandler:
         ]
 
 
-def _ranges(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PARTITION).agg(
-        F.max("batch_no").alias("batch_no"),
-        F.min("offset").alias("from_offset"),
-        (F.max("offset") + 1).alias("next_offset"),
-        F.sum(F.hash("offset")).alias("checksum"),
-    )
-
-
 def _incidents(marked: DataFrame, progress: DataFrame) -> DataFrame:
     """A batch's gaps and overlaps, and per partition the distinct rows dropped as already read."""
     misplaced = progress.where(F.col("fault") != MISSING).withColumnRenamed("fault", "kind")
