@@ -11,19 +11,21 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from keelstream import schemas
 from keelstream.folders import Folder
-from keelstream.jobs import install_history
-from keelstream.jobs.archive import archive_topics
+from keelstream.jobs import archive, install_history, offsets
 from keelstream.jobs.followers import upsert_followers
+from keelstream.operators.consumers import offset_documents
 from keelstream.options import OptionError, Options
 from keelstream.plans.catalog import all_plans
-from keelstream.schemas import SchemaError
 from keelstream.session import session_builder, session_options
 from keelstream.sinks.device_store import DeviceStore
+from keelstream.sinks.offset_store import OffsetStore
 from keelstream.sources.database import DatabaseTable, scan_installs
-from keelstream.sources.log import KafkaLog, LogSource, RecordedLog
+from keelstream.sources.log import KafkaLog, LogSource, RecordedLog, Subscription
 from keelstream.streaming.consumer import ContinuityError
 
 log = logging.getLogger("keelstream")
@@ -32,50 +34,102 @@ EXIT_BROKEN_BATCH = 1
 EXIT_REFUSED = 2
 
 
+def _folder(spark: SparkSession, options: Options, name: str) -> Folder:
+    return Folder(spark, options.require(name)[name])
+
+
+def _input(spark: SparkSession, options: Options, name: str, schema: StructType) -> DataFrame:
+    return schemas.conform(spark.read.parquet(options.require(name)[name]), schema)
+
+
 def _log_source(spark: SparkSession, options: Options) -> LogSource:
     if "recordedLog" in options:
-        return RecordedLog(spark.read.parquet(options["recordedLog"]))
+        return RecordedLog(_input(spark, options, "recordedLog", schemas.TOPIC_RECORDS))
     return KafkaLog(options)
 
 
 def _device_store(spark: SparkSession, options: Options) -> DeviceStore:
-    store = DeviceStore(Folder(spark, options.require("store")["store"]))
+    store = DeviceStore(_folder(spark, options, "store"))
     if not store.version():
         raise OptionError(f"there is no store in {store.folder}")
     return store
 
 
+def _group_offsets(store: OffsetStore, options: Options) -> DataFrame:
+    group_id = options.require("kafka.group.id", "topics")["kafka.group.id"]
+    return store.get(group_id, Subscription.from_options(options).topics)
+
+
 def _archive(spark: SparkSession, options: Options) -> None:
-    archive_topics(spark, _log_source(spark, options), options)
+    """append topics to a Parquet archive"""
+    archive.archive_topics(spark, _log_source(spark, options), options)
+
+
+def _compact_archive(spark: SparkSession, options: Options) -> None:
+    """rewrite an archive into a few files per topic"""
+    rows = _input(spark, options, "path", schemas.ARCHIVED_RECORDS)
+    archive.compact(rows, _folder(spark, options, "output"))
 
 
 def _followers(spark: SparkSession, options: Options) -> None:
+    """upsert follower counts from JSON statuses"""
     upsert_followers(spark, _log_source(spark, options), options)
 
 
 def _install_history(spark: SparkSession, options: Options) -> dict:
+    """merge a time range of postbacks into the device store"""
     if options.under("jdbc."):
         warehouse = DatabaseTable.from_options(options)
         source = scan_installs(spark, warehouse, options.instant("start"), options.instant("end"))
     else:
-        source = spark.read.parquet(options.require("postbacks")["postbacks"])
+        source = _input(spark, options, "postbacks", schemas.INSTALLS)
     return asdict(install_history.load_install_history(source, options))
 
 
 def _install_stream(spark: SparkSession, options: Options) -> None:
+    """keep the device store current from JSON install events"""
     install_history.stream_install_history(spark, _log_source(spark, options), options)
 
 
 def _sweep(spark: SparkSession, options: Options) -> dict:
+    """evict the expired keys from the device store"""
     states = install_history.sweep(_device_store(spark, options), options.instant("now"))
     return dict(states.groupBy("state").count().collect())
 
 
 def _export(spark: SparkSession, options: Options) -> dict:
+    """send the device store to a key-value server"""
     return install_history.export(_device_store(spark, options), options)
 
 
+def _show_offsets(spark: SparkSession, options: Options) -> dict:
+    """print a group's saved offsets"""
+    saved = _group_offsets(OffsetStore.from_options(spark, options), options)
+    return json.loads(offset_documents(saved).first().starting_offsets)
+
+
+def _reset_offsets(spark: SparkSession, options: Options) -> None:
+    """forget a group's saved offsets"""
+    store = OffsetStore.from_options(spark, options)
+    store.reset(_group_offsets(store, options))
+
+
+def _seek_offsets(spark: SparkSession, options: Options) -> None:
+    """move a group's saved offsets to a point in time"""
+    store = OffsetStore.from_options(spark, options)
+    rows = _input(spark, options, "recordedLog", schemas.TOPIC_RECORDS)
+    offsets.seek(store, rows, options.instant("to"), _group_offsets(store, options))
+
+
+def _import_offsets(spark: SparkSession, options: Options) -> None:
+    """fill the offset store from a dump of a tree-shaped one"""
+    nodes = _input(spark, options, "nodes", schemas.OFFSET_NODES)
+    refused = _folder(spark, options, "refused")
+    offsets.import_nodes(nodes, OffsetStore.from_options(spark, options), refused)
+
+
 def _plan(spark: SparkSession, options: Options) -> None:
+    """run a ready-made plan over a folder of tables"""
     plans = all_plans()
     name = options.require("name", "data").choice("name", list(plans), "")
     result = plans[name](spark, options["data"])
@@ -87,44 +141,57 @@ def _plan(spark: SparkSession, options: Options) -> None:
 
 JOBS = {
     "archive": _archive,
+    "compact-archive": _compact_archive,
     "followers": _followers,
     "install-history": _install_history,
     "install-stream": _install_stream,
     "sweep": _sweep,
     "export": _export,
+    "show-offsets": _show_offsets,
+    "reset-offsets": _reset_offsets,
+    "seek-offsets": _seek_offsets,
+    "import-offsets": _import_offsets,
     "plan": _plan,
 }
 
 
-def _read_options(lines: Iterable[str]) -> dict[str, str]:
+def _read_options(lines: Iterable[str]) -> Options:
     settings = {}
     for number, line in enumerate(map(str.strip, lines), start=1):
         if line and not line.startswith("#"):
             name, equals, value = line.partition("=")
             if not equals:
                 raise OptionError(f"option {number} is not written as NAME=VALUE")
-            settings[name.strip().lower()] = value.strip()
-    return settings
+            settings[name.strip()] = value.strip()
+    return Options(settings)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="keelstream",
+        description="Run an ingestion job.",
+        epilog="jobs:\n" + "\n".join(f"  {name:17}{job.__doc__}" for name, job in JOBS.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("options", nargs="*", metavar="NAME=VALUE")
+    parser.add_argument("--config", type=Path, help="a file with one NAME=VALUE per line")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, print its report as JSON if it has one, and return the exit status."""
-    parser = argparse.ArgumentParser(prog="keelstream", description="Run an ingestion job.")
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("options", nargs="*", metavar="NAME=VALUE")
-    parser.add_argument("--config", type=Path, help="a file with one NAME=VALUE per line")
-    given = parser.parse_intermixed_args(arguments)
-
+    given = _parser().parse_intermixed_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     spark = session_builder(f"keelstream {given.job}").getOrCreate()
     try:
         from_file = _read_options(given.config.read_text().splitlines() if given.config else [])
-        options = Options(from_file | session_options(spark) | _read_options(given.options))
+        options = from_file | session_options(spark) | _read_options(given.options)
         if "logLevel" in options:
             spark.sparkContext.setLogLevel(options["logLevel"])
         report = JOBS[given.job](spark, options)
-    except (OptionError, SchemaError) as error:
+    except (OptionError, schemas.SchemaError) as error:
         log.error("%s", error)
         return EXIT_REFUSED
     except ContinuityError as error:

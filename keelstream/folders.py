@@ -6,13 +6,16 @@ this needs a file system that renames folders atomically.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The rename already tells readers that a staged folder is complete.
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder's address, with the few file operations that the sinks need."""
@@ -104,20 +107,32 @@ class Folder:
         return self.read(rows.schema)
 
     @contextmanager
-    def staging(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator["Folder"]:
+    def staging(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> Iterator["Folder"]:
         """Write ``rows`` to a new hidden subfolder, which is discarded unless it is moved."""
         staged = self / f"_staged-{uuid.uuid4().hex}"
+        writer = rows.write.options(**_NO_SUCCESS_MARKER, **(options or {}))
         try:
-            rows.write.partitionBy(*partition_by).parquet(staged.path)
+            writer.partitionBy(*partition_by).parquet(staged.path)
             yield staged
         finally:
             self._files.delete(staged._location, True)
 
-    def add_once(self, part: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+    def add_once(
+        self,
+        part: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> bool:
         """Publish ``rows`` as subfolder ``part``; return False if it is already there.
 
         The rows are computed either way, because a replayed stateful micro-batch must run in
         full to bring its state up to date.
         """
-        with self.staging(rows, partition_by) as staged:
+        with self.staging(rows, partition_by, options) as staged:
             return staged.move_to(self / part)

@@ -1,15 +1,18 @@
-"""Scalable Bloom filters as column values, one filter per row.
+"""Growing Bloom filters as column values, one filter per row.
 
 A filter is an array of layers, and an item is present if any layer accepts it. When the last
-layer is full, one with at least twice the capacity and half the error rate is appended, so the
-error of the whole filter stays below its target however far it grows (Almeida, Baquero,
-Preguiça and Hutchison, "Scalable Bloom Filters", 2007).
-
-Items are hashed together with the row's key, so that one item does not cause the same false
-positive in every filter with equal members.
+layer is full, a larger one with a smaller share of the error budget is appended, so the error of
+the whole filter stays below its target however far it grows (Almeida, Baquero, Preguiça and
+Hutchison, "Scalable Bloom Filters", 2007).
+
+Within a layer, an item sets four bits in each of two 64-bit words. That takes two hashes instead
+of eight and hardly any more space (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient
+Bloom Filters", 2007). Items are hashed together with the row's key, so that one item does not
+cause the same false positive in every filter with equal members.
 """
 
 import math
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,49 +22,47 @@ from keelstream.functions.arrays import let
 from keelstream.schemas import INT, LONG, schema_of
 
 ERROR_RATE = 0.01
-FILTER = ArrayType(schema_of(hashes=INT, capacity=INT, used=INT, words=ArrayType(LONG)))
+# Each layer has its bits, and ``room`` for this many more items.
+FILTER = ArrayType(schema_of(room=INT, words=ArrayType(LONG)))
 
 _WORD_BITS = 64
-_LAYER_HEADER_BYTES = 12
+_PLACE_BITS = 6
+_BITS_PER_MASK = 4
+_LAYER_HEADER_BYTES = 8
+# Each layer has at least twice the words of the last, and no array has 2^31 elements.
+_MAX_LAYERS = 31
 
 
 def build(key: Column, items: Column, error_rate: float = ERROR_RATE) -> Column:
     """A filter over an array of distinct, non-null items."""
-    # The first layer spends half of the error budget, which leaves the rest for later layers.
-    hashes = F.lit(math.ceil(math.log2(2 / error_rate)))
-    return let(items, lambda members: F.array(_new_layer(key, members, F.size(members), hashes)))
+    load = F.lit(_loads(error_rate)[0])
+    return let(_digests(key, items), lambda digests: F.array(_new_layer(digests, load, F.lit(1))))
 
 
 def contains(layers: Column, key: Column, item: Column) -> Column:
     """Whether the filter accepts the item. False if either is null; never false for a member."""
-
-    def accepts(layer: Column) -> Column:
-        words = layer["words"]
-        return F.forall(
-            _positions(key, item, layer["hashes"], F.size(words)),
-            lambda bit: F.getbit(F.get(words, _word_of(bit)), _place_in_word(bit)) == 1,
-        )
-
-    return layers.isNotNull() & item.isNotNull() & F.exists(layers, accepts)
+    accepted = let(F.xxhash64(key, item), lambda digest: _accepts(layers, digest))
+    return layers.isNotNull() & item.isNotNull() & accepted
 
 
-def add(layers: Column, key: Column, items: Column) -> Column:
+def add(layers: Column, key: Column, items: Column, error_rate: float = ERROR_RATE) -> Column:
     """The filter with an array of distinct, non-null items added, grown if they do not fit."""
     last = F.element_at(layers, -1)
+    word_count = F.size(last["words"])
+    next_load = F.get(F.lit(_loads(error_rate)), F.size(layers))
 
-    def with_items(new: Column) -> Column:
-        used = last["used"] + F.size(new)
-        new_words = _words(key, new, last["hashes"], F.size(last["words"]))
-        topped_up = last.withField("used", used).withField(
-            "words", F.zip_with(last["words"], new_words, lambda old, extra: old.bitwiseOR(extra))
+    def with_digests(new: Column) -> Column:
+        topped_up = F.struct(
+            (last["room"] - F.size(new)).alias("room"),
+            F.zip_with(last["words"], _words(new, word_count), _either).alias("words"),
         )
-        capacity = F.greatest(F.size(new), 2 * last["capacity"])
         return F.when(
-            used <= last["capacity"],
+            F.size(new) <= last["room"],
             F.array_append(F.slice(layers, 1, F.size(layers) - 1), topped_up),
-        ).otherwise(F.array_append(layers, _new_layer(key, new, capacity, last["hashes"] + 1)))
+        ).otherwise(F.array_append(layers, _new_layer(new, next_load, 2 * word_count)))
 
-    return let(F.filter(items, lambda item: ~contains(layers, key, item)), with_items)
+    unknown = F.filter(_digests(key, items), lambda digest: ~_accepts(layers, digest))
+    return let(unknown, with_digests)
 
 
 def size_in_bytes(layers: Column) -> Column:
@@ -74,79 +75,111 @@ def size_in_bytes(layers: Column) -> Column:
 
 
 def ideal_bits(item_count: Column, error_rate: float = ERROR_RATE) -> Column:
-    """The size of the smallest single Bloom filter that holds this many items."""
+    """The size of the smallest plain Bloom filter that holds this many items."""
     return F.ceil(item_count * math.log(1 / error_rate) / math.log(2) ** 2)
 
 
-def _new_layer(key: Column, items: Column, capacity: Column, hashes: Column) -> Column:
-    """A layer for at least ``capacity`` items. Half of its bits are set when it is full."""
-    items_per_word = _WORD_BITS * math.log(2) / hashes
-    return let(
-        F.greatest(F.ceil(capacity / items_per_word), F.lit(1)),
-        lambda word_count: F.struct(
-            hashes.alias("hashes"),
-            F.floor(word_count * items_per_word).cast("int").alias("capacity"),
-            F.size(items).alias("used"),
-            _words(key, items, hashes, word_count).alias("words"),
-        ),
+@cache
+def _loads(error_rate: float) -> list[float]:
+    """The items per word that each layer may take. They get 1/2, 1/6, 1/12, ... of the error."""
+    loads, load = [], _WORD_BITS / _BITS_PER_MASK
+    for layer in range(1, _MAX_LAYERS + 1):
+        while _error_at(load) > error_rate / (layer * (layer + 1)):
+            load *= 0.995
+        loads.append(load)
+    return loads
+
+
+def _error_at(load: float) -> float:
+    """The chance that a layer with this many items per word accepts a stranger."""
+    mean = 2 * load
+    mask_found = sum(
+        (math.exp(-mean) * mean**masks / math.factorial(masks))
+        * (1 - (1 - 1 / _WORD_BITS) ** (masks * _BITS_PER_MASK)) ** _BITS_PER_MASK
+        for masks in range(100)
     )
+    return mask_found**2
+
 
+def _digests(key: Column, items: Column) -> Column:
+    return F.transform(items, lambda item: F.xxhash64(key, item))
 
-def _positions(key: Column, item: Column, hashes: Column, word_count: Column) -> Column:
-    bit_count = word_count.cast("long") * _WORD_BITS
-    return F.transform(
-        F.array_repeat(F.xxhash64(key, item), hashes),
-        lambda digest, seed: F.pmod(F.xxhash64(digest, seed), bit_count),
+
+def _second_digest(digest: Column) -> Column:
+    return F.xxhash64(digest)
+
+
+def _mask(digest: Column) -> Column:
+    """The bits that a digest sets, chosen by its low end."""
+    one = F.lit(1).cast("long")
+    places = (
+        F.shiftright(digest, n * _PLACE_BITS).bitwiseAND(_WORD_BITS - 1).cast("int")
+        for n in range(_BITS_PER_MASK)
     )
+    return reduce(_either, (F.call_function("shiftleft", one, place) for place in places))
 
 
-def _words(key: Column, items: Column, hashes: Column, word_count: Column) -> Column:
-    """The bit array of the items as 64-bit words. Most filters need just one."""
-    return let(
-        F.flatten(F.transform(items, lambda item: _positions(key, item, hashes, word_count))),
-        lambda bits: F.when(word_count == 1, F.array(_one_word(bits))).otherwise(
-            _many_words(bits, word_count)
-        ),
+def _word_of(digest: Column, word_count: Column) -> Column:
+    """The word in which it sets them, chosen by its high end."""
+    return (F.shiftrightunsigned(digest, _BITS_PER_MASK * _PLACE_BITS) % word_count).cast("int")
+
+
+def _accepts(layers: Column, digest: Column) -> Column:
+    def has_mask(words: Column, digest: Column) -> Column:
+        unset = F.bitwise_not(F.get(words, _word_of(digest, F.size(words))))
+        return _mask(digest).bitwiseAND(unset) == 0
+
+    both = F.array(digest, _second_digest(digest))
+    return F.exists(layers, lambda layer: F.forall(both, lambda one: has_mask(layer["words"], one)))
+
+
+def _new_layer(digests: Column, load: Column, least_words: Column) -> Column:
+    word_count = F.greatest(F.ceil(F.size(digests) / load).cast("int"), least_words)
+    return F.struct(
+        (F.floor(word_count * load) - F.size(digests)).cast("int").alias("room"),
+        _words(digests, word_count).alias("words"),
     )
 
 
-def _one_word(bits: Column) -> Column:
-    one = F.lit(1).cast("long")
-    return F.aggregate(
-        bits,
-        F.lit(0).cast("long"),
-        lambda word, bit: word.bitwiseOR(F.call_function("shiftleft", one, _place_in_word(bit))),
+def _words(digests: Column, word_count: Column) -> Column:
+    """The bit array of some items. Most filters need just one word."""
+    return let(
+        F.concat(digests, F.transform(digests, _second_digest)),
+        lambda both: F.when(word_count == 1, F.array(_union(F.transform(both, _mask)))).otherwise(
+            _many_words(both, word_count)
+        ),
     )
 
 
-def _many_words(bits: Column, word_count: Column) -> Column:
-    """Group the bits by word in the time that one sort takes.
+def _many_words(digests: Column, word_count: Column) -> Column:
+    """Group the masks by word in the time that one sort takes.
 
-    Bit ``p`` is written as the odd number ``2p + 1`` and each word boundary as an even number.
-    Once both are sorted together, the bits of a word are those between two boundaries.
+    A divider, which has no mask, sorts before the masks of its word. Each word is then the union
+    of the masks between two dividers.
     """
-    stride = F.lit(2 * _WORD_BITS).cast("long")
-    boundaries = F.sequence(F.lit(0).cast("long"), word_count * stride, stride)
 
-    def pack(marks: Column) -> Column:
+    def slot(word: Column, mask: Column) -> Column:
+        return F.struct(word.alias("word"), mask.alias("mask"))
+
+    def pack(masks: Column) -> Column:
         def word_between(start: Column, end: Column) -> Column:
-            inside = F.slice(marks, start + 2, end - start - 1)
-            return _one_word(F.transform(inside, lambda mark: F.shiftright(mark, 1)))
-
-        return let(
-            F.array_compact(F.transform(marks, lambda mark, at: F.when(mark % 2 == 0, at))),
-            lambda edges: F.transform(
-                F.slice(edges, 2, F.size(edges) - 1),
-                lambda end, word: word_between(F.get(edges, word), end),
-            ),
-        )
+            return _union(F.slice(masks, start + 2, end - start - 1))
+
+        def cut(at: Column) -> Column:
+            return F.zip_with(F.slice(at, 1, word_count), F.slice(at, 2, word_count), word_between)
+
+        dividers_at = F.array_compact(F.transform(masks, lambda mask, at: F.when(mask.isNull(), at)))
+        return let(dividers_at, cut)
 
-    return let(F.sort_array(F.concat(boundaries, F.transform(bits, lambda p: 2 * p + 1))), pack)
+    no_mask = F.lit(None).cast("long")
+    dividers = F.transform(F.sequence(F.lit(0), word_count), lambda word: slot(word, no_mask))
+    masks = F.transform(digests, lambda digest: slot(_word_of(digest, word_count), _mask(digest)))
+    return let(F.sort_array(F.concat(dividers, masks))["mask"], pack)
 
 
-def _word_of(bit: Column) -> Column:
-    return F.floor(bit / _WORD_BITS).cast("int")
+def _union(masks: Column) -> Column:
+    return F.aggregate(masks, F.lit(0).cast("long"), _either)
 
 
-def _place_in_word(bit: Column) -> Column:
-    return (bit % _WORD_BITS).cast("int")
+def _either(left: Column, right: Column) -> Column:
+    return left.bitwiseOR(right)

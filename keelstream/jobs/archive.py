@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.operators import archive
-from keelstream.operators.records import distinct_deliveries
 from keelstream.options import Options
 from keelstream.sinks.daily_archive import DailyArchive
 from keelstream.sinks.named_folders import from_folder_names, to_folder_names
@@ -27,17 +26,16 @@ def archive_topics(
 ) -> None:
     """Append the subscribed topics to the Parquet folder ``path``, as (topic, value) text rows.
 
-    With ``keepPlaces``, the rows are (batch_no, topic, partition, offset, value) with the raw
-    payload. Each batch is a subfolder that a replay does not write again. For the other options
-    see :meth:`Consumer.from_options`.
+    With ``keepPlaces``, the rows are written whole, with their offsets and raw payloads. Each
+    batch is a subfolder that a replay does not write again. For the other options see
+    :meth:`Consumer.from_options`.
     """
     options = Options(options).require("kafka.group.id", "topics", "path")
     folder = Folder(spark, options["path"])
     keep_places = options.flag("keepPlaces")
 
     def append(batch: Batch) -> None:
-        rows = distinct_deliveries(batch.rows) if keep_places else batch.messages()
-        folder.add_once(f"batch={batch.name}", rows)
+        folder.add_once(f"batch={batch.name}", batch.rows if keep_places else batch.messages())
 
     Consumer.from_options(spark, options, TRIGGER_INTERVAL).run(source, append, listener)
 

@@ -1,4 +1,8 @@
-"""Administration of the offset store. Stop the affected consumers before changing it."""
+"""Administration of the offset store.
+
+Stop the affected consumers before changing it, and give them a new checkpoint afterwards: a
+stream that has one goes on from there and would not see offsets that were moved back.
+"""
 
 import logging
 from datetime import datetime
@@ -62,9 +66,11 @@ def check_before_resuming(saved: DataFrame, rows: DataFrame, report: Folder) ->
     return checked
 
 
-def seek(store: OffsetStore, rows: DataFrame, target: datetime) -> DataFrame:
-    """Move every saved offset to a point in time, and return the old and the new offsets."""
-    before = store.read()
+def seek(
+    store: OffsetStore, rows: DataFrame, target: datetime, only: DataFrame | None = None
+) -> DataFrame:
+    """Move all saved offsets, or ``only`` some, to a point in time; return the old and the new."""
+    before = store.read() if only is None else only
     moved = consumers.seek_to_time(before, rows, target)
     store.put(moved.withColumnRenamed("new_offset", "next_offset"))
     after = store.last_update().withColumnRenamed("next_offset", "new_offset")

@@ -13,37 +13,43 @@ from keelstream.operators.skew import with_preceding
 
 MISSING, GAP, OVERLAP = "missing", "gap", "overlap"
 
-_MISPLACEMENT = f"""CASE WHEN from_offset > saved_offset THEN '{GAP}'
-                         WHEN from_offset < saved_offset THEN '{OVERLAP}' END"""
-
 
 def misplacement() -> Column:
     """'gap' or 'overlap' where ``from_offset`` differs from ``saved_offset``, else null."""
-    return F.expr(_MISPLACEMENT)
+    first, saved = F.col("from_offset"), F.col("saved_offset")
+    return F.when(first > saved, GAP).when(first < saved, OVERLAP)
 
 
 def advance(position: DataFrame, rows: DataFrame) -> DataFrame:
-    """Compare one batch with a consumer's position, giving one row per partition of either.
+    """Move a consumer's position over one batch, giving one row per partition of either.
 
     ``saved_offset`` is the position before the batch and ``next_offset`` the position after it,
-    which never moves back. ``fault`` names the break in continuity, if there is one, and
-    ``checksum`` stands for the offsets delivered.
+    which never moves back. ``from_offset`` is null for an idle partition, and ``checksum`` stands
+    for the offsets delivered. Both sides meet in one aggregation, which is the only shuffle.
     """
-    ranges = rows.groupBy(*PARTITION).agg(
-        F.expr("max(batch_no) AS batch_no"),
-        F.expr("min(offset) AS from_offset"),
-        F.expr("max(offset) AS to_offset"),
-        F.expr("sum(hash(offset)) AS checksum"),
-    )
     saved = position.selectExpr(*PARTITION, "next_offset AS saved_offset")
-    is_missing = "from_offset IS NULL AND count(from_offset) OVER (PARTITION BY topic) > 0"
-    return ranges.join(saved, PARTITION, "full").selectExpr(
-        "*",
-        "greatest(to_offset + 1, saved_offset) AS next_offset",
-        f"if({is_missing}, '{MISSING}', {_MISPLACEMENT}) AS fault",
+    return (
+        rows.select(*PLACE, "batch_no")
+        .unionByName(saved, allowMissingColumns=True)
+        .groupBy(*PARTITION)
+        .agg(
+            F.expr("max(batch_no) AS batch_no"),
+            F.expr("max(saved_offset) AS saved_offset"),
+            F.expr("min(offset) AS from_offset"),
+            F.expr("greatest(max(offset) + 1, max(saved_offset)) AS next_offset"),
+            F.expr("sum(hash(offset)) AS checksum"),
+        )
     )
 
 
+def faults(progress: DataFrame) -> DataFrame:
+    """The partitions of :func:`advance` that break continuity, each with its ``kind`` of fault."""
+    topic_has_rows = F.count("from_offset").over(Window.partitionBy("topic")) > 0
+    is_missing = F.col("from_offset").isNull() & topic_has_rows
+    kind = F.when(is_missing, MISSING).otherwise(misplacement())
+    return progress.withColumn("kind", kind).where(F.col("kind").isNotNull())
+
+
 def gaps_and_overlaps(rows: DataFrame) -> DataFrame:
     """Every batch and partition that does not start where the partition's last batch ended."""
     in_order = Window.partitionBy(*PARTITION).orderBy("batch_no")

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelstream.operators.devices import stored_pairs
 from keelstream.operators.postbacks import installs, store_key
 from keelstream.operators.skew import salted_join, with_preceding
 
 PAIR = ["store_key", "app_id"]
 
+# A key is broadcast as an 8-byte hash, so this many take a few megabytes.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 def keyed(lookups: DataFrame) -> DataFrame:
     """Lookups with the ``store_key`` that they ask about, null if they name no device."""
@@ -25,15 +29,6 @@ def most_requested_apps(lookups: DataFrame, count: int) -> list[str]:
     return [row.app_id for row in ranking.take(count)]
 
 
-def with_devices(batch: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add its device's ``apps`` and ``expires_at``, if any, to each distinct row of a batch.
-
-    The store is narrowed to the batch's keys first, so a small batch never shuffles all of it.
-    """
-    asked_for = devices.join(batch.select("store_key").distinct(), "store_key", "left_semi")
-    return salted_join(batch, asked_for.select("store_key", "apps", "expires_at"), ["store_key"])
-
-
 def answers(questions: DataFrame, devices: DataFrame) -> DataFrame:
     """Answer distinct :func:`keyed` lookups, honouring each key's expiry when it was asked."""
     answer = (
@@ -43,13 +38,14 @@ def answers(questions: DataFrame, devices: DataFrame) -> DataFrame:
         .when(F.array_contains("apps", F.col("app_id")), "hit")
         .otherwise("miss")
     )
-    return with_devices(questions, devices).select("lookup_id", answer.alias("answer"))
+    asked_for = _narrowed(devices, questions).select("store_key", "apps", "expires_at")
+    matched = salted_join(questions, asked_for, ["store_key"])
+    return matched.select("lookup_id", answer.alias("answer"))
 
 
 def unknown_pairs(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """The distinct (store_key, app_id) pairs that the store does not hold, expired or not."""
-    held = F.coalesce(F.array_contains("apps", F.col("app_id")), F.lit(False))
-    return with_devices(pairs, devices).where(~held).select(*PAIR)
+    return pairs.join(stored_pairs(_narrowed(devices, pairs)), PAIR, "left_anti")
 
 
 def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
@@ -98,3 +94,14 @@ def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
         "expires_at",
         F.coalesce(installed, F.lit(False)).alias("installed"),
     )
+
+
+def _narrowed(devices: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of the store that a small batch asks about, so that the rest is not shuffled.
+
+    The batch is counted first. If it is too large to broadcast, it gets the whole store.
+    """
+    if batch.count() > _MAX_BROADCAST_KEYS:
+        return devices
+    asked = F.broadcast(batch.select(F.xxhash64("store_key").alias("asked")))
+    return devices.join(asked, F.xxhash64("store_key") == F.col("asked"), "left_semi")

@@ -142,17 +142,18 @@ def to_documents(postbacks: DataFrame) -> DataFrame:
 
 def parse_events(rows: DataFrame) -> DataFrame:
     """Read log rows as postbacks. A row that is none has an ``error`` and null fields."""
-    events = rows.select(*PLACE, "batch_no", "value")
-    for columns in _event_steps():
+    parse, steps = _event_columns()
+    events = parse(rows.select(*PLACE, "batch_no", "value"))
+    for columns in steps:
         events = events.withColumns(columns)
     return events.drop("value", "event")
 
 
 @cache
-def _event_steps() -> list[dict[str, Column]]:
+def _event_columns() -> tuple[json.ObjectParser, list[dict[str, Column]]]:
     """Built once, since composing them takes longer than running a small micro-batch."""
-    value = F.col("value")
-    event = json.parse_object(value, ", ".join(f"{name}: variant" for name in EVENT_MEMBERS))
+    text = decode_utf8(F.col("value"))
+    declared = ", ".join(f"{name}: variant" for name in EVENT_MEMBERS)
     members = {name: json.as_string(F.col("event")[name]) for name in EVENT_MEMBERS}
     members["timestamp"] = once(parse_rfc3339(members["timestamp"]))
     error = (
@@ -163,8 +164,8 @@ def _event_steps() -> list[dict[str, Column]]:
     )
     accepted = F.col("error").isNull()
     outcome = {name: F.when(accepted, F.col(name)) for name in EVENT_MEMBERS}
-    outcome["rejected_text"] = F.when(~accepted, decode_utf8(value))
-    return [{"event": event}, members, {"error": error}, outcome]
+    outcome["rejected_text"] = F.when(~accepted, text)
+    return json.ObjectParser(text, declared, into="event"), [members, {"error": error}, outcome]
 
 
 def event_records(rows: DataFrame, countries: DataFrame) -> DataFrame:

@@ -27,14 +27,9 @@ def decode(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_deliveries(rows: DataFrame) -> DataFrame:
-    """Batch, place and payload of each delivery, counting the copies within a batch once."""
-    return rows.select("batch_no", *PLACE, "value").distinct()
-
-
 def messages(rows: DataFrame) -> DataFrame:
-    """One (topic, value as text) per distinct delivery."""
-    return distinct_deliveries(rows).select("topic", decode_utf8(F.col("value")).alias("value"))
+    """Each row as (topic, value as text)."""
+    return rows.select("topic", decode_utf8(F.col("value")).alias("value"))
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

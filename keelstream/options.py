@@ -12,21 +12,33 @@ class OptionError(ValueError):
 
 
 class Options(Mapping[str, str]):
-    """A read-only mapping of settings. Names ignore case and values are text."""
+    """A read-only mapping of settings. Names ignore case and values are text.
+
+    Of two spellings of a name the later one wins. It is kept, because some settings are passed
+    on to connectors that do mind the case.
+    """
 
     def __init__(self, settings: Mapping[str, Any]):
-        self._values = {
-            name.lower(): str(value) for name, value in settings.items() if value is not None
+        self._entries = {
+            name.lower(): (name, str(value)) for name, value in settings.items() if value is not None
         }
 
     def __getitem__(self, name: str) -> str:
-        return self._values[name.lower()]
+        return self._entries[name.lower()][1]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._values)
+        return (name for name, _ in self._entries.values())
 
     def __len__(self) -> int:
-        return len(self._values)
+        return len(self._entries)
+
+    def __or__(self, overrides: Mapping[str, Any]) -> "Options":
+        return Options({**self.without(*overrides), **overrides})
+
+    def without(self, *names: str) -> "Options":
+        """All options but the named ones."""
+        unwanted = {name.lower() for name in names}
+        return Options({name: self[name] for name in self if name.lower() not in unwanted})
 
     def require(self, *names: str) -> "Options":
         """Return these options, or raise one error naming all that are missing or blank."""
@@ -35,13 +47,10 @@ class Options(Mapping[str, str]):
             raise OptionError(f"missing required options: {', '.join(missing)}")
         return self
 
-    def under(self, prefix: str) -> dict[str, str]:
+    def under(self, prefix: str) -> "Options":
         """The options whose names start with ``prefix``, with the prefix removed."""
-        return {
-            name.removeprefix(prefix): value
-            for name, value in self.items()
-            if name.startswith(prefix)
-        }
+        names = [name for name in self if name.lower().startswith(prefix.lower())]
+        return Options({name[len(prefix) :]: self[name] for name in names})
 
     def choice(self, name: str, allowed: list[str], default: str) -> str:
         """The option's value in lower case, which must be one of ``allowed``."""

@@ -1,5 +1,8 @@
 """The reliable consumer at work on the recorded log, one micro-batch per recorded batch."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,23 +67,23 @@ def archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def fail_stop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run groups 'billing' and 'monitor' until a batch breaks; return where their offsets stay.
 
-    The groups share one offset store, in which each stop leaves the other's offsets alone.
+    The groups run side by side on one offset store, and neither's stop affects the other.
     """
     run = run_folder(spark, "fail-stop")
     store = copy_offsets(run, data_dir)
     source = RecordedLog(load(spark, data_dir, "topic_records"))
     groups = {"billing": [INSTALLS, "impressions"], "monitor": ["heartbeats", INSTALLS]}
 
-    def consume(group_id: str) -> int | None:
-        options = consumer_options(run, group_id, *groups[group_id]) | {"path": run / group_id}
-        return until_broken(lambda: archive_topics(spark, source, options))
+    def consume(group_id: str, topics: list[str]) -> DataFrame:
+        options = consumer_options(run, group_id, *topics) | {"path": run / group_id}
+        broken_batch = F.lit(until_broken(lambda: archive_topics(spark, source, options)))
+        return store.get(group_id, topics).withColumn("broken_batch", broken_batch.cast("long"))
 
-    broken = {group_id: F.lit(consume(group_id)).cast("long") for group_id in groups}
-    billing, monitor = (
-        store.get(group_id, topics).withColumn("broken_batch", broken[group_id])
-        for group_id, topics in groups.items()
-    )
-    return billing.union(monitor)
+    with ThreadPoolExecutor() as pool:
+        billing, monitor = (
+            pool.submit(inheritable_thread_target(spark)(consume), *group) for group in groups.items()
+        )
+    return billing.result().union(monitor.result())
 
 
 def cold_start_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +112,7 @@ def tolerant_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     options = consumer_options(run, "tolerant", "*") | {
         "path": archive,
         "keepPlaces": True,
+        "coldStart": "earliest",
         "continuity": Continuity.TOLERANT.value,
         "incidentsPath": incidents,
     }
@@ -151,7 +155,8 @@ def live_broker_ingest(spark: SparkSession, data_dir: str, group_id: str = "arch
 
     The group starts at its saved offsets, or at the latest, and fails if the log has lost any.
     It catches up with the brokers named in ``spark.keelstream.kafka.bootstrap.servers``. Without
-    that setting the recorded log stands in for them, on a timed trigger.
+    that setting the recorded log stands in for them, on a timed trigger, and a backlog of more
+    than twelve capped batches raises the cap.
     """
     run = run_folder(spark, "broker-ingest")
     archive = run / "archive"
@@ -167,7 +172,7 @@ def live_broker_ingest(spark: SparkSession, data_dir: str, group_id: str = "arch
             "path": archive,
             "keepPlaces": True,
             "maxOffsetsPerTrigger": max(1, group.max_offsets_per_trigger),
-            "availableNow": not source.ends,
+            "availableNow": source.live,
             "triggerInterval": "100 milliseconds",
             # The cap can cut a batch at a hole in the offsets, which then looks like a gap.
             "continuity": Continuity.TOLERANT.value,

@@ -74,17 +74,19 @@ SELECT batch_no, count(*) AS row_count, count(*) - count(value) AS null_values,
 FROM written GROUP BY batch_no
 """
 
+# A recorded partition is delivered in twelve batches at most.
 LIVE_BROKER_INGEST = f"""
 WITH backlog AS (
     SELECT topic, partition, "offset",
            row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") - 1 AS ahead,
-           max_offsets_per_trigger::HUGEINT * count(*) OVER (PARTITION BY topic, partition)
-               // count(*) OVER () AS share
+           count(*) OVER (PARTITION BY topic, partition) AS records,
+           greatest(max_offsets_per_trigger::HUGEINT * records // count(*) OVER (),
+                    (records + 11) // 12) AS share
     FROM consumer_groups JOIN ({SUBSCRIPTIONS}) USING (group_id) JOIN ({RECORDS}) USING (topic)
     LEFT JOIN saved_offsets USING (group_id, topic, partition)
     WHERE group_id = 'archiver' AND topic <> '' AND (next_offset IS NULL OR "offset" >= next_offset)
 )
-SELECT (ahead // greatest(share, 1))::BIGINT AS batch_no, topic, partition,
+SELECT (ahead // share)::BIGINT AS batch_no, topic, partition,
        min("offset") AS from_offset, max("offset") AS to_offset, max("offset") + 1 AS next_offset,
        count(*) AS row_count
 FROM backlog GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelstream.functions.times import utc
 from keelstream.jobs import offsets
 from keelstream.jobs.monitors import consumer_status_table, watch_consumers
-from keelstream.operators import commits, consumers
+from keelstream.operators import commits, consumers, triggers
 from keelstream.plans.settings import arrivals, copy_offsets, offset_store
 from keelstream.session import run_folder
 from keelstream.sources.tables import load
@@ -27,7 +27,7 @@ def verify_and_store_all_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def capped_trigger_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that each group's next trigger takes per partition, under the group's cap."""
-    return consumers.trigger_shares(
+    return triggers.next_trigger(
         load(spark, data_dir, "topic_records"),
         load(spark, data_dir, "consumer_groups"),
         load(spark, data_dir, "saved_offsets"),

@@ -26,7 +26,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     )
 
 
-def session_options(spark: SparkSession) -> dict[str, str]:
+def session_options(spark: SparkSession) -> Options:
     """The job options that were given to Spark as ``--conf spark.keelstream.NAME=VALUE``."""
     return Options(spark.conf.getAll).under("spark.keelstream.")
 

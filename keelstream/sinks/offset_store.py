@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.operators.commits import is_put, net_effect
 from keelstream.operators.consumers import SUBSCRIPTION
+from keelstream.options import Options
 from keelstream.schemas import SAVED_OFFSETS
+from keelstream.session import shared_folder
 from keelstream.sinks.keyed_table import VERSION, KeyedTable
 
 
@@ -24,6 +26,12 @@ class OffsetStore(KeyedTable):
             folder, SAVED_OFFSETS, lambda rows: net_effect(rows, VERSION).where(is_put())
         )
 
+    @classmethod
+    def from_options(cls, spark: SparkSession, options: Options) -> "OffsetStore":
+        """The store in the folder ``offsetsPath``, or else below ``spark.checkpoint.dir``."""
+        path = options.get("offsetsPath")
+        return cls(Folder(spark, path) if path else shared_folder(spark) / "offsets")
+
     def get(self, group_id: str, topics: Sequence[str] | None = None) -> DataFrame:
         """One group's offsets, for all topics or the given ones."""
         saved = self.read().where(F.col("group_id") == group_id)
@@ -35,7 +43,7 @@ class OffsetStore(KeyedTable):
 
     def reset(self, topics: DataFrame) -> None:
         """Forget all partitions of each (group_id, topic)."""
-        self.update(topics.select(*SUBSCRIPTION))
+        self.update(topics.select(*SUBSCRIPTION).distinct())
 
     def apply(self, commits: DataFrame) -> None:
         """Apply a log of puts and resets in the order of its ``commit_id``."""

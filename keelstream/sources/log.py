@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.operators.consumers import data_loss, offset_documents, proportional_share
-from keelstream.operators.records import PARTITION, first_deliveries, log_bounds, unread
-from keelstream.operators.skew import with_preceding
+from keelstream.operators.consumers import data_loss, offset_documents
+from keelstream.operators.records import PARTITION, log_bounds, unread
+from keelstream.operators.triggers import batch_shares, in_batches_of
 from keelstream.options import Options
 from keelstream.schemas import TOPIC_RECORDS, conform
 from keelstream.sources.replay import Replay
@@ -18,29 +18,43 @@ from keelstream.sources.replay import Replay
 # Kafka's stand-in for a partition's earliest offset.
 EARLIEST = -2
 
+# A cap is chosen for live traffic, and would cut a large recording into millions of batches.
+MAX_CAPPED_BATCHES = 12
+
 
 @dataclass(frozen=True)
 class Subscription:
-    """The topics to read, or None for all, and the cap on the offsets of one batch."""
+    """The topics to read, or None for all, and the cap on the offsets of one batch.
+
+    ``cold_start`` is where a group with nothing saved begins: 'latest' or 'earliest'.
+    """
 
     topics: tuple[str, ...] | None
     max_offsets_per_trigger: int | None = None
+    cold_start: str = "latest"
 
     @classmethod
     def from_options(cls, options: Options) -> "Subscription":
-        """Read ``topics``, a comma list or ``*``, and the optional ``maxOffsetsPerTrigger``."""
+        """Read ``topics``, a comma list or ``*``, ``maxOffsetsPerTrigger`` and ``coldStart``."""
         listed = options.require("topics")["topics"]
         topics = None if listed == "*" else tuple(filter(None, dict.fromkeys(listed.split(","))))
-        return cls(topics, options.positive("maxOffsetsPerTrigger"))
+        return cls(
+            topics,
+            options.positive("maxOffsetsPerTrigger"),
+            options.choice("coldStart", ["latest", "earliest"], "latest"),
+        )
 
 
 class LogSource(Protocol):
-    """Where a consumer's rows come from."""
+    """Where a consumer's rows come from. No batch holds a record twice.
+
+    A ``live`` source never ends, and its batches are cached so that they are fetched only once.
+    """
 
-    ends: bool
+    live: bool
 
     def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
-        """Stream the topics from the ``saved`` offsets, or from the latest if there are none.
+        """Stream the topics from the ``saved`` offsets, or start cold if there are none.
 
         Beside a saved partition, an unsaved one is read whole. ``scratch`` is a folder that
         lasts as long as the stream's checkpoint.
@@ -55,18 +69,24 @@ class RecordedLog:
     """A table of log rows, delivered again in the batches of its ``batch_no``.
 
     A subscription with a cap gets what a broker would give it instead: each record once, in
-    batches that share the cap among the partitions. Rows before ``first_live_batch`` were in the
-    log before the consumer started, so one that starts at the latest offsets does not get them.
+    batches that share the cap among the partitions. The cap is raised as far as is needed to get
+    through in ``max_batches``. Rows before ``first_live_batch`` were in the log before the
+    consumer started, so one that starts at the latest offsets does not get them.
     """
 
-    ends = True
+    live = False
 
     def __init__(
-        self, rows: DataFrame, first_live_batch: int | None = None, fail_on_data_loss: bool = False
+        self,
+        rows: DataFrame,
+        first_live_batch: int | None = None,
+        fail_on_data_loss: bool = False,
+        max_batches: int = MAX_CAPPED_BATCHES,
     ):
         self._rows = conform(rows, TOPIC_RECORDS)
         self._first_live_batch = first_live_batch
         self._fail_on_data_loss = fail_on_data_loss
+        self._max_batches = max_batches
 
     def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
         """See :meth:`LogSource.open`."""
@@ -75,15 +95,19 @@ class RecordedLog:
             rows = rows.where(F.col("topic").isin(list(subscription.topics)))
         if self._fail_on_data_loss:
             _refuse_data_loss(saved, rows)
-        if self._first_live_batch is not None and saved.isEmpty():
+        has_past = self._first_live_batch is not None
+        if has_past and subscription.cold_start == "latest" and saved.isEmpty():
             is_live = F.col("batch_no") >= self._first_live_batch
             ends = log_bounds(rows.where(~is_live)).withColumnRenamed("log_end", "next_offset")
-            scratch.add_once("latest", ends)
-            rows, start = rows.where(is_live), (scratch / "latest").read(ends.schema)
-        rows = unread(rows, start)
-        if subscription.max_offsets_per_trigger:
-            rows = _in_capped_batches(rows, subscription.max_offsets_per_trigger, scratch)
-        return Replay(rows, F.col("batch_no"), scratch).deliver()
+            rows, start = rows.where(is_live), _kept(ends, scratch, "latest")
+
+        backlog = unread(rows, start)
+        if cap := subscription.max_offsets_per_trigger:
+            shares = _kept(batch_shares(backlog, cap, self._max_batches), scratch, "shares")
+            batches = in_batches_of(shares, backlog)
+        else:
+            batches = backlog.distinct()
+        return Replay(batches, F.col("batch_no"), scratch).deliver()
 
 
 def _refuse_data_loss(saved: DataFrame, rows: DataFrame) -> None:
@@ -91,19 +115,11 @@ def _refuse_data_loss(saved: DataFrame, rows: DataFrame) -> None:
         raise DataLossError(f"the saved offset of {lost.topic}/{lost.partition} is {lost.status}")
 
 
-def _in_capped_batches(rows: DataFrame, cap: int, scratch: Folder) -> DataFrame:
-    backlogs = rows.groupBy(*PARTITION).agg(F.count_distinct("offset").alias("backlog"))
-    total = backlogs.select(F.sum("backlog")).scalar()
-    shares = backlogs.select(*PARTITION, proportional_share(F.lit(cap), total).alias("share"))
-    scratch.add_once("shares", shares)
-    ranked = with_preceding(
-        first_deliveries(rows), PARTITION, ["offset"], like=rows, ahead=(F.sum, F.lit(1))
-    )
-    return (
-        ranked.join((scratch / "shares").read(shares.schema), PARTITION)
-        .withColumn("batch_no", F.expr("coalesce(ahead, 0) div share"))
-        .select(*TOPIC_RECORDS.names)
-    )
+def _kept(rows: DataFrame, scratch: Folder, name: str) -> DataFrame:
+    """``rows`` as the first start from this checkpoint computed them."""
+    if not (scratch / name).exists():
+        scratch.add_once(name, rows)
+    return (scratch / name).read(rows.schema)
 
 
 PartitionLister = Callable[[SparkSession, Mapping[str, str]], Iterable[tuple[str, int]]]
@@ -131,11 +147,11 @@ class KafkaLog:
     for the group id: offsets are kept in the offset store and not on the brokers.
     """
 
-    ends = False
+    live = True
 
     def __init__(self, options: Mapping[str, Any], partitions: PartitionLister = broker_partitions):
-        self._client = Options(options).require("kafka.bootstrap.servers").under("kafka.")
-        self._client.pop("group.id", None)
+        client = Options(options).require("kafka.bootstrap.servers").under("kafka.")
+        self._client = {name.lower(): client[name] for name in client.without("group.id")}
         self._partitions = partitions
 
     def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
@@ -159,7 +175,7 @@ class KafkaLog:
     def _starting_offsets(self, subscription: Subscription, saved: DataFrame) -> str:
         """Spark wants every partition named once any is, so unsaved ones are filled in."""
         if saved.isEmpty():
-            return "latest"
+            return subscription.cold_start
         spark = saved.sparkSession
         assigned = [
             (topic, partition)

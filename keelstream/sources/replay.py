@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from keelstream.folders import Folder
 
 _BATCH = "replay_batch"
-_MIN_ROWS_PER_FILE = 10_000
-_MAX_ROWS_PER_FILE = 1_000_000
+# Small row groups let many tasks share a batch, even if it lies in one file.
+_SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
 
 
 class Replay:
     """A file stream that delivers ``rows`` as one micro-batch per ascending value of ``batch``.
 
     Spark's file source takes a fixed number of files per trigger, oldest first. Every batch is
-    therefore written as the same number of files, enough for the largest to be read in parallel,
-    and dated in batch order. If ``folder`` already holds a replay it is continued as it is,
-    which is what a restart from a checkpoint needs.
+    therefore padded with empty files to the same number, and dated in batch order. If ``folder``
+    already holds a replay it is continued as it is, which is what a restart from a checkpoint
+    needs.
     """
 
     def __init__(self, rows: DataFrame, batch: Column, folder: Folder):
@@ -28,7 +28,7 @@ class Replay:
         self._delivered = folder / "delivered"
         if not self._waiting.exists():
             self._delivered.create()
-            folder.add_once("waiting", _spread(rows.withColumn(_BATCH, batch)), [_BATCH])
+            folder.add_once("waiting", rows.withColumn(_BATCH, batch), [_BATCH], _SPLITTABLE)
         batches = _batches(self._delivered) + _batches(self._waiting)
         self._files_per_batch = max((len(batch.names()) for batch in batches), default=1)
 
@@ -68,16 +68,3 @@ def even_cuts(rows: DataFrame, column: str, batches: int = 3) -> Column:
 
 def _batches(folder: Folder) -> list[Folder]:
     return [folder / f"{_BATCH}={number}" for number in folder.numbers(_BATCH)]
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """Partition the rows so that each batch is written as files of a workable size."""
-    sizes = rows.groupBy(_BATCH).count()
-    batches, largest = sizes.agg(F.count("*"), F.max("count")).first()
-    if not batches:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = max(
-        math.ceil(largest / _MAX_ROWS_PER_FILE), min(cores, math.ceil(largest / _MIN_ROWS_PER_FILE))
-    )
-    return rows.repartition(batches * files, _BATCH, F.pmod(F.hash(*rows.columns), F.lit(files)))

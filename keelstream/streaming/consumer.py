@@ -8,6 +8,7 @@ an already saved batch an empty one.
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from enum import Enum
 from typing import Any
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.operators.continuity import GAP, MISSING, OVERLAP, advance
+from keelstream.operators.continuity import GAP, MISSING, OVERLAP, advance, faults, misplacement
 from keelstream.operators.records import PARTITION, mark_unread, messages
 from keelstream.options import Options
 from keelstream.schemas import INT, LONG, TEXT, schema_of
@@ -81,7 +82,7 @@ class ContinuityError(RuntimeError):
 
 @dataclass(frozen=True)
 class Batch:
-    """The unread rows of one micro-batch; never empty.
+    """The unread rows of one micro-batch, each once; never empty.
 
     ``name`` depends only on the group, its position and the offsets delivered. It is the same
     when the batch is replayed, with or without the checkpoint, so a sink can write once per name.
@@ -92,7 +93,7 @@ class Batch:
     rows: DataFrame
 
     def messages(self) -> DataFrame:
-        """One (topic, value as text) per distinct row."""
+        """One (topic, value as text) per row."""
         return messages(self.rows)
 
 
@@ -124,25 +125,23 @@ class Consumer:
         """Read a consumer's settings from job options, whose names ignore case.
 
         Required are ``kafka.group.id`` and ``topics``. Optional are ``maxOffsetsPerTrigger``,
-        ``triggerInterval``, ``availableNow`` (work off the backlog and end), ``continuity``,
-        ``incidentsPath``, ``offsetsPath`` and ``checkpointLocation``. The last two default to
-        folders below ``spark.checkpoint.dir``.
+        ``coldStart``, ``triggerInterval``, ``availableNow`` (work off the backlog and end),
+        ``continuity``, ``incidentsPath``, ``offsetsPath`` and ``checkpointLocation``. The last
+        two default to folders below ``spark.checkpoint.dir``.
         """
         options = Options(options).require("kafka.group.id", "topics")
         group_id = options["kafka.group.id"]
-
-        def folder(option: str, default: str) -> Folder:
-            path = options.get(option)
-            return Folder(spark, path) if path else shared_folder(spark) / default
-
+        checkpoint = options.get("checkpointLocation") or (
+            shared_folder(spark) / f"checkpoints/group-{quote(group_id, '')}"
+        )
         modes = [mode.value for mode in Continuity]
         interval = options.get("triggerInterval", default_interval)
         incidents = options.get("incidentsPath")
         return cls(
             group_id=group_id,
             subscription=Subscription.from_options(options),
-            offsets=OffsetStore(folder("offsetsPath", "offsets")),
-            checkpoint=folder("checkpointLocation", f"checkpoints/group-{quote(group_id, '')}"),
+            offsets=OffsetStore.from_options(spark, options),
+            checkpoint=Folder(spark, checkpoint),
             continuity=Continuity(options.choice("continuity", modes, Continuity.STRICT.value)),
             trigger_interval=None if options.flag("availableNow") else interval,
             incidents=Folder(spark, incidents) if incidents else None,
@@ -154,80 +153,98 @@ class Consumer:
         Raises :class:`ContinuityError` at a broken batch, and whatever the sink raises. In both
         cases the saved offsets stay at the last good batch.
         """
+        stream_checkpoint = self.checkpoint / "stream"
         saved = self.offsets.get(self.group_id, self.subscription.topics)
         start = (self.checkpoint / "starts" / uuid.uuid4().hex).write(saved)
+        handler = _BatchHandler(self, start, stream_checkpoint.exists(), sink, listener)
+
+        def handle(delivered: DataFrame, batch_id: int) -> None:
+            if "batch_no" not in delivered.columns:
+                delivered = delivered.withColumn("batch_no", F.lit(batch_id).cast("long"))
+            with cached(delivered) if source.live else nullcontext():
+                handler.process(delivered, batch_id)
+
         run_stream(
             source.open(self.subscription, start, self.checkpoint / "source"),
-            _BatchHandler(self, start, sink, listener),
-            self.checkpoint / "stream",
+            handle,
+            stream_checkpoint,
             interval=self.trigger_interval,
-            until_idle=source.ends,
+            until_idle=not source.live,
         )
 
 
 class _BatchHandler:
     """Takes one run of a consumer from batch to batch, keeping track of its position."""
 
-    def __init__(self, consumer: Consumer, start: DataFrame, sink: Sink, listener: Listener):
+    def __init__(
+        self, consumer: Consumer, start: DataFrame, resumed: bool, sink: Sink, listener: Listener
+    ):
         self._consumer = consumer
         self._start = self._position = start
+        self._resumed = resumed
         self._sink = sink
         self._listener = listener
-        self._is_fatal = F.col("fault").isin(consumer.continuity.fatal_faults)
         identity = F.xxhash64("group_id", *PARTITION, "saved_offset", "from_offset", "checksum")
         self._summary = [
             F.max("batch_no").alias("number"),
             F.hex(F.bit_xor(identity)).alias("name"),
-            F.count_if(self._is_fatal).alias("faults"),
+            F.count(misplacement()).alias("misplaced"),
+            F.count_if(F.col("from_offset").isNull()).alias("idle"),
         ]
 
-    def __call__(self, delivered: DataFrame, batch_id: int) -> None:
-        if "batch_no" not in delivered.columns:
-            delivered = delivered.withColumn("batch_no", F.lit(batch_id).cast("long"))
-        tolerant = self._consumer.continuity is Continuity.TOLERANT
-        with cached(mark_unread(delivered, self._position if tolerant else self._start)) as marked:
-            self._process(marked, batch_id)
-
-    def _process(self, marked: DataFrame, batch_id: int) -> None:
+    def process(self, delivered: DataFrame, batch_id: int) -> None:
         consumer = self._consumer
-        rows = marked.where("unread").drop("unread")
+        rows, skipped = self._split(delivered)
         progress = advance(self._position, rows).withColumn("group_id", F.lit(consumer.group_id))
         summary = Observation()
 
         # The new offsets are computed first and take effect only if this block succeeds.
         with consumer.offsets.updating(progress.observe(summary, *self._summary)):
-            number, name, faults = summary.get.values()
+            number, name, misplaced, idle = summary.get.values()
             if consumer.incidents:
-                consumer.incidents.add_once(f"batch={batch_id}-{name}", _incidents(marked, progress))
+                incidents = _incidents(progress, skipped)
+                consumer.incidents.add_once(f"batch={batch_id}-{name}", incidents)
             if number is None:
                 return
             batch = Batch(number, name, rows)
             self._listener(Stage.RECEIVED, batch)
             self._sink(batch)
             self._listener(Stage.WRITTEN, batch)
-            if faults:
-                raise ContinuityError(consumer.group_id, number, self._describe(progress), faults)
+            fatal = consumer.continuity.fatal_faults
+            if (misplaced and fatal) or (idle and MISSING in fatal):
+                self._refuse(batch, faults(progress).where(F.col("kind").isin(fatal)))
         self._position = consumer.offsets.last_update()
         self._listener(Stage.SAVED, batch)
 
-    def _describe(self, progress: DataFrame) -> list[str]:
-        return [
-            f"{row.topic}/{row.partition}: {row.fault}, expected offset {row.saved_offset}"
+    def _split(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows to take, and those to skip because they lie below the group's offsets."""
+        if self._consumer.continuity is Continuity.TOLERANT:
+            marked = mark_unread(delivered, self._position)
+        elif self._resumed:
+            # A source that has a checkpoint goes on from there and ignores its starting offsets.
+            marked = mark_unread(delivered, self._start)
+        else:
+            return delivered, delivered.limit(0)
+        return marked.where("unread").drop("unread"), marked.where("NOT unread")
+
+    def _refuse(self, batch: Batch, fatal_faults: DataFrame) -> None:
+        """Raise :class:`ContinuityError` unless there turn out to be no fatal faults."""
+        named = [
+            f"{row.topic}/{row.partition}: {row.kind}, expected offset {row.saved_offset}"
             + ("" if row.from_offset is None else f" but got {row.from_offset}")
-            for row in progress.where(self._is_fatal).orderBy(*PARTITION).take(_FAULTS_NAMED)
+            for row in fatal_faults.orderBy(*PARTITION).take(_FAULTS_NAMED)
         ]
-
-
-def _incidents(marked: DataFrame, progress: DataFrame) -> DataFrame:
-    """A batch's gaps and overlaps, and per partition the distinct rows dropped as already read."""
-    misplaced = progress.where(F.col("fault") != MISSING).withColumnRenamed("fault", "kind")
-    redelivered = (
-        marked.where(~F.col("unread"))
-        .groupBy("batch_no", *PARTITION)
-        .agg(
-            F.lit(REDELIVERY).alias("kind"),
-            F.min("offset").alias("from_offset"),
-            F.count_distinct("offset").alias("dropped"),
-        )
+        if named:
+            count = len(named) if len(named) < _FAULTS_NAMED else fatal_faults.count()
+            raise ContinuityError(self._consumer.group_id, batch.number, named, count)
+
+
+def _incidents(progress: DataFrame, skipped: DataFrame) -> DataFrame:
+    """A batch's gaps and overlaps, and per partition the rows dropped as already read."""
+    misplaced = progress.withColumn("kind", misplacement()).where("kind IS NOT NULL")
+    redelivered = skipped.groupBy("batch_no", *PARTITION).agg(
+        F.lit(REDELIVERY).alias("kind"),
+        F.min("offset").alias("from_offset"),
+        F.count("*").alias("dropped"),
     )
     return misplaced.unionByName(redelivered, allowMissingColumns=True).select(*INCIDENTS.names)

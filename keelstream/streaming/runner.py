@@ -15,6 +15,7 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted folder a plain rename is atomic, and the default way starts several processes.
 _PLAIN_RENAMES = {

@@ -3,7 +3,7 @@
 import pytest
 
 from keelstream.jobs.archive import archive_topics
-from keelstream.operators.continuity import advance
+from keelstream.operators.continuity import advance, faults
 from keelstream.options import OptionError
 from keelstream.schemas import ARCHIVED_RECORDS, SchemaError
 from keelstream.sinks.offset_store import OffsetStore
@@ -64,8 +64,10 @@ def job(folder):
 def test_a_batch_is_compared_with_the_position(spark, saved, ranges, expected):
     position = offset_rows(spark, [("g", *offset) for offset in saved])
     rows = log_rows(spark, [row for limits in ranges for row in span(*limits, batch_no=0)])
-    compared = advance(position, rows).select("topic", "partition", "next_offset", "fault")
-    assert bag(compared) == bag(expected)
+    progress = advance(position, rows)
+    reached = ["topic", "partition", "next_offset"]
+    assert bag(progress.select(reached)) == bag([row[:3] for row in expected])
+    assert bag(faults(progress).select(*reached, "kind")) == bag([row for row in expected if row[3]])
 
 
 def test_a_broken_batch_is_written_but_saves_nothing_and_stops_the_job(job):
