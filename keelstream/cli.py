@@ -128,6 +128,11 @@ def _import_offsets(spark: SparkSession, options: Options) -> None:
     offsets.import_nodes(nodes, OffsetStore.from_options(spark, options), refused)
 
 
+def _export_offsets(spark: SparkSession, options: Options) -> None:
+    """write the offset store as a dump for a tree-shaped one"""
+    offsets.export_nodes(OffsetStore.from_options(spark, options), _folder(spark, options, "nodes"))
+
+
 def _plan(spark: SparkSession, options: Options) -> None:
     """run a ready-made plan over a folder of tables"""
     plans = all_plans()
@@ -151,6 +156,7 @@ JOBS = {
     "reset-offsets": _reset_offsets,
     "seek-offsets": _seek_offsets,
     "import-offsets": _import_offsets,
+    "export-offsets": _export_offsets,
     "plan": _plan,
 }
 

@@ -48,11 +48,9 @@ def archive_by_day(rows: DataFrame, folder: Folder, interval: str | None = None)
 def compact(rows: DataFrame, target: Folder) -> DataFrame:
     """Rewrite an archive by topic into a new folder, each repeated row once with its ``copies``.
 
-    Rebalancing gives a small topic one file and cuts a large one into files of the advisory
-    size. Returns the written rows, after checking that they account for every input row.
+    Returns the written rows, after checking that they account for every input row.
     """
-    counted = to_folder_names(archive.count_copies(rows), "topic").hint("rebalance", "topic")
-    written = from_folder_names(target.write(counted, ["topic"]), "topic")
+    written = _write_by_topic(archive.count_copies(rows), target)
     copies, expected = written.agg(F.sum("copies")).first()[0] or 0, rows.count()
     if copies != expected:
         raise RuntimeError(f"{target} holds {copies} copies of an archive of {expected} rows")
@@ -67,3 +65,15 @@ def reconcile(rows: DataFrame, log: DataFrame, position: DataFrame, report: Fold
     """
     compared = archive.compare_with_log(rows, log, position)
     return archive.balance(report.write(archive.discrepancies(compared), ["differs"]))
+
+
+def repair(rows: DataFrame, log: DataFrame, position: DataFrame, target: Folder) -> DataFrame:
+    """Like :func:`compact`, with lost records restored from the log and doubled ones undone."""
+    compared = archive.compare_with_log(rows, log, position)
+    return _write_by_topic(archive.corrected_copies(compared), target)
+
+
+def _write_by_topic(rows: DataFrame, target: Folder) -> DataFrame:
+    """Rebalancing gives a small topic one file and cuts a large one to the advisory file size."""
+    filed = to_folder_names(rows, "topic").hint("rebalance", "topic")
+    return from_folder_names(target.write(filed, ["topic"]), "topic")

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
@@ -72,7 +72,8 @@ def merge_range(
     """Evict expired keys and merge a range of postbacks; without ``start``, all up to ``end``.
 
     The new store is written and counted in one pass. It takes effect only after ``review`` has
-    seen the report; if that raises an error, or the run fails, the old store stays.
+    seen the report; if that raises an error, or the run fails, the old store stays. The reports
+    of the runs that took effect are kept in the store's subfolder ``runs``.
     """
     rows = postbacks.in_range(conform(source, INSTALLS), start, end)
     version = store.version()
@@ -95,9 +96,18 @@ def merge_range(
         failed = rows.where(~postbacks.has_ids()).count()
         report = RunReport(start, end, failed=failed, **counters.get)
         review(report)
+    _keep_report(report, store.folder / "runs", version + 1)
     return report
 
 
+def _keep_report(report: RunReport, runs: Folder, version: int) -> None:
+    figures = [
+        F.lit(value).cast("long" if isinstance(value, int) else "timestamp").alias(name)
+        for name, value in asdict(report).items()
+    ]
+    runs.add_once(f"version={version}", runs.spark.range(1, numPartitions=1).select(*figures))
+
+
 def stream_install_history(
     spark: SparkSession, source: LogSource, options: Mapping[str, Any]
 ) -> None:
@@ -125,6 +135,12 @@ def sweep(store: DeviceStore, now: datetime) -> DataFrame:
         return devices.expiry_states(before, now)
 
 
+def repair(source: DataFrame, store: DeviceStore, as_of: datetime) -> None:
+    """Give the store the apps and expiries that it lacks of the postbacks received by ``as_of``."""
+    lacking = devices.repairs(source, store.read(), as_of)
+    store.update(lacking.withColumnsRenamed({"due_apps": "apps", "due_expiry": "expires_at"}))
+
+
 def redrive(attempts: DataFrame, store: DeviceStore, failed_calls: Folder) -> DataFrame:
     """Apply the calls that failed on every attempt, after listing them in ``failed_calls``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelstream.folders import Folder
 from keelstream.operators import commits, consumers, verification
 from keelstream.operators.consumers import ASSIGNMENT, SUBSCRIPTION
+from keelstream.schemas import OFFSET_NODES
 from keelstream.sinks.offset_store import OffsetStore
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,15 @@ def import_nodes(nodes: DataFrame, store: OffsetStore, refused: Folder) -> None:
         log.warning("the topics of %d unreadable nodes were not imported; see %s", count, refused)
 
 
+def export_nodes(store: OffsetStore, dump: Folder) -> DataFrame:
+    """Write the store as a dump for a tree-shaped one, to go back to it; return the nodes."""
+    nodes = commits.to_offset_nodes(store.read())
+    has_path = F.col("node_path").isNotNull()
+    if count := nodes.where(~has_path).count():
+        log.warning("%d offsets were left out, because their names do not fit in a path", count)
+    return dump.write(nodes.where(has_path).select(*OFFSET_NODES.names))
+
+
 def check_before_resuming(saved: DataFrame, rows: DataFrame, report: Folder) -> DataFrame:
     """Check each saved offset against the log; list in ``report`` the groups that must wait."""
     checked = (report / "offsets").write(consumers.data_loss(saved, rows))

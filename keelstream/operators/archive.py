@@ -28,6 +28,12 @@ def compare_with_log(archive: DataFrame, rows: DataFrame, position: DataFrame) -
     )
 
 
+def corrected_copies(compared: DataFrame) -> DataFrame:
+    """Each pair with as many ``copies`` as the log has. One that has left the log keeps its own."""
+    copies = F.when(F.col("expected") > 0, F.col("expected")).otherwise(F.col("archived"))
+    return compared.select("topic", "value", copies.alias("copies"))
+
+
 def discrepancies(compared: DataFrame) -> DataFrame:
     """The pairs whose counts differ, and one row per topic that sums all the matching pairs."""
     differs = F.col("expected") != F.col("archived")

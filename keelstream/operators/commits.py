@@ -137,3 +137,17 @@ def parse_offset_nodes(nodes: DataFrame) -> DataFrame:
         .withColumn("readable", is_put())
         .withColumn("importable", F.bool_and("readable").over(Window.partitionBy(*SUBSCRIPTION)))
     )
+
+
+def to_offset_nodes(saved: DataFrame) -> DataFrame:
+    """Add each saved offset's node in a tree-shaped store.
+
+    ``node_path`` is null if the group or the topic cannot be one segment of a path.
+    """
+    path = F.format_string("/consumers/%s/offsets/%s/%s", *ASSIGNMENT)
+    return saved.withColumns(
+        {
+            "node_path": F.when(path.rlike(_OFFSET_NODE), path),
+            "node_data": F.col("next_offset").cast("string").cast("binary"),
+        }
+    )

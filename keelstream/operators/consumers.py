@@ -97,6 +97,41 @@ def blocked_groups(checked: DataFrame) -> DataFrame:
     )
 
 
+def retention(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFrame:
+    """Per partition of the log: the offset below which it can be trimmed without losing data.
+
+    A group with nothing saved will start at the latest offsets and is not among the ``readers``.
+    A reader needs a partition from its saved offset on, or all of it if it has none there.
+    """
+    positions = subscribed_offsets(saved, groups)
+    readers = (
+        subscriptions(groups)
+        .join(positions.select("group_id").distinct(), "group_id")
+        .groupBy("topic")
+        .agg(F.count("*").alias("readers"))
+    )
+    slowest = positions.groupBy(*PARTITION).agg(
+        F.count("*").alias("positions"), F.min("next_offset").alias("lowest")
+    )
+    start, end = F.col("log_start"), F.col("log_end")
+    keep_from = F.when(F.col("positions") < F.col("readers"), start).otherwise(
+        F.greatest(start, F.least("lowest", end))
+    )
+    return (
+        log_bounds(rows)
+        .join(slowest, PARTITION, "left")
+        .join(readers, "topic", "left")
+        .fillna(0, ["readers", "positions"])
+        .select(
+            *PARTITION,
+            "readers",
+            keep_from.alias("keep_from"),
+            (keep_from - start).alias("expendable_offsets"),
+            (end - keep_from).alias("needed_offsets"),
+        )
+    )
+
+
 def seek_to_time(saved: DataFrame, rows: DataFrame, target: datetime) -> DataFrame:
     """Each saved offset beside the offset from which no row at or after ``target`` is skipped."""
     first_due = F.min(F.when(F.col("timestamp") >= F.lit(target), F.col("offset")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelstream.functions.arrays import count_distinct_values, distinct_values
-from keelstream.functions.times import MICROS_PER_SECOND
+from keelstream.functions.times import MICROS_PER_SECOND, utc_day
 from keelstream.operators.postbacks import HORIZON_SECONDS, installs, once_each
 
 
@@ -57,13 +57,9 @@ def compare(updates: DataFrame, stored: DataFrame, how: str = "left") -> DataFra
     Adds ``stored_apps``, ``stored_expiry``, ``key_missing`` and the count of ``new_apps``.
     """
     before = stored.withColumnsRenamed({"apps": "stored_apps", "expires_at": "stored_expiry"})
+    new_apps = F.array_except(_or_empty("apps"), _or_empty("stored_apps"))
     return updates.join(before, "store_key", how).withColumns(
-        {
-            "key_missing": F.col("stored_apps").isNull(),
-            "new_apps": F.size(F.array_except(_or_none("apps"), _or_none("stored_apps"))).cast(
-                "long"
-            ),
-        }
+        {"key_missing": F.col("stored_apps").isNull(), "new_apps": F.size(new_apps).cast("long")}
     )
 
 
@@ -82,7 +78,7 @@ def merge(stored: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
         .where(~(offered.eqNullSafe(F.lit(now)) & stored_expiry.isNull()))
         .withColumns(
             {
-                "apps": F.array_compact(F.array_union(_or_none("stored_apps"), _or_none("apps"))),
+                "apps": F.array_compact(F.array_union(_or_empty("stored_apps"), _or_empty("apps"))),
                 "expiry_raised": ~expiry.eqNullSafe(stored_expiry),
                 "expires_at": expiry,
             }
@@ -98,8 +94,25 @@ def expiry_states(devices: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def expiry_forecast(devices: DataFrame, now: datetime) -> DataFrame:
+    """Per coming UTC day: the keys and apps that expire on it unless new installs extend them."""
+    return (
+        devices.where(F.col("expires_at") > F.lit(now))
+        .select(utc_day(F.col("expires_at")).alias("day"), app_count())
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("key_count"),
+            F.sum("app_count").alias("app_total"),
+            F.max("app_count").alias("largest_key"),
+        )
+    )
+
+
 def repairs(postbacks: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
-    """The keys of a store taken at ``as_of`` that lack apps or time that they should have had."""
+    """The keys of a store taken at ``as_of`` that lack apps or time that they should have had.
+
+    ``due_apps`` and ``due_expiry`` are what the postbacks received by then give each key.
+    """
     due = installs(postbacks).where((F.col("received_at") < F.lit(as_of)) & is_live(as_of))
     expiry_wrong = F.coalesce(F.col("stored_expiry") < F.col("expires_at"), F.lit(True))
     return (
@@ -111,6 +124,7 @@ def repairs(postbacks: DataFrame, stored: DataFrame, as_of: datetime) -> DataFra
             F.col("new_apps").alias("missing_apps"),
             F.col("expires_at").alias("due_expiry"),
             expiry_wrong.alias("expiry_wrong"),
+            F.col("apps").alias("due_apps"),
         )
     )
 
@@ -147,5 +161,5 @@ def lifetimes(postbacks: DataFrame) -> DataFrame:
     )
 
 
-def _or_none(apps: str) -> Column:
+def _or_empty(apps: str) -> Column:
     return F.coalesce(apps, F.array())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelstream.operators.devices import stored_pairs
 from keelstream.operators.replies import KEY_CREATED, KEY_EXISTED
-from keelstream.operators.skew import with_preceding
+from keelstream.operators.skew import shuffle_tasks, with_preceding
 
 # Stored state comes before all calls, which follow in order of arrival.
 _ORDER = ["is_call", "arrival", "postback_id"]
@@ -105,13 +105,12 @@ def _repeated_calls(installs: DataFrame) -> DataFrame:
     repeats, skipped = F.col("repeats"), F.col("skipped")
     chunks = F.sequence(F.lit(0), repeats - 1, F.lit(_COPIES_PER_TASK))
     chunk_size = F.least(repeats - skipped, F.lit(_COPIES_PER_TASK))
-    tasks = int(installs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         installs.groupBy("postback_id", "store_key")
         .agg((F.count("*") - 1).alias("repeats"))
         .where(repeats > 0)
         .withColumn("skipped", F.explode(chunks))
-        .repartition(tasks, "postback_id", skipped)
+        .repartition(shuffle_tasks(installs), "postback_id", skipped)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .select("postback_id", "store_key")
     )

@@ -5,11 +5,11 @@ setting the expiry. An unknown code is no failure; an absent or unreadable one i
 stages after it are not looked at.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelstream.functions.text import matches
-from keelstream.functions.times import minute_start, plus_seconds
+from keelstream.functions.times import minute_start, plus_seconds, utc_day
 
 # The codes of the reserve stage.
 KEY_CREATED = "OK"
@@ -120,6 +120,32 @@ def latency_quantiles(replies: DataFrame) -> DataFrame:
     )
 
 
+def outages(replies: DataFrame, unanswered_share: float = 0.5) -> DataFrame:
+    """The runs of minutes in which at least this share of the attempts got no reply.
+
+    A run that passes midnight UTC is reported once for each day.
+    """
+    minute = F.col("minute_start")
+    turn = F.row_number().over(Window.partitionBy("day").orderBy(minute))
+    return (
+        replies.select("call_id", "attempt", "started_at", F.col("reply").isNull().alias("lost"))
+        .distinct()
+        .groupBy(minute_start(F.col("started_at")).alias("minute_start"))
+        .agg(F.count("*").alias("attempts"), F.count_if("lost").alias("unanswered"))
+        .where(F.col("unanswered") >= unanswered_share * F.col("attempts"))
+        .withColumn("day", utc_day(minute))
+        .withColumn("run", plus_seconds(minute, -60 * turn))
+        .groupBy("day", "run")
+        .agg(
+            F.min(minute).alias("started_at"),
+            plus_seconds(F.max(minute), 60).alias("ended_at"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("unanswered").alias("unanswered"),
+        )
+        .drop("day", "run")
+    )
+
+
 def _number_class(index: int, after: str, zero: str) -> Column:
     """The class of a stage that answers with a number, unless the stage before it failed."""
     code = F.get("reply", index)

@@ -1,7 +1,7 @@
-"""Running totals and joins that stay parallel when one key holds much of the data.
+"""Running totals, joins and writes that stay parallel when one key holds much of the data.
 
 A placeholder device id or one busy partition can own a third of a table, and a plain window or
-join would hand all of that to a single task. Both operators here first take a sample of bounded
+join would hand all of that to a single task. The operators here first take a sample of bounded
 size to find such keys, and then spread those keys, and only those, over many tasks. The sample
 decides where rows are processed and never what the result is.
 """
@@ -93,18 +93,41 @@ def salted_join(
     ``how`` is "left" or "inner". Rows of a hot key are dealt out by their content, which is the
     same when a task is retried, and the key's detail row is copied to each of their tasks.
     """
-    cuts_per_key = Counter(cut[0] for cut in _cuts(rows if like is None else like, keys, []))
-    if not cuts_per_key:
+    last_salt = _last_salt(rows if like is None else like, keys)
+    if last_salt is None:
         return rows.join(details, list(keys), how)
 
-    digest = F.xxhash64(*keys)
-    cuts = _constant(cuts_per_key, "map<string, int>")[digest.cast("string")]
-    last_salt = F.when(digest.isin(sorted(cuts_per_key)), cuts).otherwise(0)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), last_salt + 1))
+    dealt = rows.withColumn("_salt", _salt(rows, last_salt))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
+    """Partition distinct ``rows`` so that a small key is in one task and a hot key in several."""
+    last_salt = _last_salt(rows if like is None else like, keys)
+    salt = [] if last_salt is None else [_salt(rows, last_salt)]
+    return rows.repartition(shuffle_tasks(rows), *keys, *salt)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _last_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The highest salt of a row's key, which is 0 unless it is hot; None if no key is."""
+    cuts_per_key = Counter(cut[0] for cut in _cuts(rows, keys, []))
+    if not cuts_per_key:
+        return None
+    digest = F.xxhash64(*keys)
+    cuts = _constant(cuts_per_key, "map<string, int>")[digest.cast("string")]
+    return F.when(digest.isin(sorted(cuts_per_key)), cuts).otherwise(0)
+
+
+def _salt(rows: DataFrame, last_salt: Column) -> Column:
+    return F.pmod(F.hash(*rows.columns), last_salt + 1)
+
+
 def _over_preceding(
     aggregates: dict[str, Aggregate], keys: Sequence[str], order: Sequence[str]
 ) -> dict[str, Column]:
@@ -119,10 +142,9 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
 def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[list[int]]:
     """Sorted positions that cut the keys too large for one slice into about equal slices."""
     settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     row_count = rows.count()
-    slices = min(tasks * _SLICES_PER_TASK, row_count // min_slice_rows, _MAX_SLICES)
+    slices = min(shuffle_tasks(rows) * _SLICES_PER_TASK, row_count // min_slice_rows, _MAX_SLICES)
     if slices < 2:
         return []
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelstream.folders import Folder
 from keelstream.jobs import archive
 from keelstream.operators.records import value_bytes
 from keelstream.plans.settings import arrivals
@@ -31,11 +32,10 @@ def archive_by_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per topic, the records that earlier runs of group 'archiver' lost or wrote twice."""
     run = run_folder(spark, "archive-reconcile")
-    saved = load(spark, data_dir, "saved_offsets").where(F.col("group_id") == "archiver")
     return archive.reconcile(
         load(spark, data_dir, "archived_records"),
         load(spark, data_dir, "topic_records"),
-        position=(run / "position").write(saved),
+        position=_archiver_position(run, data_dir),
         report=run / "report",
     )
 
@@ -44,3 +44,20 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the flat archive into a few files per topic, each repeated row once with a count."""
     target = run_folder(spark, "archive-compaction") / "archive"
     return archive.compact(load(spark, data_dir, "archived_records"), target)
+
+
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a compact archive in which no record that the log still has is lost or doubled."""
+    run = run_folder(spark, "archive-repair")
+    return archive.repair(
+        load(spark, data_dir, "archived_records"),
+        load(spark, data_dir, "topic_records"),
+        position=_archiver_position(run, data_dir),
+        target=run / "archive",
+    )
+
+
+def _archiver_position(run: Folder, data_dir: str) -> DataFrame:
+    """Written on its own, so that Spark sees how small it is and need not shuffle the log."""
+    saved = load(run.spark, data_dir, "saved_offsets").where(F.col("group_id") == "archiver")
+    return (run / "position").write(saved)

@@ -8,20 +8,25 @@ SELECT topic, timezone('UTC', timestamp)::DATE AS day, count(*) AS records,
 FROM ({RECORDS}) GROUP BY ALL
 """
 
-ARCHIVE_RECONCILE = f"""
-WITH both_sides AS (
+# Each text with the records expected of it, e, and the rows archived, a.
+_PAIRS = f"""
+SELECT topic, value, sum(e) AS e, sum(a) AS a FROM (
     SELECT topic, {DECODED_VALUE} AS value, 1 AS e, 0 AS a
     FROM ({RECORDS}) JOIN saved_offsets USING (topic, partition)
     WHERE group_id = 'archiver' AND "offset" < next_offset
     UNION ALL
     SELECT topic, value, 0, 1 FROM archived_records
-),
-pairs AS (SELECT topic, value, sum(e) AS e, sum(a) AS a FROM both_sides GROUP BY ALL)
+) GROUP BY ALL
+"""
+
+ARCHIVE_RECONCILE = f"""
 SELECT topic, sum(e)::BIGINT AS expected, sum(a)::BIGINT AS archived,
        sum(if(e > a, e - a, 0))::BIGINT AS lost,
        sum(if(a > e AND e > 0, a - e, 0))::BIGINT AS doubled,
        sum(if(e = 0, a, 0))::BIGINT AS unmatched
-FROM pairs GROUP BY ALL
+FROM ({_PAIRS}) GROUP BY ALL
 """
 
 ARCHIVE_COMPACTION = "SELECT topic, value, count(*) AS copies FROM archived_records GROUP BY ALL"
+
+ARCHIVE_REPAIR = f"SELECT topic, value, if(e > 0, e, a)::BIGINT AS copies FROM ({_PAIRS})"

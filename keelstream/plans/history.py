@@ -106,6 +106,11 @@ def expiry_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return install_history.sweep(store, NOW)
 
 
+def expiry_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and apps that will leave the store on each coming day, to plan its memory."""
+    return devices.expiry_forecast(load(spark, data_dir, "device_history"), NOW)
+
+
 def key_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each device's key was alive, given that a year without installs erases it."""
     return devices.lifetimes(load(spark, data_dir, "install_postbacks"))
@@ -117,7 +122,15 @@ def history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "install_postbacks"),
         load(spark, data_dir, "device_history"),
         HISTORY_TAKEN_AT,
-    )
+    ).drop("due_apps")
+
+
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write back what the store lacks of the warehouse; return each repaired key as stored."""
+    store = copy_device_history(run_folder(spark, "history-repair"), data_dir)
+    install_history.repair(load(spark, data_dir, "install_postbacks"), store, HISTORY_TAKEN_AT)
+    repaired = store.read(only=store.last_update().select("store_key"))
+    return repaired.select("store_key", devices.app_count(), "expires_at")
 
 
 def store_filter_export(spark: SparkSession, data_dir: str) -> DataFrame:

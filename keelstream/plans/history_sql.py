@@ -99,6 +99,13 @@ SELECT store_key,
 FROM ({DEVICES})
 """
 
+EXPIRY_FORECAST = f"""
+SELECT expires_at::DATE AS day, count(*) AS key_count,
+       sum(len(list_distinct(apps)))::BIGINT AS app_total,
+       max(len(list_distinct(apps))) AS largest_key
+FROM ({DEVICES}) WHERE expires_at > {NOW} GROUP BY ALL
+"""
+
 KEY_LIFETIMES = f"""
 WITH births AS (
     SELECT *, coalesce(installed_at >= lag(expires_at) OVER (
@@ -124,3 +131,13 @@ FROM ({INSTALLS}) due LEFT JOIN ({DEVICES}) stored USING (store_key)
 WHERE received_at < TIMESTAMP '2024-01-10' AND due.expires_at > TIMESTAMP '2024-01-10'
 GROUP BY store_key HAVING missing_apps > 0 OR expiry_wrong
 """
+
+HISTORY_REPAIR = f"""
+SELECT store_key, count(DISTINCT app_id) AS app_count, max(expires_at) AS expires_at
+FROM (
+    {DEVICE_APPS}
+    UNION ALL
+    SELECT store_key, app_id, expires_at FROM ({INSTALLS})
+    WHERE received_at < TIMESTAMP '2024-01-10' AND expires_at > TIMESTAMP '2024-01-10'
+) SEMI JOIN ({HISTORY_RECONCILE}) USING (store_key) GROUP BY store_key
+"""

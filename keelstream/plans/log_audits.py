@@ -1,9 +1,9 @@
-"""Audits of the message log: offset ranges, continuity, redeliveries and traffic."""
+"""Audits of the message log: offset ranges, continuity, redeliveries, order and traffic."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.jobs.monitors import traffic_table, watch_traffic
-from keelstream.operators import continuity, records
+from keelstream.operators import continuity, ordering, records
 from keelstream.plans.settings import arrivals
 from keelstream.session import run_folder
 from keelstream.sources.tables import load, load_checked
@@ -34,6 +34,16 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.redeliveries(load(spark, data_dir, "topic_records"))
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are spread over partitions, so that their updates can overtake each other."""
+    return ordering.keys_across_partitions(load(spark, data_dir, "topic_records"))
+
+
+def event_time_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each topic's rows arrive, and what a watermark would therefore drop."""
+    return ordering.lateness(load(spark, data_dir, "topic_records"))
+
+
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payload as text, flagged if it was not valid UTF-8. A mistyped table is refused."""
     return records.decode(load_checked(spark, data_dir, "topic_records"))

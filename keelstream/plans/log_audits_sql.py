@@ -40,6 +40,26 @@ SELECT topic, partition, "offset", count(*) AS deliveries, count(DISTINCT batch_
 FROM topic_records GROUP BY ALL HAVING count(*) > 1
 """
 
+KEYS_ACROSS_PARTITIONS = f"""
+SELECT topic, {DECODED_VALUE} AS key, count(*) AS partitions, sum(n)::BIGINT AS row_count,
+       (sum(n) - max(n))::BIGINT AS stray_rows
+FROM (SELECT topic, partition, key AS value, count(*) AS n FROM topic_records GROUP BY 1, 2, 3)
+WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) > 1
+"""
+
+EVENT_TIME_LATENESS = """
+SELECT topic, count(*) AS row_count, count(*) FILTER (behind > 0) AS late_rows,
+       count(*) FILTER (behind > 60) AS over_1_minute,
+       count(*) FILTER (behind > 600) AS over_10_minutes,
+       count(*) FILTER (behind > 3600) AS over_1_hour,
+       greatest(max(behind), 0) AS max_lateness_seconds
+FROM (
+    SELECT topic, max(sent) OVER (PARTITION BY topic ORDER BY batch_no
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - sent AS behind
+    FROM (SELECT *, epoch(date_trunc('second', timestamp))::BIGINT AS sent FROM topic_records)
+) GROUP BY topic
+"""
+
 DECODE_RECORDS = f"""
 SELECT topic, partition, "offset", {DECODED_VALUE} AS value,
        CASE WHEN value IS NOT NULL THEN try(decode(value)) IS NOT NULL END AS valid_utf8

@@ -55,6 +55,15 @@ def offset_nodes_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def offset_nodes_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the offsets after all commits as the nodes of a tree-shaped store, to go back to it."""
+    run = run_folder(spark, "offset-nodes-export")
+    store = copy_offsets(run, data_dir)
+    store.apply(load(spark, data_dir, "offset_commits"))
+    nodes = offsets.export_nodes(store, run / "nodes")
+    return nodes.withColumn("node_data", F.col("node_data").cast("string"))
+
+
 def starting_offsets_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's starting position as reproducible text: a JSON document, or 'latest'."""
     return consumers.starting_positions(
@@ -71,6 +80,15 @@ def data_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each partition can be trimmed before any consumer loses data."""
+    return consumers.retention(
+        load(spark, data_dir, "topic_records"),
+        load(spark, data_dir, "consumer_groups"),
+        load(spark, data_dir, "saved_offsets"),
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group is behind on each topic, in offsets, records, bytes and time."""
     return consumers.lag(

@@ -76,6 +76,30 @@ ANTI JOIN (FROM nodes WHERE partition IS NULL OR number IS NULL) USING (group_id
 GROUP BY ALL
 """
 
+OFFSET_NODES_EXPORT = f"""
+SELECT concat_ws('/', '/consumers', group_id, 'offsets', topic, partition) AS node_path,
+       next_offset::VARCHAR AS node_data
+FROM ({OFFSET_STORE_APPLY})
+WHERE regexp_full_match(group_id, '[^/]+') AND regexp_full_match(topic, '[^/]+')
+"""
+
+LOG_RETENTION_PLAN = f"""
+WITH readers AS (
+    SELECT * FROM ({SUBSCRIPTIONS}) WHERE group_id IN (
+        SELECT group_id FROM saved_offsets JOIN ({SUBSCRIPTIONS}) USING (group_id, topic))
+),
+needs AS (
+    SELECT topic, partition, log_start, log_end, count(group_id) AS readers,
+           min(if(group_id IS NULL, log_end, least(greatest(next_offset, log_start), log_end)))
+               AS keep_from
+    FROM ({LOG_BOUNDS}) LEFT JOIN readers USING (topic)
+    LEFT JOIN saved_offsets USING (group_id, topic, partition) GROUP BY ALL
+)
+SELECT topic, partition, readers, keep_from, keep_from - log_start AS expendable_offsets,
+       log_end - keep_from AS needed_offsets
+FROM needs
+"""
+
 STARTING_OFFSETS_DOCUMENTS = f"""
 WITH topics AS (
     SELECT group_id, topic, count(*) AS partitions, to_json(topic)::VARCHAR || ':{{'

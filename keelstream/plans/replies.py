@@ -40,3 +40,8 @@ def failed_calls_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's median and tail latency per minute, for setting call rates and timeouts."""
     return replies.latency_quantiles(load(spark, data_dir, "store_replies"))
+
+
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which the store left half of all attempts or more without a reply."""
+    return replies.outages(load(spark, data_dir, "store_replies"))

@@ -68,3 +68,18 @@ SORTED_DURATIONS = f"""
 SELECT minute_start, list(duration_ms ORDER BY duration_ms) AS durations
 FROM ({_ATTEMPTS}) WHERE duration_ms IS NOT NULL GROUP BY ALL
 """
+
+STORE_OUTAGES = f"""
+WITH down AS (
+    SELECT minute_start, count(*) AS attempts, count(*) - count(reply) AS unanswered
+    FROM ({_ATTEMPTS}) GROUP BY ALL HAVING 2 * unanswered >= attempts
+),
+onsets AS (
+    SELECT minute_start AS started_at FROM down
+    WHERE minute_start = minute_start::DATE
+       OR minute_start - INTERVAL 1 MINUTE NOT IN (SELECT minute_start FROM down)
+)
+SELECT started_at, max(minute_start) + INTERVAL 1 MINUTE AS ended_at,
+       sum(attempts)::BIGINT AS attempts, sum(unanswered)::BIGINT AS unanswered
+FROM down ASOF JOIN onsets ON minute_start >= started_at GROUP BY started_at
+"""

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from keelstream.folders import Folder
 from keelstream.functions.times import utc_day
 from keelstream.operators.records import PARTITION, first_deliveries
+from keelstream.operators.skew import spread
 from keelstream.schemas import DATE, INT, LONG, TEXT, TOPIC_RECORDS, schema_of
-from keelstream.session import cached
+from keelstream.session import cached, default_settings
 from keelstream.sinks.keyed_table import KeyedTable
 from keelstream.sinks.named_folders import from_folder_names, stored_schema, to_folder_names
 
 _RECORDS = stored_schema(schema_of(TOPIC_RECORDS, day=DATE))
 _RANGES = schema_of(batch=LONG, topic=TEXT, partition=INT, first=LONG, last=LONG)
 _PLACES = schema_of(topic=TEXT, partition=INT, offset=LONG)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class DailyArchive:
@@ -41,11 +43,16 @@ class DailyArchive:
 
             archived = self._places.read(_PLACES, self._overlapped_by(batch_id))
             new = records.join(archived, _PLACES.names, "left_anti")
-            self._records.add_once(part, _in_folder_order(new), ["topic", "day"])
+            filed = to_folder_names(spread(new, ["topic"], like=records), "topic")
+            dated = filed.withColumn("day", utc_day(F.col("timestamp")))
+            self._records.add_once(part, dated, ["topic", "day"])
 
     def read(self) -> DataFrame:
         """All archived records, with their ``day``."""
-        return from_folder_names(self._records.read(_RECORDS), "topic")
+        spark = self._records.spark
+        # By default Spark would list each topic's folder in a task of its own.
+        with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            return from_folder_names(self._records.read(_RECORDS), "topic")
 
     def _overlapped_by(self, batch_id: int) -> list[str]:
         """The folders of the earlier batches that share part of an offset range with this one."""
@@ -59,10 +66,3 @@ class DailyArchive:
             .where((F.col("first") <= F.col("new_last")) & (F.col("new_first") <= F.col("last")))
         )
         return [f"batch={row.batch}" for row in overlapping.select("batch").distinct().collect()]
-
-
-def _in_folder_order(records: DataFrame) -> DataFrame:
-    """Range partitions give a small topic one file and cut a large one into even files."""
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dated = to_folder_names(records, "topic").withColumn("day", utc_day(F.col("timestamp")))
-    return dated.repartitionByRange(tasks, "topic", "day", "partition", "offset")

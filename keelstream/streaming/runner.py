@@ -1,13 +1,13 @@
 """Run a stream through a per-batch function until it ends or fails."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from keelstream.folders import Folder
+from keelstream.session import default_settings
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -65,7 +65,7 @@ def run_stream(
         .trigger(**trigger)
     )
     defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if checkpoint.is_local() else {})
-    with _defaults(stream.sparkSession, defaults):
+    with default_settings(stream.sparkSession, defaults):
         query = writer.start()
         try:
             if interval and until_idle:
@@ -79,16 +79,3 @@ def run_stream(
             query.stop()
     if failures:
         raise failures[0]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

@@ -160,7 +160,8 @@ def _log(draw):
                     offset += draw.choice([0, 0, 0, 2]) if position else 0
                     sent = _near(draw, [NOW, NOW + 300 * SECOND, NOW - DAY, utc("1970-01-01")])
                     value = _payload(draw, topic)
-                    rows.append((topic, partition, offset, None, value, sent, batch_no))
+                    key = BROKEN_BYTES[offset % len(BROKEN_BYTES)]
+                    rows.append((topic, partition, offset, key, value, sent, batch_no))
                     offset += 1
     return _with_copies(draw, rows)
 
