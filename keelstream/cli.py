@@ -48,6 +48,13 @@ def _log_source(spark: SparkSession, options: Options) -> LogSource:
     return KafkaLog(options)
 
 
+def _postbacks(spark: SparkSession, options: Options) -> DataFrame:
+    if options.under("jdbc."):
+        warehouse = DatabaseTable.from_options(options)
+        return scan_installs(spark, warehouse, options.instant("start"), options.instant("end"))
+    return _input(spark, options, "postbacks", schemas.INSTALLS)
+
+
 def _device_store(spark: SparkSession, options: Options) -> DeviceStore:
     store = DeviceStore(_folder(spark, options, "store"))
     if not store.version():
@@ -78,12 +85,7 @@ def _followers(spark: SparkSession, options: Options) -> None:
 
 def _install_history(spark: SparkSession, options: Options) -> dict:
     """merge a time range of postbacks into the device store"""
-    if options.under("jdbc."):
-        warehouse = DatabaseTable.from_options(options)
-        source = scan_installs(spark, warehouse, options.instant("start"), options.instant("end"))
-    else:
-        source = _input(spark, options, "postbacks", schemas.INSTALLS)
-    return asdict(install_history.load_install_history(source, options))
+    return asdict(install_history.load_install_history(_postbacks(spark, options), options))
 
 
 def _install_stream(spark: SparkSession, options: Options) -> None:
@@ -98,8 +100,10 @@ def _sweep(spark: SparkSession, options: Options) -> dict:
 
 
 def _export(spark: SparkSession, options: Options) -> dict:
-    """send the device store to a key-value server"""
-    return install_history.export(_device_store(spark, options), options)
+    """send the device store, or a time range of postbacks, to a key-value server"""
+    if "store" in options:
+        return install_history.export(_device_store(spark, options).read(), options)
+    return install_history.export_range(_postbacks(spark, options), options)
 
 
 def _show_offsets(spark: SparkSession, options: Options) -> dict:

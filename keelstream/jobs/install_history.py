@@ -157,15 +157,28 @@ def redrive(attempts: DataFrame, store: DeviceStore, failed_calls: Folder) -> Da
     )
 
 
-def export(store: DeviceStore, options: Mapping[str, Any]) -> dict[str, int]:
-    """Send the store to the key-value server at ``url``; count the calls that succeeded or failed.
+def export_range(source: DataFrame, options: Mapping[str, Any]) -> dict[str, int]:
+    """:func:`export` the postbacks from ``start`` up to ``end``, without keeping a store.
+
+    The server merges them into what it has. A device whose installs have all expired by ``now``
+    is sent without an expiry.
+    """
+    options = Options(options).require("start", "end", "now")
+    start, end, now = map(options.instant, ("start", "end", "now"))
+    rows = postbacks.installs(postbacks.in_range(conform(source, INSTALLS), start, end))
+    ahead = F.when(devices.is_live(now), F.col("expires_at"))
+    return export(devices.per_device(rows).withColumn("expires_at", ahead), options)
+
+
+def export(keys: DataFrame, options: Mapping[str, Any]) -> dict[str, int]:
+    """Send devices to the key-value server at ``url``; count the calls that succeeded or failed.
 
     The outcome of every call is written to the new folder ``outcomes``. ``connections``,
     ``callsPerSecond`` and ``maxAttempts`` are optional.
     """
     options = Options(options).require("url", "outcomes")
     outcomes = key_value.send(
-        key_value.store_commands(store.read()),
+        key_value.store_commands(keys),
         key_value.connector(options["url"]),
         connections=options.positive("connections") or key_value.CONNECTIONS,
         calls_per_second=options.positive("callsPerSecond"),

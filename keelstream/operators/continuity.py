@@ -8,7 +8,7 @@ of its topic but none of its own. It has a *gap* if it starts after its saved of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.records import PARTITION, PLACE, first_deliveries, offset_ranges
+from keelstream.operators.records import PARTITION, PLACE, offset_ranges, offset_runs
 from keelstream.operators.skew import with_preceding
 
 MISSING, GAP, OVERLAP = "missing", "gap", "overlap"
@@ -92,18 +92,22 @@ def missing_partitions(rows: DataFrame) -> DataFrame:
 
 
 def offset_holes(rows: DataFrame) -> DataFrame:
-    """Every run of offsets that lies between two records of a partition and was never delivered."""
-    neighbours = with_preceding(
-        first_deliveries(rows.select(*PLACE, "batch_no")),
+    """Every run of offsets that lies between two records of a partition and was never delivered.
+
+    A hole lies between a delivered run and the furthest end of the runs before it. Where several
+    batches deliver the record on either side, the earliest counts.
+    """
+    runs = with_preceding(
+        offset_runs(rows),
         PARTITION,
-        ["offset"],
-        like=rows,
-        before=(F.max, F.struct("offset", "batch_no")),
+        ["first", "batch_no"],
+        like=rows.withColumnRenamed("offset", "first"),
+        before=(F.max, F.struct("last", F.bitwise_not("batch_no").alias("earliness"))),
     )
-    return neighbours.select(
+    return runs.select(
         *PARTITION,
-        (F.col("before.offset") + 1).alias("first_missing"),
-        (F.col("offset") - 1).alias("last_missing"),
-        (F.col("offset") - F.col("before.offset") - 1).alias("missing"),
-        (F.col("batch_no") == F.col("before.batch_no")).alias("inside_batch"),
+        (F.col("before.last") + 1).alias("first_missing"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - F.col("before.last") - 1).alias("missing"),
+        (F.col("batch_no") == F.bitwise_not("before.earliness")).alias("inside_batch"),
     ).where(F.col("missing") > 0)

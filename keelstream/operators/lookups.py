@@ -54,34 +54,26 @@ def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
     Arrivals and lookups go on one timeline per device, which is scanned once, so no lookup is
     ever paired with each of its device's postbacks.
     """
-    order = ["at", "is_lookup", "event_id"]
+    # What arrives at the very moment of a lookup comes before it.
+    order = ["at", "is_lookup", "lookup_id"]
+    as_arrival = {"is_lookup": F.lit(0), "lookup_id": F.lit(0)}
     arrivals = installs(postbacks).select(
-        *PAIR,
-        F.unix_micros("received_at").alias("at"),
-        F.lit(0).alias("is_lookup"),
-        F.col("postback_id").alias("event_id"),
-        F.col("expires_at").alias("expiry"),
+        *PAIR, F.unix_micros("received_at").alias("at"), F.col("expires_at").alias("expiry")
     )
     questions = keyed(lookups).select(
-        *PAIR,
-        F.unix_micros("asked_at").alias("at"),
-        F.lit(1).alias("is_lookup"),
-        F.col("lookup_id").alias("event_id"),
+        *PAIR, F.unix_micros("asked_at").alias("at"), F.lit(1).alias("is_lookup"), "lookup_id"
     )
-    new_apps = arrivals.groupBy(*PAIR, "is_lookup").agg(
-        F.min("at").alias("at"), F.min("event_id").alias("event_id"), F.lit(1).alias("new_app")
-    )
-
-    timeline = (
-        questions.distinct()
-        .unionByName(arrivals.drop("app_id"), allowMissingColumns=True)
+    new_apps = arrivals.groupBy(*PAIR).agg(F.min("at").alias("at"), F.lit(1).alias("new_app"))
+    news = (
+        arrivals.groupBy("store_key", "at")
+        .agg(F.max("expiry").alias("expiry"))
         .unionByName(new_apps.drop("app_id"), allowMissingColumns=True)
     )
     known = with_preceding(
-        timeline,
+        news.withColumns(as_arrival).unionByName(questions.distinct(), allowMissingColumns=True),
         ["store_key"],
         order,
-        like=arrivals.unionByName(questions, allowMissingColumns=True),
+        like=arrivals.withColumns(as_arrival).unionByName(questions, allowMissingColumns=True),
         known_apps=(F.sum, "new_app"),
         expires_at=(F.max, "expiry"),
     ).where(F.col("is_lookup") == 1)
@@ -89,7 +81,7 @@ def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
     known_since = new_apps.select(*PAIR, F.col("at").alias("known_since"))
     installed = (F.col("known_since") <= F.col("at")) & (F.unix_micros("expires_at") > F.col("at"))
     return salted_join(known, known_since, PAIR, like=questions).select(
-        F.col("event_id").alias("lookup_id"),
+        "lookup_id",
         F.coalesce("known_apps", F.lit(0)).alias("known_apps"),
         "expires_at",
         F.coalesce(installed, F.lit(False)).alias("installed"),

@@ -9,6 +9,7 @@ from keelstream.operators.skew import shuffle_tasks, with_preceding
 
 # Stored state comes before all calls, which follow in order of arrival.
 _ORDER = ["is_call", "arrival", "postback_id"]
+_CALL = ["store_key", *_ORDER, "expires_at"]
 _COPIES_PER_TASK = 100_000
 
 
@@ -60,20 +61,19 @@ def _as_state(stored: DataFrame) -> DataFrame:
     return stored.withColumns(dict.fromkeys(_ORDER, F.lit(0)))
 
 
+def _counted_calls(installs: DataFrame) -> DataFrame:
+    """Each postback once with its ``copies``. Spark shares this shuffle between its uses."""
+    return _as_calls(installs).groupBy(*_CALL).agg(F.count("*").alias("copies"))
+
+
 def _key_effects(installs: DataFrame, stored: DataFrame) -> DataFrame:
     """Per postback: its ``copies``, and whether the first ``created`` the key or ``expiry_set``."""
-    columns = ["store_key", *_ORDER, "expires_at"]
-    calls = _as_calls(installs).select(*columns)
-    timeline = (
-        calls.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .unionByName(_as_state(stored).select(*columns), allowMissingColumns=True)
-    )
+    state = _as_state(stored).select(*_CALL)
     scanned = with_preceding(
-        timeline,
+        _counted_calls(installs).unionByName(state, allowMissingColumns=True),
         ["store_key"],
         _ORDER,
-        like=calls,
+        like=_as_calls(installs),
         existed=(F.max, "is_call"),
         expiry_before=(F.max, "expires_at"),
     )
@@ -102,12 +102,11 @@ def _adding_calls(installs: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _repeated_calls(installs: DataFrame) -> DataFrame:
     """Every copy of a postback but the first. Such a call finds all its work done."""
-    repeats, skipped = F.col("repeats"), F.col("skipped")
+    repeats, skipped = F.col("copies") - 1, F.col("skipped")
     chunks = F.sequence(F.lit(0), repeats - 1, F.lit(_COPIES_PER_TASK))
     chunk_size = F.least(repeats - skipped, F.lit(_COPIES_PER_TASK))
     return (
-        installs.groupBy("postback_id", "store_key")
-        .agg((F.count("*") - 1).alias("repeats"))
+        _counted_calls(installs)
         .where(repeats > 0)
         .withColumn("skipped", F.explode(chunks))
         .repartition(shuffle_tasks(installs), "postback_id", skipped)

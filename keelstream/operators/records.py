@@ -64,6 +64,27 @@ def offset_ranges(rows: DataFrame) -> DataFrame:
     )
 
 
+def offset_runs(rows: DataFrame) -> DataFrame:
+    """The consecutive offsets of each batch and partition, as runs from ``first`` to ``last``.
+
+    Offsets are gathered as the bits of a word, so up to 64 rows are shuffled as one. A run
+    therefore also ends where its word does.
+    """
+    offset, bits, place = F.col("offset"), F.col("bits"), F.col("place")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    digits = F.bin(F.call_function("shiftrightunsigned", bits, place))
+    run_length = F.length(digits) - F.length(F.rtrim(digits, F.lit("1")))
+    first = F.col("word_start") + place
+    return (
+        rows.groupBy("batch_no", *PARTITION, offset.bitwiseAND(~63).alias("word_start"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(run_starts, place) == 1)
+        .select("batch_no", *PARTITION, first.alias("first"), (first + (run_length - 1)).alias("last"))
+    )
+
+
 def log_bounds(rows: DataFrame, *more: Column) -> DataFrame:
     """Each partition's first offset, the offset after its last, and any further aggregates."""
     return rows.groupBy(*PARTITION).agg(

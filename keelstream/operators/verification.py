@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keelstream.operators.consumers import ASSIGNMENT, SUBSCRIPTION, subscriptions, with_pending
 from keelstream.operators.continuity import misplacement
-from keelstream.operators.records import PARTITION, offset_ranges
+from keelstream.operators.records import PARTITION, offset_ranges, offset_runs
 
 _BATCH_PARTITION = ["batch_no", *PARTITION]
 
@@ -28,12 +28,13 @@ def group_ranges(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFr
         .where((F.col("from_offset") < start) & (start <= F.col("to_offset")))
         .select(*_BATCH_PARTITION, start)
     )
-    # A start may point into a hole, so the first offset after it has to be looked up.
+    # A start may point into a hole, so the first run that reaches it has to be looked up.
     resumed = with_pending(
         cut_ranges,
-        rows.select(*_BATCH_PARTITION, "offset"),
+        offset_runs(rows).withColumnRenamed("last", "offset"),
         _BATCH_PARTITION,
-        resumed_at=(F.min, "offset"),
+        like=rows,
+        next_run=(F.min, "first"),
     )
 
     in_order = Window.partitionBy(*ASSIGNMENT).orderBy("batch_no")
@@ -47,7 +48,7 @@ def group_ranges(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFr
             *ASSIGNMENT,
             "batch_no",
             F.coalesce(F.lag("to_offset").over(in_order) + 1, start).alias("saved_offset"),
-            F.coalesce("resumed_at", "from_offset").alias("from_offset"),
+            F.greatest("from_offset", "next_run", start).alias("from_offset"),
             "to_offset",
         )
     )

@@ -11,7 +11,8 @@ _BILLING_AND_MONITOR = strict_consumers(
 
 ARCHIVE_TOPICS_JOB = f"WITH {_ARCHIVER} SELECT topic, {DECODED_VALUE} AS value FROM written"
 
-# Each restart also skips the rows below the offsets saved by then.
+# Each restart also skips the rows below the offsets saved by then. Batch 4 is taken to have no
+# overlap, since those rows would have been written before the crash.
 ARCHIVE_RESTART = f"""
 WITH not_skipped AS (
     SELECT * FROM topic_records later WHERE NOT EXISTS (

@@ -20,6 +20,7 @@ def session_builder(app_name: str) -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column would be paid again in each micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -84,8 +84,8 @@ class ContinuityError(RuntimeError):
 class Batch:
     """The unread rows of one micro-batch, each once; never empty.
 
-    ``name`` depends only on the group, its position and the offsets delivered. It is the same
-    when the batch is replayed, with or without the checkpoint, so a sink can write once per name.
+    ``name`` stands for the group's position before and after the batch. It is the same when the
+    batch is replayed, with or without the checkpoint, so a sink can write once per name.
     """
 
     number: int
@@ -184,10 +184,13 @@ class _BatchHandler:
         self._resumed = resumed
         self._sink = sink
         self._listener = listener
-        identity = F.xxhash64("group_id", *PARTITION, "saved_offset", "from_offset", "checksum")
+        identity = ["group_id", *PARTITION, "saved_offset", "next_offset"]
+        if consumer.continuity is Continuity.UNCHECKED:
+            # Here different batches can leave the position where it is.
+            identity.append("checksum")
         self._summary = [
             F.max("batch_no").alias("number"),
-            F.hex(F.bit_xor(identity)).alias("name"),
+            F.hex(F.bit_xor(F.xxhash64(*identity))).alias("name"),
             F.count(misplacement()).alias("misplaced"),
             F.count_if(F.col("from_offset").isNull()).alias("idle"),
         ]

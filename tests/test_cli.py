@@ -8,9 +8,9 @@ import pytest
 
 from keelstream.cli import EXIT_BROKEN_BATCH, EXIT_REFUSED, main
 from keelstream.options import OptionError
-from keelstream.schemas import INSTALLS
+from keelstream.schemas import INSTALLS, OFFSET_NODES
 from keelstream.session import shared_folder
-from tests.support import DAY, NOW, frame, log_rows, span
+from tests.support import DAY, NOW, frame, log_rows, span, tuples
 
 
 def test_options_come_from_a_file_the_session_and_the_command_line(spark, tmp_path, capsys):
@@ -38,6 +38,27 @@ def test_a_broken_batch_gives_a_failing_exit_status(spark, tmp_path):
     assert main(["archive", *options, *folders]) == EXIT_BROKEN_BATCH
 
 
+def test_offsets_are_imported_moved_exported_and_reset(spark, tmp_path, capsys):
+    nodes = [("/consumers/g/offsets/t/0", b"9"), ("/consumers/other/offsets/t/0", b"8")]
+    frame(spark, OFFSET_NODES, nodes).write.parquet(f"{tmp_path}/nodes")
+    log_rows(spark, span("t", 0, 5, 9, 0)).write.parquet(f"{tmp_path}/log")
+
+    def run(job, **options):
+        options |= {"offsetsPath": tmp_path / "offsets", "kafka.group.id": "g", "topics": "*"}
+        assert main([job, *(f"{name}={value}" for name, value in options.items())]) == 0
+        return capsys.readouterr().out
+
+    run("import-offsets", nodes=tmp_path / "nodes", refused=tmp_path / "refused")
+    assert json.loads(run("show-offsets")) == {"t": {"0": 9}}
+
+    run("seek-offsets", recordedLog=tmp_path / "log", to=NOW)
+    run("export-offsets", nodes=tmp_path / "dump")
+    assert sorted(tuples(spark.read.parquet(f"{tmp_path}/dump"))) == [(nodes[0][0], b"5"), nodes[1]]
+
+    run("reset-offsets")
+    assert json.loads(run("show-offsets")) == {}
+
+
 def test_a_plan_runs_by_name(spark, tmp_path):
     options = [f"data={os.environ['TEST_DATA_DIR']}/sf0.001", f"output={tmp_path}/report"]
     assert main(["plan", "name=unknown", *options]) == EXIT_REFUSED

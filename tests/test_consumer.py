@@ -83,6 +83,15 @@ def test_a_broken_batch_is_written_but_saves_nothing_and_stops_the_job(job):
         assert job.holds(good[2:] + broken)
 
 
+def test_a_restart_after_an_overlap_does_not_write_that_batch_again(job):
+    log = span("t", 0, 0, 4, 0) + span("t", 0, 3, 7, 1) + span("t", 0, 8, 9, 2)
+    with pytest.raises(ContinuityError, match="overlap"):
+        job.run(log)
+    job.run(log)
+    assert job.saved() == [("t", 0, 10)]
+    assert job.holds(log)
+
+
 def test_an_idle_partition_can_be_allowed_while_a_gap_still_stops_the_job(job):
     log = span("t", 0, 0, 1, 0) + span("t", 1, 0, 1, 0) + span("t", 0, 2, 3, 1)
     with pytest.raises(ContinuityError, match="batch 2, faulty partitions: 1 "):
@@ -147,8 +156,26 @@ def test_a_cap_cuts_the_backlog_into_timed_batches(spark, job):
     assert job.saved() == [("t", 0, 30), ("t", 1, 60)]
 
 
+def test_a_cap_is_raised_for_a_recording_that_would_take_too_many_batches(spark, job):
+    sizes = []
+    source = RecordedLog(log_rows(spark, span("t", 0, 0, 10, 0)), max_batches=2)
+    consumer = Consumer.from_options(spark, job.options | {"maxOffsetsPerTrigger": 1}, "1 second")
+    consumer.run(source, lambda batch: sizes.append(batch.rows.count()))
+    assert sizes == [6, 5]
+
+
+@pytest.mark.parametrize(("cold_start", "first_taken"), [("latest", 2), ("earliest", 0)])
+def test_a_group_with_nothing_saved_starts_where_it_is_told(job, cold_start, first_taken):
+    log = span("t", 0, 0, 1, 0) + span("t", 0, 2, 3, 1)
+    job.run(log, source=lambda rows: RecordedLog(rows, first_live_batch=1), coldStart=cold_start)
+    assert job.holds(log[first_taken:])
+    assert job.saved() == [("t", 0, 4)]
+
+
 def test_rows_without_batch_numbers_are_numbered_as_they_arrive(job):
     class LikeBrokers(RecordedLog):
+        live = True
+
         def open(self, *arguments):
             return super().open(*arguments).drop("batch_no")
 
@@ -207,6 +234,9 @@ def test_brokers_are_read_from_the_latest_or_from_complete_saved_offsets(spark):
         "maxOffsetsPerTrigger": "20",
         "startingOffsets": "latest",
     }
+    everything = brokers.reader_options(Subscription(None, None, "earliest"), offset_rows(spark, []))
+    assert (everything["subscribePattern"], everything["startingOffsets"]) == (".*", "earliest")
+
     saved = offset_rows(spark, [("g", "t", 10, 7), ("g", "t", 2, 5)])
     resumed = brokers.reader_options(subscription, saved)
     assert resumed["startingOffsets"] == '{"t":{"0":-2,"2":5,"10":7},"u":{"0":-2}}'

@@ -7,9 +7,11 @@ from keelstream.jobs.install_history import (
     load_install_history,
     merge_range,
     redrive,
+    repair,
     sweep,
 )
 from keelstream.operators import outcomes
+from keelstream.operators.devices import repairs
 from keelstream.operators.filters import check_members
 from keelstream.operators.postbacks import installs
 from keelstream.options import OptionError
@@ -77,6 +79,9 @@ def test_a_run_merges_reports_and_can_be_repeated(spark, store):
     assert (again.new_apps, again.created_keys, again.raised_expiries) == (0, 0, 0)
     assert content(store) == expected
 
+    runs = spark.read.parquet(f"{store.folder}/runs").orderBy("version")
+    assert tuples(runs.select("start", "end", "new_apps")) == [(YESTERDAY, NOW, n) for n in (2, 0)]
+
 
 def test_a_run_that_fails_its_review_leaves_the_store_as_it_was(spark, store):
     def refuse(report):
@@ -118,6 +123,14 @@ def test_a_second_sweep_evicts_nothing(store):
     assert sweep(store, NOW).where("state = 'evicted'").isEmpty()
 
 
+def test_a_repair_leaves_nothing_to_repair(spark, store):
+    source = frame(spark, INSTALL_POSTBACKS, awkward_tables()["install_postbacks"])
+    assert not repairs(source, store.read(), NOW).isEmpty()
+    repair(source, store, NOW)
+    assert repairs(source, store.read(), NOW).isEmpty()
+    assert content(store)["sp:1:untouched"] == (["a"], None)
+
+
 def test_a_second_redrive_leaves_the_store_unchanged(spark, folder, store):
     call = {"call_id": 1, "store_key": "sp:1:persistent", "app_id": "b", "ttl_seconds": 60}
     attempts = [call | {"attempt": n, "started_at": NOW + n * SECOND} for n in (0, 1)]

@@ -5,9 +5,10 @@ import time
 
 import pytest
 
-from keelstream.schemas import DEVICE_HISTORY
+from keelstream.jobs.install_history import export_range
+from keelstream.schemas import DEVICE_HISTORY, INSTALLS
 from keelstream.sinks.key_value import send, store_commands, write_bulk_files
-from tests.support import NOW, bag, frame, tuples
+from tests.support import DAY, NOW, bag, frame, tuples
 
 
 def read_commands(data):
@@ -83,3 +84,11 @@ def test_all_connections_together_keep_to_the_call_rate(spark, unreliable_client
     started = time.monotonic()
     outcomes = tuples(send(calls, unreliable_client, connections=4, calls_per_second=30))
     assert sum(attempts for _, _, attempts, _ in outcomes) / (time.monotonic() - started) <= 30
+
+
+def test_a_range_is_sent_as_one_call_per_device(spark, folder, monkeypatch, unreliable_client):
+    monkeypatch.setattr("keelstream.sinks.key_value.connector", lambda url: unreliable_client)
+    rows = [("d", "a", NOW - DAY), ("d", "b", NOW - DAY), ("e", "a", NOW - DAY), ("f", "a", NOW)]
+    options = {"start": NOW - DAY, "end": NOW, "now": NOW, "connections": 1}
+    options |= {"url": "redis://store.invalid", "outcomes": folder / "outcomes"}
+    assert export_range(frame(spark, INSTALLS, rows), options) == {"succeeded": 2, "failed": 0}

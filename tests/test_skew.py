@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keelstream.operators.skew import salted_join, with_preceding
+from keelstream.operators.skew import salted_join, spread, with_preceding
 from tests.support import bag
 
 ROWS = 12_000
@@ -63,3 +63,11 @@ def test_a_salted_join_equals_a_plain_join(rows, how):
     assert bag(salted) == bag(plain)
     assert busiest_task_share(plain) > 0.5
     assert busiest_task_share(salted) < 0.3
+
+
+def test_spreading_keeps_small_keys_together_and_splits_hot_ones(rows):
+    result = spread(rows, ["key"])
+    tasks = result.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert bag(result) == bag(rows)
+    assert {key for key, count in tasks.collect() if count > 1} == {"hot", None}
+    assert busiest_task_share(result) < 0.3
