@@ -168,8 +168,8 @@ def _many_words(digests: Column, word_count: Column) -> Column:
         def cut(at: Column) -> Column:
             return F.zip_with(F.slice(at, 1, word_count), F.slice(at, 2, word_count), word_between)
 
-        dividers_at = F.array_compact(F.transform(masks, lambda mask, at: F.when(mask.isNull(), at)))
-        return let(dividers_at, cut)
+        dividers_at = F.transform(masks, lambda mask, at: F.when(mask.isNull(), at))
+        return let(F.array_compact(dividers_at), cut)
 
     no_mask = F.lit(None).cast("long")
     dividers = F.transform(F.sequence(F.lit(0), word_count), lambda word: slot(word, no_mask))

@@ -76,12 +76,13 @@ def offset_runs(rows: DataFrame) -> DataFrame:
     digits = F.bin(F.call_function("shiftrightunsigned", bits, place))
     run_length = F.length(digits) - F.length(F.rtrim(digits, F.lit("1")))
     first = F.col("word_start") + place
+    last = first + (run_length - 1)
     return (
         rows.groupBy("batch_no", *PARTITION, offset.bitwiseAND(~63).alias("word_start"))
         .agg(F.bit_or(bit).alias("bits"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .where(F.getbit(run_starts, place) == 1)
-        .select("batch_no", *PARTITION, first.alias("first"), (first + (run_length - 1)).alias("last"))
+        .select("batch_no", *PARTITION, first.alias("first"), last.alias("last"))
     )
 
 
@@ -98,8 +99,9 @@ def mark_unread(rows: DataFrame, position: DataFrame) -> DataFrame:
     ``position`` has one row per partition. Spark broadcasts it if its files are small enough,
     and otherwise shuffles the rows and splits any partition that is too large for one task.
     """
-    marked = rows.join(position.select(*PARTITION, "next_offset"), PARTITION, "left")
-    return marked.selectExpr("* EXCEPT (next_offset)", "(offset < next_offset) IS NOT TRUE AS unread")
+    return rows.join(position.select(*PARTITION, "next_offset"), PARTITION, "left").selectExpr(
+        "* EXCEPT (next_offset)", "(offset < next_offset) IS NOT TRUE AS unread"
+    )
 
 
 def unread(rows: DataFrame, position: DataFrame) -> DataFrame:

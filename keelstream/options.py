@@ -20,7 +20,9 @@ class Options(Mapping[str, str]):
 
     def __init__(self, settings: Mapping[str, Any]):
         self._entries = {
-            name.lower(): (name, str(value)) for name, value in settings.items() if value is not None
+            name.lower(): (name, str(value))
+            for name, value in settings.items()
+            if value is not None
         }
 
     def __getitem__(self, name: str) -> str:

@@ -81,7 +81,8 @@ def fail_stop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     with ThreadPoolExecutor() as pool:
         billing, monitor = (
-            pool.submit(inheritable_thread_target(spark)(consume), *group) for group in groups.items()
+            pool.submit(inheritable_thread_target(spark)(consume), group_id, topics)
+            for group_id, topics in groups.items()
         )
     return billing.result().union(monitor.result())
 

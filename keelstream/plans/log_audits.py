@@ -53,5 +53,6 @@ def topic_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into traffic and partition skew per topic and minute, to size the caps."""
     run = run_folder(spark, "topic-throughput")
     table = traffic_table(run / "traffic")
-    watch_traffic(arrivals(load(spark, data_dir, "topic_records"), "batch_no", run).deliver(), table)
+    stream = arrivals(load(spark, data_dir, "topic_records"), "batch_no", run).deliver()
+    watch_traffic(stream, table)
     return records.topic_traffic(table.read())

@@ -6,6 +6,9 @@ from keelstream.folders import Folder
 from keelstream.operators.skew import MIN_SLICE_ROWS_SETTING
 from keelstream.session import session_builder
 
+# Short runs spend more time in the JVM's optimising compiler than it saves them.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,6 +16,7 @@ def spark():
         session_builder("keelstream-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone, so the tests run in an awkward one.

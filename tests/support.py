@@ -62,6 +62,12 @@ def bag(result):
     return Counter(result if isinstance(result, list) else tuples(result))
 
 
+def explained(rows):
+    """The physical plan, with every pushed filter and column read."""
+    printer = rows.sparkSession._jvm.PythonSQLUtils
+    return printer.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def record(topic, partition, offset, batch_no, value=b"x", at=NOW):
     return (topic, partition, offset, None, value, at, batch_no)
 

@@ -13,6 +13,14 @@ from keelstream.session import shared_folder
 from tests.support import DAY, NOW, frame, log_rows, span, tuples
 
 
+@pytest.fixture(autouse=True)
+def own_time_zone(spark):
+    """The command line sets the shared session to UTC, which other tests must not inherit."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_options_come_from_a_file_the_session_and_the_command_line(spark, tmp_path, capsys):
     frame(spark, INSTALLS, [("d", "a", NOW - DAY)]).write.parquet(f"{tmp_path}/postbacks")
     config = tmp_path / "job.properties"
@@ -33,7 +41,8 @@ def test_options_come_from_a_file_the_session_and_the_command_line(spark, tmp_pa
 
 def test_a_broken_batch_gives_a_failing_exit_status(spark, tmp_path):
     log_rows(spark, span("t", 0, 0, 1, 0) + span("t", 0, 5, 6, 1)).write.parquet(f"{tmp_path}/log")
-    folders = [f"{name}={tmp_path}/{name}" for name in ("path", "offsetsPath", "checkpointLocation")]
+    names = ["path", "offsetsPath", "checkpointLocation"]
+    folders = [f"{name}={tmp_path}/{name}" for name in names]
     options = [f"recordedLog={tmp_path}/log", "kafka.group.id=g", "topics=t", "availableNow=true"]
     assert main(["archive", *options, *folders]) == EXIT_BROKEN_BATCH
 

@@ -67,7 +67,8 @@ def test_a_batch_is_compared_with_the_position(spark, saved, ranges, expected):
     progress = advance(position, rows)
     reached = ["topic", "partition", "next_offset"]
     assert bag(progress.select(reached)) == bag([row[:3] for row in expected])
-    assert bag(faults(progress).select(*reached, "kind")) == bag([row for row in expected if row[3]])
+    faulty = [row for row in expected if row[3]]
+    assert bag(faults(progress).select(*reached, "kind")) == bag(faulty)
 
 
 def test_a_broken_batch_is_written_but_saves_nothing_and_stops_the_job(job):
@@ -75,8 +76,9 @@ def test_a_broken_batch_is_written_but_saves_nothing_and_stops_the_job(job):
     good = span("t", 0, 0, 4, 0) + span("u", 0, 7, 9, 0)
     broken = span("t", 0, 5, 6, 1) + span("u", 0, 12, 13, 1)
     log = good + broken + span("t", 0, 7, 8, 2) + span("other", 0, 0, 1, 0)
+    fault = "u/0: gap, expected offset 10 but got 12"
     for _ in range(2):
-        with pytest.raises(ContinuityError, match="u/0: gap, expected offset 10 but got 12") as stop:
+        with pytest.raises(ContinuityError, match=fault) as stop:
             job.run(log)
         assert stop.value.batch_no == 1
         assert job.saved() == [("t", 0, 5), ("u", 0, 10)]
@@ -234,8 +236,8 @@ def test_brokers_are_read_from_the_latest_or_from_complete_saved_offsets(spark):
         "maxOffsetsPerTrigger": "20",
         "startingOffsets": "latest",
     }
-    everything = brokers.reader_options(Subscription(None, None, "earliest"), offset_rows(spark, []))
-    assert (everything["subscribePattern"], everything["startingOffsets"]) == (".*", "earliest")
+    whole = brokers.reader_options(Subscription(None, None, "earliest"), offset_rows(spark, []))
+    assert (whole["subscribePattern"], whole["startingOffsets"]) == (".*", "earliest")
 
     saved = offset_rows(spark, [("g", "t", 10, 7), ("g", "t", 2, 5)])
     resumed = brokers.reader_options(subscription, saved)

@@ -1,5 +1,7 @@
 """Runs over the device store, and the outcomes of single calls."""
 
+from operator import itemgetter
+
 import pytest
 
 from keelstream.jobs.install_history import (
@@ -146,7 +148,7 @@ def test_outcomes_equal_making_the_calls_one_by_one(spark, monkeypatch):
     apps = {key: set(held) for key, held, _ in tables["device_history"]}
     expiries = {key: expiry for key, _, expiry in tables["device_history"]}
     expected = []
-    for row in sorted(tables["install_postbacks"], key=lambda r: (r["received_at"], r["postback_id"])):
+    for row in sorted(tables["install_postbacks"], key=itemgetter("received_at", "postback_id")):
         device, app, installed = (row[name] for name in INSTALLS.names)
         if None in (device, app, installed):
             continue

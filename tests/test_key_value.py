@@ -22,7 +22,8 @@ def read_commands(data):
 
 
 def test_bulk_files_hold_every_app_and_expiry_exactly(spark, folder, tmp_path):
-    devices = [("k", ["é", "", "a\r\nb", None, "é"], NOW), ("lasting", ["a"], None), ("no", [], NOW)]
+    odd_apps = ["é", "", "a\r\nb", None, "é"]
+    devices = [("k", odd_apps, NOW), ("lasting", ["a"], None), ("no", [], NOW)]
     calls = store_commands(frame(spark, DEVICE_HISTORY, devices), apps_per_call=2)
     write_bulk_files(calls, folder / "bulk")
 

@@ -2,20 +2,22 @@
 
 import math
 import os
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
 from keelstream.plans import history_sql, lookups_sql, postbacks_sql, replies_sql
 from keelstream.plans.catalog import all_plans
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, run_sql, tuples, write_tables
+from tests.support import bag, explained, run_sql, tuples, write_tables
 
 PLANS = all_plans()
-PLANS_AT_ONCE = 4
+PLANS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,9 @@ def results(request, spark, data_dirs):
     """Start all selected plans, a few at a time, since one small run leaves most cores idle."""
 
     def run(name, tables):
-        return PLANS[name](spark, data_dirs[tables]).toArrow()
+        result = PLANS[name](spark, data_dirs[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", explained(result))
+        return result.toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.obj is test_plan]
     pool = ThreadPoolExecutor(PLANS_AT_ONCE)
@@ -54,6 +58,11 @@ def test_plan(results, data_dirs, name, tables):
         assert bag(result) == bag(expected)
 
 
+def test_every_plan_is_in_the_guide():
+    guide = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in PLANS if f"| `{name}` |" not in guide] == []
+
+
 def reach_is_close(result, exact):
     assert sorted(row[:2] for row in result) == sorted(row[:2] for row in exact)
     for (_, _, estimate), (_, _, devices) in zip(sorted(result), sorted(exact)):
