@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelstream.functions import bloom
 from keelstream.functions.arrays import distinct_values
-from keelstream.operators.devices import app_count
+from keelstream.operators.devices import app_count, stored_pairs
 from keelstream.operators.lookups import PAIR, keyed
 from keelstream.operators.skew import salted_join
 
@@ -61,14 +61,19 @@ def check_members(filters: DataFrame, devices: DataFrame) -> DataFrame:
 
 def error_audit(lookups: DataFrame, store: DataFrame) -> DataFrame:
     """Count the filters' wrong answers to the distinct pairs asked, by the size of their key."""
-    pairs = keyed(lookups).select(*PAIR).dropna()
+    asked = keyed(lookups).select(*PAIR).dropna()
+    pairs = (
+        asked.withColumn("stored", F.lit(False))
+        .union(stored_pairs(store).withColumn("stored", F.lit(True)))
+        .groupBy(*PAIR)
+        .agg(F.bool_or("stored").alias("member"), F.bool_or(~F.col("stored")).alias("asked"))
+        .where("asked")
+    )
     size = F.col("app_count")
     size_class = F.when(size < 5, "small").when(size < 100, "medium").otherwise("large")
-    sized = store.select("store_key", "apps", "filter", app_count())
-    probed = salted_join(pairs.distinct(), sized, ["store_key"], "inner", like=pairs).select(
-        size_class.alias("size_class"),
-        F.coalesce(F.array_contains("apps", F.col("app_id")), F.lit(False)).alias("member"),
-        _accepts(F.col("app_id")).alias("accepted"),
+    sized = store.select("store_key", "filter", app_count())
+    probed = salted_join(pairs, sized, ["store_key"], "inner", like=asked).select(
+        size_class.alias("size_class"), "member", _accepts(F.col("app_id")).alias("accepted")
     )
     member, accepted = F.col("member"), F.col("accepted")
     return probed.groupBy("size_class").agg(

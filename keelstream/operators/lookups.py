@@ -30,16 +30,22 @@ def most_requested_apps(lookups: DataFrame, count: int) -> list[str]:
 
 
 def answers(questions: DataFrame, devices: DataFrame) -> DataFrame:
-    """Answer distinct :func:`keyed` lookups, honouring each key's expiry when it was asked."""
+    """Answer distinct :func:`keyed` lookups, honouring each key's expiry when it was asked.
+
+    Apps are matched by a join. The keys that are asked for most also have the longest lists, so
+    searching a list for each lookup would cost the product of the two.
+    """
+    asked_for = _narrowed(devices, questions)
+    keys = asked_for.select("store_key", "expires_at", F.lit(True).alias("has_key"))
+    pairs = stored_pairs(asked_for).withColumn("has_app", F.lit(True))
+    matched = salted_join(salted_join(questions, keys, ["store_key"]), pairs, PAIR, like=questions)
     answer = (
         F.when(F.col("store_key").isNull() | F.col("app_id").isNull(), "invalid")
-        .when(F.col("apps").isNull(), "no_key")
+        .when(F.col("has_key").isNull(), "no_key")
         .when(F.col("expires_at") <= F.col("asked_at"), "expired")
-        .when(F.array_contains("apps", F.col("app_id")), "hit")
+        .when(F.col("has_app"), "hit")
         .otherwise("miss")
     )
-    asked_for = _narrowed(devices, questions).select("store_key", "apps", "expires_at")
-    matched = salted_join(questions, asked_for, ["store_key"])
     return matched.select("lookup_id", answer.alias("answer"))
 
 

@@ -63,7 +63,7 @@ class KeyedTable:
         self._changes_per_snapshot = changes_per_snapshot
         self._snapshots = folder / "snapshots"
         self._changes = folder / "changes"
-        self._head = 0
+        self._known_version = 0
         self._own_version: int | None = None
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ class KeyedTable:
 
     def last_update(self) -> DataFrame:
         """The rows of the latest update made through this object."""
-        return (self._changes / _part(self._own_version)).read(self.schema)
+        return self._changes.read(self.schema, [_part(self._own_version)])
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -140,7 +140,7 @@ class KeyedTable:
         return self._versions()[1]
 
     def superseded(self) -> list[str]:
-        """The folders that new reads no longer need, for a retention policy to remove."""
+        """The folders that new reads no longer need. Remove them once older reads have ended."""
         snapshot, _ = self._versions()
         old = [self._snapshots / _part(n) for n in self._snapshots.numbers(VERSION) if n < snapshot]
         old += [self._changes / _part(n) for n in self._changes.numbers(VERSION) if n < snapshot]
@@ -149,10 +149,11 @@ class KeyedTable:
     def _versions(self) -> tuple[int, int]:
         """The versions of the newest snapshot and of the newest write; 0 for none."""
         snapshot = max(self._snapshots.numbers(VERSION), default=0)
-        self._head = max(self._head, snapshot)
-        while (self._changes / _part(self._head + 1)).exists():
-            self._head += 1
-        return snapshot, self._head
+        head = max(self._known_version, snapshot)
+        while (self._changes / _part(head + 1)).exists():
+            head += 1
+        self._known_version = head
+        return snapshot, head
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         """The table's columns with the table's types, null where ``rows`` has none."""

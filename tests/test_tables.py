@@ -1,10 +1,12 @@
 """Durable tables: write-once folders, keyed tables and the offset store."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelstream.folders import Folder
 from keelstream.schemas import LONG, OFFSET_COMMITS, schema_of
 from keelstream.sinks.keyed_table import ConcurrentUpdateError, KeyedTable, latest_wins, summed
 from keelstream.sinks.offset_store import OffsetStore
@@ -90,6 +92,20 @@ def test_concurrent_writers_lose_no_update(folder, counts):
     assert content(KeyedTable(folder, COUNTS, summed("id"))) == dict.fromkeys(range(4), 5)
 
 
+def test_threads_that_share_a_table_agree_on_its_version(folder, counts, monkeypatch):
+    KeyedTable(folder, COUNTS, summed("id")).update(counts({1: 1}))
+    shared = KeyedTable(folder, COUNTS, summed("id"))
+    in_step, exists = Barrier(2), Folder.exists
+
+    def exists_in_step(entry):
+        in_step.wait(timeout=30)
+        return exists(entry)
+
+    monkeypatch.setattr(Folder, "exists", exists_in_step)
+    with ThreadPoolExecutor(2) as pool:
+        assert list(pool.map(KeyedTable.version, [shared, shared])) == [1, 1]
+
+
 def test_offsets_are_put_read_and_reset(spark, folder):
     store = OffsetStore(folder)
     store.put(offset_rows(spark, [("g", "t", 0, 5), ("g", "t", 1, 6), ("g", "u", 0, 7)]))
