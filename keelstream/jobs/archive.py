@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.operators import archive
+from keelstream.operators.skew import salt
 from keelstream.options import Options
 from keelstream.sinks.daily_archive import DailyArchive
 from keelstream.sinks.named_folders import from_folder_names, to_folder_names
@@ -50,7 +51,7 @@ def compact(rows: DataFrame, target: Folder) -> DataFrame:
 
     Returns the written rows, after checking that they account for every input row.
     """
-    written = _write_by_topic(archive.count_copies(rows), target)
+    written = _write_by_topic(archive.count_copies(rows), target, like=rows)
     copies, expected = written.agg(F.sum("copies")).first()[0] or 0, rows.count()
     if copies != expected:
         raise RuntimeError(f"{target} holds {copies} copies of an archive of {expected} rows")
@@ -70,10 +71,11 @@ def reconcile(rows: DataFrame, log: DataFrame, position: DataFrame, report: Fold
 def repair(rows: DataFrame, log: DataFrame, position: DataFrame, target: Folder) -> DataFrame:
     """Like :func:`compact`, with lost records restored from the log and doubled ones undone."""
     compared = archive.compare_with_log(rows, log, position)
-    return _write_by_topic(archive.corrected_copies(compared), target)
+    return _write_by_topic(archive.corrected_copies(compared), target, like=rows)
 
 
-def _write_by_topic(rows: DataFrame, target: Folder) -> DataFrame:
-    """Rebalancing gives a small topic one file and cuts a large one to the advisory file size."""
-    filed = to_folder_names(rows, "topic").hint("rebalance", "topic")
+def _write_by_topic(rows: DataFrame, target: Folder, like: DataFrame) -> DataFrame:
+    """Give a small topic one file. Rebalancing joins a large one's slices to files of fair size."""
+    sliced = rows.withColumn("slice", salt(rows, ["topic"], like=like))
+    filed = to_folder_names(sliced.hint("rebalance", "topic", "slice").drop("slice"), "topic")
     return from_folder_names(target.write(filed, ["topic"]), "topic")

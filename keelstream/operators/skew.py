@@ -17,7 +17,7 @@ from keelstream.functions.arrays import let
 
 MIN_SLICE_ROWS_SETTING = "spark.keelstream.skew.minSliceRows"
 
-_DEFAULT_MIN_SLICE_ROWS = 5_000
+_DEFAULT_MIN_SLICE_ROWS = 2_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 25
@@ -97,16 +97,22 @@ def salted_join(
     if last_salt is None:
         return rows.join(details, list(keys), how)
 
-    dealt = rows.withColumn("_salt", _salt(rows, last_salt))
+    dealt = rows.withColumn("_salt", _dealt(rows, last_salt))
     copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def salt(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> Column:
+    """A number that deals the distinct rows of a hot key into slices; 0 for every other key."""
+    last_salt = _last_salt(rows if like is None else like, keys)
+    return F.lit(0) if last_salt is None else _dealt(rows, last_salt)
+
+
 def spread(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
     """Partition distinct ``rows`` so that a small key is in one task and a hot key in several."""
-    last_salt = _last_salt(rows if like is None else like, keys)
-    salt = [] if last_salt is None else [_salt(rows, last_salt)]
-    return rows.repartition(shuffle_tasks(rows), *keys, *salt)
+    tasks = shuffle_tasks(rows)
+    first_task = F.pmod(F.hash(*keys), F.lit(tasks))
+    return rows.repartitionById(tasks, (first_task + salt(rows, keys, like=like)) % tasks)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -124,7 +130,7 @@ def _last_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.when(digest.isin(sorted(cuts_per_key)), cuts).otherwise(0)
 
 
-def _salt(rows: DataFrame, last_salt: Column) -> Column:
+def _dealt(rows: DataFrame, last_salt: Column) -> Column:
     return F.pmod(F.hash(*rows.columns), last_salt + 1)
 
 

@@ -50,11 +50,17 @@ GROUP BY ALL
 """
 
 TOLERANT_INGEST_STREAM = """
-WITH judged AS (
-    SELECT *, max("offset") OVER (
-        PARTITION BY topic, partition ORDER BY batch_no
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1 AS saved_offset
-    FROM (SELECT DISTINCT batch_no, topic, partition, "offset" FROM topic_records)
+WITH ends AS (
+    SELECT topic, partition, batch_no, max("offset") + 1 AS reached FROM topic_records GROUP BY ALL
+),
+positions AS (
+    SELECT topic, partition, later.batch_no, max(earlier.reached) AS saved_offset
+    FROM ends later JOIN ends earlier USING (topic, partition)
+    WHERE earlier.batch_no < later.batch_no GROUP BY ALL
+),
+judged AS (
+    SELECT DISTINCT batch_no, topic, partition, "offset", saved_offset
+    FROM topic_records LEFT JOIN positions USING (topic, partition, batch_no)
 ),
 batches AS (
     SELECT topic, partition, batch_no, saved_offset, max("offset") + 1 AS next_offset,

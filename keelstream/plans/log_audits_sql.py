@@ -48,16 +48,19 @@ WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) > 1
 """
 
 EVENT_TIME_LATENESS = """
+WITH timed AS (SELECT *, epoch(date_trunc('second', timestamp))::BIGINT AS sent FROM topic_records),
+marks AS (
+    SELECT topic, later.batch_no, max(sent) AS mark
+    FROM (SELECT DISTINCT topic, batch_no FROM timed) later JOIN timed earlier USING (topic)
+    WHERE earlier.batch_no < later.batch_no GROUP BY ALL
+)
 SELECT topic, count(*) AS row_count, count(*) FILTER (behind > 0) AS late_rows,
        count(*) FILTER (behind > 60) AS over_1_minute,
        count(*) FILTER (behind > 600) AS over_10_minutes,
        count(*) FILTER (behind > 3600) AS over_1_hour,
        greatest(max(behind), 0) AS max_lateness_seconds
-FROM (
-    SELECT topic, max(sent) OVER (PARTITION BY topic ORDER BY batch_no
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - sent AS behind
-    FROM (SELECT *, epoch(date_trunc('second', timestamp))::BIGINT AS sent FROM topic_records)
-) GROUP BY topic
+FROM (SELECT topic, mark - sent AS behind FROM timed LEFT JOIN marks USING (topic, batch_no))
+GROUP BY topic
 """
 
 DECODE_RECORDS = f"""
