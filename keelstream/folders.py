@@ -95,11 +95,11 @@ class Folder:
         """Read the folder, or only the named subfolders. A missing folder has no rows."""
         reader = self.spark.read.schema(schema)
         if parts:
-            reader = reader.option("basePath", self.path)
             paths = [(self / part).path for part in parts]
-        else:
-            paths = [self.path] if parts is None and self.exists() else []
-        return reader.format("parquet").load(paths).select(*schema.names)
+            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+        if parts is None and self.exists():
+            return reader.parquet(self.path).select(*schema.names)
+        return self.spark.sql("SELECT 1 WHERE false").to(schema)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` to this folder, which must be new, and return them as read back."""

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
@@ -45,7 +45,7 @@ class RunReport:
 
 def log_report(report: RunReport) -> None:
     """The default review of a run: log its report and accept it."""
-    log.info("%s", report)
+    log.info("merged: %s", ", ".join(f"{name} {value}" for name, value in asdict(report).items()))
 
 
 def load_install_history(source: DataFrame, options: Mapping[str, Any]) -> RunReport:
@@ -77,13 +77,27 @@ def merge_range(
     """
     rows = postbacks.in_range(conform(source, INSTALLS), start, end)
     version = store.version()
-    merged = devices.merge(store.read(), devices.per_device(postbacks.installs(rows)), now)
-    merged = merged.withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
+    # Incomplete rows come along as one row with a null key, so the source is read only once.
+    updates = devices.per_device(postbacks.installs_and_rejects(rows))
+    rejects, counters = Observation(), Observation()
+    has_key = F.col("store_key").isNotNull()
+    merged = (
+        devices.merge(store.read(), updates, now)
+        .observe(rejects, _total(F.when(~has_key, F.col("calls"))).alias("failed"))
+        .where(has_key)
+        .observe(counters, *_run_counters())
+        .withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
+    )
+    with store.replacing(merged, version):
+        report = RunReport(start, end, **rejects.get, **counters.get)
+        review(report)
+    _keep_report(report, store.folder / "runs", version + 1)
+    return report
+
 
-    calls, new_apps = (F.coalesce(F.sum(name), F.lit(0)) for name in ("calls", "new_apps"))
-    counters = Observation()
-    counted = merged.observe(
-        counters,
+def _run_counters() -> list[Column]:
+    calls, new_apps = _total(F.col("calls")), _total(F.col("new_apps"))
+    return [
         calls.alias("succeeded"),
         new_apps.alias("new_apps"),
         (calls - new_apps).alias("repeated_apps"),
@@ -91,13 +105,11 @@ def merge_range(
         F.count_if("expiry_raised").alias("raised_expiries"),
         F.count("*").alias("stored_keys"),
         F.count_if(F.col("expires_at").isNull()).alias("keys_without_expiry"),
-    )
-    with store.replacing(counted, version):
-        failed = rows.where(~postbacks.has_ids()).count()
-        report = RunReport(start, end, failed=failed, **counters.get)
-        review(report)
-    _keep_report(report, store.folder / "runs", version + 1)
-    return report
+    ]
+
+
+def _total(amount: Column) -> Column:
+    return F.coalesce(F.sum(amount), F.lit(0))
 
 
 def _keep_report(report: RunReport, runs: Folder, version: int) -> None:

@@ -40,15 +40,29 @@ def has_ids() -> Column:
 
 def installs(postbacks: DataFrame) -> DataFrame:
     """The complete postbacks, with their ``store_key``, ``app_id`` and ``expires_at``."""
-    return postbacks.where(has_ids() & F.col("timestamp").isNotNull()).withColumns(
-        {
-            "store_key": store_key(),
-            "app_id": F.col("advertiser_app_store_id"),
-            "expires_at": plus_seconds(F.col("timestamp"), HORIZON_SECONDS),
-        }
+    return postbacks.where(_is_complete()).withColumns(_install_columns())
+
+
+def installs_and_rejects(postbacks: DataFrame) -> DataFrame:
+    """All postbacks with the columns of :func:`installs`, which are null for incomplete ones."""
+    complete = _is_complete()
+    return postbacks.withColumns(
+        {name: F.when(complete, value) for name, value in _install_columns().items()}
     )
 
 
+def _is_complete() -> Column:
+    return has_ids() & F.col("timestamp").isNotNull()
+
+
+def _install_columns() -> dict[str, Column]:
+    return {
+        "store_key": store_key(),
+        "app_id": F.col("advertiser_app_store_id"),
+        "expires_at": plus_seconds(F.col("timestamp"), HORIZON_SECONDS),
+    }
+
+
 def in_range(postbacks: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
     """The postbacks of a half-open range, so that adjacent ranges share no row and miss none."""
     return postbacks.where(within(F.col("timestamp"), start, end))
