@@ -25,7 +25,8 @@ from keelstream.session import session_builder, session_options
 from keelstream.sinks.device_store import DeviceStore
 from keelstream.sinks.offset_store import OffsetStore
 from keelstream.sources.database import DatabaseTable, scan_installs
-from keelstream.sources.log import KafkaLog, LogSource, RecordedLog, Subscription
+from keelstream.sources.kafka import KafkaLog
+from keelstream.sources.log import LogSource, RecordedLog, Subscription
 from keelstream.streaming.consumer import ContinuityError
 
 log = logging.getLogger("keelstream")

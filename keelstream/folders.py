@@ -136,3 +136,9 @@ class Folder:
         """
         with self.staging(rows, partition_by, options) as staged:
             return staged.move_to(self / part)
+
+    def keep(self, part: str, rows: DataFrame) -> DataFrame:
+        """Read subfolder ``part``, which is first made from ``rows`` if it is not there yet."""
+        if not (self / part).exists():
+            self.add_once(part, rows)
+        return (self / part).read(rows.schema)

@@ -72,11 +72,10 @@ def install_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "history-stream")
     store = copy_device_history(run, data_dir)
     install_history.sweep(store, NOW)
-    install_history.stream_install_history(
-        spark,
-        RecordedLog(load(spark, data_dir, "topic_records")),
-        consumer_options(run, "history", INSTALLS) | {"store": store.folder, "now": NOW},
-    )
+    source = RecordedLog(load(spark, data_dir, "topic_records"))
+    options = consumer_options(run, "history", INSTALLS)
+    options |= {"store": store.folder, "now": NOW, "coldStart": "earliest"}
+    install_history.stream_install_history(spark, source, options)
     return store.read().select("store_key", devices.app_count(), "expires_at")
 
 

@@ -1,5 +1,6 @@
 """The reliable consumer at work on the recorded log, one micro-batch per recorded batch."""
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -20,11 +21,14 @@ from keelstream.plans.settings import (
 )
 from keelstream.schemas import ARCHIVED_RECORDS, LONG, TOPIC_RECORDS, schema_of
 from keelstream.session import run_folder, session_options
-from keelstream.sources.log import KafkaLog, RecordedLog
+from keelstream.sources.kafka import KafkaLog
+from keelstream.sources.log import DataLossError, RecordedLog
 from keelstream.sources.tables import load
 from keelstream.streaming.consumer import INCIDENTS, Batch, Consumer, Continuity, Listener, Stage
 from keelstream.streaming.drills import Crash, run_with_crashes
 
+log = logging.getLogger(__name__)
+
 _BATCH_SIZES = schema_of(batch_no=LONG, row_count=LONG, null_values=LONG, characters=LONG)
 
 
@@ -154,7 +158,7 @@ def custom_batch_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_broker_ingest(spark: SparkSession, data_dir: str, group_id: str = "archiver") -> DataFrame:
     """Ingest a group's topics in batches under its own cap; return each batch's offset ranges.
 
-    The group starts at its saved offsets, or at the latest, and fails if the log has lost any.
+    The group starts at its saved offsets, or at the latest, and stops if the log has lost any.
     It catches up with the brokers named in ``spark.keelstream.kafka.bootstrap.servers``. Without
     that setting the recorded log stands in for them, on a timed trigger, and a backlog of more
     than twelve capped batches raises the cap.
@@ -178,5 +182,8 @@ def live_broker_ingest(spark: SparkSession, data_dir: str, group_id: str = "arch
             # The cap can cut a batch at a hole in the offsets, which then looks like a gap.
             "continuity": Continuity.TOLERANT.value,
         }
-        archive_topics(spark, source, options)
+        try:
+            archive_topics(spark, source, options)
+        except DataLossError as stop:
+            log.error("group %s read nothing: %s", group_id, stop)
     return offset_ranges(archive.read(TOPIC_RECORDS))

@@ -1,23 +1,19 @@
-"""Partitioned message logs as streams: live from Kafka, or played back from a table."""
+"""What a consumer needs of a partitioned message log, and a log played back from a table."""
 
-from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from typing import Any, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.operators.consumers import data_loss, offset_documents
+from keelstream.operators.consumers import data_loss
 from keelstream.operators.records import PARTITION, log_bounds, unread
 from keelstream.operators.triggers import batch_shares, in_batches_of
 from keelstream.options import Options
 from keelstream.schemas import TOPIC_RECORDS, conform
 from keelstream.sources.replay import Replay
 
-# Kafka's stand-in for a partition's earliest offset.
-EARLIEST = -2
-
 # A cap is chosen for live traffic, and would cut a large recording into millions of batches.
 MAX_CAPPED_BATCHES = 12
 
@@ -53,11 +49,13 @@ class LogSource(Protocol):
 
     live: bool
 
-    def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
-        """Stream the topics from the ``saved`` offsets, or start cold if there are none.
+    def latest_offsets(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        """Where each partition ends at this moment, as (topic, partition, next_offset)."""
+
+    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> DataFrame:
+        """Stream the topics from the ``start`` offsets. A partition without one is read whole.
 
-        Beside a saved partition, an unsaved one is read whole. ``scratch`` is a folder that
-        lasts as long as the stream's checkpoint.
+        ``scratch`` is a folder that lasts as long as the stream's checkpoint.
         """
 
 
@@ -88,100 +86,30 @@ class RecordedLog:
         self._fail_on_data_loss = fail_on_data_loss
         self._max_batches = max_batches
 
-    def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
+    def latest_offsets(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
+        """See :meth:`LogSource.latest_offsets`. Without a ``first_live_batch`` there are none."""
+        past = self._subscribed(subscription).where(F.col("batch_no") < self._first_live_batch)
+        return log_bounds(past).select(*PARTITION, F.col("log_end").alias("next_offset"))
+
+    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> DataFrame:
         """See :meth:`LogSource.open`."""
-        rows, start = self._rows, saved
-        if subscription.topics is not None:
-            rows = rows.where(F.col("topic").isin(list(subscription.topics)))
+        rows = self._subscribed(subscription)
         if self._fail_on_data_loss:
-            _refuse_data_loss(saved, rows)
-        has_past = self._first_live_batch is not None
-        if has_past and subscription.cold_start == "latest" and saved.isEmpty():
-            is_live = F.col("batch_no") >= self._first_live_batch
-            ends = log_bounds(rows.where(~is_live)).withColumnRenamed("log_end", "next_offset")
-            rows, start = rows.where(is_live), _kept(ends, scratch, "latest")
-
+            _refuse_data_loss(start, rows)
         backlog = unread(rows, start)
         if cap := subscription.max_offsets_per_trigger:
-            shares = _kept(batch_shares(backlog, cap, self._max_batches), scratch, "shares")
+            shares = scratch.keep("shares", batch_shares(backlog, cap, self._max_batches))
             batches = in_batches_of(shares, backlog)
         else:
             batches = backlog.distinct()
         return Replay(batches, F.col("batch_no"), scratch).deliver()
 
+    def _subscribed(self, subscription: Subscription) -> DataFrame:
+        if subscription.topics is None:
+            return self._rows
+        return self._rows.where(F.col("topic").isin(list(subscription.topics)))
 
-def _refuse_data_loss(saved: DataFrame, rows: DataFrame) -> None:
-    if lost := data_loss(saved, rows).where(F.col("status") != "ok").first():
-        raise DataLossError(f"the saved offset of {lost.topic}/{lost.partition} is {lost.status}")
-
-
-def _kept(rows: DataFrame, scratch: Folder, name: str) -> DataFrame:
-    """``rows`` as the first start from this checkpoint computed them."""
-    if not (scratch / name).exists():
-        scratch.add_once(name, rows)
-    return (scratch / name).read(rows.schema)
-
-
-PartitionLister = Callable[[SparkSession, Mapping[str, str]], Iterable[tuple[str, int]]]
-
-
-def broker_partitions(spark: SparkSession, client: Mapping[str, str]) -> list[tuple[str, int]]:
-    """Ask the brokers for all (topic, partition), with the client in Spark's Kafka connector."""
-    kafka = spark._jvm.org.apache.kafka
-    settings = spark._jvm.java.util.Properties()
-    for name, value in client.items():
-        settings.setProperty(name, value)
-    as_bytes = kafka.common.serialization.ByteArrayDeserializer()
-    consumer = kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)
-    try:
-        topics = consumer.listTopics()
-        return [(topic, entry.partition()) for topic in topics for entry in topics[topic]]
-    finally:
-        consumer.close()
-
-
-class KafkaLog:
-    """Live brokers, read through Spark's Kafka connector, which must be on the class path.
-
-    ``kafka.bootstrap.servers`` is required and all ``kafka.`` options go to the client, except
-    for the group id: offsets are kept in the offset store and not on the brokers.
-    """
-
-    live = True
-
-    def __init__(self, options: Mapping[str, Any], partitions: PartitionLister = broker_partitions):
-        client = Options(options).require("kafka.bootstrap.servers").under("kafka.")
-        self._client = {name.lower(): client[name] for name in client.without("group.id")}
-        self._partitions = partitions
 
-    def open(self, subscription: Subscription, saved: DataFrame, scratch: Folder) -> DataFrame:
-        """See :meth:`LogSource.open`."""
-        reader = saved.sparkSession.readStream.format("kafka")
-        return reader.options(**self.reader_options(subscription, saved)).load()
-
-    def reader_options(self, subscription: Subscription, saved: DataFrame) -> dict[str, str]:
-        """The options of Spark's Kafka source. The stream fails if it finds offsets lost."""
-        options = {f"kafka.{name}": value for name, value in self._client.items()}
-        options["failOnDataLoss"] = "true"
-        options["startingOffsets"] = self._starting_offsets(subscription, saved)
-        if subscription.topics is None:
-            options["subscribePattern"] = ".*"
-        else:
-            options["subscribe"] = ",".join(subscription.topics)
-        if subscription.max_offsets_per_trigger:
-            options["maxOffsetsPerTrigger"] = str(subscription.max_offsets_per_trigger)
-        return options
-
-    def _starting_offsets(self, subscription: Subscription, saved: DataFrame) -> str:
-        """Spark wants every partition named once any is, so unsaved ones are filled in."""
-        if saved.isEmpty():
-            return subscription.cold_start
-        spark = saved.sparkSession
-        assigned = [
-            (topic, partition)
-            for topic, partition in self._partitions(spark, self._client)
-            if (topic in subscription.topics if subscription.topics else not topic.startswith("__"))
-        ]
-        everything = spark.createDataFrame(assigned, "topic string, partition int")
-        position = saved.join(everything, PARTITION, "full").fillna({"next_offset": EARLIEST})
-        return offset_documents(position).first().starting_offsets
+def _refuse_data_loss(start: DataFrame, rows: DataFrame) -> None:
+    if lost := data_loss(start, rows).where(F.col("status") != "ok").first():
+        raise DataLossError(f"the saved offset of {lost.topic}/{lost.partition} is {lost.status}")

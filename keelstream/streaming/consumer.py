@@ -154,9 +154,10 @@ class Consumer:
         cases the saved offsets stay at the last good batch.
         """
         stream_checkpoint = self.checkpoint / "stream"
-        saved = self.offsets.get(self.group_id, self.subscription.topics)
-        start = (self.checkpoint / "starts" / uuid.uuid4().hex).write(saved)
-        handler = _BatchHandler(self, start, stream_checkpoint.exists(), sink, listener)
+        start, position = self._locate(source)
+        # A source that has a checkpoint goes on from there and ignores its starting offsets.
+        floor = start if stream_checkpoint.exists() else None
+        handler = _BatchHandler(self, position, floor, sink, listener)
 
         def handle(delivered: DataFrame, batch_id: int) -> None:
             if "batch_no" not in delivered.columns:
@@ -172,16 +173,40 @@ class Consumer:
             until_idle=not source.live,
         )
 
+    def _locate(self, source: LogSource) -> tuple[DataFrame, DataFrame]:
+        """The offsets to read from, and the saved ones, which the first batch must follow.
+
+        A group with nothing saved starts at the latest offsets and saves them at once, so that
+        it starts there again if it loses its checkpoint. A strict one cannot do that, since it
+        would then stop for every partition that happens to be idle.
+        """
+        stored = self.offsets.get(self.group_id, self.subscription.topics)
+        saved = (self.checkpoint / "starts" / uuid.uuid4().hex).write(stored)
+        if self.subscription.cold_start != "latest" or not saved.isEmpty():
+            return saved, saved
+
+        ends = source.latest_offsets(saved.sparkSession, self.subscription)
+        latest = self.checkpoint.keep("latest", ends.withColumn("group_id", F.lit(self.group_id)))
+        if MISSING in self.continuity.fatal_faults:
+            return latest, saved
+        self.offsets.put(latest)
+        return latest, latest
+
 
 class _BatchHandler:
     """Takes one run of a consumer from batch to batch, keeping track of its position."""
 
     def __init__(
-        self, consumer: Consumer, start: DataFrame, resumed: bool, sink: Sink, listener: Listener
+        self,
+        consumer: Consumer,
+        position: DataFrame,
+        floor: DataFrame | None,
+        sink: Sink,
+        listener: Listener,
     ):
         self._consumer = consumer
-        self._start = self._position = start
-        self._resumed = resumed
+        self._position = position
+        self._floor = floor
         self._sink = sink
         self._listener = listener
         identity = ["group_id", *PARTITION, "saved_offset", "next_offset"]
@@ -221,13 +246,11 @@ class _BatchHandler:
 
     def _split(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to take, and those to skip because they lie below the group's offsets."""
-        if self._consumer.continuity is Continuity.TOLERANT:
-            marked = mark_unread(delivered, self._position)
-        elif self._resumed:
-            # A source that has a checkpoint goes on from there and ignores its starting offsets.
-            marked = mark_unread(delivered, self._start)
-        else:
-            return delivered, delivered.limit(0)
+        tolerant = self._consumer.continuity is Continuity.TOLERANT
+        floor = self._position if tolerant else self._floor
+        if floor is None:
+            return delivered, delivered.where("false")
+        marked = mark_unread(delivered, floor)
         return marked.where("unread").drop("unread"), marked.where("NOT unread")
 
     def _refuse(self, batch: Batch, fatal_faults: DataFrame) -> None:

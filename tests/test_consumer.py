@@ -1,5 +1,7 @@
 """The reliable consumer and the archive job: continuity, restarts and settings."""
 
+from unittest.mock import MagicMock, Mock
+
 import pytest
 
 from keelstream.jobs.archive import archive_topics
@@ -7,7 +9,8 @@ from keelstream.operators.continuity import advance, faults
 from keelstream.options import OptionError
 from keelstream.schemas import ARCHIVED_RECORDS, SchemaError
 from keelstream.sinks.offset_store import OffsetStore
-from keelstream.sources.log import DataLossError, KafkaLog, RecordedLog, Subscription
+from keelstream.sources.kafka import KafkaLog, broker_partitions
+from keelstream.sources.log import DataLossError, RecordedLog, Subscription
 from keelstream.streaming.consumer import INCIDENTS, Consumer, ContinuityError, Stage, log_stage
 from keelstream.streaming.drills import Crash, run_with_crashes
 from tests.support import bag, log_rows, offset_rows, span, tuples
@@ -174,6 +177,20 @@ def test_a_group_with_nothing_saved_starts_where_it_is_told(job, cold_start, fir
     assert job.saved() == [("t", 0, 4)]
 
 
+def test_a_cold_start_is_remembered_without_the_checkpoint(job, folder):
+    def crash(stage, batch):
+        raise TimeoutError
+
+    past, since = span("t", 0, 0, 1, 0) + span("t", 1, 0, 1, 0), span("t", 0, 2, 3, 1)
+    with pytest.raises(TimeoutError):
+        job.run(past + since, crash, lambda rows: RecordedLog(rows, 1), continuity="allow-idle")
+    assert job.saved() == [("t", 0, 2), ("t", 1, 2)]
+
+    options = {"continuity": "allow-idle", "checkpointLocation": folder / "new-checkpoint"}
+    job.run(past + since, source=lambda rows: RecordedLog(rows, 2), **options)
+    assert job.holds(since)
+
+
 def test_rows_without_batch_numbers_are_numbered_as_they_arrive(job):
     class LikeBrokers(RecordedLog):
         live = True
@@ -224,7 +241,7 @@ def test_a_log_with_missing_or_mistyped_columns_is_refused(spark):
 
 
 def test_brokers_are_read_from_the_latest_or_from_complete_saved_offsets(spark):
-    partitions = [("t", 0), ("t", 2), ("t", 10), ("u", 0), ("other", 0)]
+    partitions = [("t", 0, 9), ("t", 2, 9), ("t", 10, 9), ("u", 0, 9)]
     options = {"KAFKA.bootstrap.servers": "broker.invalid:9092", "kafka.group.id": "g"}
     brokers = KafkaLog(options, lambda *_: partitions)
     subscription = Subscription(("t", "u"), max_offsets_per_trigger=20)
@@ -242,3 +259,23 @@ def test_brokers_are_read_from_the_latest_or_from_complete_saved_offsets(spark):
     saved = offset_rows(spark, [("g", "t", 10, 7), ("g", "t", 2, 5)])
     resumed = brokers.reader_options(subscription, saved)
     assert resumed["startingOffsets"] == '{"t":{"0":-2,"2":5,"10":7},"u":{"0":-2}}'
+
+
+@pytest.mark.parametrize(
+    ("topics", "expected"),
+    [(("t", "unknown"), ["t"]), (None, ["t", "other"])],
+)
+def test_the_brokers_are_asked_only_for_the_subscribed_topics(topics, expected):
+    spark = MagicMock()
+    kafka = spark._jvm.org.apache.kafka
+    kafka.common.TopicPartition = lambda name, number: Mock(
+        topic=lambda: name, partition=lambda: number
+    )
+    client = kafka.clients.consumer.KafkaConsumer.return_value
+    partitions = [Mock(partition=lambda: 3)]
+    client.listTopics.return_value = dict.fromkeys(["t", "other", "__internal"], partitions)
+    client.endOffsets = lambda asked: dict.fromkeys(asked, 9)
+
+    found = broker_partitions(spark, {}, Subscription(topics))
+    assert found == [(topic, 3, 9) for topic in expected]
+    client.close.assert_called_once()
