@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.functions.times import utc_day
+from keelstream.schemas import BYTES, DATE, LONG, TEXT, schema_of
 
 # 2^14 hashes: exact up to 16,384 devices, and a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 
+SUMMARIES = schema_of(app_id=TEXT, month=DATE, row_count=LONG, sketch=BYTES)
+
 
 def monthly_summaries(installs: DataFrame) -> DataFrame:
     """A row count and a sketch of the devices for each app and UTC month."""

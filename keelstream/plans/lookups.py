@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.jobs import feeds
+from keelstream.jobs import filters as jobs
 from keelstream.operators import devices, filters, lookups, postbacks
 from keelstream.plans.settings import MONTH_START, NOW, arrivals, copy_device_history
 from keelstream.session import run_folder
-from keelstream.sinks.named_folders import from_folder_names, to_folder_names
+from keelstream.sinks.keyed_table import KeyedTable
 from keelstream.sources.tables import load
 
 SUPPRESSED_APPS = 10
@@ -19,13 +20,13 @@ def device_filters_build(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "device-filters")
     installs = postbacks.installs(load(spark, data_dir, "install_postbacks"))
     apps = (run / "apps").write(devices.per_device(installs).select("store_key", "apps"))
-    return filters.check_members((run / "filters").write(filters.build(apps)), apps)
+    return filters.check_members(jobs.build(apps, run / "filters").read(), apps)
 
 
 def membership_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all lookups in bulk from the live keys' filters, without the lists of apps."""
-    stored = _live_filters(run_folder(spark, "membership-probe"), data_dir)
-    return filters.probe(load(spark, data_dir, "history_lookups"), stored)
+    table = _live_filters(run_folder(spark, "membership-probe"), data_dir)
+    return filters.probe(load(spark, data_dir, "history_lookups"), table.read())
 
 
 def filter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +34,10 @@ def filter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "filter-growth")
     installs = postbacks.installs(load(spark, data_dir, "install_postbacks"))
     early = F.col("timestamp") < F.lit(MONTH_START)
-    stored = (run / "start").write(filters.build(load(spark, data_dir, "device_history")))
-    for name, in_run in {"first-run": early, "second-run": ~early}.items():
-        updates = devices.per_device(installs.where(in_run))
-        stored = (run / name).write(filters.grow(stored, updates))
-    return filters.probe(load(spark, data_dir, "history_lookups"), stored)
+    table = jobs.build(load(spark, data_dir, "device_history"), run / "filters")
+    jobs.add_installs(table, installs.where(early))
+    jobs.add_installs(table, installs.where(~early))
+    return filters.probe(load(spark, data_dir, "history_lookups"), table.read())
 
 
 def filter_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,7 @@ def suppression_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the ten most requested apps, list the devices whose filter says they have it."""
     run = run_folder(spark, "suppression-lists")
     apps = lookups.most_requested_apps(load(spark, data_dir, "history_lookups"), SUPPRESSED_APPS)
-    lists = to_folder_names(filters.holders(_live_filters(run, data_dir), apps), "app_id")
-    return from_folder_names((run / "lists").write(lists, ["app_id"]), "app_id")
+    return jobs.write_suppression_lists(_live_filters(run, data_dir), apps, run / "lists")
 
 
 def lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +75,6 @@ def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _live_filters(run: Folder, data_dir: str) -> DataFrame:
+def _live_filters(run: Folder, data_dir: str) -> KeyedTable:
     live = load(run.spark, data_dir, "device_history").where(devices.is_live(NOW))
-    return (run / "filters").write(filters.build(live))
+    return jobs.build(live, run / "filters")

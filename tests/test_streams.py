@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keelstream.jobs import feeds, followers, monitors
 from keelstream.jobs.archive import archive_by_day
+from keelstream.operators import lookups
 from keelstream.schemas import (
     DEVICE_HISTORY,
     HISTORY_LOOKUPS,
@@ -17,7 +18,8 @@ from keelstream.schemas import (
 from keelstream.sinks.daily_archive import DailyArchive
 from keelstream.sources.replay import Replay
 from keelstream.streaming.runner import run_stream
-from tests.support import DAY, NOW, SECOND, bag, frame, record, span, status, tuples
+from tests.awkward_tables import awkward_tables
+from tests.support import DAY, NOW, SECOND, bag, explained, frame, record, span, status, tuples
 
 
 @pytest.fixture
@@ -106,6 +108,17 @@ def test_an_install_is_published_once(spark, folder, run_twice_each):
     assert sorted(tuples(feed)) == [("sp:1:d", "a"), ("sp:1:e", "a")]
 
 
+def test_a_batch_too_large_to_broadcast_gets_the_same_answers(spark, monkeypatch):
+    tables = awkward_tables()
+    questions = lookups.keyed(frame(spark, HISTORY_LOOKUPS, tables["history_lookups"])).distinct()
+    devices = frame(spark, DEVICE_HISTORY, tables["device_history"])
+    narrowed = lookups.answers(questions, devices)
+    monkeypatch.setattr(lookups, "_MAX_BROADCAST_KEYS", 1)
+    whole = lookups.answers(questions, devices)
+    assert ["LeftSemi" in explained(answers) for answers in (narrowed, whole)] == [True, False]
+    assert bag(whole) == bag(narrowed)
+
+
 def test_a_lookup_is_answered_once(spark, folder, run_twice_each):
     devices = frame(spark, DEVICE_HISTORY, [("sp:1:d", ["a"], NOW)])
     early = (1, "d", "a", NOW - SECOND)
