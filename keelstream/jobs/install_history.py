@@ -44,7 +44,7 @@ class RunReport:
 
 
 def log_report(report: RunReport) -> None:
-    """The default review of a run: log its report and accept it."""
+    """Approve any run, and log its report."""
     log.info("merged: %s", ", ".join(f"{name} {value}" for name, value in asdict(report).items()))
 
 
@@ -67,11 +67,11 @@ def merge_range(
     start: datetime | None,
     end: datetime,
     now: datetime,
-    review: Callable[[RunReport], None] = log_report,
+    approve: Callable[[RunReport], None] = log_report,
 ) -> RunReport:
     """Evict expired keys and merge a range of postbacks; without ``start``, all up to ``end``.
 
-    The new store is written and counted in one pass. It takes effect only after ``review`` has
+    The new store is written and counted in one pass. It takes effect only after ``approve`` has
     seen the report; if that raises an error, or the run fails, the old store stays. The reports
     of the runs that took effect are kept in the store's subfolder ``runs``.
     """
@@ -90,7 +90,7 @@ def merge_range(
     )
     with store.replacing(merged, version):
         report = RunReport(start, end, **rejects.get, **counters.get)
-        review(report)
+        approve(report)
     _keep_report(report, store.folder / "runs", version + 1)
     return report
 

@@ -11,9 +11,9 @@ from keelstream.operators import postbacks, reach
 
 def validate(source: DataFrame, start: datetime, end: datetime, quarantine: Folder) -> DataFrame:
     """Quarantine the postbacks that a run over this range cannot use; count all by verdict."""
-    judged = postbacks.with_verdict(source, start, end)
-    quarantine.write(judged.where(F.col("verdict").isin(postbacks.INCOMPLETE_VERDICTS)))
-    return postbacks.count_verdicts(judged)
+    classified = postbacks.with_verdict(source, start, end)
+    quarantine.write(classified.where(F.col("verdict").isin(postbacks.INCOMPLETE_VERDICTS)))
+    return postbacks.count_verdicts(classified)
 
 
 def store_events(rows: DataFrame, countries: DataFrame, events: Folder) -> DataFrame:

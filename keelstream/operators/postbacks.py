@@ -99,9 +99,9 @@ def with_verdict(postbacks: DataFrame, start: datetime, end: datetime) -> DataFr
     return postbacks.withColumn("verdict", verdict)
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
+def count_verdicts(classified: DataFrame) -> DataFrame:
     """Rows and distinct postbacks per day of arrival and verdict."""
-    return judged.groupBy(utc_day(F.col("received_at")).alias("received_day"), "verdict").agg(
+    return classified.groupBy(utc_day(F.col("received_at")).alias("received_day"), "verdict").agg(
         F.count("*").alias("row_count"), F.count_distinct("postback_id").alias("postbacks")
     )
 

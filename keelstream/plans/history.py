@@ -53,7 +53,7 @@ def install_history_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame
         end = FIRST_WEEK + number * WEEK
         if number == 3:
             with suppress(PlannedFailure):
-                merge_range(source, store, end - WEEK, end, now=end, review=crash)
+                merge_range(source, store, end - WEEK, end, now=end, approve=crash)
         merge_range(source, store, end - WEEK, end, now=end)
     return store.read().select("store_key", devices.app_count(), "expires_at")
 

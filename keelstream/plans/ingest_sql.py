@@ -58,7 +58,7 @@ positions AS (
     FROM ends later JOIN ends earlier USING (topic, partition)
     WHERE earlier.batch_no < later.batch_no GROUP BY ALL
 ),
-judged AS (
+classified AS (
     SELECT DISTINCT batch_no, topic, partition, "offset", saved_offset
     FROM topic_records LEFT JOIN positions USING (topic, partition, batch_no)
 ),
@@ -66,7 +66,7 @@ batches AS (
     SELECT topic, partition, batch_no, saved_offset, max("offset") + 1 AS next_offset,
            count(*) AS delivered, count(*) FILTER ("offset" < saved_offset) AS dropped,
            min("offset") FILTER ("offset" >= saved_offset) AS lowest_taken
-    FROM judged GROUP BY ALL
+    FROM classified GROUP BY ALL
 )
 SELECT topic, partition, max(next_offset) AS next_offset,
        sum(delivered - dropped)::BIGINT AS taken, sum(dropped)::BIGINT AS dropped,

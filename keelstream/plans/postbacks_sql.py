@@ -85,11 +85,11 @@ FROM install_postbacks GROUP BY ALL
 """
 
 LATE_POSTBACKS = f"""
-WITH judged AS (
+WITH classified AS (
     SELECT DISTINCT *, installed_at::DATE AS day, received_at >= day + INTERVAL 25 HOURS AS late
     FROM ({INSTALLS})
 ),
-paired AS (SELECT *, bool_and(late) OVER (PARTITION BY store_key, app_id) AS lost FROM judged)
+paired AS (SELECT *, bool_and(late) OVER (PARTITION BY store_key, app_id) AS lost FROM classified)
 SELECT day, count(*) AS postbacks, count(*) FILTER (late) AS missed,
        count(DISTINCT (store_key, app_id)) FILTER (lost) AS lost_pairs,
        max(received_at) AS complete_at

@@ -44,7 +44,7 @@ def test_whole_numbers_allow_only_a_sign_and_ascii_digits(spark):
     assert_maps(spark, lambda text: whole_number(text, "int"), readable | dict.fromkeys(unreadable))
 
 
-def judge_status(payload):
+def classify_status(payload):
     """The (id, count) of a usable status or the reason against it, by Python's JSON parser."""
 
     def is_long(member):
@@ -67,7 +67,7 @@ def judge_status(payload):
     return (user["id"], count) if count is None or is_long(count) else "bad_count"
 
 
-def test_statuses_are_judged_as_a_strict_json_parser_would(spark):
+def test_statuses_are_classified_as_a_strict_json_parser_would(spark):
     # Made-up statuses, most of them damaged on purpose.
     draw = random.Random(2)
     sound = b'{"a":[1,{"user":{"id":5}}],"user":{"id":12,"followers_count":30},"t":"x\\n\\u00e9"}'
@@ -94,9 +94,9 @@ def test_statuses_are_judged_as_a_strict_json_parser_would(spark):
 
     parsed = parse_statuses(frame(spark, "value binary", [(payload,) for payload in payloads]))
     rows = tuples(parsed.select("value", "reason", "id", "followers_count"))
-    judged = {payload: reason or (user_id, count) for payload, reason, user_id, count in rows}
+    classified = {payload: reason or (user_id, count) for payload, reason, user_id, count in rows}
     assert len(rows) == len(payloads)
-    assert judged == {payload: judge_status(payload) for payload in payloads}
+    assert classified == {payload: classify_status(payload) for payload in payloads}
 
 
 def test_written_json_is_compact_and_parses_back(spark):

@@ -85,13 +85,13 @@ def test_a_run_merges_reports_and_can_be_repeated(spark, store):
     assert tuples(runs.select("start", "end", "new_apps")) == [(YESTERDAY, NOW, n) for n in (2, 0)]
 
 
-def test_a_run_that_fails_its_review_leaves_the_store_as_it_was(spark, store):
+def test_a_run_that_is_not_approved_leaves_the_store_as_it_was(spark, store):
     def refuse(report):
         raise ValueError(f"{report.failed} rows failed")
 
     before = content(store)
     with pytest.raises(ValueError, match="1 rows failed"):
-        merge_range(frame(spark, INSTALLS, POSTBACKS), store, None, NOW, NOW, review=refuse)
+        merge_range(frame(spark, INSTALLS, POSTBACKS), store, None, NOW, NOW, approve=refuse)
     assert content(store) == before
 
 
