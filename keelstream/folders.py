@@ -51,6 +51,18 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._location)
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must be new."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def is_local(self) -> bool:
         """Whether the folder is reached through the operating system's own file calls."""
         return self._files.getUri().getScheme() == "file"
