@@ -10,8 +10,8 @@ similarity J that a matching passage reaches in some window. The template gets r
 such that 1 - (1 - J^r)^b is at least the wanted collision probability.
 """
 
+import json
 import math
-import random
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelstream.functions.arrays import let
+from keelstream.functions.arrays import let, once
 from keelstream.llm.joins import quoted
 from keelstream.llm.license_templates import standard_templates
 
@@ -28,7 +28,6 @@ from keelstream.llm.license_templates import standard_templates
 INDEX_SHINGLES = 20_000
 
 _WORD = r"[\p{L}\p{N}]+"
-_LOW_HALF = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -81,38 +80,28 @@ def shingle_hashes(text: Column, length: int) -> Column:
 def _banded(rows: DataFrame, scan: Scan, stride: int, bands: int) -> DataFrame:
     """``rows``, which have ``shingles``, once for each window and band.
 
-    They gain ``at`` (the window's start), ``band``, ``key`` (the band's number and first minimum)
-    and ``minimum_1`` and so on, its further rows.
+    They gain ``at`` (the window's start), ``band``, and the band's rows ``minimum_0`` and so on.
+    Only the first row is a join key, so Spark computes the others just where that one collides.
     """
-    draw = random.Random(0)
-    # Multiplying by an odd number and adding another permutes the 32-bit integers.
-    permutations = [
-        [number for _ in range(scan.max_rows) for number in (draw.getrandbits(30) | 1, draw.getrandbits(32))]
-        for _ in range(bands)
-    ]
-    table = ", ".join(f"array({', '.join(f'{n}L' for n in numbers)})" for numbers in permutations)
-    last_start = F.greatest(F.size("shingles") - scan.window + stride - 1, F.lit(0))
+    last_start = F.greatest(F.size("shingles") + (stride - scan.window - 1), F.lit(0))
     starts = F.when(F.col("shingles").isNotNull(), F.sequence(F.lit(0), last_start, F.lit(stride)))
-    members = {
-        f"member_{k}": F.get("shingles", F.col("at") + k).bitwiseAND(_LOW_HALF)
-        for k in range(scan.window)
-    }
+    # A window that is cut short repeats its first shingle.
+    members = [F.coalesce(F.get("window", k), F.get("window", 0)) for k in range(scan.window)]
 
     def minimum(row: int) -> Column:
-        factor, shift = F.col("permutation")[2 * row], F.col("permutation")[2 * row + 1]
-        permuted = ((F.col(name) * factor + shift).bitwiseAND(_LOW_HALF) for name in members)
-        return F.least(*permuted, F.lit(_LOW_HALF))
+        hashes = [F.xxhash64(member.bitwiseXOR(F.col(f"seed_{row}"))) for member in members]
+        return F.least(*hashes) if len(hashes) > 1 else hashes[0]
 
     return (
         rows.withColumn("at", F.explode(starts))
-        .withColumns(members)
-        .select("*", F.posexplode(F.expr(f"array({table})")).alias("band", "permutation"))
+        .withColumn("window", once(F.slice("shingles", F.col("at") + 1, scan.window)))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumns({f"seed_{r}": F.xxhash64("band", F.lit(r)) for r in range(scan.max_rows)})
         .select(
             *rows.columns,
             "at",
             "band",
-            (F.shiftleft(F.col("band").cast("long"), 32) + minimum(0)).alias("key"),
-            *(minimum(row).alias(f"minimum_{row}") for row in range(1, scan.max_rows)),
+            *(minimum(row).alias(f"minimum_{row}") for row in range(scan.max_rows)),
         )
     )
 
@@ -123,11 +112,12 @@ def _catalogue(
     """The templates as rows, and the number of bands that the neediest of them has."""
     banding = scan.banding([size for _, _, size in templates])
     entries = [
-        F.struct(*map(F.lit, (number, *template, *settings)))
-        for number, (template, settings) in enumerate(zip(templates, banding))
+        {"template": number, "license": name, "text": text, "span": span, "rows": r, "bands": b}
+        for number, ((name, text, span), (r, b)) in enumerate(zip(templates, banding))
     ]
-    rows = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
-    rows = rows.toDF("template", "license", "text", "span", "rows", "bands")
+    schema = "template int, license string, text string, span int, rows int, bands int"
+    table = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{schema}>>")
+    rows = spark.range(1, numPartitions=1).select(F.inline(table))
     shingled = rows.withColumn("shingles", shingle_hashes(F.col("text"), scan.shingle_words))
     return shingled.drop("text"), max(bands for _, bands in banding)
 
@@ -139,14 +129,14 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, scan: Scan, bands: int) ->
         _banded(catalogue, scan, 1, bands)
         .where(F.col("band") < F.col("bands"))
         .select(
-            "key",
+            "minimum_0",
             "template",
             "span",
             *(F.when(F.col("rows") > r, F.col(f"minimum_{r}")).alias(f"wanted_{r}") for r in further),
         )
         .distinct()
     )
-    hits = _banded(texts, scan, scan.stride, bands).join(F.broadcast(index), "key")
+    hits = _banded(texts, scan, scan.stride, bands).join(F.broadcast(index), "minimum_0")
     for row in further:
         wanted = F.col(f"wanted_{row}")
         hits = hits.where(wanted.isNull() | (wanted == F.col(f"minimum_{row}")))
