@@ -106,11 +106,12 @@ class Folder:
     def read(self, schema: StructType, parts: Sequence[str] | None = None) -> DataFrame:
         """Read the folder, or only the named subfolders. A missing folder has no rows."""
         reader = self.spark.read.schema(schema)
+        columns = ["`" + name.replace("`", "``") + "`" for name in schema.names]
         if parts:
             paths = [(self / part).path for part in parts]
-            return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+            return reader.option("basePath", self.path).parquet(*paths).select(*columns)
         if parts is None and self.exists():
-            return reader.parquet(self.path).select(*schema.names)
+            return reader.parquet(self.path).select(*columns)
         return self.spark.sql("SELECT 1 WHERE false").to(schema)
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,12 +1,14 @@
 """Building small inputs and comparing results."""
 
 import json
+import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,13 @@ DAY = timedelta(days=1)
 HORIZON = 365 * DAY
 
 
+def sample_tables(scale):
+    """The folder of the sample tables at one scale. A test that lacks them is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 def arrow_table(schema, rows):
     """Rows are tuples in the order of the schema, or dicts that may leave columns out."""
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
