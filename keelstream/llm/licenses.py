@@ -156,14 +156,16 @@ def _verify(passages: DataFrame, catalogue: DataFrame, scan: Scan) -> DataFrame:
     )
     containment = F.size("shared") / F.size("wanted")
 
-    def place(end: int) -> Column:
-        return F.col("origin") + F.array_position("passage", F.element_at("shared", end)) - 1
-
+    first, last = (F.array_position("passage", F.element_at("shared", end)) for end in (1, -1))
+    # The match runs on past its last new shingle if the template ends in one that it had before.
+    rest = F.slice("passage", last.cast("int") + 1, F.size("passage"))
+    belongs = F.transform(rest, lambda shingle: F.array_contains("wanted", shingle))
+    run_on = F.array_position(F.array_append(belongs, False), False) - 1
     match = F.struct(
         containment.alias("containment"),
         F.size("shared").cast("long").alias("shared_shingles"),
-        (-place(1)).alias("earliness"),
-        (place(-1) + scan.shingle_words).alias("end_word"),
+        (1 - first - F.col("origin")).alias("earliness"),
+        (F.col("origin") + last + run_on + (scan.shingle_words - 1)).alias("end_word"),
     )
     return shared.where(containment >= scan.min_containment).select(
         "doc_id", "license", match.alias("match")
