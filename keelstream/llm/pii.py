@@ -2,15 +2,17 @@
 
 Broad patterns propose candidate spans, and regex, gazetteer and context labelers vote on each (see
 ``pii_labelers``). Expectation-maximisation over the votes of the whole corpus estimates how far
-each labeler can be trusted. The resulting soft labels train a logistic classifier, which decides.
+each labeler can be trusted on each kind of data. The resulting soft labels train a logistic
+classifier, which decides.
 
 The texts are read once and never shuffled; only the histogram of vote patterns is.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from keelstream.functions.arrays import let
@@ -22,7 +24,7 @@ from keelstream.llm.workspace import Workspace
 _CONTEXT = 40
 
 # What the classifier sees besides the votes, with the number of values that each can have.
-_TRAITS = {"kind": len(KINDS), "length_class": 4, "lead_class": 3}
+_TRAITS = {"length_class": 4, "lead_class": 3}
 
 
 def _total(values: Column) -> Column:
@@ -93,46 +95,54 @@ def candidates(text: Column) -> Column:
     return F.sort_array(joined(groups))
 
 
+def _fit_kind(patterns: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The labelers' accuracies and the classifier's weights, from one kind's histogram.
+
+    Each pattern is also shown with one labeler silenced. The classifier thus learns to rely on the
+    other votes and on the span's own traits where a labeler has no knowledge.
+    """
+    cast = np.array([row["votes"] for row in patterns], float).reshape(-1, len(LABELERS))
+    counts = np.array([row["count"] for row in patterns], float)
+    accuracies = weak_supervision.estimate_accuracies(cast, counts)
+
+    traits = [np.eye(size)[[row[name] for row in patterns]] for name, size in _TRAITS.items()]
+    masks = [np.ones(len(LABELERS)), *(1 - np.eye(len(LABELERS)))]
+    shares = [1, *[1 / len(LABELERS)] * len(LABELERS)]
+    weights = weak_supervision.fit_logistic(
+        np.vstack([np.hstack([cast * mask, *traits]) for mask in masks]),
+        np.tile(weak_supervision.posterior(cast, accuracies), len(masks)),
+        np.concatenate([counts * share for share in shares]),
+    )
+    return accuracies, weights
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated reliabilities, and the weights of the classifier they trained."""
+    """Per kind, the labelers' estimated reliabilities and the weights that they trained."""
 
-    reliabilities: dict[str, float]
-    vote_weights: list[float]
-    trait_weights: dict[str, list[float]]
+    reliabilities: dict[str, dict[str, float]]
+    weights: list[list[float]]
 
     @classmethod
     def fit(cls, spans: DataFrame) -> "SpanClassifier":
-        """Learn from all candidates, one per row. No true label is needed.
-
-        Each pattern is also shown with one labeler silenced. The classifier thus learns to rely
-        on the other votes and the span's own traits where a labeler has no knowledge.
-        """
-        patterns = sorted(spans.groupBy("votes", *_TRAITS).count().collect())
-        cast = np.array([row["votes"] for row in patterns], float).reshape(-1, len(LABELERS))
-        counts = np.array([row["count"] for row in patterns], float)
-        accuracies = weak_supervision.estimate_accuracies(cast, counts)
-
-        traits = [np.eye(size)[[row[name] for row in patterns]] for name, size in _TRAITS.items()]
-        masks = [np.ones(len(LABELERS)), *(1 - np.eye(len(LABELERS)))]
-        shares = [1, *[1 / len(LABELERS)] * len(LABELERS)]
-        weights = weak_supervision.fit_logistic(
-            np.vstack([np.hstack([cast * mask, *traits]) for mask in masks]),
-            np.tile(weak_supervision.posterior(cast, accuracies), len(masks)),
-            np.concatenate([counts * share for share in shares]),
-        )
-        by_vote, *by_trait = np.split(weights, np.cumsum([len(LABELERS), *_TRAITS.values()])[:-1])
-        return cls(
-            dict(zip(LABELERS, accuracies.tolist())),
-            by_vote.tolist(),
-            {name: part.tolist() for name, part in zip(_TRAITS, by_trait)},
-        )
+        """Learn from all candidates, one per row. No true label is needed."""
+        patterns = sorted(spans.groupBy("kind", "votes", *_TRAITS).count().collect())
+        reliabilities, weights = {}, []
+        for number, kind in enumerate(KINDS):
+            accuracies, fitted = _fit_kind([row for row in patterns if row["kind"] == number])
+            reliabilities[kind.name] = dict(zip(LABELERS, accuracies.tolist()))
+            weights.append(fitted.tolist())
+        return cls(reliabilities, weights)
 
     def probability(self, span: Column) -> Column:
         """How likely a candidate is to be personal data."""
-        terms = [span["votes"][at] * weight for at, weight in enumerate(self.vote_weights)]
-        terms += [F.lit(weights)[span[name]] for name, weights in self.trait_weights.items()]
-        return 1 / (1 + F.exp(-sum(terms)))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<array<double>>")[span["kind"]]
+        log_odds = sum(span["votes"][at] * weights[at] for at in range(len(LABELERS)))
+        first = len(LABELERS)
+        for name, size in _TRAITS.items():
+            log_odds += weights[span[name] + first]
+            first += size
+        return 1 / (1 + F.exp(-log_odds))
 
     def accepted(self, spans: Column, threshold: float = 0.6) -> Column:
         """Of a text's candidates, the spans: structs of kind, start, end, base and probability.
