@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from keelstream import schemas
 from keelstream.folders import Folder
 from keelstream.jobs import archive, install_history, offsets
-from keelstream.jobs.followers import upsert_followers
+from keelstream.jobs.followers import repair_database, upsert_followers
 from keelstream.operators.consumers import offset_documents
 from keelstream.options import OptionError, Options
 from keelstream.plans.catalog import all_plans
 from keelstream.session import session_builder, session_options
+from keelstream.sinks import delivery, key_value
 from keelstream.sinks.device_store import DeviceStore
+from keelstream.sinks.keyed_table import superseded
+from keelstream.sinks.named_folders import from_folder_names, is_filed_by_name, stored_schema
 from keelstream.sinks.offset_store import OffsetStore
 from keelstream.sources.database import DatabaseTable, scan_installs
 from keelstream.sources.kafka import KafkaLog
@@ -34,6 +37,8 @@ log = logging.getLogger("keelstream")
 EXIT_BROKEN_BATCH = 1
 EXIT_REFUSED = 2
 
+COMPACTED = schemas.schema_of(schemas.ARCHIVED_RECORDS, copies=schemas.LONG)
+
 
 def _folder(spark: SparkSession, options: Options, name: str) -> Folder:
     return Folder(spark, options.require(name)[name])
@@ -45,14 +50,16 @@ def _input(spark: SparkSession, options: Options, name: str, schema: StructType)
 
 def _log_source(spark: SparkSession, options: Options) -> LogSource:
     if "recordedLog" in options:
-        return RecordedLog(_input(spark, options, "recordedLog", schemas.TOPIC_RECORDS))
+        rows = _input(spark, options, "recordedLog", schemas.TOPIC_RECORDS)
+        return RecordedLog(rows, fail_on_data_loss=options.flag("failOnDataLoss", default=True))
     return KafkaLog(options)
 
 
 def _postbacks(spark: SparkSession, options: Options) -> DataFrame:
     if options.under("jdbc."):
         warehouse = DatabaseTable.from_options(options)
-        return scan_installs(spark, warehouse, options.instant("start"), options.instant("end"))
+        start, end = options.instant("start"), options.instant("end")
+        return scan_installs(spark, warehouse, start, end, keep_incomplete=True)
     return _input(spark, options, "postbacks", schemas.INSTALLS)
 
 
@@ -75,7 +82,11 @@ def _archive(spark: SparkSession, options: Options) -> None:
 
 def _compact_archive(spark: SparkSession, options: Options) -> None:
     """rewrite an archive into a few files per topic"""
-    rows = _input(spark, options, "path", schemas.ARCHIVED_RECORDS)
+    folder = _folder(spark, options, "path")
+    rows = spark.read.parquet(*map(str, folder.published() or [folder]))
+    if is_filed_by_name(rows):
+        rows = from_folder_names(folder.read(stored_schema(COMPACTED)), "topic")
+    rows = schemas.conform(rows, COMPACTED if "copies" in rows.columns else schemas.ARCHIVED_RECORDS)
     archive.compact(rows, _folder(spark, options, "output"))
 
 
@@ -84,6 +95,13 @@ def _followers(spark: SparkSession, options: Options) -> None:
     upsert_followers(spark, _log_source(spark, options), options)
 
 
+def _repair_followers(spark: SparkSession, options: Options) -> dict:
+    """bring a SQL table of follower counts in line with the log"""
+    rows = _input(spark, options.require("topic"), "recordedLog", schemas.TOPIC_RECORDS)
+    repaired = repair_database(rows.where(rows.topic == options["topic"]), options)
+    return dict(repaired.groupBy("action").count().collect())
+
+
 def _install_history(spark: SparkSession, options: Options) -> dict:
     """merge a time range of postbacks into the device store"""
     return asdict(install_history.load_install_history(_postbacks(spark, options), options))
@@ -107,6 +125,20 @@ def _export(spark: SparkSession, options: Options) -> dict:
     return install_history.export_range(_postbacks(spark, options), options)
 
 
+def _deliver(spark: SparkSession, options: Options) -> dict:
+    """make one call to a key-value server per postback, and log every attempt"""
+    connections = options.positive("connections") or key_value.CONNECTIONS
+    server = delivery.Server(key_value.connector(options.require("url")["url"]), connections)
+    schema = schemas.schema_of(schemas.INSTALLS, postback_id=schemas.LONG)
+    rows = _input(spark, options, "postbacks", schema)
+    return asdict(install_history.deliver_range(rows, server, options))
+
+
+def _list_superseded(spark: SparkSession, options: Options) -> list[str]:
+    """print the folders of a keyed table or store that may be removed"""
+    return superseded(_folder(spark, options, "table"))
+
+
 def _show_offsets(spark: SparkSession, options: Options) -> dict:
     """print a group's saved offsets"""
     saved = _group_offsets(OffsetStore.from_options(spark, options), options)
@@ -135,7 +167,9 @@ def _import_offsets(spark: SparkSession, options: Options) -> None:
 
 def _export_offsets(spark: SparkSession, options: Options) -> None:
     """write the offset store as a dump for a tree-shaped one"""
-    offsets.export_nodes(OffsetStore.from_options(spark, options), _folder(spark, options, "nodes"))
+    refused = _folder(spark, options, "refused") if "refused" in options else None
+    store = OffsetStore.from_options(spark, options)
+    offsets.export_nodes(store, _folder(spark, options, "nodes"), refused)
 
 
 def _plan(spark: SparkSession, options: Options) -> None:
@@ -153,10 +187,13 @@ JOBS = {
     "archive": _archive,
     "compact-archive": _compact_archive,
     "followers": _followers,
+    "repair-followers": _repair_followers,
     "install-history": _install_history,
     "install-stream": _install_stream,
     "sweep": _sweep,
     "export": _export,
+    "deliver": _deliver,
+    "list-superseded": _list_superseded,
     "show-offsets": _show_offsets,
     "reset-offsets": _reset_offsets,
     "seek-offsets": _seek_offsets,
@@ -181,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="keelstream",
         description="Run an ingestion job.",
-        epilog="jobs:\n" + "\n".join(f"  {name:17}{job.__doc__}" for name, job in JOBS.items()),
+        epilog="jobs:\n" + "\n".join(f"  {name:18}{job.__doc__}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB")

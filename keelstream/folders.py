@@ -1,24 +1,31 @@
-"""Parquet folders on any Hadoop file system, written once and never overwritten.
+"""Parquet folders on any Hadoop file system or object store, written once and never overwritten.
 
-Rows are first written to a hidden folder, which Spark's readers skip, and then renamed into
-place. A reader therefore sees a write completely or not at all. Like a streaming checkpoint,
-this needs a file system that renames folders atomically.
+A part of a folder is written to a path that no other write uses, and then published by one small
+file in ``_manifest``. Readers follow the manifest, so they see a part completely or not at all,
+and never what a crashed writer has left. No folder is ever renamed.
 """
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# The rename already tells readers that a staged folder is complete.
+_MANIFEST = "_manifest"
+_ENTRIES_READ_DIRECTLY = 64
+# File systems on which a file is visible while it is being written, but can be renamed at once.
+_RENAMING_SCHEMES = {"hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss"}
+# The manifest already tells readers that a write is complete.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Folder:
-    """A folder's address, with the few file operations that the sinks need."""
+    """A folder's or a small file's address, with the few operations that the sinks need."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
@@ -55,17 +62,13 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._location).toString()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Make a small file at this path, which must be new."""
-        stream = self._files.create(self._location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    def scheme(self) -> str:
+        """The kind of storage, such as 'file', 'hdfs' or 's3a'."""
+        return self._files.getUri().getScheme()
 
-    def is_local(self) -> bool:
-        """Whether the folder is reached through the operating system's own file calls."""
-        return self._files.getUri().getScheme() == "file"
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def names(self) -> list[str]:
         """The names of the entries that Spark's readers would see."""
@@ -80,60 +83,107 @@ class Folder:
         names = [name for name in self.names() if name.startswith(prefix)]
         return sorted(int(name.removeprefix(prefix)) for name in names)
 
-    def touch(self, name: str, modified_ms: int) -> None:
-        """Set a file's modification time, creating it empty if it is missing."""
-        entry = self / name
-        self._files.createNewFile(entry._location)
-        self._files.setTimes(entry._location, modified_ms, -1)
-
-    def move_to(self, target: "Folder") -> bool:
-        """Rename this folder. If the name is taken, change nothing and return False."""
-        if target.exists():
-            return False
-        self._files.mkdirs(target._location.getParent())
-        self._rename(target)
-        # Renaming onto a folder that another writer has just made moves this one inside it.
-        overtaken = target / self.name
-        if overtaken.exists():
-            overtaken._rename(self)
-            return False
-        return True
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
-    def _rename(self, target: "Folder") -> None:
-        if not self._files.rename(self._location, target._location):
-            raise OSError(f"cannot rename {self} to {target}")
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must be new."""
+        builder = self._files.createFile(self._location).overwrite(False).recursive()
+        stream = builder.opt("fs.option.create.conditional.overwrite", "true").build()
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
-    def read(self, schema: StructType, parts: Sequence[str] | None = None) -> DataFrame:
-        """Read the folder, or only the named subfolders. A missing folder has no rows."""
-        reader = self.spark.read.schema(schema)
-        columns = ["`" + name.replace("`", "``") + "`" for name in schema.names]
-        if parts:
-            paths = [(self / part).path for part in parts]
-            return reader.option("basePath", self.path).parquet(*paths).select(*columns)
-        if parts is None and self.exists():
-            return reader.parquet(self.path).select(*columns)
-        return self.spark.sql("SELECT 1 WHERE false").to(schema)
+    def claim(self, content: bytes) -> bool:
+        """Make a small file appear here all at once. If there is one already, return False."""
+        scheme = self.scheme()
+        if scheme == "file":
+            return _link_new(Path(self._files.pathToFile(self._location).getPath()), content)
+        if scheme in _RENAMING_SCHEMES:
+            draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+            draft.write_bytes(content)
+            won = not self.exists() and self._files.rename(draft._location, self._location)
+            self._files.delete(draft._location, False)
+            if not (won or self.exists()):
+                raise OSError(f"cannot rename {draft} to {self}")
+            return won
+        try:
+            self.write_bytes(content)
+        except Py4JJavaError:
+            if not self.exists():
+                raise
+            # A request that was retried can collide with its own first attempt.
+            return self.read_bytes() == content
+        return True
 
     def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` to this folder, which must be new, and return them as read back."""
         rows.write.partitionBy(*partition_by).parquet(self.path)
-        return self.read(rows.schema)
+        return self._scan(rows.schema, [self])
+
+    def read(self, schema: StructType, parts: Sequence[str] | None = None) -> DataFrame:
+        """Read the published parts, or only the named ones, or else a plain Parquet folder.
+
+        A missing folder has no rows. The result is fixed, whatever is published later.
+        """
+        if parts is not None or (self / _MANIFEST).exists():
+            return self._scan(schema, self.published(parts))
+        return self._scan(schema, [self] if self.exists() else [])
+
+    def _scan(self, schema: StructType, folders: Sequence["Folder"]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        columns = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+        return reader.parquet(*(folder.path for folder in folders)).select(*columns)
+
+    def published(self, parts: Sequence[str] | None = None) -> list["Folder"]:
+        """Where the files of all published parts lie, or those of the named ones."""
+        manifest = self / _MANIFEST
+        entries = [manifest / part for part in (manifest.names() if parts is None else parts)]
+        if len(entries) <= _ENTRIES_READ_DIRECTLY:
+            return [self / entry.read_bytes().decode() for entry in entries]
+        paths = [manifest.path] if parts is None else [entry.path for entry in entries]
+        return [self / path for (path,) in self.spark.read.text(paths).collect()]
+
+    def has(self, part: str) -> bool:
+        """Whether a part has been published."""
+        return (self / _MANIFEST / part).exists()
+
+    def draft(self, part: str) -> "Draft":
+        """A new place for a part's files, which readers ignore until it is published."""
+        (self / _MANIFEST).create()
+        return Draft(self / part)
+
+    def publish(self, part: str, draft: "Draft") -> bool:
+        """Make a written draft the content of ``part``; return False if that has one already."""
+        return (self / _MANIFEST / part).claim(f"{part}/{draft.name}".encode())
 
     @contextmanager
-    def staging(
+    def adding(
         self,
+        part: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
-    ) -> Iterator["Folder"]:
-        """Write ``rows`` to a new hidden subfolder, which is discarded unless it is moved."""
-        staged = self / f"_staged-{uuid.uuid4().hex}"
-        writer = rows.write.options(**_NO_SUCCESS_MARKER, **(options or {}))
-        try:
-            writer.partitionBy(*partition_by).parquet(staged.path)
-            yield staged
-        finally:
-            self._files.delete(staged._location, True)
+    ) -> Iterator["Draft"]:
+        """Write ``rows`` now, and publish them as ``part`` if the block ends without an error.
+
+        A part that is already there stays as it is. The rows are computed either way, because a
+        replayed stateful micro-batch must run in full to bring its state up to date.
+        """
+        draft = self.draft(part)
+        with draft.discarded_on_error():
+            draft.store(rows, partition_by, options)
+            yield draft
+        if not self.publish(part, draft):
+            draft.discard()
 
     def add_once(
         self,
@@ -142,16 +192,67 @@ class Folder:
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> bool:
-        """Publish ``rows`` as subfolder ``part``; return False if it is already there.
-
-        The rows are computed either way, because a replayed stateful micro-batch must run in
-        full to bring its state up to date.
-        """
-        with self.staging(rows, partition_by, options) as staged:
-            return staged.move_to(self / part)
+        """Publish ``rows`` as ``part``; return False if it is already there."""
+        with self.adding(part, rows, partition_by, options) as draft:
+            pass
+        return not draft.discarded
 
     def keep(self, part: str, rows: DataFrame) -> DataFrame:
-        """Read subfolder ``part``, which is first made from ``rows`` if it is not there yet."""
-        if not (self / part).exists():
+        """Read ``part``, which is first made from ``rows`` if it is not there yet."""
+        if not self.has(part):
             self.add_once(part, rows)
-        return (self / part).read(rows.schema)
+        return self.read(rows.schema, [part])
+
+
+class Draft(Folder):
+    """A subfolder with a new, unique name. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent}/write_id=w{uuid.uuid4().hex[:20]}")
+        self.discarded = False
+
+    def store(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ) -> None:
+        """Write ``rows`` here."""
+        writer = rows.write.options(**_NO_SUCCESS_MARKER, **(options or {}))
+        writer.partitionBy(*partition_by).parquet(self.path)
+
+    def discard(self) -> None:
+        """Remove what was written. The draft must not have been published."""
+        self._files.delete(self._location, True)
+        self.discarded = True
+
+    @contextmanager
+    def discarded_on_error(self) -> Iterator[None]:
+        """Discard the draft if the block fails."""
+        try:
+            yield
+        except BaseException:
+            self.discard()
+            raise
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.sql("SELECT 1 WHERE false").to(schema)
+
+
+def _link_new(target: Path, content: bytes) -> bool:
+    """On a mounted folder, a rename would replace the target, whereas a link refuses to."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(f"_{uuid.uuid4().hex}")
+    try:
+        with draft.open("xb") as file:
+            file.write(content)
+            file.flush()
+            os.fsync(file.fileno())
+        os.link(draft, target)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink(missing_ok=True)
+    return True

@@ -1,8 +1,9 @@
 """Helpers for expressions over arrays."""
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,20 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Aggregated rows that several branches of a plan read from one and the same shuffle.
+
+    Spark would push each branch's filters and columns down to the scan, and so scan once for each.
+    It pushes neither through a generator, so it finds the branches equal below it.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A large literal, sent to the JVM as one text instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def distinct_values(values: Column) -> Column:
     """The distinct non-null elements of an array."""
     return F.array_distinct(F.array_compact(values))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.operators import archive
+from keelstream.operators.records import messages
 from keelstream.operators.skew import salt
 from keelstream.options import Options
 from keelstream.sinks.daily_archive import DailyArchive
 from keelstream.sinks.named_folders import from_folder_names, to_folder_names
+from keelstream.sinks.object_archive import ObjectArchive
 from keelstream.sources.log import LogSource
-from keelstream.streaming.consumer import Batch, Consumer, Listener, log_stage
-from keelstream.streaming.runner import checkpoint_in, run_stream
+from keelstream.streaming.consumer import Batch, Consumer, Listener, Stage, log_stage
+from keelstream.streaming.runner import Batches, checkpoint_in, run_stream
 
 TRIGGER_INTERVAL = "60 seconds"
 
@@ -36,12 +38,28 @@ def archive_topics(
     keep_places = options.flag("keepPlaces")
 
     def append(batch: Batch) -> None:
-        folder.add_once(f"batch={batch.name}", batch.rows if keep_places else batch.messages())
+        with folder.adding(f"batch={batch.name}", batch.rows if keep_places else batch.messages()):
+            listener(Stage.DRAFTED, batch)
 
     Consumer.from_options(spark, options, TRIGGER_INTERVAL).run(source, append, listener)
 
 
-def archive_by_day(rows: DataFrame, folder: Folder, interval: str | None = None) -> None:
+def archive_to_objects(
+    rows: Batches, target: ObjectArchive, checkpoint: Folder, interval: str | None = None
+) -> None:
+    """Append each micro-batch's distinct log rows to an archive that may lie on object storage.
+
+    No offsets are saved or checked. The archive numbers its batches as the ``checkpoint`` does, so
+    the two belong together.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        target.add(messages(batch.distinct()), batch_id)
+
+    run_stream(rows, add, checkpoint, interval=interval)
+
+
+def archive_by_day(rows: Batches, folder: Folder, interval: str | None = None) -> None:
     """Write each record of a stream of log rows once, to the folder of its topic and UTC day."""
     run_stream(rows, DailyArchive(folder).add, checkpoint_in(folder), interval=interval)
 
@@ -49,10 +67,13 @@ def archive_by_day(rows: DataFrame, folder: Folder, interval: str | None = None)
 def compact(rows: DataFrame, target: Folder) -> DataFrame:
     """Rewrite an archive by topic into a new folder, each repeated row once with its ``copies``.
 
-    Returns the written rows, after checking that they account for every input row.
+    Returns the written rows, after checking that they account for every input row. An archive
+    that is compacted already keeps its counts.
     """
     written = _write_by_topic(archive.count_copies(rows), target, like=rows)
-    copies, expected = written.agg(F.sum("copies")).first()[0] or 0, rows.count()
+    copies, expected = (
+        table.agg(F.sum(archive.copies_of(table))).first()[0] for table in (written, rows)
+    )
     if copies != expected:
         raise RuntimeError(f"{target} holds {copies} copies of an archive of {expected} rows")
     return written
@@ -69,9 +90,9 @@ def reconcile(rows: DataFrame, log: DataFrame, position: DataFrame, report: Fold
 
 
 def repair(rows: DataFrame, log: DataFrame, position: DataFrame, target: Folder) -> DataFrame:
-    """Like :func:`compact`, with lost records restored from the log and doubled ones undone."""
+    """Like :func:`compact`, with lost records restored from the log and likely doubles counted."""
     compared = archive.compare_with_log(rows, log, position)
-    return _write_by_topic(archive.corrected_copies(compared), target, like=rows)
+    return _write_by_topic(archive.restored_copies(compared), target, like=rows)
 
 
 def _write_by_topic(rows: DataFrame, target: Folder, like: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Streams that are checked against the device store and appended to a feed, each row once."""
+"""Streams that are checked against the device store and appended to a feed, each row once.
+
+A micro-batch reads only those buckets of the store in which its keys lie.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +9,7 @@ from keelstream.folders import Folder
 from keelstream.operators import lookups, postbacks
 from keelstream.schemas import LONG, TEXT, schema_of
 from keelstream.session import cached
+from keelstream.sinks.keyed_table import KeyedTable
 from keelstream.streaming.runner import checkpoint_in, run_stream
 from keelstream.streaming.stateful import first_sightings
 
@@ -14,26 +18,28 @@ ANSWERS = schema_of(lookup_id=LONG, answer=TEXT)
 
 
 def publish_first_installs(
-    stream: DataFrame, devices: DataFrame, feed: Folder, interval: str | None = None
+    stream: DataFrame, devices: KeyedTable, feed: Folder, interval: str | None = None
 ) -> None:
     """Append each (store_key, app_id) of a stream of postbacks that ``devices`` does not hold."""
 
     def append(pairs: DataFrame, batch_id: int) -> None:
         with cached(pairs):
-            feed.add_once(f"batch={batch_id}", lookups.unknown_pairs(pairs, devices))
+            unknown = lookups.unknown_pairs(pairs, devices.covering(pairs))
+            feed.add_once(f"batch={batch_id}", unknown)
 
     new_pairs = first_sightings(postbacks.installs(stream).select(*lookups.PAIR))
     run_stream(new_pairs, append, checkpoint_in(feed), output_mode="update", interval=interval)
 
 
 def answer_lookups(
-    stream: DataFrame, devices: DataFrame, feed: Folder, interval: str | None = None
+    stream: DataFrame, devices: KeyedTable, feed: Folder, interval: str | None = None
 ) -> None:
     """Append the exact answer to each lookup of a stream."""
 
     def append(questions: DataFrame, batch_id: int) -> None:
         with cached(questions):
-            feed.add_once(f"batch={batch_id}", lookups.answers(questions, devices))
+            answers = lookups.answers(questions, devices.covering(questions))
+            feed.add_once(f"batch={batch_id}", answers)
 
     new_questions = first_sightings(lookups.keyed(stream))
     run_stream(new_questions, append, checkpoint_in(feed), output_mode="update", interval=interval)

@@ -8,6 +8,7 @@ from keelstream.folders import Folder
 from keelstream.functions.bloom import FILTER
 from keelstream.operators import devices, filters
 from keelstream.schemas import TEXT, schema_of
+from keelstream.session import cached
 from keelstream.sinks.keyed_table import KeyedTable, latest_wins
 from keelstream.sinks.named_folders import from_folder_names, to_folder_names
 
@@ -26,7 +27,10 @@ def build(keys: DataFrame, folder: Folder) -> KeyedTable:
 
 def add_installs(table: KeyedTable, installs: DataFrame) -> None:
     """Add installs to their devices' filters, which are created and grow as needed."""
-    table.replace(filters.grow(table.read(), devices.per_device(installs)))
+    version = table.version()
+    with cached(devices.per_device(installs).select("store_key", "apps")) as updates:
+        with table.updating(filters.grow(table.covering(updates), updates), overwriting=version):
+            pass
 
 
 def write_suppression_lists(table: KeyedTable, apps: Sequence[str], lists: Folder) -> DataFrame:

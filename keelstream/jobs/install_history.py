@@ -13,7 +13,8 @@ from keelstream.folders import Folder
 from keelstream.operators import devices, postbacks, replies
 from keelstream.options import OptionError, Options
 from keelstream.schemas import INSTALLS, conform
-from keelstream.sinks import key_value
+from keelstream.session import cached
+from keelstream.sinks import delivery, key_value
 from keelstream.sinks.device_store import DeviceStore
 from keelstream.sources.log import LogSource
 from keelstream.streaming.consumer import Batch, Consumer, Continuity
@@ -71,40 +72,45 @@ def merge_range(
 ) -> RunReport:
     """Evict expired keys and merge a range of postbacks; without ``start``, all up to ``end``.
 
-    The new store is written and counted in one pass. It takes effect only after ``approve`` has
-    seen the report; if that raises an error, or the run fails, the old store stays. The reports
-    of the runs that took effect are kept in the store's subfolder ``runs``.
+    Only the touched keys are written, and they are counted in that pass. They take effect only
+    after ``approve`` has seen the report; if that raises an error, or the run fails, the old store
+    stays. The reports of the runs that took effect are kept in the store's subfolder ``runs``.
     """
     rows = postbacks.in_range(conform(source, INSTALLS), start, end)
     version = store.version()
-    # Incomplete rows come along as one row with a null key, so the source is read only once.
-    updates = devices.per_device(postbacks.installs_and_rejects(rows))
+    live = store.read().where(devices.is_live(now))
+    keys, lasting = live.agg(F.count("*"), F.count_if(F.col("expires_at").isNull())).first()
     rejects, counters = Observation(), Observation()
     has_key = F.col("store_key").isNotNull()
-    merged = (
-        devices.merge(store.read(), updates, now)
-        .observe(rejects, _total(F.when(~has_key, F.col("calls"))).alias("failed"))
-        .where(has_key)
-        .observe(counters, *_run_counters())
-        .withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
-    )
-    with store.replacing(merged, version):
-        report = RunReport(start, end, **rejects.get, **counters.get)
-        approve(report)
+    # Incomplete rows come along as one row with a null key, so the source is read only once.
+    with cached(devices.per_device(postbacks.installs_and_rejects(rows))) as updates:
+        touched = (
+            devices.touched_keys(store.covering(updates), updates, now)
+            .observe(rejects, _total(F.when(~has_key, F.col("calls"))).alias("failed"))
+            .where(has_key)
+            .observe(counters, *_run_counters(now, keys, lasting))
+            .withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
+        )
+        with store.overwriting(touched, version, now):
+            report = RunReport(start, end, **rejects.get, **counters.get)
+            approve(report)
     _keep_report(report, store.folder / "runs", version + 1)
     return report
 
 
-def _run_counters() -> list[Column]:
+def _run_counters(now: datetime, keys_before: int, lasting_before: int) -> list[Column]:
     calls, new_apps = _total(F.col("calls")), _total(F.col("new_apps"))
+    is_new, stays = F.col("key_missing"), devices.is_live(now)
+    were_lasting = F.count_if(~is_new & F.col("stored_expiry").isNull())
+    are_lasting = F.count_if(F.col("expires_at").isNull())
     return [
         calls.alias("succeeded"),
         new_apps.alias("new_apps"),
         (calls - new_apps).alias("repeated_apps"),
-        F.count_if("key_missing").alias("created_keys"),
-        F.count_if("expiry_raised").alias("raised_expiries"),
-        F.count("*").alias("stored_keys"),
-        F.count_if(F.col("expires_at").isNull()).alias("keys_without_expiry"),
+        F.count_if(is_new & stays).alias("created_keys"),
+        F.count_if(F.col("expiry_raised") & stays).alias("raised_expiries"),
+        (keys_before + F.count_if(is_new) - F.count_if(~stays)).alias("stored_keys"),
+        (lasting_before - were_lasting + are_lasting).alias("keys_without_expiry"),
     ]
 
 
@@ -126,18 +132,23 @@ def stream_install_history(
     """Add a stream of JSON install events to the folder ``store``, ignoring expired ones.
 
     ``now`` fixes the clock, which otherwise runs. Adding an event again changes nothing, so by
-    default no break in continuity stops this job. Stored keys leave through :func:`sweep`.
+    default no break in continuity stops this job. A key that has expired loses its apps, even if
+    a new event brings it back.
     """
     options = Options({"continuity": Continuity.UNCHECKED.value, **options}).require("store")
     store = DeviceStore(Folder(spark, options["store"]))
     fixed_now = options.instant("now") if "now" in options else None
 
+    def clock() -> datetime:
+        return fixed_now or datetime.now().astimezone()
+
     def add(batch: Batch) -> None:
-        events = postbacks.installs(postbacks.parse_events(batch.rows))
-        now = fixed_now or datetime.now().astimezone()
-        store.update(devices.per_device(events.where(devices.is_live(now))))
+        events, now = postbacks.installs(postbacks.parse_events(batch.rows)), clock()
+        store.update(devices.per_device(events.where(devices.is_live(now))), now=now)
 
-    Consumer.from_options(spark, options, TRIGGER_INTERVAL).run(source, add)
+    consumer = Consumer.from_options(spark, options, TRIGGER_INTERVAL)
+    store.advance_clock(clock())
+    consumer.run(source, add)
 
 
 def sweep(store: DeviceStore, now: datetime) -> DataFrame:
@@ -159,7 +170,7 @@ def redrive(attempts: DataFrame, store: DeviceStore, failed_calls: Folder) -> Da
     Returns each touched key with its calls, the apps that were new to it and its expiry.
     """
     updates = devices.per_device(failed_calls.write(replies.failed_calls(attempts)))
-    effect = devices.compare(updates, store.read())
+    effect = devices.compare(updates, store.covering(updates))
     store.update(updates)
     return effect.select(
         "store_key",
@@ -169,6 +180,41 @@ def redrive(attempts: DataFrame, store: DeviceStore, failed_calls: Folder) -> Da
     )
 
 
+@dataclass(frozen=True)
+class DeliveryReport:
+    """How many of a range's calls were answered in the end, and how many never were."""
+
+    start: datetime
+    end: datetime
+    succeeded: int
+    failed: int
+
+
+def deliver_range(
+    source: DataFrame, store: delivery.Store, options: Mapping[str, Any]
+) -> DeliveryReport:
+    """Make one store call per postback from ``start`` up to ``end``, as of ``now``.
+
+    Every attempt is written to the new folder ``attempts``, with its reply and duration, where
+    the reply reports and :func:`redrive` can read it. ``maxAttempts``, ``retryPauseMillis`` and
+    ``callsPerSecond`` are optional; without the last two, calls are made as fast as they can be.
+    """
+    options = Options(options).require("start", "end", "now", "attempts")
+    start, end, now = map(options.instant, ("start", "end", "now"))
+    attempts = delivery.deliver(
+        postbacks.store_calls(postbacks.in_range(source, start, end), now),
+        store,
+        max_attempts=options.positive("maxAttempts") or key_value.MAX_ATTEMPTS,
+        retry_pause_seconds=(options.positive("retryPauseMillis") or 0) / 1000,
+        calls_per_second=options.positive("callsPerSecond"),
+    )
+    written = replies.classify(Folder(source.sparkSession, options["attempts"]).write(attempts))
+    calls, succeeded = written.agg(F.count_if(F.col("attempt") == 1), F.count_if("ok")).first()
+    report = DeliveryReport(start, end, succeeded, calls - succeeded)
+    log.info("delivered: %s", ", ".join(f"{name} {value}" for name, value in asdict(report).items()))
+    return report
+
+
 def export_range(source: DataFrame, options: Mapping[str, Any]) -> dict[str, int]:
     """:func:`export` the postbacks from ``start`` up to ``end``, without keeping a store.
 

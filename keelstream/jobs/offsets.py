@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keelstream.folders import Folder
 from keelstream.operators import commits, consumers, verification
 from keelstream.operators.consumers import ASSIGNMENT, SUBSCRIPTION
-from keelstream.schemas import OFFSET_NODES
+from keelstream.options import OptionError
+from keelstream.schemas import OFFSET_NODES, SAVED_OFFSETS
 from keelstream.sinks.offset_store import OffsetStore
 
 log = logging.getLogger(__name__)
@@ -58,12 +59,19 @@ def import_nodes(nodes: DataFrame, store: OffsetStore, refused: Folder) -> None:
         log.warning("the topics of %d unreadable nodes were not imported; see %s", count, refused)
 
 
-def export_nodes(store: OffsetStore, dump: Folder) -> DataFrame:
-    """Write the store as a dump for a tree-shaped one, to go back to it; return the nodes."""
+def export_nodes(store: OffsetStore, dump: Folder, refused: Folder | None = None) -> DataFrame:
+    """Write the store as a dump for a tree-shaped one, to go back to it; return the nodes.
+
+    Offsets whose names do not fit in a path are written to ``refused``. Without that folder they
+    fail the export, since their groups would otherwise start at the end of the log unnoticed.
+    """
     nodes = commits.to_offset_nodes(store.read())
     has_path = F.col("node_path").isNotNull()
-    if count := nodes.where(~has_path).count():
-        log.warning("%d offsets were left out, because their names do not fit in a path", count)
+    misfits = nodes.where(~has_path).select(*SAVED_OFFSETS.names)
+    if count := (refused.write(misfits) if refused else misfits).count():
+        if not refused:
+            raise OptionError(f"{count} offsets do not fit in a path; name a folder as refused")
+        log.warning("%d offsets do not fit in a path; see %s", count, refused)
     return dump.write(nodes.where(has_path).select(*OFFSET_NODES.names))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
-from keelstream.operators import postbacks, reach
+from keelstream.operators import devices, postbacks, reach
+from keelstream.sources.countries import iso_country_codes
 
 
 def validate(source: DataFrame, start: datetime, end: datetime, quarantine: Folder) -> DataFrame:
@@ -16,12 +17,15 @@ def validate(source: DataFrame, start: datetime, end: datetime, quarantine: Fold
     return postbacks.count_verdicts(classified)
 
 
-def store_events(rows: DataFrame, countries: DataFrame, events: Folder) -> DataFrame:
+def store_events(rows: DataFrame, events: Folder, countries: DataFrame | None = None) -> DataFrame:
     """Parse log rows as install events in one pass, and return all that was written.
 
     The typed rows go to the subfolder ``accepted=true``. The others are quarantined in
-    ``accepted=false``, each with its ``error`` and its input as ``rejected_text``.
+    ``accepted=false``, each with its ``error`` and its input as ``rejected_text``. Without a table
+    of ``countries``, the codes of ISO 3166 are used.
     """
+    if countries is None:
+        countries = iso_country_codes(rows.sparkSession)
     parsed = postbacks.event_records(rows, countries)
     return events.write(parsed.withColumn("accepted", F.col("error").isNull()), ["accepted"])
 
@@ -40,6 +44,10 @@ def add_reach_summaries(installs: DataFrame, summaries: Folder, run_name: str) -
     summaries.add_once(f"run={run_name}", reach.monthly_summaries(installs))
 
 
-def estimate_reach(summaries: Folder) -> DataFrame:
-    """Each app's rows and distinct devices over all runs so far."""
-    return reach.estimate(summaries.read(reach.SUMMARIES))
+def estimate_reach(summaries: Folder, now: datetime) -> DataFrame:
+    """Each app's rows and distinct devices over the summaries that have not expired by ``now``.
+
+    A summary cannot be split, so it counts whole until its last install expires. The month in
+    which the horizon lies can therefore add installs that are up to a month too old.
+    """
+    return reach.estimate(summaries.read(reach.SUMMARIES).where(devices.is_live(now)))

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.functions.text import decode_utf8
-from keelstream.operators.records import PLACE, first_deliveries, mark_unread
+from keelstream.operators.records import PLACE, first_deliveries, mark_unread, messages
+
+
+def copies_of(archive: DataFrame) -> Column:
+    """How many messages a row stands for: its ``copies`` in a compacted archive, else one."""
+    return F.col("copies") if "copies" in archive.columns else F.lit(1).cast("long")
 
 
 def count_copies(archive: DataFrame) -> DataFrame:
     """Each distinct (topic, value) once, with its number of ``copies``."""
-    return archive.groupBy("topic", "value").agg(F.count("*").alias("copies"))
+    return archive.groupBy("topic", "value").agg(F.sum(copies_of(archive)).alias("copies"))
 
 
 def compare_with_log(archive: DataFrame, rows: DataFrame, position: DataFrame) -> DataFrame:
@@ -18,20 +22,31 @@ def compare_with_log(archive: DataFrame, rows: DataFrame, position: DataFrame) -
     The archive keeps no offsets, so the two sides can only be matched by their text.
     """
     consumed = mark_unread(rows, position).where(~F.col("unread"))
-    expected = first_deliveries(consumed.select(*PLACE, "batch_no", "value")).select(
-        "topic", decode_utf8(F.col("value")).alias("value"), F.lit(True).alias("in_log")
-    )
+    expected = messages(first_deliveries(consumed.select(*PLACE, "batch_no", "value")))
+    archived = archive.select("topic", "value", F.lit(0), copies_of(archive))
     return (
-        expected.unionByName(archive.select("topic", "value", F.lit(False).alias("in_log")))
+        expected.withColumns({"expected": F.lit(1), "archived": F.lit(0)})
+        .union(archived)
         .groupBy("topic", "value")
-        .agg(F.count_if("in_log").alias("expected"), F.count_if(~F.col("in_log")).alias("archived"))
+        .agg(F.sum("expected").alias("expected"), F.sum("archived").alias("archived"))
     )
 
 
-def corrected_copies(compared: DataFrame) -> DataFrame:
-    """Each pair with as many ``copies`` as the log has. One that has left the log keeps its own."""
-    copies = F.when(F.col("expected") > 0, F.col("expected")).otherwise(F.col("archived"))
-    return compared.select("topic", "value", copies.alias("copies"))
+def restored_copies(compared: DataFrame) -> DataFrame:
+    """Each pair with at least as many ``copies`` as the log has, of which some were ``restored``.
+
+    No row is removed. The ``excess`` over a log that still has the text may be rows written twice,
+    but without offsets they cannot be told from older records with the same text.
+    """
+    expected, archived = F.col("expected"), F.col("archived")
+    copies = F.greatest(expected, archived)
+    return compared.select(
+        "topic",
+        "value",
+        copies.alias("copies"),
+        (copies - archived).alias("restored"),
+        F.when(expected > 0, copies - expected).otherwise(0).alias("excess"),
+    )
 
 
 def discrepancies(compared: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ of its topic but none of its own. It has a *gap* if it starts after its saved of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelstream.functions.arrays import shared
 from keelstream.operators.records import PARTITION, PLACE, offset_ranges, offset_runs
 from keelstream.operators.skew import with_preceding
 
@@ -25,11 +26,11 @@ def advance(position: DataFrame, rows: DataFrame) -> DataFrame:
 
     ``saved_offset`` is the position before the batch and ``next_offset`` the position after it,
     which never moves back. ``from_offset`` is null for an idle partition, and ``checksum`` stands
-    for the offsets delivered. Both sides meet in one aggregation, which is the only shuffle.
+    for the rows delivered. Both sides meet in one aggregation, which is the only shuffle.
     """
     saved = position.selectExpr(*PARTITION, "next_offset AS saved_offset")
     return (
-        rows.select(*PLACE, "batch_no")
+        rows.selectExpr(*PLACE, "batch_no", "xxhash64(offset, timestamp, key, value) AS digest")
         .unionByName(saved, allowMissingColumns=True)
         .groupBy(*PARTITION)
         .agg(
@@ -37,7 +38,8 @@ def advance(position: DataFrame, rows: DataFrame) -> DataFrame:
             F.expr("max(saved_offset) AS saved_offset"),
             F.expr("min(offset) AS from_offset"),
             F.expr("greatest(max(offset) + 1, max(saved_offset)) AS next_offset"),
-            F.expr("sum(hash(offset)) AS checksum"),
+            F.expr("count(offset) AS row_count"),
+            F.expr("bit_xor(digest) AS checksum"),
         )
     )
 
@@ -75,11 +77,14 @@ def missing_partitions(rows: DataFrame) -> DataFrame:
     its own, so only the result rows are generated and never all batch and partition pairs.
     """
     topic = Window.partitionBy("topic")
-    ranges = (
-        offset_ranges(rows)
-        .withColumn("turn", F.dense_rank().over(topic.orderBy("batch_no")))
+    ends = shared(offset_ranges(rows).select("batch_no", *PARTITION, "next_offset"))
+    turns = (
+        ends.select("topic", "batch_no")
+        .distinct()
+        .withColumn("turn", F.row_number().over(topic.orderBy("batch_no")))
         .withColumn("last_turn", F.max("turn").over(topic))
     )
+    ranges = ends.join(turns, ["topic", "batch_no"])
     next_turn = F.lead("turn").over(Window.partitionBy(*PARTITION).orderBy("turn"))
     idle = ranges.withColumn("idle_until", F.coalesce(next_turn - 1, "last_turn"))
     missed = idle.where(F.col("idle_until") > F.col("turn")).select(
@@ -87,7 +92,6 @@ def missing_partitions(rows: DataFrame) -> DataFrame:
         F.col("next_offset").alias("saved_offset"),
         F.explode(F.sequence(F.col("turn") + 1, "idle_until")).alias("turn"),
     )
-    turns = ranges.select("topic", "turn", "batch_no").distinct()
     return missed.join(turns, ["topic", "turn"]).select("batch_no", *PARTITION, "saved_offset")
 
 

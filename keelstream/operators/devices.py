@@ -64,25 +64,30 @@ def compare(updates: DataFrame, stored: DataFrame, how: str = "left") -> DataFra
 
 
 def merge(stored: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
-    """The store after one run, with the columns of :func:`compare` and ``expiry_raised``.
+    """The whole store after one run; see :func:`touched_keys`."""
+    return _merged(stored, updates, now, "full").where(is_live(now))
+
+
+def touched_keys(stored: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
+    """The updated keys after one run, with the columns of :func:`compare` and ``expiry_raised``.
 
     Keys that have expired by ``now`` go first, with their apps. The expiry then follows a
-    key-value store's rules for a time to live: an update's expiry counts only if it lies ahead.
-    If it is already past, the apps are added all the same and the key's expiry stays as it is,
-    or unset. If it is exactly now, it deletes a key that has no expiry.
+    key-value store's rules for a time to live: an update's expiry counts only if it is not past.
+    If it is, the apps are added all the same and the key's expiry stays as it is, or unset. If it
+    is exactly now, a key that had no expiry takes it and so is gone.
     """
+    return _merged(stored, updates, now, "left")
+
+
+def _merged(stored: DataFrame, updates: DataFrame, now: datetime, how: str) -> DataFrame:
     offered, stored_expiry = F.col("expires_at"), F.col("stored_expiry")
-    expiry = F.greatest(stored_expiry, F.when(offered > F.lit(now), offered))
-    return (
-        compare(updates, stored.where(is_live(now)), "full")
-        .where(~(offered.eqNullSafe(F.lit(now)) & stored_expiry.isNull()))
-        .withColumns(
-            {
-                "apps": F.array_compact(F.array_union(_or_empty("stored_apps"), _or_empty("apps"))),
-                "expiry_raised": ~expiry.eqNullSafe(stored_expiry),
-                "expires_at": expiry,
-            }
-        )
+    expiry = F.greatest(stored_expiry, F.when(offered >= F.lit(now), offered))
+    return compare(updates, stored.where(is_live(now)), how).withColumns(
+        {
+            "apps": F.array_compact(F.array_union(_or_empty("stored_apps"), _or_empty("apps"))),
+            "expiry_raised": ~expiry.eqNullSafe(stored_expiry),
+            "expires_at": expiry,
+        }
     )
 
 

@@ -25,14 +25,11 @@ def build(devices: DataFrame) -> DataFrame:
 
 
 def grow(filters: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add each key's distinct new ``apps`` to its filter, creating the filter if need be."""
-    old, apps = F.col("filter"), F.col("apps")
-    grown = (
-        F.when(apps.isNull(), old)
-        .when(old.isNull(), new_filter())
-        .otherwise(bloom.add(old, F.col("store_key"), apps))
-    )
-    return filters.join(updates, "store_key", "full").select("store_key", grown.alias("filter"))
+    """The filters of the updated keys with their distinct new ``apps``, created if need be."""
+    old = F.col("filter")
+    added = bloom.add(old, F.col("store_key"), F.col("apps"))
+    grown = F.when(old.isNull(), new_filter()).otherwise(added)
+    return updates.join(filters, "store_key", "left").select("store_key", grown.alias("filter"))
 
 
 def probe(lookups: DataFrame, filters: DataFrame) -> DataFrame:

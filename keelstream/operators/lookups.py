@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelstream.functions.arrays import shared
 from keelstream.operators.devices import stored_pairs
 from keelstream.operators.postbacks import installs, store_key
 from keelstream.operators.skew import salted_join, with_preceding
 
 PAIR = ["store_key", "app_id"]
 
-# A key is broadcast as an 8-byte hash, so this many take a few megabytes.
-_MAX_BROADCAST_KEYS = 100_000
-
 
 def keyed(lookups: DataFrame) -> DataFrame:
     """Lookups with the ``store_key`` that they ask about, null if they name no device."""
@@ -35,9 +33,8 @@ def answers(questions: DataFrame, devices: DataFrame) -> DataFrame:
     Apps are matched by a join. The keys that are asked for most also have the longest lists, so
     searching a list for each lookup would cost the product of the two.
     """
-    asked_for = _narrowed(devices, questions)
-    keys = asked_for.select("store_key", "expires_at", F.lit(True).alias("has_key"))
-    pairs = stored_pairs(asked_for).withColumn("has_app", F.lit(True))
+    keys = devices.select("store_key", "expires_at", F.lit(True).alias("has_key"))
+    pairs = stored_pairs(devices).withColumn("has_app", F.lit(True))
     matched = salted_join(salted_join(questions, keys, ["store_key"]), pairs, PAIR, like=questions)
     answer = (
         F.when(F.col("store_key").isNull() | F.col("app_id").isNull(), "invalid")
@@ -51,7 +48,7 @@ def answers(questions: DataFrame, devices: DataFrame) -> DataFrame:
 
 def unknown_pairs(pairs: DataFrame, devices: DataFrame) -> DataFrame:
     """The distinct (store_key, app_id) pairs that the store does not hold, expired or not."""
-    return pairs.join(stored_pairs(_narrowed(devices, pairs)), PAIR, "left_anti")
+    return pairs.join(stored_pairs(devices), PAIR, "left_anti")
 
 
 def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
@@ -69,12 +66,10 @@ def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
     questions = keyed(lookups).select(
         *PAIR, F.unix_micros("asked_at").alias("at"), F.lit(1).alias("is_lookup"), "lookup_id"
     )
-    new_apps = arrivals.groupBy(*PAIR).agg(F.min("at").alias("at"), F.lit(1).alias("new_app"))
-    news = (
-        arrivals.groupBy("store_key", "at")
-        .agg(F.max("expiry").alias("expiry"))
-        .unionByName(new_apps.drop("app_id"), allowMissingColumns=True)
-    )
+    moments = shared(arrivals.groupBy(*PAIR, "at").agg(F.max("expiry").alias("expiry")))
+    new_apps = shared(moments.groupBy(*PAIR).agg(F.min("at").alias("at")))
+    news = moments.unionByName(new_apps.withColumn("new_app", F.lit(1)), allowMissingColumns=True)
+    news = news.drop("app_id")
     known = with_preceding(
         news.withColumns(as_arrival).unionByName(questions.distinct(), allowMissingColumns=True),
         ["store_key"],
@@ -92,14 +87,3 @@ def as_of(lookups: DataFrame, postbacks: DataFrame) -> DataFrame:
         "expires_at",
         F.coalesce(installed, F.lit(False)).alias("installed"),
     )
-
-
-def _narrowed(devices: DataFrame, batch: DataFrame) -> DataFrame:
-    """The part of the store that a small batch asks about, so that the rest is not shuffled.
-
-    The batch is counted first. If it is too large to broadcast, it gets the whole store.
-    """
-    if batch.count() > _MAX_BROADCAST_KEYS:
-        return devices
-    asked = F.broadcast(batch.select(F.xxhash64("store_key").alias("asked")))
-    return devices.join(asked, F.xxhash64("store_key") == F.col("asked"), "left_semi")

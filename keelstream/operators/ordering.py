@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelstream.functions.arrays import shared
 from keelstream.functions.text import decode_utf8
 from keelstream.operators.records import PARTITION
 
@@ -11,7 +12,10 @@ _DELAYS = {"late_rows": 0, "over_1_minute": 60, "over_10_minutes": 600, "over_1_
 
 
 def keys_across_partitions(rows: DataFrame) -> DataFrame:
-    """The keys that a topic has in several partitions, between which it keeps no order."""
+    """The keys that a topic has in several partitions, between which it keeps no order.
+
+    ``key`` is for reading. Keys that are not valid UTF-8 can look alike there, but not in hex.
+    """
     return (
         rows.where(F.col("key").isNotNull())
         .groupBy(*PARTITION, "key")
@@ -23,36 +27,42 @@ def keys_across_partitions(rows: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("stray_rows"),
         )
         .where(F.col("partitions") > 1)
-        .withColumn("key", decode_utf8(F.col("key")))
+        .withColumns({"key": decode_utf8(F.col("key")), "key_hex": F.hex("key")})
     )
 
 
 def lateness(rows: DataFrame) -> DataFrame:
     """Per topic: the rows that watermarks of a few usual delays would drop, and the worst delay.
 
-    A row is late by the second boundaries between its timestamp and the newest one in its topic's
-    earlier batches. Rows are counted per second first, so that only those counts are joined.
+    Spark keeps its watermark in whole milliseconds and applies it one batch late. In a stream that
+    is never idle, a row is thus dropped if it is at least the delay behind the newest timestamp of
+    its topic's batches before the previous one. Rows are counted per millisecond first, so that
+    only those counts are joined.
     """
     batch = ["topic", "batch_no"]
-    seconds = rows.groupBy(*batch, F.unix_seconds("timestamp").alias("second")).count()
+    rounded_up = F.unix_millis(F.col("timestamp") + F.expr("INTERVAL 999 MICROSECONDS"))
+    moments = rows.groupBy(*batch, rounded_up.alias("moment")).agg(
+        F.count("*").alias("count"), F.max(F.unix_millis("timestamp")).alias("newest")
+    )
+    moments = shared(moments)
     in_order = Window.partitionBy("topic").orderBy("batch_no")
-    newest_before = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    newest_before = F.max("newest").over(in_order.rowsBetween(Window.unboundedPreceding, -2))
     marks = (
-        seconds.groupBy(*batch)
-        .agg(F.max("second").alias("newest"))
+        moments.groupBy(*batch)
+        .agg(F.max("newest").alias("newest"))
         .select(*batch, newest_before.alias("mark"))
     )
-    behind = F.greatest(F.col("mark") - F.col("second"), F.lit(0))
+    behind = F.col("mark") - F.col("moment")
 
     def rows_beyond(delay: int) -> Column:
-        return F.sum(F.when(behind > delay, F.col("count")).otherwise(0))
+        return F.sum(F.when(behind >= 1000 * delay, F.col("count")).otherwise(0))
 
     return (
-        seconds.join(marks, batch)
+        moments.join(marks, batch)
         .groupBy("topic")
         .agg(
             F.sum("count").alias("row_count"),
             *(rows_beyond(delay).alias(name) for name, delay in _DELAYS.items()),
-            F.max(behind).alias("max_lateness_seconds"),
+            F.floor(F.greatest(F.max(behind), F.lit(0)) / 1000).alias("max_lateness_seconds"),
         )
     )

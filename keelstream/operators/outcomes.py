@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelstream.functions.arrays import shared
 from keelstream.operators.devices import stored_pairs
 from keelstream.operators.replies import KEY_CREATED, KEY_EXISTED
 from keelstream.operators.skew import shuffle_tasks, with_preceding
@@ -62,8 +63,8 @@ def _as_state(stored: DataFrame) -> DataFrame:
 
 
 def _counted_calls(installs: DataFrame) -> DataFrame:
-    """Each postback once with its ``copies``. Spark shares this shuffle between its uses."""
-    return _as_calls(installs).groupBy(*_CALL).agg(F.count("*").alias("copies"))
+    """Each postback once with its ``copies``. This is the one pass over the postbacks."""
+    return shared(_as_calls(installs).groupBy(*_CALL, "app_id").agg(F.count("*").alias("copies")))
 
 
 def _key_effects(installs: DataFrame, stored: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _adding_calls(installs: DataFrame, stored: DataFrame) -> DataFrame:
     """The postbacks that are the first to bring their app to their key."""
     columns = ["store_key", "app_id", *_ORDER]
     return (
-        _as_calls(installs)
+        _counted_calls(installs)
         .select(*columns)
         .unionByName(_as_state(stored_pairs(stored)))
         .groupBy("store_key", "app_id")

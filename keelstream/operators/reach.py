@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.functions.times import utc_day
-from keelstream.schemas import BYTES, DATE, LONG, TEXT, schema_of
+from keelstream.schemas import BYTES, DATE, INSTANT, LONG, TEXT, schema_of
 
 # 2^14 hashes: exact up to 16,384 devices, and a standard error of 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
 
-SUMMARIES = schema_of(app_id=TEXT, month=DATE, row_count=LONG, sketch=BYTES)
+SUMMARIES = schema_of(app_id=TEXT, month=DATE, row_count=LONG, sketch=BYTES, expires_at=INSTANT)
 
 
 def monthly_summaries(installs: DataFrame) -> DataFrame:
-    """A row count and a sketch of the devices for each app and UTC month."""
+    """A row count, a sketch of the devices and the last expiry, for each app and UTC month."""
     month = F.trunc(utc_day(F.col("timestamp")), "month")
     # A sketch ignores empty strings. The key, unlike the device id, is never empty.
     return installs.groupBy("app_id", month.alias("month")).agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_agg("store_key", SKETCH_SIZE_LOG2).alias("sketch"),
+        F.max("expires_at").alias("expires_at"),
     )
 
 

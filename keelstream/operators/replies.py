@@ -5,15 +5,17 @@ setting the expiry. An unknown code is no failure; an absent or unreadable one i
 stages after it are not looked at.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.functions.text import matches
-from keelstream.functions.times import minute_start, plus_seconds, utc_day
+from keelstream.functions.times import minute_start, plus_seconds
 
 # The codes of the reserve stage.
 KEY_CREATED = "OK"
 KEY_EXISTED = "NOT_CALLED"
+# The form of the other two codes.
+NUMBER_CODE = "-?[0-9]{1,18}"
 
 # The counter prefix that dashboards know for each class column.
 _STAGES = {"reserve_class": "bf_reserve", "insert_class": "bf_insert", "ttl_class": "ttl"}
@@ -87,6 +89,27 @@ def delivery_totals(replies: DataFrame) -> DataFrame:
     )
 
 
+def key_outcomes(attempts: DataFrame) -> DataFrame:
+    """Per key, from distinct attempts: its calls, those never answered, and what replies said."""
+    calls, answered = F.count_if(F.col("attempt") == 1), F.count_if("ok")
+
+    def replies(stage: str, name: str) -> Column:
+        return F.count_if(F.col("ok") & (F.col(stage) == name))
+
+    return (
+        classify(attempts)
+        .groupBy("store_key")
+        .agg(
+            calls.alias("calls"),
+            F.count("*").alias("attempts"),
+            (calls - answered).alias("failed"),
+            replies("reserve_class", "succeeded").alias("created"),
+            replies("insert_class", "succeeded").alias("added"),
+            replies("insert_class", "dup").alias("repeated"),
+        )
+    )
+
+
 def failed_calls(replies: DataFrame) -> DataFrame:
     """The calls without a successful attempt, with the arguments of their first one.
 
@@ -121,35 +144,29 @@ def latency_quantiles(replies: DataFrame) -> DataFrame:
 
 
 def outages(replies: DataFrame, unanswered_share: float = 0.5) -> DataFrame:
-    """The runs of minutes in which at least this share of the attempts got no reply.
-
-    A run that passes midnight UTC is reported once for each day.
-    """
+    """The runs of minutes in which at least this share of the attempts got no reply."""
     minute = F.col("minute_start")
-    turn = F.row_number().over(Window.partitionBy("day").orderBy(minute))
     return (
         replies.select("call_id", "attempt", "started_at", F.col("reply").isNull().alias("lost"))
         .distinct()
         .groupBy(minute_start(F.col("started_at")).alias("minute_start"))
         .agg(F.count("*").alias("attempts"), F.count_if("lost").alias("unanswered"))
         .where(F.col("unanswered") >= unanswered_share * F.col("attempts"))
-        .withColumn("day", utc_day(minute))
-        .withColumn("run", plus_seconds(minute, -60 * turn))
-        .groupBy("day", "run")
+        .groupBy(F.lit(0).alias("store"), F.session_window(minute, "90 seconds"))
         .agg(
             F.min(minute).alias("started_at"),
             plus_seconds(F.max(minute), 60).alias("ended_at"),
             F.sum("attempts").alias("attempts"),
             F.sum("unanswered").alias("unanswered"),
         )
-        .drop("day", "run")
+        .drop("store", "session_window")
     )
 
 
 def _number_class(index: int, after: str, zero: str) -> Column:
     """The class of a stage that answers with a number, unless the stage before it failed."""
     code = F.get("reply", index)
-    number = F.when(matches(code, "-?[0-9]{1,18}"), code.try_cast("long"))
+    number = F.when(matches(code, NUMBER_CODE), code.try_cast("long"))
     verdict = (
         F.when(number.isNull(), "failed")
         .when(number == 1, "succeeded")

@@ -6,14 +6,14 @@ size to find such keys, and then spread those keys, and only those, over many ta
 decides where rows are processed and never what the result is.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelstream.functions.arrays import let
+from keelstream.functions.arrays import constant, let
+from keelstream.session import cached
 
 MIN_SLICE_ROWS_SETTING = "spark.keelstream.skew.minSliceRows"
 
@@ -21,6 +21,8 @@ _DEFAULT_MIN_SLICE_ROWS = 2_000
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 25
+# Spark adds the partition number to a seed, so the second draw starts far from the first.
+_SEED = 1 << 40
 
 Aggregate = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -93,19 +95,19 @@ def salted_join(
     ``how`` is "left" or "inner". Rows of a hot key are dealt out by their content, which is the
     same when a task is retried, and the key's detail row is copied to each of their tasks.
     """
-    last_salt = _last_salt(rows if like is None else like, keys)
-    if last_salt is None:
+    last = last_salt(rows if like is None else like, keys)
+    if last is None:
         return rows.join(details, list(keys), how)
 
-    dealt = rows.withColumn("_salt", _dealt(rows, last_salt))
-    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    dealt = rows.withColumn("_salt", _dealt(rows, last))
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def salt(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> Column:
     """A number that deals the distinct rows of a hot key into slices; 0 for every other key."""
-    last_salt = _last_salt(rows if like is None else like, keys)
-    return F.lit(0) if last_salt is None else _dealt(rows, last_salt)
+    last = last_salt(rows if like is None else like, keys)
+    return F.lit(0) if last is None else _dealt(rows, last)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> DataFrame:
@@ -120,18 +122,18 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _last_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def last_salt(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """The highest salt of a row's key, which is 0 unless it is hot; None if no key is."""
     cuts_per_key = Counter(cut[0] for cut in _cuts(rows, keys, []))
     if not cuts_per_key:
         return None
     digest = F.xxhash64(*keys)
-    cuts = _constant(cuts_per_key, "map<string, int>")[digest.cast("string")]
+    cuts = constant(cuts_per_key, "map<string, int>")[digest.cast("string")]
     return F.when(digest.isin(sorted(cuts_per_key)), cuts).otherwise(0)
 
 
-def _dealt(rows: DataFrame, last_salt: Column) -> Column:
-    return F.pmod(F.hash(*rows.columns), last_salt + 1)
+def _dealt(rows: DataFrame, last: Column) -> Column:
+    return F.pmod(F.hash(*rows.columns), last + 1)
 
 
 def _over_preceding(
@@ -149,14 +151,16 @@ def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[li
     """Sorted positions that cut the keys too large for one slice into about equal slices."""
     settings = rows.sparkSession.conf
     min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    slices = min(shuffle_tasks(rows) * _SLICES_PER_TASK, row_count // min_slice_rows, _MAX_SLICES)
-    if slices < 2:
-        return []
-
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / row_count)
-    sampled = rows.select(_position(keys, order)).sample(fraction=fraction, seed=0)
-    sample = sorted(position for (position,) in sampled.collect())
+    # One pass takes as many positions as the smallest slices would need; they are thinned after.
+    rate = min(1.0, _SAMPLES_PER_SLICE / min_slice_rows)
+    with cached(rows.select(_position(keys, order)).sample(fraction=rate, seed=0)) as drawn:
+        count = drawn.count()
+        most = min(shuffle_tasks(rows) * _SLICES_PER_TASK, _MAX_SLICES)
+        slices = min(most, int(count / rate) // min_slice_rows)
+        if slices < 2:
+            return []
+        thinned = drawn.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / count), seed=_SEED)
+        sample = sorted(position for (position,) in thinned.collect())
     per_slice = len(sample) // slices + 1
     cuts = []
     seen = Counter()
@@ -170,7 +174,7 @@ def _cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[li
 
 def _count_at_or_before(cuts: list[list[int]], position: Column) -> Column:
     """Binary search: the number of cuts that are not after the position."""
-    table = _constant(cuts, "array<array<bigint>>")
+    table = constant(cuts, "array<array<bigint>>")
     steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
 
     def search(sought: Column) -> Column:
@@ -181,8 +185,3 @@ def _count_at_or_before(cuts: list[list[int]], position: Column) -> Column:
         return F.aggregate(steps, F.lit(0), advance)
 
     return let(position, search)
-
-
-def _constant(value: object, data_type: str) -> Column:
-    """A large literal, sent to the JVM as one text instead of element by element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)

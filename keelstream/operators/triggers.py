@@ -1,10 +1,10 @@
-"""Sharing a cap on the offsets per trigger among the partitions that have a backlog."""
+"""Keeping to a cap on the offsets per trigger."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.operators.consumers import ASSIGNMENT, subscribed_offsets
-from keelstream.operators.records import PARTITION, first_deliveries, log_bounds
+from keelstream.operators.records import PARTITION, log_bounds
 from keelstream.operators.skew import with_preceding
 
 
@@ -28,24 +28,17 @@ def next_trigger(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFr
     )
 
 
-def batch_shares(rows: DataFrame, cap: int, max_batches: int) -> DataFrame:
-    """Each partition's ``share`` of a capped batch; more if it would need over ``max_batches``."""
-    backlogs = rows.groupBy(*PARTITION).agg(F.count_distinct("offset").alias("backlog"))
-    capped = _proportional_share(F.lit(cap), backlogs.select(F.sum("backlog")).scalar())
-    in_time = F.ceil(F.col("backlog") / max_batches)
-    return backlogs.select(*PARTITION, F.greatest(capped, in_time).alias("share"))
+def with_pieces(rows: DataFrame, cap: int) -> DataFrame:
+    """Number a batch's records into pieces of ``cap``, from 0, in the order of their timestamps.
 
-
-def in_batches_of(shares: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each record once, in batches numbered from 0 that take a ``share`` of every partition."""
-    ranked = with_preceding(
-        first_deliveries(rows), PARTITION, ["offset"], like=rows, ahead=(F.sum, F.lit(1))
-    )
-    return (
-        ranked.join(shares, PARTITION)
-        .withColumn("batch_no", F.expr("coalesce(ahead, 0) div share"))
-        .select(*rows.columns)
+    A sink for which the last write wins thus ends as if it had been given the batch whole.
+    """
+    placed = rows.withColumns(
+        {"_all": F.lit(0), "_sent": F.unix_micros("timestamp"), "_topic": F.xxhash64("topic")}
     )
+    order = ["_sent", "partition", "offset", "_topic"]
+    ranked = with_preceding(placed, ["_all"], order, ahead=(F.sum, F.lit(1)))
+    return ranked.select(*rows.columns, F.expr(f"coalesce(ahead, 0) div {cap}").alias("piece"))
 
 
 def _proportional_share(cap: Column, total_backlog: Column) -> Column:

@@ -61,9 +61,9 @@ class Options(Mapping[str, str]):
             raise OptionError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
         return value
 
-    def flag(self, name: str) -> bool:
-        """A true or false option; false if it is not set."""
-        return self.choice(name, ["true", "false"], "false") == "true"
+    def flag(self, name: str, default: bool = False) -> bool:
+        """A true or false option."""
+        return self.choice(name, ["true", "false"], str(default)) == "true"
 
     def instant(self, name: str) -> datetime:
         """A required ISO 8601 time; without a zone it is in UTC."""

@@ -1,22 +1,30 @@
 """Building, checking and compacting archives of the message log."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.jobs import archive
 from keelstream.operators.records import value_bytes
-from keelstream.plans.settings import arrivals
 from keelstream.session import run_folder
 from keelstream.sinks.daily_archive import DailyArchive
+from keelstream.sinks.object_archive import ObjectArchive
+from keelstream.sources.replay import Replay, batch_bytes
 from keelstream.sources.tables import load
+from keelstream.streaming.drills import InterruptedArchive, PlannedFailure
+
+INTERRUPTED_BATCH = 7
 
 
 def archive_by_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each record once by topic and day, across a restart; return each day's size."""
     run = run_folder(spark, "archive-by-day")
     folder = run / "archive"
-    for stream in arrivals(load(spark, data_dir, "topic_records"), "batch_no", run).in_two_parts():
+    rows = load(spark, data_dir, "topic_records")
+    replay = Replay(rows, F.col("batch_no"), run / "arrivals", join_up_to=batch_bytes(spark))
+    for stream in replay.in_two_parts():
         archive.archive_by_day(stream, folder)
     return (
         DailyArchive(folder)
@@ -29,6 +37,37 @@ def archive_by_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_object_storage(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Archive the log without renames, crashing in batch 7; count what readers see then and after.
+
+    ``location`` is an empty place for the archive, such as ``s3a://bucket/archive``.
+    """
+    run = run_folder(spark, "object-archive")
+    target = ObjectArchive(Folder(spark, location) if location else run / "archive")
+    replay = Replay(load(spark, data_dir, "topic_records"), F.col("batch_no"), run / "arrivals")
+
+    def seen(stage: str) -> DataFrame:
+        return target.read().select(F.lit(stage).alias("stage"), "topic", "value")
+
+    fatal = sum(number < INTERRUPTED_BATCH for number in replay.batch_numbers)
+    with suppress(PlannedFailure):
+        interrupted = InterruptedArchive(target.folder, fatal)
+        archive.archive_to_objects(replay.deliver(), interrupted, run / "checkpoint")
+    crashed = seen("crashed")
+    archive.archive_to_objects(replay.deliver(), target, run / "checkpoint")
+    return (
+        crashed.union(seen("final"))
+        .groupBy("stage", "topic")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.coalesce(F.sum(F.char_length("value")), F.lit(0)).alias("characters"),
+        )
+    )
+
+
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per topic, the records that earlier runs of group 'archiver' lost or wrote twice."""
     run = run_folder(spark, "archive-reconcile")
@@ -47,7 +86,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a compact archive in which no record that the log still has is lost or doubled."""
+    """Write a compact archive that lacks no record which the log still has; count likely doubles."""
     run = run_folder(spark, "archive-repair")
     return archive.repair(
         load(spark, data_dir, "archived_records"),

@@ -8,6 +8,13 @@ SELECT topic, timezone('UTC', timestamp)::DATE AS day, count(*) AS records,
 FROM ({RECORDS}) GROUP BY ALL
 """
 
+ARCHIVE_OBJECT_STORAGE = f"""
+SELECT stage, topic, count(*) AS row_count, count(*) - count(value) AS null_values,
+       coalesce(sum(length({DECODED_VALUE})), 0)::BIGINT AS characters
+FROM (SELECT DISTINCT * FROM topic_records), (VALUES ('crashed'), ('final')) stages (stage)
+WHERE stage = 'final' OR batch_no < 7 GROUP BY stage, topic
+"""
+
 # Each text with the records expected of it, e, and the rows archived, a.
 _PAIRS = f"""
 SELECT topic, value, sum(e) AS e, sum(a) AS a FROM (
@@ -29,4 +36,8 @@ FROM ({_PAIRS}) GROUP BY ALL
 
 ARCHIVE_COMPACTION = "SELECT topic, value, count(*) AS copies FROM archived_records GROUP BY ALL"
 
-ARCHIVE_REPAIR = f"SELECT topic, value, if(e > 0, e, a)::BIGINT AS copies FROM ({_PAIRS})"
+ARCHIVE_REPAIR = f"""
+SELECT topic, value, greatest(e, a)::BIGINT AS copies, if(e > a, e - a, 0)::BIGINT AS restored,
+       if(a > e AND e > 0, a - e, 0)::BIGINT AS excess
+FROM ({_PAIRS})
+"""

@@ -71,6 +71,17 @@ SELECT * FROM ({_table_after("taken")})
 
 FOLLOWER_DATABASE_UPSERT = f"SELECT id, follower_cnt FROM ({_table_after('topic_records')})"
 
+FOLLOWER_DATABASE_REPAIR = f"""
+WITH due AS (
+    SELECT id, first(followers_count {_LATEST_FIRST}) AS due_count
+    FROM ({_usable("topic_records")}) GROUP BY id
+)
+SELECT due.id, if(stored.id IS NULL, 'insert', 'update') AS action,
+       stored.follower_cnt AS old_count, due_count AS follower_cnt
+FROM due LEFT JOIN user_followers stored ON stored.id = due.id
+WHERE stored.id IS NULL OR stored.follower_cnt IS DISTINCT FROM due_count
+"""
+
 FOLLOWER_PAIRS = f"SELECT DISTINCT batch_no, id, followers_count FROM ({_usable('topic_records')})"
 
 FOLLOWER_REJECTS = f"""

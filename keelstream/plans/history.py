@@ -18,6 +18,7 @@ from keelstream.plans.settings import (
     arrivals,
     consumer_options,
     copy_device_history,
+    device_table,
 )
 from keelstream.session import run_folder
 from keelstream.sinks import key_value
@@ -71,7 +72,6 @@ def install_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the device store current straight from the stream of JSON install events."""
     run = run_folder(spark, "history-stream")
     store = copy_device_history(run, data_dir)
-    install_history.sweep(store, NOW)
     source = RecordedLog(load(spark, data_dir, "topic_records"))
     options = consumer_options(run, "history", INSTALLS)
     options |= {"store": store.folder, "now": NOW, "coldStart": "earliest"}
@@ -92,7 +92,7 @@ def install_outcome_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_installs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each install that the store does not know, once, also across a restart."""
     run = run_folder(spark, "first-installs")
-    feed, stored = run / "feed", load(spark, data_dir, "device_history")
+    feed, stored = run / "feed", device_table(run, data_dir)
     rows = load(spark, data_dir, "install_postbacks").drop("country", "device_time", "click_time")
     for stream in arrivals(rows, "received_at", run).in_two_parts():
         feeds.publish_first_installs(stream, stored, feed)

@@ -42,24 +42,28 @@ FROM topic_records GROUP BY ALL HAVING count(*) > 1
 
 KEYS_ACROSS_PARTITIONS = f"""
 SELECT topic, {DECODED_VALUE} AS key, count(*) AS partitions, sum(n)::BIGINT AS row_count,
-       (sum(n) - max(n))::BIGINT AS stray_rows
+       (sum(n) - max(n))::BIGINT AS stray_rows, hex(value) AS key_hex
 FROM (SELECT topic, partition, key AS value, count(*) AS n FROM topic_records GROUP BY 1, 2, 3)
 WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) > 1
 """
 
 EVENT_TIME_LATENESS = """
-WITH timed AS (SELECT *, epoch(date_trunc('second', timestamp))::BIGINT AS sent FROM topic_records),
+WITH timed AS (
+    SELECT topic, epoch_us(timestamp) AS sent,
+           dense_rank() OVER (PARTITION BY topic ORDER BY batch_no) AS turn
+    FROM topic_records
+),
 marks AS (
-    SELECT topic, later.batch_no, max(sent) AS mark
-    FROM (SELECT DISTINCT topic, batch_no FROM timed) later JOIN timed earlier USING (topic)
-    WHERE earlier.batch_no < later.batch_no GROUP BY ALL
+    SELECT topic, later.turn, max(sent - ((sent % 1000) + 1000) % 1000) AS mark
+    FROM (SELECT DISTINCT topic, turn FROM timed) later JOIN timed earlier USING (topic)
+    WHERE earlier.turn <= later.turn - 2 GROUP BY ALL
 )
-SELECT topic, count(*) AS row_count, count(*) FILTER (behind > 0) AS late_rows,
-       count(*) FILTER (behind > 60) AS over_1_minute,
-       count(*) FILTER (behind > 600) AS over_10_minutes,
-       count(*) FILTER (behind > 3600) AS over_1_hour,
-       greatest(max(behind), 0) AS max_lateness_seconds
-FROM (SELECT topic, mark - sent AS behind FROM timed LEFT JOIN marks USING (topic, batch_no))
+SELECT topic, count(*) AS row_count, count(*) FILTER (behind >= 0) AS late_rows,
+       count(*) FILTER (behind >= 60e6) AS over_1_minute,
+       count(*) FILTER (behind >= 600e6) AS over_10_minutes,
+       count(*) FILTER (behind >= 3600e6) AS over_1_hour,
+       greatest(max(behind), 0) // 1000000 AS max_lateness_seconds
+FROM (SELECT topic, mark - sent AS behind FROM timed LEFT JOIN marks USING (topic, turn))
 GROUP BY topic
 """
 

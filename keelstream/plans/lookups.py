@@ -7,7 +7,7 @@ from keelstream.folders import Folder
 from keelstream.jobs import feeds
 from keelstream.jobs import filters as jobs
 from keelstream.operators import devices, filters, lookups, postbacks
-from keelstream.plans.settings import MONTH_START, NOW, arrivals, copy_device_history
+from keelstream.plans.settings import MONTH_START, NOW, arrivals, copy_device_history, device_table
 from keelstream.session import run_folder
 from keelstream.sinks.keyed_table import KeyedTable
 from keelstream.sources.tables import load
@@ -61,7 +61,7 @@ def suppression_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of lookups exactly and once each, also across a restart."""
     run = run_folder(spark, "lookup-stream")
-    feed, stored = run / "answers", load(spark, data_dir, "device_history")
+    feed, stored = run / "answers", device_table(run, data_dir)
     questions = load(spark, data_dir, "history_lookups")
     for stream in arrivals(questions, "asked_at", run).in_two_parts():
         feeds.answer_lookups(stream, stored, feed)

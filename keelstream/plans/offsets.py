@@ -60,7 +60,7 @@ def offset_nodes_export(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "offset-nodes-export")
     store = copy_offsets(run, data_dir)
     store.apply(load(spark, data_dir, "offset_commits"))
-    nodes = offsets.export_nodes(store, run / "nodes")
+    nodes = offsets.export_nodes(store, run / "nodes", run / "refused")
     return nodes.withColumn("node_data", F.col("node_data").cast("string"))
 
 

@@ -2,14 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelstream.jobs.install_history import redrive
+from keelstream.jobs.install_history import deliver_range, redrive
 from keelstream.jobs.monitors import reply_counter_table, watch_replies
-from keelstream.operators import replies
-from keelstream.plans.settings import arrivals, copy_device_history
+from keelstream.operators import devices, replies
+from keelstream.plans.settings import MONTH_START, NOW, arrivals, copy_device_history
 from keelstream.session import run_folder
+from keelstream.sinks.delivery import ATTEMPTS
+from keelstream.sinks.rehearsal_store import RehearsalStore
 from keelstream.sources.tables import load
 
 
+def store_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send January's installs, with retries, to a stand-in store; count each key's replies."""
+    attempts = run_folder(spark, "store-delivery") / "attempts"
+    live = load(spark, data_dir, "device_history").where(devices.is_live(NOW))
+    deliver_range(
+        load(spark, data_dir, "install_postbacks"),
+        RehearsalStore(live.select("store_key", "apps", devices.ttl_seconds(NOW))),
+        {"start": MONTH_START, "end": NOW, "now": NOW, "attempts": attempts},
+    )
+    return replies.key_outcomes(attempts.read(ATTEMPTS))
+
+
 def reply_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's raw reply as outcome classes for reserve, insert and expiry."""
     return replies.attempt_classes(load(spark, data_dir, "store_replies"))

@@ -1,6 +1,6 @@
 """What the reply plans return, in DuckDB's SQL."""
 
-from keelstream.plans.shared_sql import DEVICES
+from keelstream.plans.shared_sql import DEVICES, INSTALLS, NOW
 
 _INTEGER = "'-?[0-9]{1,18}'"
 
@@ -25,6 +25,22 @@ SELECT DISTINCT *, date_trunc('minute', timezone('UTC', started_at)) AS minute_s
 FROM store_replies
 """
 
+STORE_DELIVERY_JOB = f"""
+WITH calls AS (
+    SELECT store_key, app_id, apps, postback_id % 1000 <> 0 AS answered,
+           1 + (postback_id % 10 = 0)::INT + (postback_id % 100 = 0)::INT AS tries
+    FROM ({INSTALLS})
+    LEFT JOIN (FROM ({DEVICES}) WHERE expires_at IS NULL OR expires_at > {NOW}) USING (store_key)
+    WHERE installed_at >= TIMESTAMP '2024-01-01' AND installed_at < {NOW}
+)
+SELECT store_key, count(*) AS calls, sum(tries)::BIGINT AS attempts,
+       count(*) FILTER (NOT answered) AS failed,
+       bool_or(answered AND apps IS NULL)::BIGINT AS created,
+       count(DISTINCT app_id) FILTER (answered AND list_contains(apps, app_id) IS NOT TRUE) AS added,
+       count(*) FILTER (answered) - added AS repeated
+FROM calls GROUP BY store_key
+"""
+
 REPLY_CLASSES = f"""
 SELECT call_id, attempt, reserve_class, insert_class, ttl_class, ok FROM ({_ATTEMPTS})
 """
@@ -76,8 +92,7 @@ WITH down AS (
 ),
 onsets AS (
     SELECT minute_start AS started_at FROM down
-    WHERE minute_start = minute_start::DATE
-       OR minute_start - INTERVAL 1 MINUTE NOT IN (SELECT minute_start FROM down)
+    WHERE minute_start - INTERVAL 1 MINUTE NOT IN (SELECT minute_start FROM down)
 )
 SELECT started_at, max(minute_start) + INTERVAL 1 MINUTE AS ended_at,
        sum(attempts)::BIGINT AS attempts, sum(unanswered)::BIGINT AS unanswered

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
 from keelstream.functions.times import utc
+from keelstream.schemas import DEVICE_HISTORY
 from keelstream.sinks.device_store import DeviceStore
+from keelstream.sinks.keyed_table import KeyedTable, latest_wins
 from keelstream.sinks.offset_store import OffsetStore
-from keelstream.sources.replay import Replay, even_cuts
+from keelstream.sources.replay import Backlog
 from keelstream.sources.tables import load
 from keelstream.streaming.consumer import ContinuityError
 
@@ -49,6 +51,13 @@ def copy_device_history(run: Folder, data_dir: str) -> DeviceStore:
     return store
 
 
+def device_table(run: Folder, data_dir: str) -> KeyedTable:
+    """The table device_history, filed by key for streams that look devices up."""
+    table = KeyedTable(run / "devices", DEVICE_HISTORY, latest_wins("store_key"))
+    table.replace(load(run.spark, data_dir, "device_history"))
+    return table
+
+
 def consumer_options(run: Folder, group_id: str, *topics: str) -> dict[str, object]:
     """The options of a consumer that works off its backlog and keeps its state in the run."""
     return {
@@ -70,6 +79,6 @@ def until_broken(job: Callable[[], None]) -> int | None:
     return None
 
 
-def arrivals(rows: DataFrame, column: str, run: Folder) -> Replay:
-    """``rows`` as a stream of a few large batches, in the order of a time or batch column."""
-    return Replay(rows, even_cuts(rows, column), run / "arrivals")
+def arrivals(rows: DataFrame, column: str, run: Folder) -> Backlog:
+    """``rows`` as a stream that is cut by size, the earlier half by a column first."""
+    return Backlog(rows, column, run / "arrivals")

@@ -1,12 +1,17 @@
 """Session set-up, and the shared folder in which jobs keep their working data."""
 
+import io
 import logging
 import tempfile
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
-from pyspark import StorageLevel
+from pyspark import SparkContext, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.folders import Folder
@@ -14,6 +19,9 @@ from keelstream.options import OptionError, Options
 
 log = logging.getLogger(__name__)
 
+_session_lock = threading.RLock()
+_contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def session_builder(app_name: str) -> SparkSession.Builder:
     """A builder with the settings that the jobs work best with. None of them affects results."""
@@ -54,17 +62,43 @@ def run_folder(spark: SparkSession, name: str) -> Folder:
     return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the Python workers import this package even where it is not installed."""
+    root = Path(__file__).parent
+    with _session_lock:
+        if spark.sparkContext in _contexts_with_package:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(root.rglob("*.py")):
+                archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
+        folder = run_folder(spark, "package")
+        target = folder / f"{folder.name}.zip"
+        target.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri())
+        _contexts_with_package.add(spark.sparkContext)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``, which can be far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves open."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    """Apply, for a short block, those settings that the session leaves open.
+
+    Such blocks take turns, so that one thread does not take away what another has set.
+    """
+    with _session_lock:
+        applied = [name for name in settings if spark.conf.get(name, None) is None]
         for name in applied:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from keelstream.operators.records import PARTITION, first_deliveries
 from keelstream.operators.skew import spread
 from keelstream.schemas import DATE, INT, LONG, TEXT, TOPIC_RECORDS, schema_of
 from keelstream.session import cached, default_settings
-from keelstream.sinks.keyed_table import KeyedTable
+from keelstream.sinks.keyed_table import Fold, KeyedTable
 from keelstream.sinks.named_folders import from_folder_names, stored_schema, to_folder_names
 
 _RECORDS = stored_schema(schema_of(TOPIC_RECORDS, day=DATE))
@@ -19,7 +19,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class DailyArchive:
-    """Records in ``records/batch=N/topic=T/day=D``, written by one stream.
+    """Records in ``records``, filed by batch, topic and day, written by one stream.
 
     Remembering every record in streaming state would make that state as long as the archive.
     Instead each batch leaves its offset ranges and its records' places behind. A new batch is
@@ -29,7 +29,7 @@ class DailyArchive:
     def __init__(self, folder: Folder):
         self._records = folder / "records"
         self._places = folder / "places"
-        self._ranges = KeyedTable(folder / "ranges", _RANGES, fold=lambda rows: rows)
+        self._ranges = KeyedTable(folder / "ranges", _RANGES, Fold(PARTITION, lambda rows: rows))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Archive a micro-batch's new records. Batch ids count from 0; repeating one is safe."""
@@ -60,7 +60,7 @@ class DailyArchive:
             *PARTITION, F.col("first").alias("new_first"), F.col("last").alias("new_last")
         )
         overlapping = (
-            self._ranges.read()
+            self._ranges.covering(new)
             .where(F.col("batch") < batch_id)
             .join(new, PARTITION)
             .where((F.col("first") <= F.col("new_last")) & (F.col("new_first") <= F.col("last")))

@@ -1,44 +1,89 @@
 """The per-device store: apps, expiry and a membership filter under each key."""
 
 from contextlib import AbstractContextManager
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from keelstream.folders import Folder
 from keelstream.functions.arrays import distinct_values
 from keelstream.functions.bloom import FILTER
 from keelstream.operators.filters import new_filter
-from keelstream.schemas import DEVICE_HISTORY, schema_of
-from keelstream.sinks.keyed_table import KeyedTable
+from keelstream.schemas import DEVICE_HISTORY, INSTANT, LONG, schema_of
+from keelstream.sinks.keyed_table import VERSION, Fold, KeyedTable, Layout
 
 DEVICE_STORE = schema_of(DEVICE_HISTORY, filter=FILTER)
 
+# An update also records the store's clock, and whether it is the key's whole state.
+_UPDATE = schema_of(DEVICE_STORE, clock=LONG, whole=BooleanType())
+
 
 class DeviceStore(KeyedTable):
     """An update adds apps to its keys and can only extend their expiry, so it may be repeated.
 
     Rows are given as (store_key, apps, expires_at) and the store builds their filters. A row
     whose apps have not changed can bring its ``filter`` along, which saves building it again.
+
+    The store has a clock, which writers move forward. A key that has expired by then is hidden
+    from readers, starts afresh with its next update, and is left out when its bucket is rewritten.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, DEVICE_STORE, _unite)
+    def __init__(self, folder: Folder, layout: Layout = Layout()):
+        super().__init__(folder, _UPDATE, Fold(["store_key"], _unite), layout)
+
+    def advance_clock(self, now: datetime) -> None:
+        """Forget the keys that have expired by ``now``, without writing a row."""
+        self._log.commit(lambda manifest: manifest.at(INSTANT.toInternal(now)))
+
+    def update(
+        self, changes: DataFrame, version: int | None = None, now: datetime | None = None
+    ) -> None:
+        """Add apps and expiries as of ``now``, or else as of the store's clock."""
+        clock = self._log.latest().at(INSTANT.toInternal(now)).clock
+        stamped = changes.withColumn("clock", F.lit(clock).cast("long"))
+        with self.updating(stamped, version, clock=clock):
+            pass
+
+    def overwriting(
+        self, rows: DataFrame, version: int, now: datetime
+    ) -> AbstractContextManager[None]:
+        """Like :meth:`replacing`, but only for the keys of ``rows``, and as of ``now``."""
+        whole = _as_stored(rows.to(DEVICE_STORE)).withColumn("whole", F.lit(True))
+        return self.updating(whole, overwriting=version, clock=INSTANT.toInternal(now))
 
     def replacing(self, rows: DataFrame, version: int) -> AbstractContextManager[None]:
         """See :meth:`KeyedTable.replacing`."""
-        return super().replacing(_with_filters(rows.to(DEVICE_STORE)), version)
+        return super().replacing(_as_stored(rows.to(DEVICE_STORE)), version)
+
+    def _visible(self, rows: DataFrame, clock: int | None) -> DataFrame:
+        if clock is not None:
+            rows = rows.where(F.coalesce(F.unix_micros("expires_at") > clock, F.lit(True)))
+        return rows.select(*DEVICE_STORE.names)
 
 
 def _unite(versions: DataFrame) -> DataFrame:
-    """Merge a key's rows, of which there is at most one per version since the last snapshot."""
-    united = versions.groupBy("store_key").agg(
-        distinct_values(F.flatten(F.collect_list("apps"))).alias("apps"),
-        F.max("expires_at").alias("expires_at"),
-        F.when(F.count("*") == 1, F.first("filter")).alias("filter"),
+    """Apply a key's rows in order. It has at most one per version since its bucket was written."""
+
+    def apply(state: Column, row: Column) -> Column:
+        starts_afresh = row["whole"] | (F.unix_micros(state["expires_at"]) <= row["clock"])
+        united = (
+            row.withField("apps", F.array_union(state["apps"], row["apps"]))
+            .withField("expires_at", F.greatest(state["expires_at"], row["expires_at"]))
+            .withField("filter", F.lit(None).cast(FILTER))
+        )
+        return F.when(starts_afresh, row).otherwise(united)
+
+    rows = F.col("rows")
+    gathered = versions.groupBy("store_key").agg(
+        F.sort_array(F.collect_list(F.struct(VERSION, *_UPDATE.names[1:]))).alias("rows")
     )
-    return _with_filters(united)
+    state = F.aggregate(F.slice(rows, 2, F.size(rows)), rows[0], apply)
+    return _as_stored(gathered.select("store_key", F.inline(F.array(state))))
 
 
-def _with_filters(devices: DataFrame) -> DataFrame:
-    return devices.withColumn("filter", F.coalesce("filter", new_filter()))
+def _as_stored(devices: DataFrame) -> DataFrame:
+    """Each app once, and a filter for every key."""
+    apps = distinct_values(F.col("apps"))
+    return devices.withColumns({"apps": apps, "filter": F.coalesce("filter", new_filter())})

@@ -1,85 +1,130 @@
-"""A Parquet table with one row per key, whose updates cost only what they change.
+"""A Parquet table with one row per key, whose updates cost what they change.
 
-An update is published as a folder ``changes/version=N``. A read takes the newest folder in
-``snapshots/`` and folds the later changes into it with one aggregation. Every so many updates
-the result is written as a new snapshot. Nothing is overwritten, so a failed write cannot lose a
-stored row and a reader is never disturbed by a writer.
+The table is a snapshot, cut into buckets by the hash of the key, and the updates made since. An
+update writes only its own rows. A read folds the changed keys and passes all others through from
+the snapshot. A bucket is rewritten once its pending changes are large beside it, a few buckets at
+a time, so that upkeep stays in proportion to the updates too.
+
+Nothing is overwritten or renamed: every write goes to a new folder and takes effect through a
+manifest. A failed write thus loses no row, and no writer disturbs a reader.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelstream.folders import Folder
-from keelstream.schemas import LONG, schema_of
+from keelstream.folders import Draft, Folder, no_rows
+from keelstream.functions.arrays import constant
+from keelstream.operators.skew import shuffle_tasks
+from keelstream.schemas import LONG, TEXT, schema_of
+from keelstream.session import estimated_bytes
+from keelstream.sinks.manifests import SLOTS, Bucket, Change, Manifest, ManifestLog
 
 VERSION = "version"
-CHANGES_PER_SNAPSHOT = 32
 
-# Reduces the rows of several versions, which have a version column, to one row per key.
-Fold = Callable[[DataFrame], DataFrame]
+_DATA, _MANIFESTS = "data", "manifests"
 
 
 class ConcurrentUpdateError(RuntimeError):
-    """Another writer changed a table while its replacement was being computed."""
+    """Another writer changed a table while its new rows were being computed."""
 
 
-def latest_wins(*keys: str) -> Fold:
-    """Upsert: a key's row in a later version replaces its earlier ones."""
+@dataclass(frozen=True)
+class Fold:
+    """How updates combine.
+
+    ``combine`` reduces the rows of several versions, which have a version column, and treats each
+    value of ``keys`` on its own. If a later row ``overwrites``, it needs no earlier one.
+    """
 
-    def fold(rows: DataFrame) -> DataFrame:
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+    overwrites: bool = False
+
+
+def _per_key(keys: Sequence[str], total: Callable[[str], Column]):
+    def combine(rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*keys, VERSION)]
-        return rows.groupBy(*keys).agg(*(F.max_by(name, VERSION).alias(name) for name in values))
+        return rows.groupBy(*keys).agg(*(total(name).alias(name) for name in values))
+
+    return combine
+
 
-    return fold
+def latest_wins(*keys: str) -> Fold:
+    """Upsert: a key's row in a later version replaces its earlier ones."""
+    return Fold(keys, _per_key(keys, lambda name: F.max_by(name, VERSION)), overwrites=True)
 
 
 def summed(*keys: str) -> Fold:
     """Counters: a key's rows in all versions add up."""
+    return Fold(keys, _per_key(keys, F.sum))
 
-    def fold(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*keys, VERSION)]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
 
-    return fold
+@dataclass(frozen=True)
+class Layout:
+    """The sizes that decide a table's files and plans. None of them affects its rows.
+
+    A bucket is due for rewriting when its pending changes reach ``compaction_ratio`` of its size.
+    Until then, every ``changes_per_merge`` updates are joined into one folder. Changes of up to
+    ``small_bytes``, and up to ``small_keys`` keys that a reader asks for, are broadcast.
+    """
+
+    bucket_bytes: int = 512 << 20
+    compaction_ratio: float = 0.25
+    changes_per_merge: int = 32
+    small_bytes: int = 16 << 20
+    small_keys: int = 1_000_000
 
 
 class KeyedTable:
     """A durable table in ``folder``, whose ``fold`` says how updates combine."""
 
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        fold: Fold,
-        changes_per_snapshot: int = CHANGES_PER_SNAPSHOT,
-    ):
+    def __init__(self, folder: Folder, schema: StructType, fold: Fold, layout: Layout = Layout()):
         self.folder = folder
         self.schema = schema
         self._fold = fold
-        self._changes_per_snapshot = changes_per_snapshot
-        self._snapshots = folder / "snapshots"
-        self._changes = folder / "changes"
-        self._known_version = 0
-        self._own_version: int | None = None
+        self._layout = layout
+        self._data = folder / _DATA
+        self._log = ManifestLog(folder / _MANIFESTS)
+        self._own_update: Draft | None = None
+
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._log.latest().version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or ``only`` those that match a row of the given key columns.
+        """The current rows, or ``only`` those that match a row of the table's key columns.
 
         The result is fixed to the present version, whatever is written later.
         """
-        snapshot, head = self._versions()
-        versioned = schema_of(self.schema, **{VERSION: LONG})
-        rows = self._snapshots.read(versioned, [_part(snapshot)] if snapshot else [])
-        if head > snapshot:
-            later = [_part(version) for version in range(snapshot + 1, head + 1)]
-            rows = rows.union(self._changes.read(versioned, later))
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return (self._fold(rows) if head > snapshot else rows).select(*self.schema.names)
+            return self.covering(only).join(only, list(self._fold.keys), "left_semi")
+        manifest = self._log.latest()
+        return self._rows(manifest, manifest.buckets)
+
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, and possibly others, to be joined with it.
+
+        A large table reads only the buckets of those keys, and if they are few it shuffles no
+        other row. To find them it runs ``wanted`` once more, so that should be cached or cheap.
+        """
+        manifest = self._log.latest()
+        if _size(manifest.buckets + manifest.changes) <= self._layout.small_bytes:
+            return self._rows(manifest, manifest.buckets)
+        count, slots = wanted.agg(F.count("*"), F.collect_set(self._slot())).first()
+        slots = set(slots)
+        buckets = [one for one in manifest.buckets if slots.intersection(range(one.first, one.end))]
+        return self._rows(manifest, buckets, wanted if count <= self._layout.small_keys else None)
+
+    def last_update(self) -> DataFrame:
+        """The rows of the latest update made through this object."""
+        return self._scan([self._own_update.name])
 
     def update(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply ``changes``, which have at most one row per key, all at once."""
@@ -87,30 +132,41 @@ class KeyedTable:
             pass
 
     @contextmanager
-    def updating(self, changes: DataFrame, version: int | None = None) -> Iterator[None]:
+    def updating(
+        self,
+        changes: DataFrame,
+        version: int | None = None,
+        *,
+        overwriting: int | None = None,
+        clock: int | None = None,
+    ) -> Iterator[None]:
         """Write ``changes`` now, and publish them if the block ends without an error.
 
-        Several writers may update a table at the same time. A sole writer can instead number
-        its updates with ``version``, counting from 1, and a repeated number is then ignored.
+        Several writers may update a table at the same time. A sole writer can instead number its
+        updates with ``version``, counting from 1, and a repeated number is then ignored. Or it can
+        give whole new rows that it computed from version ``overwriting``; that fails if the table
+        has moved on.
         """
-        with self._changes.staging(self._typed(changes)) as staged:
+        draft = Draft(self._data)
+
+        def append(manifest: Manifest) -> Manifest | None:
+            if overwriting is not None:
+                self._require(manifest, overwriting)
+            due = manifest.version + 1
+            if version is not None and version != due:
+                if version > due:
+                    raise ValueError(f"{self.folder} is at {due - 1} and cannot take {version}")
+                return None
+            change = Change(draft.name, due, size, self._fold.overwrites or overwriting is not None)
+            return replace(manifest.at(clock), version=due, changes=(*manifest.changes, change))
+
+        with draft.discarded_on_error():
+            draft.store(changes.to(self.schema))
+            size = draft.size()
             yield
-            snapshot, head = self._versions()
-            if version is None:
-                version = head + 1
-                while not staged.move_to(self._changes / _part(version)):
-                    version += 1
-            elif version > head + 1:
-                raise ValueError(f"{self._changes} is at version {head} and cannot take {version}")
-            else:
-                staged.move_to(self._changes / _part(version))
-        self._own_version = version
-        if version - snapshot >= self._changes_per_snapshot:
-            self.compact()
-
-    def last_update(self) -> DataFrame:
-        """The rows of the latest update made through this object."""
-        return self._changes.read(self.schema, [_part(self._own_version)])
+        self._own_update = draft
+        if self._log.commit(append):
+            self._tidy()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -123,42 +179,194 @@ class KeyedTable:
 
         This is for a sole writer, and it fails if the table is found to have moved on.
         """
-        with self._snapshots.staging(self._typed(rows)) as staged:
+
+        def succeed(manifest: Manifest) -> Manifest:
+            self._require(manifest, version)
+            return replace(manifest, version=version + 1, buckets=buckets, changes=())
+
+        # The estimate of a join can be far too high, so the cluster's size limits it.
+        size = min(estimated_bytes(rows), shuffle_tasks(rows) * self._layout.bucket_bytes)
+        draft = Draft(self._data)
+        with draft.discarded_on_error():
+            buckets = self._store(draft, rows, self._split(Bucket(0, SLOTS), size, version + 1))
             yield
-            successor = self._snapshots / _part(version + 1)
-            if self.version() != version or not staged.move_to(successor):
-                raise ConcurrentUpdateError(f"{self._snapshots} is no longer at version {version}")
+        self._log.commit(succeed)
 
     def compact(self) -> None:
-        """Write the current rows as a snapshot, so that reads need no aggregation."""
-        version, rows = self.version(), self.read()
-        if version and version == self.version():
-            self._snapshots.add_once(_part(version), rows)
-
-    def version(self) -> int:
-        """The number of writes so far."""
-        return self._versions()[1]
-
-    def superseded(self) -> list[str]:
-        """The folders that new reads no longer need. Remove them once older reads have ended."""
-        snapshot, _ = self._versions()
-        old = [self._snapshots / _part(n) for n in self._snapshots.numbers(VERSION) if n < snapshot]
-        old += [self._changes / _part(n) for n in self._changes.numbers(VERSION) if n < snapshot]
-        return [folder.path for folder in old]
-
-    def _versions(self) -> tuple[int, int]:
-        """The versions of the newest snapshot and of the newest write; 0 for none."""
-        snapshot = max(self._snapshots.numbers(VERSION), default=0)
-        head = max(self._known_version, snapshot)
-        while (self._changes / _part(head + 1)).exists():
-            head += 1
-        self._known_version = head
-        return snapshot, head
-
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns with the table's types, null where ``rows`` has none."""
-        return rows.to(self.schema)
-
-
-def _part(version: int) -> str:
-    return f"{VERSION}={version}"
+        """Rewrite every bucket that has pending changes, so that reads need no fold."""
+        manifest = self._log.latest()
+        self._compact(manifest, [one for one in manifest.buckets if manifest.pending_bytes(one)])
+
+    def _visible(self, rows: DataFrame, clock: int | None) -> DataFrame:
+        """What readers see of the folded rows, and what compaction keeps."""
+        return rows
+
+    def _require(self, manifest: Manifest, version: int) -> None:
+        if manifest.version != version:
+            raise ConcurrentUpdateError(f"{self.folder} is no longer at version {version}")
+
+    def _slot(self) -> Column:
+        return F.pmod(F.xxhash64(*self._fold.keys), F.lit(SLOTS)).cast("int")
+
+    def _of_bucket(self, values: dict[Bucket, int]) -> Column:
+        """The value of the bucket that a row belongs to; null if that is not among them."""
+        by_slot = {slot: value for one, value in values.items() for slot in range(one.first, one.end)}
+        return constant([by_slot.get(slot) for slot in range(SLOTS)], "array<bigint>")[self._slot()]
+
+    def _with_keys_of(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
+        """Join on a broadcast of key hashes. A collision only sends a key through the fold."""
+        digest = F.xxhash64(*self._fold.keys)
+        hashes = F.broadcast(few.select(digest.alias("_digest")))
+        return rows.join(hashes, digest == F.col("_digest"), how)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self._data}/{path}" for path in paths))
+
+    def _changed(self, changes: Sequence[Change], buckets: Sequence[Bucket]) -> DataFrame:
+        """The rows of these changes that belong to these buckets and are not in them yet."""
+        reader = self.folder.spark.read.schema(schema_of(self.schema, version=LONG, write_id=TEXT))
+        paths = [f"{self._data}/{change.path}" for change in changes]
+        versions = {change.path.partition("=")[2]: change.version for change in changes}
+        version = F.coalesce(VERSION, constant(versions, "map<string, bigint>")[F.col("write_id")])
+        rows = reader.option("basePath", self._data.path).parquet(*paths)
+        rows = rows.select(*self.schema.names, version.alias(VERSION))
+        if buckets[0].end - buckets[0].first == SLOTS:
+            return rows.where(F.col(VERSION) > buckets[0].version)
+        return rows.where(F.col(VERSION) > self._of_bucket({one: one.version for one in buckets}))
+
+    def _rows(
+        self, manifest: Manifest, buckets: Sequence[Bucket], few: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of some buckets, narrowed to the keys of ``few`` if that is given."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if few is None else self._with_keys_of(rows, few, "left_semi")
+
+        rows = narrowed(self._scan([bucket.path for bucket in buckets if bucket.path]))
+        held = min((bucket.version for bucket in buckets), default=manifest.version)
+        if changes := [change for change in manifest.changes if change.version > held]:
+            changed = narrowed(self._changed(changes, buckets))
+            rows = self._apply(rows, _size(buckets), changed, changes)
+        return self._visible(rows, manifest.clock)
+
+    def _apply(
+        self, stored: DataFrame, stored_bytes: int, changed: DataFrame, changes: Sequence[Change]
+    ) -> DataFrame:
+        def folded(earlier: DataFrame) -> DataFrame:
+            versions = earlier.withColumn(VERSION, F.lit(0).cast("long")).union(changed)
+            return self._fold.combine(versions).to(self.schema)
+
+        small = _size(changes) <= self._layout.small_bytes
+        if len(changes) == 1 and changes[0].overwrites and not changes[0].level:
+            keys = changed.select(F.struct(*self._fold.keys).alias("_key"))
+            same = F.struct(*self._fold.keys) == F.col("_key")
+            untouched = stored.join(F.broadcast(keys) if small else keys, same, "left_anti")
+            return untouched.union(changed.drop(VERSION))
+        if not small or stored_bytes <= _size(changes):
+            return folded(stored)
+        untouched = self._with_keys_of(stored, changed, "left_anti")
+        return untouched.union(folded(self._with_keys_of(stored, changed, "left_semi")))
+
+    def _split(self, bucket: Bucket, size: float, version: int) -> list[Bucket]:
+        """A bucket's slots as buckets of fair size, for ``size`` bytes of rows."""
+        width = bucket.end - bucket.first
+        parts = min(width, max(1, math.ceil(size / self._layout.bucket_bytes)))
+        limits = [bucket.first + width * part // parts for part in range(parts + 1)]
+        return [Bucket(first, end, version=version) for first, end in pairwise(limits)]
+
+    def _store(self, draft: Draft, rows: DataFrame, buckets: Sequence[Bucket]) -> tuple[Bucket, ...]:
+        """Write the rows of these buckets, and return the buckets with their paths and sizes."""
+        rows = rows.to(self.schema)
+        if len(buckets) == 1:
+            draft.store(rows)
+            return (buckets[0]._replace(path=draft.name, size=draft.size()),)
+        filed = rows.withColumn("bucket", self._of_bucket({one: one.first for one in buckets}))
+        filed = filed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._fold.keys)
+        draft.store(filed, ["bucket"])
+        filled = set(draft.numbers("bucket"))
+        per_slot = draft.size() / sum(one.end - one.first for one in buckets)
+        return tuple(
+            one._replace(
+                path=f"{draft.name}/bucket={one.first}" if one.first in filled else None,
+                size=round(per_slot * (one.end - one.first)),
+            )
+            for one in buckets
+        )
+
+    def _tidy(self) -> None:
+        """Do upkeep in proportion to the latest updates."""
+        layout, manifest = self._layout, self._log.latest()
+        latest = self._mergeable(manifest)
+        if not latest and _size(manifest.changes) <= layout.small_bytes:
+            return
+        # Twice the pace at which updates make buckets due.
+        budget = 2 * _size(latest or manifest.changes[-1:]) / layout.compaction_ratio
+        due = []
+        for bucket in sorted(manifest.buckets, key=lambda bucket: bucket.version):
+            if budget > 0 and manifest.pending_bytes(bucket) > layout.compaction_ratio * bucket.size:
+                due.append(bucket)
+                budget -= bucket.size
+        self._compact(manifest, due)
+        while changes := self._mergeable(manifest := self._log.latest()):
+            self._merge(manifest, changes)
+
+    def _mergeable(self, manifest: Manifest) -> list[Change]:
+        """The changes of the lowest level that has too many."""
+        for level in sorted({change.level for change in manifest.changes}):
+            changes = [change for change in manifest.changes if change.level == level]
+            if len(changes) >= max(2, self._layout.changes_per_merge):
+                return changes
+        return []
+
+    def _merge(self, manifest: Manifest, changes: Sequence[Change]) -> None:
+        def substitute(newest: Manifest) -> Manifest | None:
+            if not set(changes) <= set(newest.changes):
+                return None
+            others = (change for change in newest.changes if change not in changes)
+            return replace(newest, changes=(merged, *others))
+
+        draft = Draft(self._data)
+        with draft.discarded_on_error():
+            draft.store(self._changed(changes, manifest.buckets).hint("rebalance"))
+        version = max(change.version for change in changes)
+        merged = Change(draft.name, version, draft.size(), False, changes[0].level + 1)
+        if not self._log.commit(substitute):
+            draft.discard()
+
+    def _compact(self, manifest: Manifest, due: Sequence[Bucket]) -> None:
+        def substitute(newest: Manifest) -> Manifest | None:
+            if not set(due) <= set(newest.buckets):
+                return None
+            buckets = tuple(sorted({*newest.buckets, *written} - set(due)))
+            held = min(bucket.version for bucket in buckets)
+            pending = tuple(change for change in newest.changes if change.version > held)
+            return replace(newest, buckets=buckets, changes=pending)
+
+        if not due:
+            return
+        sizes = {bucket: bucket.size + manifest.pending_bytes(bucket) for bucket in due}
+        planned = [new for old in due for new in self._split(old, sizes[old], manifest.version)]
+        draft = Draft(self._data)
+        with draft.discarded_on_error():
+            written = self._store(draft, self._rows(manifest, due), planned)
+        if not self._log.commit(substitute):
+            draft.discard()
+
+
+def superseded(table: Folder) -> list[str]:
+    """A table's folders that new reads do not need. Remove them once older reads and writes end."""
+    data, manifest = table / _DATA, ManifestLog(table / _MANIFESTS).latest()
+    if not manifest.number:
+        return []
+    needed = {entry.path for entry in manifest.buckets + manifest.changes if entry.path}
+    partly_needed = {path.partition("/")[0] for path in needed} - needed
+    paths = set(data.names()) - partly_needed
+    paths |= {f"{name}/{part}" for name in partly_needed for part in (data / name).names()}
+    return [(data / path).path for path in sorted(paths - needed)]
+
+
+def _size(entries: Sequence[Bucket | Change]) -> int:
+    return sum(entry.size for entry in entries)

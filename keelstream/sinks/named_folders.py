@@ -19,6 +19,11 @@ def stored_schema(schema: StructType) -> StructType:
     return schema_of(schema, **{_EXACT: TEXT})
 
 
+def is_filed_by_name(rows: DataFrame) -> bool:
+    """Whether stored rows went through :func:`to_folder_names`."""
+    return _EXACT in rows.columns
+
+
 def to_folder_names(rows: DataFrame, column: str) -> DataFrame:
     """Make ``column`` safe to partition by."""
     name = F.col(column)

@@ -11,7 +11,7 @@ from keelstream.operators.consumers import SUBSCRIPTION
 from keelstream.options import Options
 from keelstream.schemas import SAVED_OFFSETS
 from keelstream.session import shared_folder
-from keelstream.sinks.keyed_table import VERSION, KeyedTable
+from keelstream.sinks.keyed_table import VERSION, Fold, KeyedTable
 
 
 class OffsetStore(KeyedTable):
@@ -22,9 +22,8 @@ class OffsetStore(KeyedTable):
     """
 
     def __init__(self, folder: Folder):
-        super().__init__(
-            folder, SAVED_OFFSETS, lambda rows: net_effect(rows, VERSION).where(is_put())
-        )
+        fold = Fold(SUBSCRIPTION, lambda rows: net_effect(rows, VERSION).where(is_put()))
+        super().__init__(folder, SAVED_OFFSETS, fold)
 
     @classmethod
     def from_options(cls, spark: SparkSession, options: Options) -> "OffsetStore":

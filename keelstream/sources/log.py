@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from keelstream.folders import Folder
 from keelstream.operators.consumers import data_loss
 from keelstream.operators.records import PARTITION, log_bounds, unread
-from keelstream.operators.triggers import batch_shares, in_batches_of
 from keelstream.options import Options
 from keelstream.schemas import TOPIC_RECORDS, conform
 from keelstream.sources.replay import Replay
-
-# A cap is chosen for live traffic, and would cut a large recording into millions of batches.
-MAX_CAPPED_BATCHES = 12
+from keelstream.streaming.runner import Batches
 
 
 @dataclass(frozen=True)
@@ -45,6 +42,7 @@ class LogSource(Protocol):
     """Where a consumer's rows come from. No batch holds a record twice.
 
     A ``live`` source never ends, and its batches are cached so that they are fetched only once.
+    It keeps to the subscription's cap itself.
     """
 
     live: bool
@@ -52,7 +50,7 @@ class LogSource(Protocol):
     def latest_offsets(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """Where each partition ends at this moment, as (topic, partition, next_offset)."""
 
-    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> DataFrame:
+    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> Batches:
         """Stream the topics from the ``start`` offsets. A partition without one is read whole.
 
         ``scratch`` is a folder that lasts as long as the stream's checkpoint.
@@ -66,10 +64,9 @@ class DataLossError(RuntimeError):
 class RecordedLog:
     """A table of log rows, delivered again in the batches of its ``batch_no``.
 
-    A subscription with a cap gets what a broker would give it instead: each record once, in
-    batches that share the cap among the partitions. The cap is raised as far as is needed to get
-    through in ``max_batches``. Rows before ``first_live_batch`` were in the log before the
-    consumer started, so one that starts at the latest offsets does not get them.
+    Under a cap the batches stay as recorded, and the consumer hands each to its sink in pieces.
+    Rows before ``first_live_batch`` were in the log before the consumer started, so one that
+    starts at the latest offsets does not get them.
     """
 
     live = False
@@ -79,30 +76,22 @@ class RecordedLog:
         rows: DataFrame,
         first_live_batch: int | None = None,
         fail_on_data_loss: bool = False,
-        max_batches: int = MAX_CAPPED_BATCHES,
     ):
         self._rows = conform(rows, TOPIC_RECORDS)
         self._first_live_batch = first_live_batch
         self._fail_on_data_loss = fail_on_data_loss
-        self._max_batches = max_batches
 
     def latest_offsets(self, spark: SparkSession, subscription: Subscription) -> DataFrame:
         """See :meth:`LogSource.latest_offsets`. Without a ``first_live_batch`` there are none."""
         past = self._subscribed(subscription).where(F.col("batch_no") < self._first_live_batch)
         return log_bounds(past).select(*PARTITION, F.col("log_end").alias("next_offset"))
 
-    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> DataFrame:
+    def open(self, subscription: Subscription, start: DataFrame, scratch: Folder) -> Batches:
         """See :meth:`LogSource.open`."""
         rows = self._subscribed(subscription)
         if self._fail_on_data_loss:
             _refuse_data_loss(start, rows)
-        backlog = unread(rows, start)
-        if cap := subscription.max_offsets_per_trigger:
-            shares = scratch.keep("shares", batch_shares(backlog, cap, self._max_batches))
-            batches = in_batches_of(shares, backlog)
-        else:
-            batches = backlog.distinct()
-        return Replay(batches, F.col("batch_no"), scratch).deliver()
+        return Replay(unread(rows, start).distinct(), F.col("batch_no"), scratch).deliver()
 
     def _subscribed(self, subscription: Subscription) -> DataFrame:
         if subscription.topics is None:

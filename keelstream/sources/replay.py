@@ -1,70 +1,115 @@
-"""Play a table as a stream, for backfills, rehearsals and tests of streaming jobs."""
+"""Play a table as a stream, for backfills, rehearsals and tests of streaming jobs.
+
+The table is first filed by batch, in one pass, so that no batch has to scan the others. If the
+folder already holds that copy it is used as it is, which is what a restart needs.
+"""
 
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelstream.folders import Folder
+from keelstream.streaming.runner import MarkedBatches
+
+BATCH_BYTES_SETTING = "spark.keelstream.replay.batchBytes"
 
+_BYTES_PER_CORE = 64 << 20
 _BATCH = "replay_batch"
 # Small row groups let many tasks share a batch, even if it lies in one file.
-_SPLITTABLE = {"parquet.block.size": str(4 * 1024 * 1024)}
+_SPLITTABLE = {"parquet.block.size": str(4 << 20)}
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much a micro-batch may hold where its cuts are free: by default, one task per core."""
+    default = _BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def _filed(rows: DataFrame, batch: Column, folder: Folder) -> dict[int, Folder]:
+    """The folder of each batch that has rows, in ascending order."""
+    if not folder.has("rows"):
+        folder.add_once("rows", rows.withColumn(_BATCH, batch), [_BATCH], _SPLITTABLE)
+    [copy] = folder.published(["rows"])
+    return {number: copy / f"{_BATCH}={number}" for number in copy.numbers(_BATCH)}
 
 
 class Replay:
-    """A file stream that delivers ``rows`` as one micro-batch per ascending value of ``batch``.
+    """Delivers ``rows`` as one micro-batch per ascending value of ``batch``.
 
-    Spark's file source takes a fixed number of files per trigger, oldest first. Every batch is
-    therefore padded with empty files to the same number, and dated in batch order. If ``folder``
-    already holds a replay it is continued as it is, which is what a restart from a checkpoint
-    needs.
+    With ``join_up_to``, consecutive batches that together have at most that many bytes come as
+    one. The stream holds a small marker file per micro-batch, whatever its number of data files.
     """
 
-    def __init__(self, rows: DataFrame, batch: Column, folder: Folder):
+    def __init__(self, rows: DataFrame, batch: Column, folder: Folder, join_up_to: int = 0):
         self._schema = rows.schema
-        self._waiting = folder / "waiting"
-        self._delivered = folder / "delivered"
-        if not self._waiting.exists():
-            self._delivered.create()
-            folder.add_once("waiting", rows.withColumn(_BATCH, batch), [_BATCH], _SPLITTABLE)
-        batches = _batches(self._delivered) + _batches(self._waiting)
-        self._files_per_batch = max((len(batch.names()) for batch in batches), default=1)
-
-    def deliver(self, batches: int | None = None) -> DataFrame:
-        """Let the next batches, or all, arrive, and return the stream."""
-        turn = len(_batches(self._delivered))
-        for batch in _batches(self._waiting)[:batches]:
-            turn += 1
-            files = batch.names()
-            files += [f"padding-{n}" for n in range(len(files), self._files_per_batch)]
-            for name in files:
-                batch.touch(name, modified_ms=turn * 1000)
-            batch.move_to(self._delivered / batch.name)
-        return (
-            self._delivered.spark.readStream.schema(self._schema)
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", self._files_per_batch)
-            .parquet(self._delivered.path)
-        )
+        self._markers = folder / "markers"
+        filed = _filed(rows, batch, folder)
+        self.batch_numbers = list(filed)
+        batches, half = list(filed.values()), math.ceil(len(filed) / 2)
+        self._turns = _joined(batches[:half], join_up_to)
+        self._midway = len(self._turns)
+        self._turns += _joined(batches[half:], join_up_to)
 
-    def in_two_parts(self) -> Iterator[DataFrame]:
+    def deliver(self, turns: int | None = None) -> MarkedBatches:
+        """Let the first ``turns`` micro-batches, or all, arrive, and return the stream."""
+        self._markers.create()
+        for turn, batches in enumerate(self._turns[:turns]):
+            (self._markers / str(turn)).claim("\n".join(map(str, batches)).encode())
+        reader = self._markers.spark.readStream.options(maxFilesPerTrigger=1, maxFileAge="36500d")
+        return MarkedBatches(reader.text(self._markers.path), self._rows_of)
+
+    def in_two_parts(self) -> Iterator[MarkedBatches]:
         """The stream when half of the batches have arrived, and again when all have.
 
         A job that is run on each in turn stops midway and restarts from its checkpoint.
         """
-        yield self.deliver(math.ceil(len(_batches(self._waiting)) / 2))
+        yield self.deliver(self._midway)
         yield self.deliver()
 
+    def _rows_of(self, turn: int) -> DataFrame:
+        paths = (self._markers / str(turn)).read_bytes().decode().splitlines()
+        reader = self._markers.spark.read.schema(self._schema)
+        return reader.option("recursiveFileLookup", "true").parquet(*paths)
+
 
-def even_cuts(rows: DataFrame, column: str, batches: int = 3) -> Column:
-    """A batch number that cuts ``rows`` into about equal parts, in the order of a column."""
-    position = F.col(column).cast("long")
-    shares = [number / batches for number in range(1, batches)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+def _joined(batches: list[Folder], limit: int) -> list[list[Folder]]:
+    turns: list[list[Folder]] = []
+    room = 0
+    for batch in batches:
+        size = batch.size() if limit else 1
+        if size > room:
+            turns.append([])
+            room = limit
+        turns[-1].append(batch)
+        room -= size
+    return turns
 
 
-def _batches(folder: Folder) -> list[Folder]:
-    return [folder / f"{_BATCH}={number}" for number in folder.numbers(_BATCH)]
+class Backlog:
+    """``rows`` as a stream for stateful jobs, in micro-batches of about :func:`batch_bytes`.
+
+    The rows arrive in two halves, cut at the median of a time or batch column, and in no
+    particular order within a half.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, folder: Folder):
+        position = F.col(column).cast("long")
+        median = rows.select(position.alias("position")).approxQuantile("position", [0.5], 0.01)
+        _filed(rows, (position > next(iter(median), 0)).cast("int"), folder)
+        self._schema = rows.schema
+        [self._copy] = folder.published(["rows"])
+        (self._copy / f"{_BATCH}=0").create()
+
+    def deliver(self, halves: str = "*") -> DataFrame:
+        """The stream of the halves that match a pattern."""
+        spark = self._copy.spark
+        limits = {"maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+        reader = spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **limits)
+        return reader.parquet(f"{self._copy}/{_BATCH}={halves}")
+
+    def in_two_parts(self) -> Iterator[DataFrame]:
+        """The stream when the first half has arrived, and again when both have."""
+        yield self.deliver("[0]")
+        yield self.deliver()

@@ -16,10 +16,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keelstream.folders import Folder
+from keelstream.folders import Draft, Folder
 from keelstream.operators.continuity import GAP, MISSING, OVERLAP, advance, faults, misplacement
-from keelstream.operators.records import PARTITION, mark_unread, messages
+from keelstream.operators.records import PARTITION, mark_unread, messages, unread
+from keelstream.operators.triggers import with_pieces
 from keelstream.options import Options
 from keelstream.schemas import INT, LONG, TEXT, schema_of
 from keelstream.session import cached, shared_folder
@@ -39,7 +41,8 @@ INCIDENTS = schema_of(
     from_offset=LONG,
     dropped=LONG,
 )
-_FAULTS_NAMED = 50
+FAULTS = StructType(INCIDENTS.fields[:-1])
+_FAULTS_IN_MESSAGE = 50
 
 
 class Continuity(Enum):
@@ -65,27 +68,34 @@ class Stage(Enum):
     """How far a batch has come."""
 
     RECEIVED = "received"
+    DRAFTED = "drafted"
+    """In the middle of the sink's write: stored, but not published. Not every sink reports it."""
     WRITTEN = "written"
     SAVED = "saved"
 
 
 class ContinuityError(RuntimeError):
-    """A batch did not follow on. It was written, but none of its offsets were saved."""
+    """A batch did not follow on. It was written, but none of its offsets were saved.
 
-    def __init__(self, group_id: str, batch_no: int, faults: list[str], fault_count: int):
+    The Parquet folder ``faults`` lists every faulty partition; the message names the first ones.
+    """
+
+    def __init__(self, group_id: str, batch_no: int, named: list[str], count: int, faults: Folder):
         super().__init__(
-            f"group {group_id} stopped at batch {batch_no}, faulty partitions: {fault_count}"
-            f" ({'; '.join(faults)})"
+            f"group {group_id} stopped at batch {batch_no}, faulty partitions: {count}"
+            f" ({'; '.join(named)}); all are listed in {faults}"
         )
         self.batch_no = batch_no
+        self.faults = faults
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The unread rows of one micro-batch, each once; never empty.
+    """The unread rows of one micro-batch, each once; never empty, and never over the cap.
 
-    ``name`` stands for the group's position before and after the batch. It is the same when the
-    batch is replayed, with or without the checkpoint, so a sink can write once per name.
+    ``name`` stands for the rows and for the group's position before and after them. It is the same
+    when the batch is replayed under the same cap, with or without the checkpoint, so a sink can
+    write once per name. Other messages at the same offsets, as after a reset, get another name.
     """
 
     number: int
@@ -157,7 +167,8 @@ class Consumer:
         start, position = self._locate(source)
         # A source that has a checkpoint goes on from there and ignores its starting offsets.
         floor = start if stream_checkpoint.exists() else None
-        handler = _BatchHandler(self, position, floor, sink, listener)
+        cap = None if source.live else self.subscription.max_offsets_per_trigger
+        handler = _BatchHandler(self, position, floor, cap, sink, listener)
 
         def handle(delivered: DataFrame, batch_id: int) -> None:
             if "batch_no" not in delivered.columns:
@@ -201,34 +212,37 @@ class _BatchHandler:
         consumer: Consumer,
         position: DataFrame,
         floor: DataFrame | None,
+        cap: int | None,
         sink: Sink,
         listener: Listener,
     ):
         self._consumer = consumer
         self._position = position
         self._floor = floor
+        self._cap = cap
         self._sink = sink
         self._listener = listener
-        identity = ["group_id", *PARTITION, "saved_offset", "next_offset"]
-        if consumer.continuity is Continuity.UNCHECKED:
-            # Here different batches can leave the position where it is.
-            identity.append("checksum")
+        identity = ["group_id", *PARTITION, "saved_offset", "next_offset", "checksum"]
         self._summary = [
             F.max("batch_no").alias("number"),
             F.hex(F.bit_xor(F.xxhash64(*identity))).alias("name"),
             F.count(misplacement()).alias("misplaced"),
             F.count_if(F.col("from_offset").isNull()).alias("idle"),
+            F.sum("row_count").alias("row_count"),
         ]
 
     def process(self, delivered: DataFrame, batch_id: int) -> None:
         consumer = self._consumer
         rows, skipped = self._split(delivered)
-        progress = advance(self._position, rows).withColumn("group_id", F.lit(consumer.group_id))
+        progress = self._progress(rows)
         summary = Observation()
 
         # The new offsets are computed first and take effect only if this block succeeds.
         with consumer.offsets.updating(progress.observe(summary, *self._summary)):
-            number, name, misplaced, idle = summary.get.values()
+            number, name, misplaced, idle, row_count = summary.get.values()
+            if misplaced and consumer.continuity.fatal_faults:
+                # A restart skips the rows of an overlap, and must still know this batch by name.
+                name = self._progress(unread(rows, self._position)).agg(*self._summary).first().name
             if consumer.incidents:
                 incidents = _incidents(progress, skipped)
                 consumer.incidents.add_once(f"batch={batch_id}-{name}", incidents)
@@ -236,7 +250,10 @@ class _BatchHandler:
                 return
             batch = Batch(number, name, rows)
             self._listener(Stage.RECEIVED, batch)
-            self._sink(batch)
+            if self._cap and row_count > self._cap:
+                self._write_in_pieces(batch, -(-row_count // self._cap))
+            else:
+                self._sink(batch)
             self._listener(Stage.WRITTEN, batch)
             fatal = consumer.continuity.fatal_faults
             if (misplaced and fatal) or (idle and MISSING in fatal):
@@ -244,6 +261,20 @@ class _BatchHandler:
         self._position = consumer.offsets.last_update()
         self._listener(Stage.SAVED, batch)
 
+    def _progress(self, rows: DataFrame) -> DataFrame:
+        return advance(self._position, rows).withColumn("group_id", F.lit(self._consumer.group_id))
+
+    def _write_in_pieces(self, batch: Batch, count: int) -> None:
+        """Give the sink a recorded batch in pieces within the cap. It is checked as a whole."""
+        pieces = Draft(self._consumer.checkpoint / "pieces")
+        try:
+            pieces.store(with_pieces(batch.rows, self._cap), ["piece"])
+            for piece in range(count):
+                rows = (pieces / f"piece={piece}").read(batch.rows.schema)
+                self._sink(Batch(batch.number, f"{batch.name}-{self._cap}x{piece}", rows))
+        finally:
+            pieces.discard()
+
     def _split(self, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to take, and those to skip because they lie below the group's offsets."""
         tolerant = self._consumer.continuity is Continuity.TOLERANT
@@ -255,14 +286,16 @@ class _BatchHandler:
 
     def _refuse(self, batch: Batch, fatal_faults: DataFrame) -> None:
         """Raise :class:`ContinuityError` unless there turn out to be no fatal faults."""
+        if fatal_faults.isEmpty():
+            return
+        folder = self._consumer.checkpoint / "faults" / f"{batch.number}-{uuid.uuid4().hex[:8]}"
+        listed = folder.write(fatal_faults.withColumn("batch_no", F.lit(batch.number)).to(FAULTS))
         named = [
             f"{row.topic}/{row.partition}: {row.kind}, expected offset {row.saved_offset}"
             + ("" if row.from_offset is None else f" but got {row.from_offset}")
-            for row in fatal_faults.orderBy(*PARTITION).take(_FAULTS_NAMED)
+            for row in listed.orderBy(*PARTITION).take(_FAULTS_IN_MESSAGE)
         ]
-        if named:
-            count = len(named) if len(named) < _FAULTS_NAMED else fatal_faults.count()
-            raise ContinuityError(self._consumer.group_id, batch.number, named, count)
+        raise ContinuityError(self._consumer.group_id, batch.number, named, listed.count(), folder)
 
 
 def _incidents(progress: DataFrame, skipped: DataFrame) -> DataFrame:

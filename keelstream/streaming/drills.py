@@ -5,7 +5,11 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from keelstream.folders import Folder
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelstream.folders import Draft, Folder
+from keelstream.sinks.object_archive import ObjectArchive
 from keelstream.streaming.consumer import Batch, Listener, Stage
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,21 @@ class Crash:
         return cls(Stage.RECEIVED, lambda number: number > batch_no, loses_checkpoint=True)
 
 
+class InterruptedArchive(ObjectArchive):
+    """An archive whose writer dies in one micro-batch, with about half of its rows stored."""
+
+    def __init__(self, folder: Folder, fatal_batch_id: int):
+        super().__init__(folder)
+        self._fatal_batch_id = fatal_batch_id
+
+    def upload(self, messages: DataFrame, draft: Draft, batch_id: int) -> None:
+        """See :meth:`ObjectArchive.upload`."""
+        if batch_id == self._fatal_batch_id:
+            draft.store(messages.where(F.monotonically_increasing_id() % 2 == 0))
+            raise PlannedFailure(f"planned crash with micro-batch {batch_id} partly stored")
+        draft.store(messages)
+
+
 def run_with_crashes(
     job: Callable[[Folder, Listener], None], crashes: list[Crash], checkpoints: Folder
 ) -> None:

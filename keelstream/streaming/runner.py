@@ -1,6 +1,7 @@
 """Run a stream through a per-batch function until it ends or fails."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
@@ -25,6 +26,18 @@ _PLAIN_RENAMES = {
 }
 
 
+@dataclass(frozen=True)
+class MarkedBatches:
+    """A stream with one marker per micro-batch, whose rows are read when its turn comes."""
+
+    markers: DataFrame
+    rows_of: Callable[[int], DataFrame]
+
+
+# What a job can take if it does all its work per micro-batch.
+Batches = DataFrame | MarkedBatches
+
+
 def checkpoint_in(output: Folder) -> Folder:
     """The checkpoint of a stream that numbers its writes by batch id, hidden in its output.
 
@@ -34,7 +47,7 @@ def checkpoint_in(output: Folder) -> Folder:
 
 
 def run_stream(
-    stream: DataFrame,
+    stream: Batches,
     handle_batch: Callable[[DataFrame, int], object],
     checkpoint: Folder,
     *,
@@ -49,33 +62,36 @@ def run_stream(
     raised here as it is, so that callers can catch it by its type.
     """
     failures: list[Exception] = []
+    is_marked = isinstance(stream, MarkedBatches)
+    source = stream.markers if is_marked else stream
 
     def guarded(rows: DataFrame, batch_id: int) -> None:
         try:
-            handle_batch(rows, batch_id)
+            handle_batch(stream.rows_of(batch_id) if is_marked else rows, batch_id)
         except Exception as error:
             failures.append(error)
             raise
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(guarded)
+        source.writeStream.foreachBatch(guarded)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
     )
-    defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if checkpoint.is_local() else {})
-    with default_settings(stream.sparkSession, defaults):
+    defaults = _STATE_ON_DISK | (_PLAIN_RENAMES if checkpoint.scheme() == "file" else {})
+    # A stream keeps the settings that it was started with.
+    with default_settings(source.sparkSession, defaults):
         query = writer.start()
-        try:
-            if interval and until_idle:
-                query.processAllAvailable()
-            else:
-                query.awaitTermination()
-        except (StreamingQueryException, Py4JJavaError):
-            if not failures:
-                raise
-        finally:
-            query.stop()
+    try:
+        if interval and until_idle:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    except (StreamingQueryException, Py4JJavaError):
+        if not failures:
+            raise
+    finally:
+        query.stop()
     if failures:
         raise failures[0]

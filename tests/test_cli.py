@@ -1,16 +1,17 @@
 """The command line, and where jobs keep their state."""
 
 import json
-import os
 from types import SimpleNamespace
 
 import pytest
 
 from keelstream.cli import EXIT_BROKEN_BATCH, EXIT_REFUSED, main
 from keelstream.options import OptionError
-from keelstream.schemas import INSTALLS, OFFSET_NODES
+from keelstream.schemas import ARCHIVED_RECORDS, INSTALLS, OFFSET_NODES
 from keelstream.session import shared_folder
-from tests.support import DAY, NOW, frame, log_rows, span, tuples
+from keelstream.sinks.offset_store import OffsetStore
+from keelstream.sources.log import DataLossError
+from tests.support import DAY, NOW, frame, log_rows, offset_rows, sample_tables, span, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +39,9 @@ def test_options_come_from_a_file_the_session_and_the_command_line(spark, tmp_pa
     assert main(["sweep", *arguments, "now=2026-01-01"]) == 0
     assert json.loads(capsys.readouterr().out) == {"evicted": 1}
 
+    assert main(["list-superseded", f"table={tmp_path}/store"]) == 0
+    assert len(json.loads(capsys.readouterr().out)) == 1
+
 
 def test_a_broken_batch_gives_a_failing_exit_status(spark, tmp_path):
     log_rows(spark, span("t", 0, 0, 1, 0) + span("t", 0, 5, 6, 1)).write.parquet(f"{tmp_path}/log")
@@ -47,6 +51,26 @@ def test_a_broken_batch_gives_a_failing_exit_status(spark, tmp_path):
     assert main(["archive", *options, *folders]) == EXIT_BROKEN_BATCH
 
 
+def test_lost_offsets_fail_a_job_unless_it_is_told_to_go_on(spark, folder):
+    log_rows(spark, span("t", 0, 5, 6, 0)).write.parquet(f"{folder}/log")
+    OffsetStore(folder / "offsetsPath").put(offset_rows(spark, [("g", "t", 0, 2)]))
+    options = [f"{name}={folder}/{name}" for name in ("path", "offsetsPath", "checkpointLocation")]
+    options += [f"recordedLog={folder}/log", "kafka.group.id=g", "topics=t", "availableNow=true"]
+    with pytest.raises(DataLossError):
+        main(["archive", *options])
+    assert main(["archive", *options, "failOnDataLoss=false", "continuity=tolerant"]) == 0
+
+
+def test_compacting_twice_keeps_the_copies(spark, folder):
+    rows = frame(spark, ARCHIVED_RECORDS, [("007", "a")] * 5 + [("", None)] * 2)
+    (folder / "0").add_once("batch=0", rows)
+    for step in range(2):
+        assert main(["compact-archive", f"path={folder}/{step}", f"output={folder}/{step + 1}"]) == 0
+    assert tuples(spark.read.parquet(f"{folder}/2/topic=007").select("value", "copies")) == [("a", 5)]
+    unnamed = spark.read.parquet(f"{folder}/2").where("exact_name = ''")
+    assert tuples(unnamed.select("value", "copies")) == [(None, 2)]
+
+
 def test_offsets_are_imported_moved_exported_and_reset(spark, tmp_path, capsys):
     nodes = [("/consumers/g/offsets/t/0", b"9"), ("/consumers/other/offsets/t/0", b"8")]
     frame(spark, OFFSET_NODES, nodes).write.parquet(f"{tmp_path}/nodes")
@@ -69,7 +93,7 @@ def test_offsets_are_imported_moved_exported_and_reset(spark, tmp_path, capsys):
 
 
 def test_a_plan_runs_by_name(spark, tmp_path):
-    options = [f"data={os.environ['TEST_DATA_DIR']}/sf0.001", f"output={tmp_path}/report"]
+    options = [f"data={sample_tables('sf0.001')}", f"output={tmp_path}/report"]
     assert main(["plan", "name=unknown", *options]) == EXIT_REFUSED
     assert main(["plan", "name=delivery_report", *options]) == 0
     assert spark.read.parquet(f"{tmp_path}/report").count() == 1

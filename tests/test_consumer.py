@@ -5,15 +5,25 @@ from unittest.mock import MagicMock, Mock
 import pytest
 
 from keelstream.jobs.archive import archive_topics
+from keelstream.jobs.followers import follower_table, upsert_followers
 from keelstream.operators.continuity import advance, faults
+from keelstream.operators.records import PLACE
 from keelstream.options import OptionError
 from keelstream.schemas import ARCHIVED_RECORDS, SchemaError
 from keelstream.sinks.offset_store import OffsetStore
 from keelstream.sources.kafka import KafkaLog, broker_partitions
 from keelstream.sources.log import DataLossError, RecordedLog, Subscription
-from keelstream.streaming.consumer import INCIDENTS, Consumer, ContinuityError, Stage, log_stage
+from keelstream.streaming.consumer import (
+    FAULTS,
+    INCIDENTS,
+    Consumer,
+    ContinuityError,
+    Stage,
+    log_stage,
+)
 from keelstream.streaming.drills import Crash, run_with_crashes
-from tests.support import bag, log_rows, offset_rows, span, tuples
+from keelstream.streaming.runner import MarkedBatches
+from tests.support import NOW, SECOND, bag, log_rows, offset_rows, record, span, status, tuples
 
 
 class Archiver:
@@ -134,7 +144,7 @@ def test_a_crash_at_any_stage_loses_and_doubles_nothing(job, folder, loses_check
         job.run(log, listener, checkpointLocation=checkpoint)
 
     run_with_crashes(run, crashes, folder / "checkpoints")
-    assert (len(checkpoints), len(set(checkpoints))) == (4, 4 if loses_checkpoint else 1)
+    assert (len(checkpoints), len(set(checkpoints))) == (5, 5 if loses_checkpoint else 1)
     assert job.holds(log)
     assert job.saved() == [("t", 0, 12)]
 
@@ -161,12 +171,65 @@ def test_a_cap_cuts_the_backlog_into_timed_batches(spark, job):
     assert job.saved() == [("t", 0, 30), ("t", 1, 60)]
 
 
-def test_a_cap_is_raised_for_a_recording_that_would_take_too_many_batches(spark, job):
-    sizes = []
-    source = RecordedLog(log_rows(spark, span("t", 0, 0, 10, 0)), max_batches=2)
-    consumer = Consumer.from_options(spark, job.options | {"maxOffsetsPerTrigger": 1}, "1 second")
-    consumer.run(source, lambda batch: sizes.append(batch.rows.count()))
-    assert sizes == [6, 5]
+def test_no_piece_exceeds_the_cap_and_a_hole_at_a_cut_is_no_gap(spark, job):
+    pieces = []
+    log = [record("t", 0, offset, 0) for offset in range(0, 900, 3)] + span("t", 0, 898, 900, 1)
+    consumer = Consumer.from_options(spark, job.options | {"maxOffsetsPerTrigger": 20}, "1 second")
+    source = RecordedLog(log_rows(spark, log * 2))
+    consumer.run(source, lambda batch: pieces.append(tuples(batch.rows.select(*PLACE))))
+    assert list(map(len, pieces)) == [20] * 15 + [3]
+    assert bag(sum(pieces, [])) == bag([row[:3] for row in log])
+    assert job.saved() == [("t", 0, 901)]
+
+
+@pytest.mark.parametrize(("restart", "fault"), [(7, "gap"), (3, "overlap")])
+def test_a_capped_consumer_still_stops_at_a_real_fault(job, restart, fault):
+    written = span("t", 0, 0, 4, 0) + span("t", 0, restart, 9, 1)
+    with pytest.raises(ContinuityError, match=fault):
+        job.run(written + span("t", 0, 10, 11, 2), maxOffsetsPerTrigger=2)
+    assert job.holds(written)
+    assert job.saved() == [("t", 0, 5)]
+
+
+def test_a_crash_between_the_pieces_of_a_batch_doubles_nothing(job):
+    drafted = []
+
+    def crash_in_second_piece(stage, batch):
+        if stage is Stage.DRAFTED:
+            drafted.append(batch.name)
+            if len(drafted) == 2:
+                raise TimeoutError
+
+    log = span("t", 0, 0, 4, 0)
+    with pytest.raises(TimeoutError):
+        job.run(log, crash_in_second_piece, maxOffsetsPerTrigger=2)
+    assert job.holds(log[:2])
+    job.run(log, maxOffsetsPerTrigger=2)
+    assert job.holds(log)
+
+
+def test_a_cap_does_not_change_which_status_wins(spark, job, folder):
+    log = [record("t", 0, n, 0, status(1, n), NOW - n * SECOND) for n in range(4)]
+    options = job.options | {"target": folder / "table", "maxOffsetsPerTrigger": 1}
+    upsert_followers(spark, RecordedLog(log_rows(spark, log)), options)
+    assert tuples(follower_table(folder / "table").read()) == [(1, 0, 0)]
+
+
+def test_new_messages_at_old_offsets_are_archived_after_a_reset(job, folder):
+    old, new = span("t", 0, 0, 2, 0), [record("t", 0, n, 0, b"recreated") for n in range(3)]
+    for number, log in enumerate([old, new, new]):
+        job.run(log, checkpointLocation=folder / f"checkpoint-{number}")
+        job.store.reset(job.store.read())
+    assert job.holds(old + new)
+
+
+def test_every_faulty_partition_can_be_read_back(job):
+    job.start_at(*(("t", partition, 0) for partition in range(61)))
+    with pytest.raises(ContinuityError, match="faulty partitions: 60") as stop:
+        job.run([record("t", partition, partition, 0) for partition in range(31)])
+    assert sorted(tuples(stop.value.faults.read(FAULTS))) == [
+        (0, "t", n, "gap", 0, n) if n <= 30 else (0, "t", n, "missing", 0, None) for n in range(1, 61)
+    ]
 
 
 @pytest.mark.parametrize(("cold_start", "first_taken"), [("latest", 2), ("earliest", 0)])
@@ -196,7 +259,8 @@ def test_rows_without_batch_numbers_are_numbered_as_they_arrive(job):
         live = True
 
         def open(self, *arguments):
-            return super().open(*arguments).drop("batch_no")
+            recorded = super().open(*arguments)
+            return MarkedBatches(recorded.markers, lambda n: recorded.rows_of(n).drop("batch_no"))
 
     numbers = set()
     log = span("t", 0, 0, 1, 7) + span("t", 0, 2, 3, 9)

@@ -85,6 +85,28 @@ def test_a_run_merges_reports_and_can_be_repeated(spark, store):
     assert tuples(runs.select("start", "end", "new_apps")) == [(YESTERDAY, NOW, n) for n in (2, 0)]
 
 
+def test_a_short_run_writes_only_the_keys_that_it_touches(spark, store):
+    snapshot = set(store.read().inputFiles())
+    merge_range(frame(spark, INSTALLS, POSTBACKS[1:2]), store, YESTERDAY, NOW, NOW)
+    written = set(store.read().inputFiles()) - snapshot
+    assert tuples(spark.read.parquet(*written).select("store_key")) == [("sp:1:lasting",)]
+    assert snapshot < set(store.read().inputFiles())
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_an_expired_key_comes_back_without_its_old_apps(spark, store, compacted):
+    store.update(frame(spark, DEVICE_HISTORY, [("sp:1:brief", ["a"], NOW + DAY)]), now=NOW)
+    assert "sp:1:expired" not in content(store)
+    if compacted:
+        store.compact()
+        assert spark.read.parquet(*store.read().inputFiles()).count() == len(STORED)
+    later = NOW + HORIZON
+    store.update(frame(spark, DEVICE_HISTORY, [("sp:1:expired", ["new"], later)]))
+    store.update(frame(spark, DEVICE_HISTORY, [("sp:1:brief", ["b"], later)]), now=NOW + DAY)
+    after = content(store)
+    assert (after["sp:1:expired"], after["sp:1:brief"]) == ((["new"], later), (["b"], later))
+
+
 def test_a_run_that_is_not_approved_leaves_the_store_as_it_was(spark, store):
     def refuse(report):
         raise ValueError(f"{report.failed} rows failed")

@@ -1,6 +1,5 @@
 """What the central plans read and shuffle, which decides their cost on large tables."""
 
-import os
 import re
 
 import pytest
@@ -9,12 +8,12 @@ from keelstream.operators.continuity import advance
 from keelstream.plans.catalog import all_plans
 from keelstream.sources.tables import load
 from keelstream.streaming.consumer import Batch
-from tests.support import explained
+from tests.support import explained, sample_tables
 
 
 @pytest.fixture
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture
@@ -46,7 +45,16 @@ def test_a_micro_batch_shuffles_only_its_offsets(spark, data_dir):
     assert shuffles(explained(Batch(0, "name", rows).messages())) == 0
     progress = explained(advance(load(spark, data_dir, "saved_offsets"), rows))
     assert shuffles(progress) == 1
-    assert "value" not in progress
+    assert "value" not in re.search(r"\) Exchange\nInput .*", progress)[0]
+
+
+@pytest.mark.parametrize("name", ["install_outcomes", "install_outcome_tallies", "lookup_as_of"])
+def test_all_branches_share_one_pass_over_the_postbacks(spark, data_dir, name):
+    result = all_plans()[name](spark, data_dir)
+    result.collect()
+    executed = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "_carried_to" in executed
+    assert len(re.findall(r"FileScan parquet \[[^]]*advertiser_app_store_id", executed)) == 1
 
 
 @pytest.mark.parametrize("name", ["offset_holes", "missing_partitions", "redelivered_records"])

@@ -1,7 +1,6 @@
 """Every plan on ordinary, awkward and empty tables, against plain SQL over the same tables."""
 
 import math
-import os
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +13,7 @@ import pytest
 from keelstream.plans import history_sql, lookups_sql, postbacks_sql, replies_sql
 from keelstream.plans.catalog import all_plans
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, explained, run_sql, tuples, write_tables
+from tests.support import bag, explained, run_sql, sample_tables, tuples, write_tables
 
 PLANS = all_plans()
 PLANS_AT_ONCE = 6
@@ -22,11 +21,11 @@ PLANS_AT_ONCE = 6
 
 @pytest.fixture(scope="module")
 def data_dirs(tmp_path_factory):
-    return {
-        "ordinary": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+    own = {
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+    return lambda tables: own.get(tables) or sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +33,7 @@ def results(request, spark, data_dirs):
     """Start all selected plans, a few at a time, since one small run leaves most cores idle."""
 
     def run(name, tables):
-        result = PLANS[name](spark, data_dirs[tables])
+        result = PLANS[name](spark, data_dirs(tables))
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", explained(result))
         return result.toArrow()
 
@@ -50,10 +49,10 @@ def test_plan(results, data_dirs, name, tables):
     result = results[name, tables].result()
     if name in PROPERTIES:
         statement, check = PROPERTIES[name]
-        check(tuples(result), tuples(run_sql(data_dirs[tables], statement)))
+        check(tuples(result), tuples(run_sql(data_dirs(tables), statement)))
     else:
         statements = import_module(f"{PLANS[name].__module__}_sql")
-        expected = run_sql(data_dirs[tables], getattr(statements, name.upper()))
+        expected = run_sql(data_dirs(tables), getattr(statements, name.upper()))
         assert result.column_names == expected.column_names
         assert bag(result) == bag(expected)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keelstream.jobs import filters, followers, postbacks
 from keelstream.operators.postbacks import installs
 from keelstream.schemas import COUNTRY_CODES, DEVICE_HISTORY, INSTALL_POSTBACKS, INSTALLS
-from tests.support import DAY, NOW, bag, frame, log_rows, record, status, tuples
+from tests.support import DAY, HORIZON, NOW, bag, frame, log_rows, record, status, tuples
 
 
 def test_only_incomplete_postbacks_are_quarantined(spark, folder):
@@ -22,7 +22,7 @@ def test_a_rejected_event_is_kept_with_a_message_and_its_input(spark, folder):
     event = {"dev_id": "d", "advertiser_app_store_id": "a", "timestamp": "2024-02-01T00:00:00Z"}
     texts = [json.dumps(event | {"country": "xaa"}), json.dumps(event | {"dev_id": 7})]
     rows = log_rows(spark, [record("t", 0, n, 0, text.encode()) for n, text in enumerate(texts)])
-    postbacks.store_events(rows, frame(spark, COUNTRY_CODES, [("XAA", "XA")]), folder / "events")
+    postbacks.store_events(rows, folder / "events", frame(spark, COUNTRY_CODES, [("XAA", "XA")]))
 
     accepted = spark.read.parquet(f"{folder}/events/accepted=true")
     assert tuples(accepted.select("dev_id", "timestamp", "country")) == [("d", NOW, "XA")]
@@ -48,11 +48,24 @@ def test_later_runs_extend_the_reach_summaries(spark, folder):
     runs = [("first", 0, 60_000), ("second", 40_000, 100_000), ("second", 40_000, 100_000)]
     for name, first, after in runs:
         postbacks.add_reach_summaries(installs(devices(first, after)), folder, name)
-    [(_, row_count, estimate)] = tuples(postbacks.estimate_reach(folder))
+    [(_, row_count, estimate)] = tuples(postbacks.estimate_reach(folder, NOW))
     assert row_count == 120_000
     assert abs(estimate - 100_000) <= 3_000
 
 
+def test_a_month_leaves_the_reach_when_its_last_install_expires(spark, folder):
+    rows = [("old", "a", NOW - 800 * DAY), ("edge", "a", NOW - HORIZON), ("new", "a", NOW - DAY)]
+    postbacks.add_reach_summaries(installs(frame(spark, INSTALLS, rows)), folder, "all")
+    assert tuples(postbacks.estimate_reach(folder, NOW - DAY)) == [("a", 2, 2)]
+    assert tuples(postbacks.estimate_reach(folder, NOW)) == [("a", 1, 1)]
+
+
+def test_events_get_iso_country_codes_by_default(spark, folder):
+    event = {"dev_id": "d", "advertiser_app_store_id": "a", "timestamp": "2024-02-01T00:00:00Z"}
+    rows = log_rows(spark, [record("t", 0, 0, 0, json.dumps(event | {"country": "nzl"}).encode())])
+    assert postbacks.store_events(rows, folder / "events").first().country == "NZ"
+
+
 def test_grown_filters_give_one_list_per_app(spark, folder, tmp_path):
     table = filters.build(frame(spark, DEVICE_HISTORY, [("sp:1:d", ["a"], None)]), folder / "table")
     added = frame(spark, INSTALLS, [("d", "b", NOW), ("e", "b", NOW)])

@@ -1,11 +1,14 @@
 """The replayed source, and the stateful jobs across restarts and replayed batches."""
 
+import random
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from keelstream.jobs import feeds, followers, monitors
 from keelstream.jobs.archive import archive_by_day
-from keelstream.operators import lookups
+from keelstream.operators import lookups, ordering
 from keelstream.schemas import (
     DEVICE_HISTORY,
     HISTORY_LOOKUPS,
@@ -16,7 +19,8 @@ from keelstream.schemas import (
     USER_FOLLOWERS,
 )
 from keelstream.sinks.daily_archive import DailyArchive
-from keelstream.sources.replay import Replay
+from keelstream.sinks.keyed_table import KeyedTable, Layout, latest_wins
+from keelstream.sources.replay import BATCH_BYTES_SETTING, Backlog, Replay
 from keelstream.streaming.runner import run_stream
 from tests.awkward_tables import awkward_tables
 from tests.support import DAY, NOW, SECOND, bag, explained, frame, record, span, status, tuples
@@ -55,6 +59,46 @@ def test_a_replay_keeps_batches_whole_and_in_order_and_reads_large_ones_in_paral
     assert tasks[1] > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+def test_a_backlog_comes_in_batches_of_bounded_size_and_leaves_the_session_as_it_was(spark, folder):
+    backlog = Backlog(spark.range(80_000, numPartitions=8), "id", folder / "backlog")
+    sizes, settings = [], []
+
+    def note(rows, _):
+        sizes.append(rows.count())
+        settings.append(spark.conf.get("spark.sql.streaming.stateStore.providerClass", None))
+
+    spark.conf.set(BATCH_BYTES_SETTING, 100_000)
+    try:
+        for stream in backlog.in_two_parts():
+            run_stream(stream, note, folder / "checkpoint")
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert sum(sizes) == 80_000
+    assert max(sizes) <= 25_000
+    assert set(settings) == {None}
+
+
+def test_lateness_counts_what_a_real_watermark_drops(spark, folder):
+    draw, inbox = random.Random(0), f"{folder}/inbox"
+    for batch in range(6):
+        delays = [timedelta(seconds=10 * draw.randrange(30), microseconds=n % 3) for n in range(60)]
+        start = NOW + 50 * batch * SECOND
+        rows = [record("t", 0, 100 * batch + n, batch, at=start - d) for n, d in enumerate(delays)]
+        frame(spark, TOPIC_RECORDS, rows).coalesce(1).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema(TOPIC_RECORDS).option("maxFilesPerTrigger", 1).parquet(inbox)
+    query = (
+        stream.withWatermark("timestamp", "1 minute")
+        .dropDuplicates(["offset", "timestamp"])
+        .writeStream.format("noop")
+        .trigger(availableNow=True)
+        .start(checkpointLocation=f"{folder}/checkpoint")
+    )
+    query.awaitTermination()
+    dropped = sum(step.stateOperators[0].numRowsDroppedByWatermark for step in query.recentProgress)
+    assert dropped > 0
+    assert ordering.lateness(spark.read.parquet(inbox)).first().over_1_minute == dropped
+
+
 def test_the_daily_archive_keeps_first_deliveries_and_late_records(folder, run_twice_each):
     late, changed = record("t", 0, 2, 1, b"late", NOW - DAY), record("t", 0, 1, 1, b"changed")
     batches = [span("t", 0, 0, 1, 0) + span("t", 0, 3, 3, 0), [late, late, changed], [late]]
@@ -96,8 +140,14 @@ def test_only_newer_statuses_are_upserted_by_event_time(folder, run_twice_each):
     assert sorted(tuples(table.read())) == [(1, 10, NOW), (2, None, NOW + SECOND), (3, 10, NOW)]
 
 
+def device_table(folder, rows, layout=Layout()):
+    table = KeyedTable(folder / "devices", DEVICE_HISTORY, latest_wins("store_key"), layout)
+    table.replace(frame(folder.spark, DEVICE_HISTORY, rows))
+    return table
+
+
 def test_an_install_is_published_once(spark, folder, run_twice_each):
-    devices = frame(spark, DEVICE_HISTORY, [("sp:1:d", ["known", None], NOW - DAY)])
+    devices = device_table(folder, [("sp:1:d", ["known", None], NOW - DAY)])
     run_twice_each(
         lambda stream: feeds.publish_first_installs(stream, devices, folder / "feed"),
         INSTALLS,
@@ -108,19 +158,22 @@ def test_an_install_is_published_once(spark, folder, run_twice_each):
     assert sorted(tuples(feed)) == [("sp:1:d", "a"), ("sp:1:e", "a")]
 
 
-def test_a_batch_too_large_to_broadcast_gets_the_same_answers(spark, monkeypatch):
+def test_a_batch_too_large_to_broadcast_gets_the_same_answers(spark, folder):
     tables = awkward_tables()
     questions = lookups.keyed(frame(spark, HISTORY_LOOKUPS, tables["history_lookups"])).distinct()
-    devices = frame(spark, DEVICE_HISTORY, tables["device_history"])
-    narrowed = lookups.answers(questions, devices)
-    monkeypatch.setattr(lookups, "_MAX_BROADCAST_KEYS", 1)
-    whole = lookups.answers(questions, devices)
+
+    def answered(small_keys):
+        layout = Layout(bucket_bytes=500, small_bytes=0, small_keys=small_keys)
+        devices = device_table(folder / str(small_keys), tables["device_history"], layout)
+        return lookups.answers(questions, devices.covering(questions))
+
+    narrowed, whole = answered(100_000), answered(1)
     assert ["LeftSemi" in explained(answers) for answers in (narrowed, whole)] == [True, False]
     assert bag(whole) == bag(narrowed)
 
 
 def test_a_lookup_is_answered_once(spark, folder, run_twice_each):
-    devices = frame(spark, DEVICE_HISTORY, [("sp:1:d", ["a"], NOW)])
+    devices = device_table(folder, [("sp:1:d", ["a"], NOW)])
     early = (1, "d", "a", NOW - SECOND)
     run_twice_each(
         lambda stream: feeds.answer_lookups(stream, devices, folder / "feed"),

@@ -1,17 +1,27 @@
 """Durable tables: write-once folders, keyed tables and the offset store."""
 
+import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelstream import folders
 from keelstream.folders import Folder
 from keelstream.schemas import LONG, OFFSET_COMMITS, schema_of
-from keelstream.sinks.keyed_table import ConcurrentUpdateError, KeyedTable, latest_wins, summed
+from keelstream.sinks.keyed_table import (
+    ConcurrentUpdateError,
+    KeyedTable,
+    Layout,
+    latest_wins,
+    summed,
+    superseded,
+)
 from keelstream.sinks.offset_store import OffsetStore
 from tests.awkward_tables import awkward_tables
-from tests.support import bag, frame, offset_rows, tuples
+from tests.support import bag, explained, frame, offset_rows, tuples
 
 COUNTS = schema_of(id=LONG, n=LONG)
 
@@ -29,18 +39,38 @@ def test_a_part_is_published_once(folder, counts, tmp_path):
     assert folder.add_once("batch=1", counts({1: 1}))
     assert not folder.add_once("batch=1", counts({2: 2}))
     assert tuples(folder.read(COUNTS)) == [(1, 1)]
-    assert [entry.name for entry in tmp_path.iterdir()] == ["batch=1"]
+    assert len(list(tmp_path.glob("batch=1/*"))) == 1
+
+
+@pytest.mark.parametrize("read_directly", [0, 64])
+def test_readers_do_not_see_a_half_copied_part(folder, counts, monkeypatch, read_directly):
+    monkeypatch.setattr(folders, "_ENTRIES_READ_DIRECTLY", read_directly)
+    for published in range(2):
+        draft = folder.draft(f"batch={published}")
+        draft.store(counts({9: 9}))
+        (draft / "part-cut-short.parquet").write_bytes(b"PAR1 damaged on purpose")
+        assert sorted(tuples(folder.read(COUNTS))) == [(n, 1) for n in range(published)]
+        folder.add_once(f"batch={published}", counts({published: 1}))
+    assert sorted(tuples(folder.read(COUNTS))) == [(0, 1), (1, 1)]
+
+
+@pytest.mark.parametrize("scheme", ["file", "hdfs", "s3a"])
+def test_a_file_is_claimed_once_in_the_way_of_each_storage(folder, monkeypatch, scheme):
+    monkeypatch.setattr(Folder, "scheme", lambda _: scheme)
+    entry = folder / "log" / "1"
+    assert [entry.claim(b"first"), entry.claim(b"second")] == [True, False]
+    assert (entry.read_bytes(), (folder / "log").names()) == (b"first", ["1"])
 
 
 def test_a_failed_write_leaves_nothing_behind(folder, counts, tmp_path):
     failing = counts({1: 1, 2: 2}).where(F.assert_true(F.col("id") == 1, "broken").isNull())
     with pytest.raises(Exception, match="broken"):
         folder.add_once("batch=1", failing)
-    assert not list(tmp_path.iterdir())
+    assert not [entry for entry in tmp_path.rglob("*") if entry.is_file()]
 
 
 def test_later_updates_win_across_snapshots(folder, counts):
-    table = KeyedTable(folder, COUNTS, latest_wins("id"), changes_per_snapshot=2)
+    table = KeyedTable(folder, COUNTS, latest_wins("id"), Layout(changes_per_merge=2))
     expected = {}
     assert content(table) == expected
     for changes in [{1: 1, 2: 2}, {2: None}, {3: 3}, {}, {1: 0, 3: None}]:
@@ -52,12 +82,68 @@ def test_later_updates_win_across_snapshots(folder, counts):
 
     assert tuples(table.read(only=counts({1: 9}).select("id"))) == [(1, 0)]
     needed = table.read().inputFiles()
-    assert table.superseded()
-    assert not [old for old in table.superseded() if any(f"{old}/" in file for file in needed)]
+    assert superseded(folder)
+    assert not [old for old in superseded(folder) if any(f"{old}/" in file for file in needed)]
+
+
+def large_table(spark, folder, fold, **sizes):
+    table = KeyedTable(folder, COUNTS, fold, Layout(bucket_bytes=200_000, **sizes))
+    table.replace(spark.range(100_000).select("id", F.xxhash64("id").alias("n")))
+    return table
+
+
+@pytest.mark.parametrize("updates", [1, 3])
+def test_a_small_update_rewrites_nothing_and_a_read_shuffles_only_its_keys(
+    spark, folder, counts, updates
+):
+    table = large_table(spark, folder, latest_wins("id"))
+    snapshot = set(table.read().inputFiles())
+    for number in range(updates):
+        table.update(counts({7: number, -1: None}))
+    assert snapshot < set(table.read().inputFiles())
+    assert table.read().count() == 100_001
+    assert dict(tuples(table.read().where("id IN (7, -1)"))) == {7: updates - 1, -1: None}
+
+    outline = explained(table.read()).partition("\n\n")[0]
+    snapshot_joins = re.findall(r"BroadcastHashJoin Left\w+ .*\n.*Scan parquet", outline)
+    assert len(snapshot_joins) == (1 if updates == 1 else 2)
+    assert "SortMergeJoin" not in outline
+
+
+def test_a_look_up_reads_only_the_buckets_of_its_keys(spark, folder, counts):
+    table = large_table(spark, folder, summed("id"), small_bytes=100_000)
+    table.update(counts({-1: 1, -2: 2}))
+    wanted = counts({-1: 0}).select("id")
+    buckets = {file.split("/")[-2] for file in table.covering(wanted).inputFiles()}
+    assert len([name for name in buckets if name.startswith("bucket=")]) == 1
+    assert tuples(table.read(only=wanted)) == [(-1, 1)]
+    assert table.read(only=wanted.limit(0)).isEmpty()
+
+
+def test_buckets_are_rewritten_a_few_at_a_time_without_losing_or_doubling_a_row(spark, folder):
+    layout = Layout(bucket_bytes=60_000, changes_per_merge=2, small_bytes=0, compaction_ratio=0.1)
+    table = KeyedTable(folder, COUNTS, summed("id"), layout)
+    expected = dict.fromkeys(range(60_000), 1)
+    table.replace(frame(spark, COUNTS, list(expected.items())))
+    draw, staggered = random.Random(0), False
+    for _ in range(10):
+        keys = draw.sample(range(70_000), 800)
+        table.update(frame(spark, COUNTS, [(key, 1) for key in keys]).coalesce(1))
+        expected |= {key: expected.get(key, 0) + 1 for key in keys}
+        assert content(table) == expected
+        writes = {file.split("/")[-3] for file in table.read().inputFiles() if "bucket=" in file}
+        staggered |= len(writes) > 1
+    assert staggered
+
+    table.compact()
+    assert content(table) == expected
+    assert "Exchange" not in explained(table.read())
+    needed = table.read().inputFiles()
+    assert not [old for old in superseded(folder) if any(f"{old}/" in file for file in needed)]
 
 
 def test_a_numbered_update_is_applied_once_and_in_turn(folder, counts):
-    table = KeyedTable(folder, COUNTS, summed("id"), changes_per_snapshot=2)
+    table = KeyedTable(folder, COUNTS, summed("id"), Layout(changes_per_merge=2))
     for version in [1, 1, 2, 2, 3]:
         table.update(counts({1: 10}), version)
     with pytest.raises(ValueError, match="cannot take 5"):
@@ -83,7 +169,7 @@ def test_a_replacement_does_not_bury_an_update_made_meanwhile(folder, counts):
 
 def test_concurrent_writers_lose_no_update(folder, counts):
     def write(writer):
-        table = KeyedTable(folder, COUNTS, summed("id"), changes_per_snapshot=5)
+        table = KeyedTable(folder, COUNTS, summed("id"), Layout(changes_per_merge=5))
         for _ in range(5):
             table.update(counts({writer: 1}))
 
