@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keelstream.llm.components import connected_components, smallest_reachable
 from keelstream.llm.joins import look_up, quoted
 from keelstream.llm.tiles import deal_into_tiles, whole_tiles
-from keelstream.llm.workspace import Workspace, ship_package
+from keelstream.llm.workspace import Workspace, prepare_workers
 
 _PRODUCTS_AT_ONCE = 1 << 22
 
@@ -177,7 +177,7 @@ def similar_vector_groups(
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine between -1 and 1")
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     workspace = Workspace(spark, "embedding-dedup")
     scope, vector = F.col("scope"), F.col("vector")
     # Two independent 64-bit hashes make a digest that no two different vectors will share.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from keelstream.llm import ppm
 from keelstream.llm.batches import flatten
 from keelstream.llm.joins import quoted
-from keelstream.llm.workspace import ship_package
+from keelstream.llm.workspace import prepare_workers, release_memory
 
 UNDETERMINED = "und"
 
@@ -47,6 +47,7 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]):
                 distinct, counts = grams.value_counts().flatten()
                 language = np.full(len(distinct), number, np.int32)
                 yield pa.record_batch({"language": language, "gram": distinct, "count": counts})
+    release_memory()
 
 
 def code_lengths(texts: pa.Array, trees: list[ppm.ContextTree], order: int) -> np.ndarray:
@@ -111,7 +112,7 @@ class LanguageModel:
         if not 0 <= order <= ppm.MAX_ORDER:
             raise ValueError(f"order must be between 0 and {ppm.MAX_ORDER}")
         spark = docs.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         labelled = docs.select(
             quoted(label_column).cast("string").alias("label"),
             quoted(text_column).cast("string").alias("text"),
@@ -141,7 +142,9 @@ class LanguageModel:
 
         @F.arrow_udf("language string, score double, bits_per_byte double")
         def language(texts: pa.Array) -> pa.Array:
-            return _predictions(texts, languages, code_lengths(texts, trees.value, order))
+            bits = code_lengths(texts, trees.value, order)
+            release_memory()
+            return _predictions(texts, languages, bits)
 
         return language(text.cast("string"))
 

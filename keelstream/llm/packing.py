@@ -75,6 +75,14 @@ class HarmonicBins:
         return sequences
 
 
+def _pieces(doc_id: int | None, ids: np.ndarray, capacity: int, slack: int) -> Iterator[Piece]:
+    start = 0
+    for length in cut_lengths(len(ids), capacity, slack):
+        # The copy lets go of the whole batch while the piece waits in its bin.
+        yield Piece(doc_id, len(ids), start, ids[start : start + length].copy())
+        start += length
+
+
 def _as_batch(sequences: list[list[Piece]]) -> pa.RecordBatch:
     doc_ids, doc_tokens, starts, ids = zip(*(piece for pieces in sequences for piece in pieces))
     lengths = np.array([len(part) for part in ids])
@@ -93,19 +101,16 @@ def _as_batch(sequences: list[list[Piece]]) -> pa.RecordBatch:
 
 def _pack(vocabulary: Vocabulary, capacity: int, slack: int, batches: Iterator[pa.RecordBatch]):
     bins = HarmonicBins(capacity)
-    for batch in batches:
-        doc_ids = batch["doc_id"].to_pylist()
-        for rows, ids, offsets in worker_encoder(vocabulary).encode(batch["text"]):
-            closed = []
-            for doc_id, document in zip(doc_ids[rows], np.split(ids, offsets[1:-1])):
-                start = 0
-                for length in cut_lengths(len(document), capacity, slack):
-                    # The copy lets go of the whole portion while the piece waits in its bin.
-                    own = document[start : start + length].copy()
-                    closed += bins.add(Piece(doc_id, len(document), start, own))
-                    start += length
-            if closed:
-                yield _as_batch(closed)
+    with worker_encoder(vocabulary) as encoder:
+        for batch in batches:
+            doc_ids = batch["doc_id"].to_pylist()
+            for rows, ids, offsets in encoder.encode(batch["text"]):
+                closed = []
+                for doc_id, document in zip(doc_ids[rows], np.split(ids, offsets[1:-1])):
+                    for piece in _pieces(doc_id, document, capacity, slack):
+                        closed += bins.add(piece)
+                if closed:
+                    yield _as_batch(closed)
     if rest := bins.drain():
         yield _as_batch(rest)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.llm.batches import run_starts
-from keelstream.llm.workspace import ship_package
+from keelstream.llm.workspace import prepare_workers
 
 BITS_PER_ROW = 16
 MAX_FILTER_BYTES = 256 << 20
@@ -88,7 +88,7 @@ class RepeatFilter:
         max_bytes: int = MAX_FILTER_BYTES,
     ):
         spark = rows.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         size = min(rows.count() * bits_per_row // 8, max_bytes)
         shard_words = max(1, size // (8 * _SHARDS))
         shards = (

@@ -25,7 +25,7 @@ from keelstream.llm.batches import offsets_of
 from keelstream.llm.components import Forest, connected_components
 from keelstream.llm.joins import look_up, quoted, whole_row
 from keelstream.llm.tiles import deal_into_tiles, whole_tiles
-from keelstream.llm.workspace import Workspace, ship_package
+from keelstream.llm.workspace import Workspace, prepare_workers
 
 SHINGLE_WORDS = 4
 BLOCK_ROWS = 1024
@@ -158,7 +158,7 @@ def _grouped_rows(
     workspace: Workspace,
 ) -> DataFrame:
     """(node, rank, first) for each row; ``first`` is null for a row that is alone in its group."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     prints = docs.select(
         fingerprint(text, shingle_words).alias("node"), _rank(doc_id, text).alias("rank")
     )

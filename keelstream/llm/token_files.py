@@ -30,7 +30,7 @@ from keelstream.llm.batches import flatten, offsets_of, portions, unflatten
 from keelstream.llm.elias_fano import EliasFano
 from keelstream.llm.joins import quoted
 from keelstream.llm.tokens import Vocabulary, worker_encoder
-from keelstream.llm.workspace import create_file, open_file, ship_package, tasks_for
+from keelstream.llm.workspace import create_file, open_file, prepare_workers, tasks_for
 
 DOCUMENTS_PER_SHARD = 16_384
 
@@ -86,14 +86,15 @@ def _shard_limits(doc_ids: DataFrame, documents_per_shard: int) -> np.ndarray:
 
 
 def _encode(vocabulary: Vocabulary, id_bytes: int, limits: np.ndarray, batches: Iterator):
-    for batch in batches:
-        doc_ids = batch["doc_id"]
-        last = np.iinfo(np.int64).max
-        shards = np.searchsorted(limits, doc_ids.fill_null(last).to_numpy(), "right")
-        for rows, ids, offsets in worker_encoder(vocabulary).encode(batch["text"]):
-            packed = unflatten(ids.astype(f"<u{id_bytes}"), offsets).cast(pa.binary())
-            shard = shards[rows].astype(np.int32)
-            yield pa.record_batch({"shard": shard, "doc_id": doc_ids[rows], "ids": packed})
+    last = np.iinfo(np.int64).max
+    with worker_encoder(vocabulary) as encoder:
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            shards = np.searchsorted(limits, doc_ids.fill_null(last).to_numpy(), "right")
+            for rows, ids, offsets in encoder.encode(batch["text"]):
+                packed = unflatten(ids.astype(f"<u{id_bytes}"), offsets).cast(pa.binary())
+                shard = shards[rows].astype(np.int32)
+                yield pa.record_batch({"shard": shard, "doc_id": doc_ids[rows], "ids": packed})
 
 
 def _write_shard(folder: str, id_bytes: int, batches: Iterator[pa.RecordBatch]):
@@ -185,7 +186,7 @@ def read_token_files(folder: Folder) -> DataFrame:
 
     ``token_ids`` are little-endian unsigned 32-bit integers, whatever their width in the files.
     """
-    ship_package(folder.spark)
+    prepare_workers(folder.spark)
     manifest = folder.spark.read.parquet((folder / "manifest").path)
     tasks = (manifest.agg(F.max("shard")).first()[0] or 0) + 1
     return manifest.repartitionById(tasks, F.col("shard").cast("int")).mapInArrow(

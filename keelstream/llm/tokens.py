@@ -7,11 +7,12 @@ together again with array operations. The ids are those of encoding each text in
 
 import os
 import string
+import threading
 import uuid
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -22,9 +23,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from keelstream.llm.batches import flatten, portions, unflatten
-from keelstream.llm.workspace import ship_package
+from keelstream.llm.workspace import prepare_workers, release_memory
 
 _PORTION_BYTES = 2 << 20
+_IDLE_SECONDS = 3.0
 _REMEMBERED_WORDS = 700_000
 _REMEMBERED_WORD_LENGTH = 48
 _WORDS_PER_CALL = 2048
@@ -123,7 +125,7 @@ class Encoder:
 class Vocabulary:
     """A tokenizer as it travels to the executors, which need no copy of its file."""
 
-    definition: Broadcast = field(compare=False)
+    definition: Broadcast
     end_id: int
     largest_id: int
     identity: str = field(default_factory=lambda: uuid.uuid4().hex)
@@ -131,13 +133,30 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int) -> "Vocabulary":
         """Read a ``tokenizers`` JSON file. ``end_id`` is appended to every document."""
-        ship_package(spark)
+        prepare_workers(spark)
         definition = Path(path).read_text(encoding="utf-8")
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(spark.sparkContext.broadcast(definition), end_id, largest_id)
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(vocabulary: Vocabulary) -> Encoder:
-    """The encoder that the tasks of one job share within a Python worker."""
-    return Encoder(vocabulary.definition.value, vocabulary.end_id)
+_idle_encoders: dict[str, tuple[Encoder, threading.Timer]] = {}
+
+
+@contextmanager
+def worker_encoder(vocabulary: Vocabulary) -> Iterator[Encoder]:
+    """The encoder that one job's tasks hand on within a Python worker, until it lies idle."""
+    encoder, timer = _idle_encoders.pop(vocabulary.identity, (None, None))
+    if timer:
+        timer.cancel()
+    encoder = encoder or Encoder(vocabulary.definition.value, vocabulary.end_id)
+    yield encoder
+    timer = threading.Timer(_IDLE_SECONDS, _forget, [vocabulary.identity])
+    timer.daemon = True
+    _idle_encoders[vocabulary.identity] = encoder, timer
+    timer.start()
+    release_memory()
+
+
+def _forget(identity: str) -> None:
+    _idle_encoders.pop(identity, None)
+    release_memory()

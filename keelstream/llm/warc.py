@@ -27,7 +27,7 @@ from keelstream.folders import Folder
 from keelstream.llm import warc_format
 from keelstream.llm.joins import look_up, quoted
 from keelstream.llm.repeats import RepeatFilter
-from keelstream.llm.workspace import Workspace, create_file, open_file, ship_package, tasks_for
+from keelstream.llm.workspace import Workspace, create_file, open_file, prepare_workers, tasks_for
 
 _PAGE_ID = "Keelstream-Page-ID"
 _READ_BYTES_PER_TASK = 128 << 20
@@ -209,7 +209,7 @@ def read_archives(folder: Folder, payloads: bool = True) -> DataFrame:
     payload. The last two are null for a revisit, and the last is null without ``payloads``.
     """
     spark = folder.spark
-    ship_package(spark)
+    prepare_workers(spark)
     manifest = spark.read.parquet((folder / "manifest").path)
     tasks = tasks_for(spark, manifest.agg(F.sum("bytes")).first()[0] or 0, _READ_BYTES_PER_TASK)
     names = manifest.select("name").repartition(tasks)

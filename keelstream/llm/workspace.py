@@ -1,21 +1,17 @@
 """What a corpus job needs of the cluster: shared working tables, files, and its own code."""
 
-import io
+import ctypes
 import itertools
 import math
-import weakref
-import zipfile
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-import keelstream
-from keelstream.session import run_folder
+from keelstream.session import run_folder, ship_package
 
-_contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 
 class Workspace:
@@ -43,21 +39,22 @@ def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
     return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the Python workers import this package even where it is not installed."""
-    context = spark.sparkContext
-    if context in _contexts_with_package:
-        return
-    root = Path(keelstream.__file__).parent
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    folder = run_folder(spark, "package")
-    target = folder / f"{folder.name}.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _contexts_with_package.add(context)
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package and, unless the session says otherwise, small batches.
+
+    The default of ten thousand documents a batch is held several times over outside the heap, in
+    the JVM and in Python, where an executor has the least room.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
