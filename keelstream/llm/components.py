@@ -73,6 +73,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
         ).where(F.col("node") != F.col("other"))
         merged = moved.groupBy("node", "other").agg(F.bool_and("moved").alias("new"))
         observed = merged.observe(seen, F.count_if("new").alias("new"))
-        edges = workspace.save("edges", observed.drop("new"))
+        before, edges = edges, workspace.save("edges", observed.drop("new"))
+        workspace.release(before, parents)
         if not seen.get.get("new"):
             return edges.toDF("node", "root")

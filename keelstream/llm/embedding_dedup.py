@@ -4,14 +4,18 @@ Equal vectors are merged first. Each distinct one is filed in its few nearest ce
 pair on either side of a cell border still meets; a pair is counted only in the first cell that it
 shares. Large cells are cut into tiles. A tile yields link counts and a spanning forest, not pairs.
 
-Every link is verified in double precision, so none is false. A pair that shares no cell is missed;
-more ``probes`` make that rarer.
+A flood of near copies gathers round one centroid. Those within half the threshold's angle of it are
+a clique: by the triangle inequality they are all linked, so they are counted and not compared.
+
+Every link is established in double precision, so none is false. A pair that shares no cell is
+missed; more ``probes`` make that rarer.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.llm.components import connected_components, smallest_reachable
+from keelstream.llm.components import Forest, connected_components
 from keelstream.llm.joins import look_up, quoted
 from keelstream.llm.tiles import deal_into_tiles, whole_tiles
-from keelstream.llm.workspace import Workspace, prepare_workers
+from keelstream.llm.workspace import Workspace, prepare_workers, shuffle_partitions
 
-_PRODUCTS_AT_ONCE = 1 << 22
+_PRODUCTS_AT_ONCE = 1 << 20
+_MIN_BLOCK_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -33,7 +38,8 @@ class Cells:
 
     The centroids are fitted on at most ``sample_values`` numbers (vectors times dimensions).
     A scope of n vectors gets ``per_root`` times the root of n cells, as far as the sample has
-    ``min_sample_per_cell`` vectors for each.
+    ``min_sample_per_cell`` vectors for each. A cell is cut into blocks of ``block_rows``, or of a
+    task's fair share of all rows if that is less.
     """
 
     probes: int = 4
@@ -41,7 +47,7 @@ class Cells:
     sample_values: int = 1 << 23
     min_sample_per_cell: int = 8
     iterations: int = 8
-    block_rows: int = 1024
+    block_rows: int = 8192
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -51,14 +57,12 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _directions(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Unit rows of a common width. A vector of another length is wrapped round or padded."""
+    """Unit rows of a common width, to which shorter vectors are padded with zeros."""
     lengths = vectors.value_lengths().to_numpy()
     rows = np.zeros((len(vectors), dimensions))
     for length in np.unique(lengths):
-        chosen = lengths == length
-        padded = np.pad(_matrix(vectors.filter(chosen)), ((0, 0), (0, -length % dimensions)))
-        rows[chosen] = padded.reshape(len(padded), -1, dimensions).sum(axis=1)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-300)
+        rows[lengths == length, :length] = _matrix(vectors.filter(lengths == length))
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
@@ -73,18 +77,24 @@ def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
     return cells
 
 
-def spherical_kmeans(points: np.ndarray, count: int, iterations: int) -> np.ndarray:
-    """Unit centroids for unit vectors in random order, of which the first are the seeds."""
-    centroids = points[:count].copy()
+def spherical_kmeans(points: np.ndarray, count: int, iterations: int, apart: float) -> np.ndarray:
+    """Up to ``count`` unit centroids for unit vectors in random order, seeded by the first ones.
+
+    Of centroids with a cosine of ``apart`` or more only one is kept, since they would share out a
+    group of near copies and so keep its members from meeting.
+    """
+    centroids = points[:count]
     for _ in range(iterations):
+        repeats = [(centroids[:at] @ one >= apart).any() for at, one in enumerate(centroids)]
+        centroids = centroids[np.logical_not(repeats)]
         nearest = nearest_cells(points, centroids, 1).ravel()
-        sums = np.stack([np.bincount(nearest, axis, count) for axis in points.T], axis=1)
+        sums = np.stack([np.bincount(nearest, axis, len(centroids)) for axis in points.T], axis=1)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, norms, out=centroids, where=norms > 0)
     return centroids
 
 
-def _fit_centroids(distinct: DataFrame, cells: Cells) -> np.ndarray:
+def _fit_centroids(distinct: DataFrame, cells: Cells, threshold: float) -> np.ndarray:
     scopes = distinct.groupBy("scope", "dimensions").count()
     total, largest, dimensions = scopes.agg(
         F.sum("count"), F.max("count"), F.max("dimensions")
@@ -97,58 +107,70 @@ def _fit_centroids(distinct: DataFrame, cells: Cells) -> np.ndarray:
     sample = distinct.where(draw <= (1.25 * size + 64) / total).orderBy("digest").limit(size)
     points = _directions(sample.select("vector").toArrow()["vector"].combine_chunks(), dimensions)
     count = max(1, min(wanted, len(points) // cells.min_sample_per_cell))
-    return spherical_kmeans(points, count, cells.iterations)
+    # Vectors that are both linked to a third can be up to twice the threshold's angle apart.
+    apart = math.cos(min(math.pi, 2 * math.acos(threshold)))
+    return spherical_kmeans(points, count, cells.iterations, apart)
+
 
+def _place_of(vector: Column, centroids: Broadcast, probes: int, threshold: float) -> Column:
+    """A struct of a vector's ``cells`` and, if it is in a centroid's clique, that ``centre``."""
+    # The margin is far more than rounding can do to a cosine.
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
-def _cells_of(vector: Column, centroids: Broadcast, probes: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("cells array<int>, centre int")
+    def place(vectors: pa.Array) -> pa.Array:
         points = _directions(vectors, centroids.value.shape[1])
         cells = nearest_cells(points, centroids.value, probes)
+        cosines = np.einsum("ij,ikj->ik", points, centroids.value[cells])
+        nearest = cells[np.arange(len(cells)), cosines.argmax(axis=1)]
         offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
+        listed = pa.ListArray.from_arrays(offsets, cells.ravel())
+        centre = pa.array(nearest, mask=cosines.max(axis=1) < half_angle_cosine)
+        return pa.StructArray.from_arrays([listed, centre], ["cells", "centre"])
 
-    return nearest(vector)
+    return place(vector)
 
 
-def _linked_pairs(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a tile's rows that are similar and have met in no earlier cell."""
+def _linked_pairs(tile: pa.RecordBatch, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pairs of a tile that are similar, in no clique and in no earlier cell, strip by strip."""
     vectors = _matrix(tile["vector"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
+    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T[:-1]
+    earlier_cells = np.where(cells < tile["cell"][0].as_py(), cells, -1)
+    has_clique = tile["clique"].is_valid().to_numpy(zero_copy_only=False)
+    cliques = tile["clique"].fill_null(0).to_numpy()
+
     low_block, high_block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     low_end = np.count_nonzero(tile["block"].to_numpy() == low_block)
-    high_start = 0 if low_block == high_block else low_end
-    products = vectors[:low_end] @ vectors[high_start:].T
-    similar = products / np.sqrt(np.outer(squares[:low_end], squares[high_start:])) >= threshold
-    left, right = np.nonzero(np.triu(similar, 1) if low_block == high_block else similar)
-    right = right + high_start
-
-    cells = tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T
-    for own in cells[:-1]:
-        earlier = np.where(own < tile["cell"][0].as_py(), own, -1)[left]
-        first_meeting = np.logical_and.reduce([earlier != other[right] for other in cells[:-1]])
-        left, right = left[first_meeting], right[first_meeting]
-    return left, right
+    step = max(1, _PRODUCTS_AT_ONCE // len(tile))
+    for first in range(0, low_end, step):
+        strip = slice(first, min(first + step, low_end))
+        others = slice(first if low_block == high_block else low_end, None)
+        norms = np.sqrt(np.outer(squares[strip], squares[others]))
+        left, right = np.nonzero(vectors[strip] @ vectors[others].T / norms >= threshold)
+        left, right = left + strip.start, right + others.start
+        new = (left < right) & ~(has_clique[left] & (cliques[left] == cliques[right]))
+        if new.any():
+            for own, other in product(earlier_cells[:, left], cells[:, right]):
+                new &= own != other
+            yield left[new], right[new]
 
 
 def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]):
-    """For each linked vector of each tile: one vector that it is connected to, and its links."""
+    """Rows of (node, other, links) that add up to each vector's links and connect its group."""
     for rows, offsets in whole_tiles(batches):
-        found = []
-        for start, end in zip(offsets, offsets[1:]):
-            tile = rows[start:end]
-            left, right = _linked_pairs(tile, threshold) if len(tile) > 1 else ((), ())
-            if len(left):
-                nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-                links = np.bincount(left, copies[right], len(tile))
-                links += np.bincount(right, copies[left], len(tile))
-                by_node = np.argsort(nodes)
-                place = np.argsort(by_node)
-                roots = by_node[smallest_reachable(len(tile), place[left], place[right])][place]
-                found.append(np.stack((nodes, nodes[roots], links.astype(np.int64)))[:, links > 0])
-        if found:
-            node, other, links = np.ascontiguousarray(np.concatenate(found, axis=1))
-            yield pa.record_batch({"node": node, "other": other, "links": links})
+        nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        forest, links = Forest(), np.zeros(len(rows), np.int64)
+        for start, end in pairwise(offsets):
+            for pairs in _linked_pairs(rows[start:end], threshold) if end - start > 1 else ():
+                left, right = np.add(pairs, start)
+                np.add.at(links, left, copies[right])
+                np.add.at(links, right, copies[left])
+                forest.add(nodes[left], nodes[right])
+        counted = np.stack((nodes, nodes, links))[:, links > 0]
+        connected = np.pad(forest.links(), ((0, 1), (0, 0)))
+        columns = np.ascontiguousarray(np.hstack((counted, connected)))
+        yield pa.record_batch(list(columns), names=["node", "other", "links"])
 
 
 def _is_usable(vector: Column) -> Column:
@@ -199,21 +221,36 @@ def similar_vector_groups(
     )
     distinct = workspace.save("distinct", distinct)
 
-    centroids = spark.sparkContext.broadcast(_fit_centroids(distinct, cells))
-    filed = distinct.drop("digest", "first_id").withColumn(
-        "cells", _cells_of(vector, centroids, cells.probes)
-    )
+    centroids = spark.sparkContext.broadcast(_fit_centroids(distinct, cells, threshold))
+    place = _place_of(vector, centroids, cells.probes, threshold)
+    clique = F.when(place["centre"].isNotNull(), F.xxhash64(scope, "dimensions", place["centre"]))
+    filed = distinct.withColumns({"cells": place["cells"], "clique": clique})
+    filed = workspace.save("filed", filed)
+    workspace.release(distinct)
+
     members = (
-        workspace.save("filed", filed)
-        .withColumn("cell", F.explode("cells"))
-        .withColumn("bucket", F.xxhash64("scope", "dimensions", "cell"))
-        .drop("scope", "dimensions")
+        filed.withColumn("cell", F.explode("cells"))
+        .withColumn("bucket", F.xxhash64(scope, "dimensions", "cell"))
+        .drop("scope", "dimensions", "digest", "first_id")
+    )
+    in_clique = F.when(F.col("clique").isNotNull(), F.col("count"))
+    sizes = (
+        members.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max_by("clique", in_clique).alias("main_clique"),
+            F.coalesce(F.max(in_clique), F.lit(0)).alias("clique_size"),
+        )
     )
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    compared = deal_into_tiles(members, sizes, cells.block_rows, workspace).mapInArrow(
+    fair_share = filed.count() * cells.probes // shuffle_partitions(spark)
+    block_rows = min(cells.block_rows, max(fair_share, _MIN_BLOCK_ROWS))
+    compared = deal_into_tiles(members, sizes, block_rows, workspace).mapInArrow(
         partial(_compare_tiles, threshold), "node long, other long, links long"
     )
-    groups = _groups(distinct, workspace.save("compared", compared), workspace)
+    compared = workspace.save("compared", compared.union(_clique_links(filed, workspace)))
+    groups = _groups(filed, compared, workspace)
 
     judged = look_up(rows.select("vec_id", "digest"), groups, "digest", "copies", F.col("vec_id"))
     component_id = F.coalesce("component_id", "vec_id")
@@ -225,6 +262,17 @@ def similar_vector_groups(
     )
 
 
+def _clique_links(filed: DataFrame, workspace: Workspace) -> DataFrame:
+    """What :func:`_compare_tiles` gives, for the links within cliques."""
+    members = filed.where(F.col("clique").isNotNull()).select("clique", "node", "copies")
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("other"), F.sum("copies").alias("rows"), F.count("*").alias("nodes")
+    )
+    cliques = workspace.save("cliques", cliques.where(F.col("nodes") > 1))
+    joined = look_up(members, cliques, "clique", "nodes", F.col("node")).dropna()
+    return joined.select("node", "other", (F.col("rows") - F.col("copies")).alias("links"))
+
+
 def _groups(distinct: DataFrame, compared: DataFrame, workspace: Workspace) -> DataFrame:
     """(digest, copies, n_links, component_id) for each distinct vector that has a link."""
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))

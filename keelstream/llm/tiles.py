@@ -2,13 +2,16 @@
 
 A large bucket is split into blocks, and each pair of blocks is a *tile* that any task may take.
 Every pair of a bucket's rows meets in exactly one tile. The pairs themselves never become rows.
+
+Tiles grow with the square of a bucket. Rows that are known to be all alike, a *clique*, therefore
+get blocks of their own, which meet only the blocks of the other rows.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.llm.joins import look_up
@@ -23,20 +26,32 @@ def deal_into_tiles(
     """Shuffle ``members`` (bucket, node, ...) so that each tile's rows are adjacent in one task.
 
     ``sizes`` (bucket, size) may be estimates: they balance the tasks and never change which rows
-    meet. The rows gain ``block``, ``low_block`` and ``high_block``; a tile's low block comes first.
+    meet. If members have a ``clique``, sizes name each bucket's ``main_clique`` and count it as
+    ``clique_size``; a pair within it may then not meet.
+
+    The rows gain ``block``, ``low_block`` and ``high_block``; a tile's low block comes first.
     """
     large = workspace.save("large-buckets", sizes.where(F.col("size") > block_rows))
-    sized = look_up(members, large, "bucket", "size", F.col("node"))
-    blocks = F.coalesce(F.ceil(F.col("size") / block_rows), F.lit(1)).cast("int")
-    tiled = sized.select(
-        *members.columns,
-        F.pmod(F.hash("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    ).select(
-        *members.columns,
-        "block",
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
+    in_clique, clique_size = F.lit(False), F.lit(0)
+    if "clique" in members.columns:
+        in_clique, clique_size = F.col("clique") == F.col("main_clique"), F.col("clique_size")
+
+    def blocks(rows: Column, at_least: int) -> Column:
+        return F.greatest(F.ceil(rows / block_rows), F.lit(at_least)).cast("int")
+
+    plain_blocks, clique_blocks = blocks(F.col("size") - clique_size, 1), blocks(clique_size, 0)
+    block = F.when(in_clique, plain_blocks + F.pmod(F.hash("node"), clique_blocks))
+    partners = F.when(in_clique, plain_blocks).otherwise(plain_blocks + clique_blocks)
+    tiled = (
+        look_up(members, large, "bucket", "size", F.col("node"))
+        .select(
+            *members.columns,
+            block.otherwise(F.pmod(F.hash("node"), plain_blocks)).alias("block"),
+            F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
+        )
+        .withColumn("low_block", F.least("block", "partner"))
+        .withColumn("high_block", F.greatest("block", "partner"))
+        .drop("partner")
     )
     tasks = shuffle_partitions(members.sparkSession)
     return tiled.repartition(tasks, *TILE).sortWithinPartitions(*TILE, "block")

@@ -1,13 +1,13 @@
 """What a corpus job needs of the cluster: shared working tables, files, and its own code."""
 
 import ctypes
-import itertools
 import math
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from keelstream.folders import Draft
 from keelstream.session import run_folder, ship_package
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -22,11 +22,19 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, job: str):
         self.folder = run_folder(spark, job)
-        self._numbers = itertools.count()
+        self._tables: dict[DataFrame, Draft] = {}
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` to a new table and return them as read back."""
-        return (self.folder / f"{next(self._numbers):03}-{name}").write(rows)
+        place = Draft(self.folder / name)
+        table = place.write(rows)
+        self._tables[table] = place
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned and that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).discard()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

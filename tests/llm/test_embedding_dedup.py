@@ -3,8 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 
 from keelstream.llm.embedding_dedup import Cells, similar_vector_groups
+from keelstream.llm.tiles import deal_into_tiles
+from keelstream.llm.workspace import Workspace
 from tests.llm.support import documents, nothing_fits_a_broadcast, smallest_linked
 from tests.support import bag, tuples
 
@@ -22,7 +25,8 @@ def as_rows(points, labels):
 
 def all_pairs(points, labels):
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     first = smallest_linked(range(len(points)), np.argwhere(np.triu(linked)).tolist())
     return [(n, int(linked[n].sum()), first[n], first[n] == n) for n in range(len(points))]
 
@@ -39,6 +43,22 @@ def test_links_are_counted_once_although_cells_overlap_and_a_hot_one_is_tiled(sp
     assert sorted(found) == all_pairs(points, labels)
 
 
+@pytest.mark.parametrize("spread", [0.05, 0.2])
+def test_a_flood_of_near_copies_keeps_all_its_links(spark, spread):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(1500, 48))
+    points[:500] = points[0] + spread * draw.normal(size=(500, 48))
+    labels = np.zeros(1500, int)
+    found = groups_of(spark, as_rows(points, labels), cells=Cells(block_rows=64))
+    assert sorted(found) == all_pairs(points, labels)
+
+
+def test_the_members_of_a_clique_do_not_meet_each_other(spark):
+    members = spark.sql("SELECT 0 bucket, id node, if(id < 10, NULL, 7) clique FROM range(1010)")
+    sizes = spark.sql("SELECT 0 AS bucket, 1010 AS size, 7 AS main_clique, 1000 AS clique_size")
+    assert deal_into_tiles(members, sizes, 10, Workspace(spark, "test")).count() == 1000 + 10 * 101
+
+
 def test_nearly_all_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     draw = np.random.default_rng(1)
     base, across = draw.normal(size=(2, 2500, 64))
