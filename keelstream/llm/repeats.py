@@ -6,6 +6,7 @@ certain. Partial filters merge in any order, which lets every task build its own
 all its bits in one 64-bit word, so that testing it touches memory once.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelstream.llm.batches import run_starts
+from keelstream.llm.batches import run_starts, unflatten
 from keelstream.llm.workspace import prepare_workers
 
 BITS_PER_ROW = 16
@@ -22,6 +23,8 @@ MAX_FILTER_BYTES = 256 << 20
 
 _BITS_PER_HASH = 5
 _SHARDS = 256
+_ENTRY = np.dtype([("place", "<u4"), ("bits", "<u8")])
+_PARTIAL_FILTER = "shard int, is_second boolean, entries binary"
 
 
 def _places(hashes: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,27 +50,34 @@ def _fold(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
 
 
 def _partial_filters(shard_words: int, batches: Iterator[pa.RecordBatch]):
-    """Each batch's filter, without its empty words, cut into shards."""
+    """Both planes of each batch's filter, without their empty words, cut into shards."""
     for batch in batches:
         word, masks = _places(batch["hash"], shard_words * _SHARDS)
-        entries = _fold(word, masks, np.zeros_like(masks))
-        shards = (entries[0] // shard_words).astype(np.int32)
-        starts = run_starts(shards)
-        parts = [part.tobytes() for part in np.split(entries, starts[1:], axis=1)][: len(starts)]
-        yield pa.record_batch({"shard": shards[starts], "entries": pa.array(parts, pa.binary())})
+        word, *planes = _fold(word, masks, np.zeros_like(masks))
+        for is_second, bits in zip((False, True), planes):
+            shards, places = np.divmod(word[bits != 0], shard_words)
+            if len(starts := run_starts(shards)):
+                entries = np.rec.fromarrays((places, bits[bits != 0]), _ENTRY)
+                parts = unflatten(entries, np.append(starts, len(entries)))
+                yield pa.record_batch(
+                    {
+                        "shard": shards[starts].astype(np.int32),
+                        "is_second": np.full(len(starts), is_second),
+                        "entries": parts.cast(pa.binary()),
+                    }
+                )
 
 
 def _merged_shards(shard_words: int, batches: Iterator[pa.RecordBatch]):
-    planes: dict[int, np.ndarray] = {}
+    planes = defaultdict(lambda: np.zeros((2, shard_words), np.uint64))
     for batch in batches:
-        for shard, entries in zip(batch["shard"].to_pylist(), batch["entries"].to_pylist()):
-            if shard not in planes:
-                planes[shard] = np.zeros((2, shard_words), np.uint64)
+        for shard, is_second, content in zip(*batch.to_pydict().values()):
             seen, repeated = planes[shard]
-            word, once, twice = np.frombuffer(entries, np.uint64).reshape(3, -1)
-            at = word % shard_words
-            repeated[at] |= twice | (seen[at] & once)
-            seen[at] |= once
+            entries = np.frombuffer(content, _ENTRY)
+            at, bits = entries["place"], entries["bits"]
+            repeated[at] |= bits if is_second else seen[at] & bits
+            if not is_second:
+                seen[at] |= bits
     for shard, (_, repeated) in planes.items():
         yield pa.record_batch({"shard": np.int32([shard]), "words": [repeated.tobytes()]})
 
@@ -93,7 +103,7 @@ class RepeatFilter:
         shard_words = max(1, size // (8 * _SHARDS))
         shards = (
             rows.select(F.xxhash64(key).alias("hash"))
-            .mapInArrow(partial(_partial_filters, shard_words), "shard int, entries binary")
+            .mapInArrow(partial(_partial_filters, shard_words), _PARTIAL_FILTER)
             .repartition("shard")
             .mapInArrow(partial(_merged_shards, shard_words), "shard int, words binary")
         )
@@ -102,6 +112,11 @@ class RepeatFilter:
             repeated[shard] = np.frombuffer(words, np.uint64)
         self._repeated = spark.sparkContext.broadcast(repeated.ravel())
 
+    @classmethod
+    def of_all(cls, rows: DataFrame, key: Column) -> "RepeatFilter":
+        """A filter that suspects every key of ``rows``: an ordinary Bloom filter."""
+        return cls(rows.union(rows), key, BITS_PER_ROW // 2)
+
     def may_repeat(self, key: Column) -> Column:
         """False only if ``key`` occurs at most once in the table."""
         repeated = self._repeated

@@ -23,7 +23,8 @@ from xxhash import xxh64_intdigest
 from keelstream.llm import golay
 from keelstream.llm.batches import offsets_of
 from keelstream.llm.components import Forest, connected_components
-from keelstream.llm.joins import look_up, quoted, whole_row
+from keelstream.llm.joins import fits_broadcast, look_up, quoted, whole_row
+from keelstream.llm.repeats import RepeatFilter
 from keelstream.llm.tiles import deal_into_tiles, whole_tiles
 from keelstream.llm.workspace import Workspace, prepare_workers
 
@@ -136,9 +137,10 @@ def _groups(
     )
     totals = workspace.save("totals", totals.where(F.col("rows") > 1))
     grouped = look_up(rooted, totals, "root", "nodes", F.col("node"))
-    return workspace.save(
-        "groups", grouped.where(F.col("rows").isNotNull()).select("node", "copies", "first")
-    )
+    grouped = grouped.where(F.col("rows").isNotNull()).select("node", "copies", "first")
+    groups = workspace.save("groups", grouped)
+    workspace.release(distinct, rooted, totals)
+    return groups
 
 
 def _rank(doc_id: Column, text: Column) -> Column:
@@ -194,7 +196,11 @@ def drop_near_duplicates(
     max_distance: int = golay.MAX_DISTANCE,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Exactly one row of each group, that of the smallest id, with all its columns."""
+    """Exactly one row of each group, that of the smallest id, with all its columns.
+
+    Where the rows to drop are too many to broadcast, a Bloom filter of them spares the other texts
+    the shuffle.
+    """
     workspace = Workspace(docs.sparkSession, "simhash")
     doc_id, text = quoted(id_column), quoted(text_column)
     rows = _grouped_rows(docs, doc_id, text, shingle_words, max_distance, block_rows, workspace)
@@ -206,8 +212,11 @@ def drop_near_duplicates(
     verdicts = workspace.save("verdicts", verdicts.where(~F.col("stays") | (F.col("rows") > 1)))
 
     ranked = docs.select(_rank(doc_id, text).alias("rank"), whole_row(docs))
-    judged = look_up(ranked, verdicts, "rank", "rows", F.spark_partition_id())
-    kept = judged.where(F.col("stays").isNull())
+    contested = F.lit(True)
+    if not fits_broadcast(verdicts):
+        contested = RepeatFilter.of_all(verdicts, F.col("rank")).may_repeat(F.col("rank"))
+    judged = look_up(ranked.where(contested), verdicts, "rank", "rows", F.spark_partition_id())
+    kept = ranked.where(~contested).union(judged.where("stays IS NULL").select("rank", "row"))
     if not verdicts.where("stays").isEmpty():
-        kept = kept.union(judged.where("stays").dropDuplicates(["rank"]))
+        kept = kept.union(judged.where("stays").select("rank", "row").dropDuplicates(["rank"]))
     return kept.select("row.*")
