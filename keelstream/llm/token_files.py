@@ -40,6 +40,7 @@ _MOST_SHARDS = 100_000
 _SAMPLED_PER_SHARD = 32
 _READ_DOCUMENTS = 8192
 _READ_IDS = 1 << 21
+_LAST_ID = np.iinfo(np.int64).max
 
 
 class Shard:
@@ -80,21 +81,28 @@ def _shard_limits(doc_ids: DataFrame, documents_per_shard: int) -> np.ndarray:
     count = doc_ids.count()
     shards = min(tasks_for(doc_ids.sparkSession, count, documents_per_shard), _MOST_SHARDS)
     wanted = max(_SAMPLED_PER_SHARD * shards, 10_000)
-    sample = doc_ids.sample(min(1.0, wanted / max(count, 1)), seed=0).dropna().toArrow()
-    ids = np.sort(sample["doc_id"].to_numpy())
-    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
+    sample = doc_ids.sample(min(1.0, wanted / max(count, 1)), seed=0).toArrow()
+    ids = np.sort(sample["doc_id"].fill_null(_LAST_ID).to_numpy())
+    shards = min(shards, len(ids))
+    return ids[np.arange(1, shards) * len(ids) // max(shards, 1)]
+
+
+def _shards_of(batch: pa.RecordBatch, limits: np.ndarray) -> np.ndarray:
+    """Each row's shard. An id at which several shards begin is dealt over them by ``spread``."""
+    doc_ids = batch["doc_id"].fill_null(_LAST_ID).to_numpy()
+    first, last = (np.searchsorted(limits, doc_ids, side) for side in ("left", "right"))
+    first = np.minimum(first + 1, last)
+    return (first + batch["spread"].to_numpy() % (last - first + 1)).astype(np.int32)
 
 
 def _encode(vocabulary: Vocabulary, id_bytes: int, limits: np.ndarray, batches: Iterator):
-    last = np.iinfo(np.int64).max
     with worker_encoder(vocabulary) as encoder:
         for batch in batches:
-            doc_ids = batch["doc_id"]
-            shards = np.searchsorted(limits, doc_ids.fill_null(last).to_numpy(), "right")
+            doc_ids, shards = batch["doc_id"], _shards_of(batch, limits)
             for rows, ids, offsets in encoder.encode(batch["text"]):
                 packed = unflatten(ids.astype(f"<u{id_bytes}"), offsets).cast(pa.binary())
-                shard = shards[rows].astype(np.int32)
-                yield pa.record_batch({"shard": shard, "doc_id": doc_ids[rows], "ids": packed})
+                columns = {"shard": shards[rows], "doc_id": doc_ids[rows], "ids": packed}
+                yield pa.record_batch(columns)
 
 
 def _write_shard(folder: str, id_bytes: int, batches: Iterator[pa.RecordBatch]):
@@ -136,7 +144,7 @@ def write_token_files(
     ``documents_per_shard`` rather than number over 100,000, which bounds the manifest.
 
     A null or empty text is just the end id, and a long one is written whole. Null ids come last.
-    Rows of equal id are all written, in the order of their bytes. Other columns are ignored, and
+    Rows of equal id are all written, next to each other. Other columns are ignored, and
     an empty table gives a manifest without shards.
     """
     texts = docs.select(
@@ -146,8 +154,11 @@ def write_token_files(
     limits = _shard_limits(texts.select("doc_id"), documents_per_shard)
     id_bytes = 2 if vocabulary.largest_id < 1 << 16 else 4
     folder.create()
+    # The largest id is not spread, so that it stays ahead of the null ids that share its shards.
+    spread = F.when(F.col("doc_id") == _LAST_ID, 0).otherwise(F.xxhash64("text"))
     shards = (
-        texts.mapInArrow(
+        texts.withColumn("spread", spread)
+        .mapInArrow(
             partial(_encode, vocabulary, id_bytes, limits), "shard int, doc_id long, ids binary"
         )
         .repartitionById(len(limits) + 1, "shard")

@@ -67,6 +67,15 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, folder, tmp_path):
     assert shard.token_ids(*shard.offsets(4, 5).tolist()).tolist() == ids[4]
 
 
+def test_a_hot_id_and_many_null_ids_fill_several_shards_in_order(spark, folder):
+    doc_ids = [[n, 100, None][n % 3] for n in range(900)]
+    docs = documents(spark, [(doc_id, f"text {n}") for n, doc_id in enumerate(doc_ids)])
+    manifest = write_token_files(docs, Vocabulary.load(spark, tokenizer_file(FILE), 1), folder, 50)
+    assert max(size for (size,) in tuples(manifest.select("documents"))) <= 110
+    in_order = sorted(doc_id for doc_id in doc_ids if doc_id is not None) + [None] * 300
+    assert [row[0] for row in read_back(folder)] == in_order
+
+
 def test_ids_beyond_two_bytes_are_stored_in_four(spark, folder):
     vocabulary = Vocabulary.load(spark, tokenizer_file(FILE), 70_000)
     write_token_files(documents(spark, [(None, None)]), vocabulary, folder)
