@@ -1,7 +1,5 @@
 """Joins that hold up when one key has a third of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

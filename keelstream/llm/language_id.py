@@ -5,7 +5,7 @@ the frozen trees score every byte of every text without a shuffle.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if no row had
 both a label and a text. Ties go to the first language in alphabetical order. Long texts are scored
-whole, in bounded memory. Repeated rows count each time, and an empty table gives no rows.
+whole, in bounded memory. A repeated text is learned once, and an empty table gives no rows.
 """
 
 from collections.abc import Collection, Iterator
@@ -151,14 +151,15 @@ class LanguageModel:
 
 def _sample(labelled: DataFrame, sizes: list, documents_per_language: int) -> DataFrame:
     """(language, text), with each language as its place in ``sizes``."""
-    number = (F.array_position(F.lit([label for label, _ in sizes]), F.col("label")) - 1).cast("int")
+    labels = F.lit([label for label, _ in sizes])
+    number = (F.array_position(labels, F.col("label")) - 1).cast("int")
     share = F.get(F.lit([documents_per_language / count for _, count in sizes]), number)
     drawn = labelled.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
-    return drawn.select(number.alias("language"), "text")
+    return drawn.select(number.alias("language"), "text").distinct()
 
 
 def _frequent_grams(sample: DataFrame, order: int, per_language: int) -> DataFrame:
-    """(language, gram, count). Grams are ranked in hash classes, so no task has a whole language."""
+    """(language, gram, count), ranked in hash classes so that no task has a whole language."""
     classes = max(1, per_language // 1024)
     counts = (
         sample.mapInArrow(partial(_count_grams, order), "language int, gram long, count long")

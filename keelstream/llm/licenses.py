@@ -48,7 +48,7 @@ class Scan:
             raise ValueError("stride must be between 1 and the window")
 
     def similarity(self, shingles: int) -> float:
-        """What the best pair of windows has in common, if a template's words are kept or replaced."""
+        """The best windows' similarity, for a match in which words are kept or replaced."""
         overlap = min(shingles, self.window, math.ceil((shingles + self.window - self.stride) / 2))
         lost = shingles - math.ceil(self.min_containment * shingles)
         shared = max(overlap - lost, math.floor(self.min_containment * overlap), 1)
@@ -60,7 +60,7 @@ class Scan:
         return math.ceil(math.log(1 - self.collision_probability, miss)) if miss else 1
 
     def banding(self, sizes: Sequence[int]) -> list[tuple[int, int]]:
-        """(rows, bands) per template: the most rows that need no more bands than are made anyway."""
+        """(rows, bands) per template: the most rows that the bands made anyway allow."""
         available = max(self.bands(size, 1) for size in [1, *sizes])
         choices = range(1, self.max_rows + 1)
         rows = [max(r for r in choices if self.bands(size, r) <= available) for size in sizes]
@@ -125,15 +125,12 @@ def _catalogue(
 def _retrieve(texts: DataFrame, catalogue: DataFrame, scan: Scan, bands: int) -> DataFrame:
     """(doc_id, template, origin, passage): the shingles round each window that collides."""
     further = range(1, scan.max_rows)
+    rows = F.col("rows")
+    needed = (F.when(rows > r, F.col(f"minimum_{r}")).alias(f"wanted_{r}") for r in further)
     index = (
         _banded(catalogue, scan, 1, bands)
         .where(F.col("band") < F.col("bands"))
-        .select(
-            "minimum_0",
-            "template",
-            "span",
-            *(F.when(F.col("rows") > r, F.col(f"minimum_{r}")).alias(f"wanted_{r}") for r in further),
-        )
+        .select("minimum_0", "template", "span", *needed)
         .distinct()
     )
     hits = _banded(texts, scan, scan.stride, bands).join(F.broadcast(index), "minimum_0")
@@ -144,8 +141,8 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, scan: Scan, bands: int) ->
     # Passages are aligned to a grid, so that the many collisions of one match give few of them.
     cell = F.col("span") + scan.window
     origin = F.greatest(F.col("at") - F.col("at") % cell - cell, F.lit(0))
-    passage = F.slice("shingles", origin + 1, 3 * cell)
-    return hits.select("doc_id", "template", origin.alias("origin"), passage.alias("passage")).distinct()
+    passage = F.slice("shingles", origin + 1, 3 * cell).alias("passage")
+    return hits.select("doc_id", "template", origin.alias("origin"), passage).distinct()
 
 
 def _verify(passages: DataFrame, catalogue: DataFrame, scan: Scan) -> DataFrame:

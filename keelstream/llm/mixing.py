@@ -64,7 +64,7 @@ def repetition_rates(
     to the others. Without it, shares follow amount ** (1 / temperature). Null is a source too.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in [epochs, *(weights or {}).values()]):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError("weights and epochs cannot be negative, and temperature must be positive")
     workspace = Workspace(docs.sparkSession, "mixing")
     amount = F.greatest((F.lit(1) if size is None else size).cast("double"), F.lit(0.0))
     sources = (
@@ -105,7 +105,7 @@ def replicate(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """The shuffled mixture: ``row`` (a struct of all columns), copy, copies and shuffle_key.
+    """The shuffled mixture: ``row`` (a struct of all columns), rate, copy, copies and shuffle_key.
 
     Rows come in ascending ``shuffle_key`` across all partitions. The key is a uniform hash, so its
     ranges are dealt to tasks directly, with one shuffle, no sampling pass and no skew.
@@ -128,10 +128,10 @@ def replicate(
     runs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN)))
     run = F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1)
     mixed = (
-        rated.select("row", "draw", F.explode(F.array(count)).alias("copies"))
+        rated.select("row", "rate", "draw", F.explode(F.array(count)).alias("copies"))
         .withColumn("first", F.explode(runs))
         .withColumn("copy", F.explode(run))
-        .select("row", "copy", "copies", F.xxhash64("draw", "copy").alias("shuffle_key"))
+        .select("row", "rate", "copy", "copies", F.xxhash64("draw", "copy").alias("shuffle_key"))
     )
     task = F.floor(_uniform(F.col("shuffle_key")) * tasks).cast("int")
     return mixed.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")

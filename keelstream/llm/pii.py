@@ -193,4 +193,5 @@ def find_personal_data(
     )
     found = Workspace(docs.sparkSession, "personal-data").save("candidates", found)
     classifier = SpanClassifier.fit(found.select(F.inline("candidates")))
-    return found.select("doc_id", classifier.accepted(F.col("candidates"), threshold).alias("spans"))
+    spans = classifier.accepted(F.col("candidates"), threshold)
+    return found.select("doc_id", spans.alias("spans"))

@@ -18,8 +18,8 @@ _GIVEN_NAMES = """Alice Amanda Ana Andrea Anna Antonio Barbara Bob Camille Carlo
     Manuel Maria María Marie Mark Martin Mary Michael Monika Nathalie Nicolas Patricia Paul Peter
     Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William"""
 _SURNAMES = """Anderson Becker Bernard Brown Davis Dubois Dupont Durand Fernández Fischer García
-    González Hoffmann Jackson Johnson Jones Lee Leroy López Martínez Meyer Miller Moore Moreau Müller
-    Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson"""
+    González Hoffmann Jackson Johnson Jones Lee Leroy López Martínez Meyer Miller Moore Moreau
+    Müller Pérez Rodríguez Sánchez Schmidt Schneider Smith Taylor Wagner Weber Williams Wilson"""
 _NOT_PEOPLE = """Airport Avenue Bank Church City College Commons Company Corporation Foundation
     Hospital Institute Island Kingdom Lake License New Public River Road Saint San School Software
     States Street The United University"""
@@ -47,7 +47,8 @@ def _is_card(value: Column) -> Column:
         return F.when(product > 9, product - 9).otherwise(product)
 
     digits = _digits(value)
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), term), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(F.split(F.reverse(digits), ""), term)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, one: so_far + one)
     return F.when(F.length(digits).between(14, 19), total % 10 == 0).otherwise(False)
 
 

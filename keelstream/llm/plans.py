@@ -82,10 +82,10 @@ def tempered_mixture(docs: DataFrame) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shuffled mixture of the documents, with each row's copy number and place."""
+    """The shuffled mixture of the documents, with each row's rate, copy number and place."""
     mixed = tempered_mixture(_table(spark, data_dir, "documents"))
-    names = ["doc_id", "text", "lang", "source", "n_chars"]
-    return mixed.select(*(f"row.{name}" for name in names), "copy", "copies", "shuffle_key")
+    described = ["row.doc_id", "row.text", "row.lang", "row.source", "row.n_chars"]
+    return mixed.select(*described, "rate", "copy", "copies", "shuffle_key")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

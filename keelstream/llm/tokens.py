@@ -32,7 +32,7 @@ _REMEMBERED_WORD_LENGTH = 48
 _WORDS_PER_CALL = 2048
 
 # Made-up text with the constructs on which tokenizers differ in where they cut.
-_PROBE = "It's  a test,we'll see:\n\n Café né e\u0301 12 345\tx1 a.b!  \r\n<|endoftext|> ΟΔΟΣ 語 end "
+_PROBE = "It's  a tip,we'll see:\n\n Café né e\u0301 12 345\tx1 a.b!  \r\n<|endoftext|> ΟΔΟΣ 語 a "
 
 
 def _byte_set(characters: str) -> np.ndarray:
@@ -98,7 +98,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = unflatten(data, cuts).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, offsets = flatten(pa.array(self._recall(distinct), pa.large_binary()).take(words.indices))
+        encoded = pa.array(self._recall(distinct), pa.large_binary())
+        ids, offsets = flatten(encoded.take(words.indices))
         return ids.view("<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _recall(self, words: list[bytes]) -> list[bytes]:

@@ -149,8 +149,8 @@ def write_archives(
         payload.alias("payload"),
     )
     digest, large_enough = F.col("digest"), F.col("size") >= min_payload_bytes
-    headers = captures.where(large_enough).drop("payload")
-    headers = workspace.save("headers", headers.withColumn("serial", F.monotonically_increasing_id()))
+    headers = captures.where(large_enough).withColumn("serial", F.monotonically_increasing_id())
+    headers = workspace.save("headers", headers.drop("payload"))
     contested = large_enough & RepeatFilter(headers, digest).may_repeat(digest)
 
     winners = (
@@ -212,8 +212,8 @@ def read_archives(folder: Folder, payloads: bool = True) -> DataFrame:
     prepare_workers(spark)
     manifest = spark.read.parquet((folder / "manifest").path)
     tasks = tasks_for(spark, manifest.agg(F.sum("bytes")).first()[0] or 0, _READ_BYTES_PER_TASK)
-    names = manifest.select("name").repartition(tasks)
-    return names.mapInArrow(partial(_read_files, folder.uri(), payloads), from_arrow_schema(_RECORD))
+    read = partial(_read_files, folder.uri(), payloads)
+    return manifest.select("name").repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -226,7 +226,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     workspace = Workspace(records.sparkSession, "warc-resolve")
     headers = workspace.save("headers", records.select(*_RECORD.names).drop("payload"))
     is_revisit = F.col("record_type") == "revisit"
-    response = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "record_id", "payload_bytes")
+    unnamed = F.isnull("page_id").alias("unnamed")
+    response = F.struct(unnamed, "page_id", "record_id", "payload_bytes")
     originals = headers.groupBy("payload_digest").agg(
         F.min(F.when(~is_revisit, response)).alias("original"),
         F.count_if(is_revisit).alias("revisits"),

@@ -71,8 +71,8 @@ def model(spark):
 
 def predictions(spark, model, texts):
     docs = documents(spark, enumerate(texts))
-    rows = docs.select("doc_id", model.predict(docs.text).alias("found")).select("doc_id", "found.*")
-    return [row[1:] for row in sorted(tuples(rows))]
+    rows = docs.select("doc_id", model.predict(docs.text).alias("found"))
+    return [row[1:] for row in sorted(tuples(rows.select("doc_id", "found.*")))]
 
 
 def test_held_out_texts_get_their_language(spark, model):

@@ -51,7 +51,8 @@ def test_damaged_templates_match_exactly_when_enough_of_them_is_left(spark):
 
 def test_odd_rows_and_scattered_words_give_defined_results(spark):
     terms = dict(reversed(standard_templates()))["MIT"].split()
-    scattered = " ".join(f"{' '.join(terms[at : at + 22])} {prose(at, 400)}" for at in range(0, 90, 20))
+    parts = (" ".join(terms[at : at + 22]) for at in range(0, 90, 20))
+    scattered = f" {prose(0, 400)} ".join(parts)
     notice = "Released under the MIT License."
     rows = [*enumerate([*ODD_TEXTS, scattered]), (20, notice), (20, notice), (None, notice)]
     rows.append((21, f"{notice} {prose(1, 30_000)} {notice} All rights reserved."))

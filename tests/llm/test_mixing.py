@@ -39,7 +39,8 @@ def test_the_inverse_distribution_is_exact_for_small_and_huge_means(spark):
 def test_rates_turn_amounts_into_the_wanted_shares(spark):
     rows = [(1, "aaa", "a"), (2, "a", "a"), (3, "bb", None), (4, "cc", "c"), (5, None, "d")]
     weights = {"a": 1, None: 3, "d": 4, "absent": 5}
-    rates = repetition_rates(documents(spark, rows, SOURCED), weights, epochs=2, size=F.length("text"))
+    docs = documents(spark, rows, SOURCED)
+    rates = repetition_rates(docs, weights, epochs=2, size=F.length("text"))
     assert bag(rates) == bag(
         [("a", 2, 4, 0.25, 1), (None, 1, 2, 0.75, 6), ("c", 1, 2, 0, 0), ("d", 1, 0, 0, 0)]
     )
