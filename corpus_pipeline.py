@@ -50,6 +50,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read back for the next."""
     workspace = Workspace(spark, "corpus-pipeline")
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for name, stage in STAGES:
-        docs = workspace.save(name, stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES):
+        taken, docs = docs, workspace.save(name, stage(spark, docs, sf_dir))
+        if number:
+            workspace.release(taken)
     return docs
