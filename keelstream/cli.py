@@ -83,11 +83,13 @@ def _archive(spark: SparkSession, options: Options) -> None:
 def _compact_archive(spark: SparkSession, options: Options) -> None:
     """rewrite an archive into a few files per topic"""
     folder = _folder(spark, options, "path")
-    rows = spark.read.parquet(*map(str, folder.published() or [folder]))
+    if not (parts := folder.published()):
+        raise OptionError(f"there is no archive in {folder}")
+    rows = spark.read.parquet(*map(str, parts))
     if is_filed_by_name(rows):
         rows = from_folder_names(folder.read(stored_schema(COMPACTED)), "topic")
-    rows = schemas.conform(rows, COMPACTED if "copies" in rows.columns else schemas.ARCHIVED_RECORDS)
-    archive.compact(rows, _folder(spark, options, "output"))
+    schema = COMPACTED if "copies" in rows.columns else schemas.ARCHIVED_RECORDS
+    archive.compact(schemas.conform(rows, schema), _folder(spark, options, "output"))
 
 
 def _followers(spark: SparkSession, options: Options) -> None:

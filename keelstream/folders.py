@@ -132,9 +132,7 @@ class Folder:
 
         A missing folder has no rows. The result is fixed, whatever is published later.
         """
-        if parts is not None or (self / _MANIFEST).exists():
-            return self._scan(schema, self.published(parts))
-        return self._scan(schema, [self] if self.exists() else [])
+        return self._scan(schema, self.published(parts))
 
     def _scan(self, schema: StructType, folders: Sequence["Folder"]) -> DataFrame:
         if not folders:
@@ -144,13 +142,15 @@ class Folder:
         return reader.parquet(*(folder.path for folder in folders)).select(*columns)
 
     def published(self, parts: Sequence[str] | None = None) -> list["Folder"]:
-        """Where the files of all published parts lie, or those of the named ones."""
+        """Where the files lie that :meth:`read` would read."""
         manifest = self / _MANIFEST
-        entries = [manifest / part for part in (manifest.names() if parts is None else parts)]
-        if len(entries) <= _ENTRIES_READ_DIRECTLY:
-            return [self / entry.read_bytes().decode() for entry in entries]
-        paths = [manifest.path] if parts is None else [entry.path for entry in entries]
-        return [self / path for (path,) in self.spark.read.text(paths).collect()]
+        if parts is None:
+            if not manifest.exists():
+                return [self] if self.exists() else []
+            if len(self._files.listStatus(manifest._location)) > _ENTRIES_READ_DIRECTLY:
+                return [self / path for (path,) in self.spark.read.text(manifest.path).collect()]
+            parts = manifest.names()
+        return [self / (manifest / part).read_bytes().decode() for part in parts]
 
     def has(self, part: str) -> bool:
         """Whether a part has been published."""

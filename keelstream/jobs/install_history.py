@@ -46,7 +46,11 @@ class RunReport:
 
 def log_report(report: RunReport) -> None:
     """Approve any run, and log its report."""
-    log.info("merged: %s", ", ".join(f"{name} {value}" for name, value in asdict(report).items()))
+    log.info("merged: %s", _listed(report))
+
+
+def _listed(report: object) -> str:
+    return ", ".join(f"{name} {value}" for name, value in asdict(report).items())
 
 
 def load_install_history(source: DataFrame, options: Mapping[str, Any]) -> RunReport:
@@ -211,7 +215,7 @@ def deliver_range(
     written = replies.classify(Folder(source.sparkSession, options["attempts"]).write(attempts))
     calls, succeeded = written.agg(F.count_if(F.col("attempt") == 1), F.count_if("ok")).first()
     report = DeliveryReport(start, end, succeeded, calls - succeeded)
-    log.info("delivered: %s", ", ".join(f"{name} {value}" for name, value in asdict(report).items()))
+    log.info("delivered: %s", _listed(report))
     return report
 
 

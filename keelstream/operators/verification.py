@@ -7,9 +7,10 @@ therefore be compared with the one before it, and no loop over groups or batches
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelstream.functions.arrays import shared
 from keelstream.operators.consumers import ASSIGNMENT, SUBSCRIPTION, subscriptions, with_pending
 from keelstream.operators.continuity import misplacement
-from keelstream.operators.records import PARTITION, offset_ranges, offset_runs
+from keelstream.operators.records import PARTITION, offset_runs
 
 _BATCH_PARTITION = ["batch_no", *PARTITION]
 
@@ -19,7 +20,9 @@ def group_ranges(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFr
 
     Rows below the group's starting offset are left out, as are ranges that this leaves empty.
     """
-    ranges = offset_ranges(rows).select(*_BATCH_PARTITION, "from_offset", "to_offset")
+    runs = shared(offset_runs(rows))
+    limits = [F.min("first").alias("from_offset"), F.max("last").alias("to_offset")]
+    ranges = shared(runs.groupBy(*_BATCH_PARTITION).agg(*limits))
     start = F.col("next_offset")
 
     starts = saved.select(*PARTITION, start).distinct()
@@ -31,7 +34,7 @@ def group_ranges(rows: DataFrame, groups: DataFrame, saved: DataFrame) -> DataFr
     # A start may point into a hole, so the first run that reaches it has to be looked up.
     resumed = with_pending(
         cut_ranges,
-        offset_runs(rows).withColumnRenamed("last", "offset"),
+        runs.withColumnRenamed("last", "offset"),
         _BATCH_PARTITION,
         like=rows,
         next_run=(F.min, "first"),

@@ -86,7 +86,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a compact archive that lacks no record which the log still has; count likely doubles."""
+    """Write a compact archive with lost records restored from the log; count likely doubles."""
     run = run_folder(spark, "archive-repair")
     return archive.repair(
         load(spark, data_dir, "archived_records"),

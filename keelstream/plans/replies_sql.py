@@ -36,7 +36,8 @@ WITH calls AS (
 SELECT store_key, count(*) AS calls, sum(tries)::BIGINT AS attempts,
        count(*) FILTER (NOT answered) AS failed,
        bool_or(answered AND apps IS NULL)::BIGINT AS created,
-       count(DISTINCT app_id) FILTER (answered AND list_contains(apps, app_id) IS NOT TRUE) AS added,
+       count(DISTINCT app_id) FILTER (answered AND list_contains(apps, app_id) IS NOT TRUE)
+           AS added,
        count(*) FILTER (answered) - added AS repeated
 FROM calls GROUP BY store_key
 """

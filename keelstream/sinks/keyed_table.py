@@ -210,7 +210,7 @@ class KeyedTable:
 
     def _of_bucket(self, values: dict[Bucket, int]) -> Column:
         """The value of the bucket that a row belongs to; null if that is not among them."""
-        by_slot = {slot: value for one, value in values.items() for slot in range(one.first, one.end)}
+        by_slot = {slot: values[one] for one in values for slot in range(one.first, one.end)}
         return constant([by_slot.get(slot) for slot in range(SLOTS)], "array<bigint>")[self._slot()]
 
     def _with_keys_of(self, rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
@@ -277,7 +277,7 @@ class KeyedTable:
         limits = [bucket.first + width * part // parts for part in range(parts + 1)]
         return [Bucket(first, end, version=version) for first, end in pairwise(limits)]
 
-    def _store(self, draft: Draft, rows: DataFrame, buckets: Sequence[Bucket]) -> tuple[Bucket, ...]:
+    def _store(self, draft: Draft, rows: DataFrame, buckets: list[Bucket]) -> tuple[Bucket, ...]:
         """Write the rows of these buckets, and return the buckets with their paths and sizes."""
         rows = rows.to(self.schema)
         if len(buckets) == 1:
@@ -306,7 +306,8 @@ class KeyedTable:
         budget = 2 * _size(latest or manifest.changes[-1:]) / layout.compaction_ratio
         due = []
         for bucket in sorted(manifest.buckets, key=lambda bucket: bucket.version):
-            if budget > 0 and manifest.pending_bytes(bucket) > layout.compaction_ratio * bucket.size:
+            is_due = manifest.pending_bytes(bucket) > layout.compaction_ratio * bucket.size
+            if is_due and budget > 0:
                 due.append(bucket)
                 budget -= bucket.size
         self._compact(manifest, due)

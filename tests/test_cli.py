@@ -65,8 +65,10 @@ def test_compacting_twice_keeps_the_copies(spark, folder):
     rows = frame(spark, ARCHIVED_RECORDS, [("007", "a")] * 5 + [("", None)] * 2)
     (folder / "0").add_once("batch=0", rows)
     for step in range(2):
-        assert main(["compact-archive", f"path={folder}/{step}", f"output={folder}/{step + 1}"]) == 0
-    assert tuples(spark.read.parquet(f"{folder}/2/topic=007").select("value", "copies")) == [("a", 5)]
+        folders = [f"path={folder}/{step}", f"output={folder}/{step + 1}"]
+        assert main(["compact-archive", *folders]) == 0
+    named = spark.read.parquet(f"{folder}/2/topic=007")
+    assert tuples(named.select("value", "copies")) == [("a", 5)]
     unnamed = spark.read.parquet(f"{folder}/2").where("exact_name = ''")
     assert tuples(unnamed.select("value", "copies")) == [(None, 2)]
 

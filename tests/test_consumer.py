@@ -227,9 +227,9 @@ def test_every_faulty_partition_can_be_read_back(job):
     job.start_at(*(("t", partition, 0) for partition in range(61)))
     with pytest.raises(ContinuityError, match="faulty partitions: 60") as stop:
         job.run([record("t", partition, partition, 0) for partition in range(31)])
-    assert sorted(tuples(stop.value.faults.read(FAULTS))) == [
-        (0, "t", n, "gap", 0, n) if n <= 30 else (0, "t", n, "missing", 0, None) for n in range(1, 61)
-    ]
+    gaps = [(0, "t", partition, "gap", 0, partition) for partition in range(1, 31)]
+    missing = [(0, "t", partition, "missing", 0, None) for partition in range(31, 61)]
+    assert sorted(tuples(stop.value.faults.read(FAULTS))) == gaps + missing
 
 
 @pytest.mark.parametrize(("cold_start", "first_taken"), [("latest", 2), ("earliest", 0)])
