@@ -27,7 +27,7 @@ from keelstream.llm.workspace import prepare_workers, release_memory
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 2000
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 
 
 def _portions_of_grams(
@@ -58,7 +58,7 @@ def code_lengths(texts: pa.Array, trees: list[ppm.ContextTree], order: int) -> n
         bounds = np.clip(offsets - start, 0, len(grams))
         rows = np.flatnonzero(np.diff(bounds))
         encoded = grams.dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
         ascending = np.argsort(distinct)
         lengths = np.empty(len(distinct))
         for column, tree in enumerate(trees):

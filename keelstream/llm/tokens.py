@@ -13,11 +13,11 @@ from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -25,11 +25,13 @@ from tokenizers import Tokenizer
 from keelstream.llm.batches import flatten, portions, unflatten
 from keelstream.llm.workspace import prepare_workers, release_memory
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 _IDLE_SECONDS = 3.0
-_REMEMBERED_WORDS = 700_000
-_REMEMBERED_WORD_LENGTH = 48
-_WORDS_PER_CALL = 2048
+_REMEMBERED_BYTES = 24 << 20
+_WORDS_PER_PAGE = 50_000
+_WORDS_PER_CALL = 1024
+
+_PAGE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # Made-up text with the constructs on which tokenizers differ in where they cut.
 _PROBE = "It's  a tip,we'll see:\n\n Café né e\u0301 12 345\tx1 a.b!  \r\n<|endoftext|> ΟΔΟΣ 語 a "
@@ -74,10 +76,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._pages: list[pa.RecordBatch] = []
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
         words = [part.tobytes().decode() for part in np.split(probe, word_starts(probe))]
         self._by_word = b"".join(self._tokenize(words)) == b"".join(self._tokenize([_PROBE]))
+        release_memory()
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """For each run of rows: the rows, their ids end to end, and the offsets between them.
@@ -97,23 +100,29 @@ class Encoder:
             is_cut[word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = unflatten(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._recall(distinct), pa.large_binary())
-        ids, offsets = flatten(encoded.take(words.indices))
+        ids, offsets = flatten(self._recall(words.dictionary).take(words.indices))
         return ids.view("<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        texts = [words[index].decode(errors="replace") for index in missing]
-        for index, ids in zip(missing, self._tokenize(texts)):
-            found[index] = ids
-            if len(words[index]) <= _REMEMBERED_WORD_LENGTH:
-                self._known[words[index]] = ids
-        return found
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as binaries. Only those not seen before are tokenized."""
+        words = words.cast(pa.binary())
+        known = pa.Table.from_batches(self._pages, _PAGE)
+        places = pc.index_in(known["word"], words)
+        recalled, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), places)
+        texts = [word.decode(errors="replace") for word in words.take(missing).to_pylist()]
+        page = pa.record_batch([words.take(missing), list(self._tokenize(texts))], schema=_PAGE)
+        self._remember(page)
+        order = np.argsort(np.concatenate((places, missing)))
+        return pa.concat_arrays([*recalled.chunks, page["ids"]]).cast(pa.large_binary()).take(order)
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        if self._pages and len(self._pages[-1]) < _WORDS_PER_PAGE:
+            page = pa.concat_batches([self._pages.pop(), page])
+        self._pages.append(page)
+        while sum(page.nbytes for page in self._pages) > _REMEMBERED_BYTES:
+            # The first pages hold the frequent words and the last ones the current subject's.
+            del self._pages[len(self._pages) // 2]
 
     def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
         for first in range(0, len(texts), _WORDS_PER_CALL):

@@ -40,7 +40,8 @@ def test_any_mix_of_characters_is_cut_where_the_tokenizer_cuts(name, texts):
 @pytest.mark.parametrize("name", FILES)
 def test_small_portions_and_a_short_memory_change_nothing(monkeypatch, name):
     monkeypatch.setattr(tokens, "_PORTION_BYTES", 500)
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 5000)
+    monkeypatch.setattr(tokens, "_WORDS_PER_PAGE", 20)
     encoder, whole = encoders(name)
     texts = [*ODD_TEXTS, *(prose(n, 30 * n, "bb").title() for n in range(12)), "x" * 5000]
     assert encoded(encoder, texts) == [whole(text) for text in texts]
