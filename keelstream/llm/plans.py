@@ -21,18 +21,30 @@ from keelstream.llm import (
 from keelstream.llm.language_id import LanguageModel
 from keelstream.llm.pii_labelers import KINDS
 from keelstream.llm.tokens import Vocabulary, tokenizer_file
-from keelstream.session import run_folder
+from keelstream.session import estimated_bytes, run_folder
 from keelstream.sources.tables import table_path
 
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 MIXING_TEMPERATURE = 2.0
 
+_LEAST_TASK_BYTES, _ROW_GROUP_BYTES = 1 << 20, 128 << 20
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A single small file, which one task would read alone, is dealt out first."""
+    docs = _table(spark, data_dir, "documents")
+    size = estimated_bytes(docs)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks < 2 or size > _ROW_GROUP_BYTES or len(docs.inputFiles()) > 1:
+        return docs
+    return docs.repartition(tasks, "doc_id").sortWithinPartitions("doc_id")
+
+
 def warc_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as deduplicated archives, read those back, and resolve their revisits."""
     folder = run_folder(spark, "web-archives")
@@ -53,7 +65,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
     base = F.filter("spans", lambda span: span["base"])
-    return pii.find_personal_data(_table(spark, data_dir, "documents")).select(
+    return pii.find_personal_data(documents(spark, data_dir)).select(
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.base),
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -63,14 +75,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard licenses that each document states, and where."""
-    return licenses.find_licenses(_table(spark, data_dir, "documents"))
+    return licenses.find_licenses(documents(spark, data_dir))
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files, and read back each one's place and checksum."""
     vocabulary = Vocabulary.load(spark, tokenizer_file("word_bpe_49k.json"), END_ID)
     folder = run_folder(spark, "token-files")
-    token_files.write_token_files(_table(spark, data_dir, "documents"), vocabulary, folder)
+    token_files.write_token_files(documents(spark, data_dir), vocabulary, folder)
     return token_files.read_token_files(folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
@@ -83,14 +95,14 @@ def tempered_mixture(docs: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shuffled mixture of the documents, with each row's rate, copy number and place."""
-    mixed = tempered_mixture(_table(spark, data_dir, "documents"))
+    mixed = tempered_mixture(documents(spark, data_dir))
     described = ["row.doc_id", "row.text", "row.lang", "row.source", "row.n_chars"]
     return mixed.select(*described, "rate", "copy", "copies", "shuffle_key")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a quarter of them."""
-    docs = _table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     prediction = LanguageModel.fit(docs.where(~held_out)).predict(F.col("text"))
     return docs.select(
@@ -110,13 +122,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, and the one of them that stays."""
-    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+    return exact_dedup.duplicate_groups(documents(spark, data_dir))
 
 
 def packed_pieces_of(docs: DataFrame) -> DataFrame:
@@ -136,4 +148,4 @@ def packed_pieces_of(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packed_pieces_of(_table(spark, data_dir, "documents")).drop("token_ids")
+    return packed_pieces_of(documents(spark, data_dir)).drop("token_ids")
