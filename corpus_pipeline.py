@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelstream.llm import exact_dedup, language_id, plans, simhash
 from keelstream.llm.workspace import Workspace
-from keelstream.sources.tables import table_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read back for the next."""
     workspace = Workspace(spark, "corpus-pipeline")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = plans.documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES):
         taken, docs = docs, workspace.save(name, stage(spark, docs, sf_dir))
         if number:
