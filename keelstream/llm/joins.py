@@ -8,6 +8,8 @@ from keelstream.llm.workspace import shuffle_partitions
 BROADCAST_ROWS_SETTING = "spark.keelstream.llm.broadcastRows"
 _BROADCAST_ROWS = 200_000
 _SALTED_KEYS = 1000
+# Salts fall on tasks at random, so it takes many small ones to even out.
+_SALTS_PER_TASK = 32
 
 
 def quoted(name: str) -> Column:
@@ -30,8 +32,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: Co
     """Left-join ``rows`` to a saved ``table`` that has one narrow row per key.
 
     A small table is broadcast. Otherwise both sides shuffle, and the thousand keys of greatest
-    ``weight`` (their number of rows) are dealt over many tasks by the hash of ``spread``. No
-    other key can hold more than a thousandth of the rows.
+    ``weight`` (their number of rows) are dealt over many tasks by the hash of ``spread``, as are
+    rows with a null key. No other key of the table can hold more than a thousandth of the rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
@@ -39,9 +41,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: Co
     total = table.agg(F.sum(weight)).first()[0] or 1
     share = F.col(weight) * shuffle_partitions(rows.sparkSession) / total
     heaviest = table.orderBy(F.desc(weight), key).limit(_SALTED_KEYS)
-    salted = F.broadcast(heaviest.select(key, F.ceil(4 * share).alias("_salts")))
+    salted = F.broadcast(heaviest.select(key, F.ceil(_SALTS_PER_TASK * share).alias("_salts")))
     salts = F.greatest("_salts", F.lit(1))
-    left = rows.join(salted, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    salt = F.when(F.isnull(key), F.xxhash64(spread)).otherwise(F.pmod(F.xxhash64(spread), salts))
+    left = rows.join(salted, key, "left").withColumn("_salt", salt)
     right = table.join(salted, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
