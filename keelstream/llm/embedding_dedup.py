@@ -4,8 +4,8 @@ Equal vectors are merged first. Each distinct one is filed in its few nearest ce
 pair on either side of a cell border still meets; a pair is counted only in the first cell that it
 shares. Large cells are cut into tiles. A tile yields link counts and a spanning forest, not pairs.
 
-A flood of near copies gathers round one centroid. Those within half the threshold's angle of it are
-a clique: by the triangle inequality they are all linked, so they are counted and not compared.
+A flood of near copies gathers at one centroid. Those within half the threshold's angle of it are a
+clique: by the triangle inequality they are all linked, so they are counted and not compared.
 
 Every link is established in double precision, so none is false. A pair that shares no cell is
 missed; more ``probes`` make that rarer.
@@ -107,9 +107,7 @@ def _fit_centroids(distinct: DataFrame, cells: Cells, threshold: float) -> np.nd
     sample = distinct.where(draw <= (1.25 * size + 64) / total).orderBy("digest").limit(size)
     points = _directions(sample.select("vector").toArrow()["vector"].combine_chunks(), dimensions)
     count = max(1, min(wanted, len(points) // cells.min_sample_per_cell))
-    # Vectors that are both linked to a third can be up to twice the threshold's angle apart.
-    apart = math.cos(min(math.pi, 2 * math.acos(threshold)))
-    return spherical_kmeans(points, count, cells.iterations, apart)
+    return spherical_kmeans(points, count, cells.iterations, threshold)
 
 
 def _place_of(vector: Column, centroids: Broadcast, probes: int, threshold: float) -> Column:

@@ -1,7 +1,7 @@
 """License scans by MinHash retrieval and exact containment, in built-in expressions only.
 
 A text is cut into overlapping windows of word shingles. Each window's MinHash bands are looked up
-among those of the templates' windows. Where one collides, the passage round it is compared with
+among those of the templates' windows. Where one collides, the passage around it is compared with
 that template shingle by shingle. Windows and bands exist only inside the scan: what shuffles is
 the hashes of the retrieved passages.
 
@@ -123,7 +123,7 @@ def _catalogue(
 
 
 def _retrieve(texts: DataFrame, catalogue: DataFrame, scan: Scan, bands: int) -> DataFrame:
-    """(doc_id, template, origin, passage): the shingles round each window that collides."""
+    """(doc_id, template, origin, passage): the shingles around each window that collides."""
     further = range(1, scan.max_rows)
     rows = F.col("rows")
     needed = (F.when(rows > r, F.col(f"minimum_{r}")).alias(f"wanted_{r}") for r in further)

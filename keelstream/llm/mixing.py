@@ -21,7 +21,7 @@ _COPIES_PER_RUN = 1024
 def poisson_quantile(probability: Column, mean: Column) -> Column:
     """The smallest count whose cumulative Poisson probability exceeds ``probability``.
 
-    The masses are summed over nine standard deviations round the mean, which holds all that a
+    The masses are summed over nine standard deviations about the mean, which holds all that a
     double can resolve. They are taken relative to the first, so no mean is too large.
     """
     reach = 9 * F.sqrt(mean) + 16

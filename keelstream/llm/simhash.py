@@ -2,7 +2,7 @@
 
 Equal fingerprints are merged first. The distinct ones are filed under their fuzzy keys (see
 ``golay``), joined on them in bounded tiles, and verified by their exact bit distance. No link is
-missed, and none goes through the driver.
+missed, and none is collected.
 
 A null, empty or blank text has fingerprint zero and links like any other. Texts of any length
 are read whole, in bounded memory. Repeated rows are members of the same group; a null id is never

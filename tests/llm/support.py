@@ -39,19 +39,6 @@ def token_ids(name):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def smallest_linked(nodes, links):
-    """Each node's smallest reachable node, by repeated relaxation."""
-    label = {node: node for node in nodes}
-    changed = True
-    while changed:
-        changed = False
-        for one, other in links:
-            if label[one] != label[other]:
-                label[one] = label[other] = min(label[one], label[other])
-                changed = True
-    return label
-
-
 @contextmanager
 def nothing_fits_a_broadcast(spark):
     settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -6,7 +6,7 @@ import numpy as np
 
 from keelstream.llm import components
 from keelstream.llm.workspace import Workspace
-from tests.llm.support import smallest_linked
+from tests.llm.brute_force import smallest_linked
 from tests.support import frame, tuples
 
 

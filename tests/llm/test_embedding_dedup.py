@@ -8,7 +8,8 @@ import pytest
 from keelstream.llm.embedding_dedup import Cells, similar_vector_groups
 from keelstream.llm.tiles import deal_into_tiles
 from keelstream.llm.workspace import Workspace
-from tests.llm.support import documents, nothing_fits_a_broadcast, smallest_linked
+from tests.llm.brute_force import smallest_linked
+from tests.llm.support import documents, nothing_fits_a_broadcast
 from tests.support import bag, tuples
 
 VECTORS = "vec_id long, embedding array<double>, label int"

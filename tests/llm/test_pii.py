@@ -11,25 +11,10 @@ import pytest
 
 from keelstream.llm import weak_supervision
 from keelstream.llm.pii import find_personal_data
+from tests.llm.brute_force import plain_base_spans
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import explained
 
-
-def digits(value):
-    return [int(character) for character in value if character.isdigit()]
-
-
-def passes_luhn(value):
-    doubled = (digit * (1 + place % 2) for place, digit in enumerate(reversed(digits(value))))
-    return sum(sum(divmod(term, 10)) for term in doubled) % 10 == 0
-
-
-BASE = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(v)),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
-}
 FRAGMENTS = [
     *" .-@+_()\n😀éa0",
     *["a@b.c", "x.y@mail.example", "10.0.0.255", "1.2.3.256", "0000001.2.3.4", "25", "555"],
@@ -61,16 +46,6 @@ def tangled_texts():
     return ["".join(draw.choices(FRAGMENTS, k=draw.randrange(40))) for _ in range(400)]
 
 
-def plain_base_spans(text):
-    found = [
-        (match.start(), number, kind, match.end())
-        for number, (kind, (pattern, check)) in enumerate(BASE.items())
-        for match in re.finditer(pattern, text or "")
-        if check(match[0])
-    ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
-
-
 @pytest.fixture(scope="module")
 def spans_of(spark):
     texts = [*tangled_texts(), *(text for text, _, _ in ADDED), *HARMLESS, *LONG_RUNS]

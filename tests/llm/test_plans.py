@@ -11,9 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from keelstream.llm import plans, plans_sql
+from tests.llm.brute_force import plain_base_spans, simhash_groups
 from tests.llm.support import token_ids
-from tests.llm.test_pii import plain_base_spans
-from tests.llm.test_simhash import expected_groups
 from tests.support import bag, sample_tables, tuples
 
 
@@ -83,7 +82,7 @@ def test_held_out_documents_get_their_language(spark, data_dir, docs):
 
 
 def test_simhash_groups_equal_those_of_all_pairs(spark, data_dir, docs):
-    expected = expected_groups([(doc["doc_id"], doc["text"]) for doc in docs])
+    expected = simhash_groups([(doc["doc_id"], doc["text"]) for doc in docs])
     in_hex = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
     assert sorted(tuples(plans.simhash_groups(spark, data_dir))) == in_hex
 
