@@ -29,7 +29,8 @@ class RunReport:
     """What one run over a time range did to the store.
 
     ``succeeded`` rows were merged; each brought a new app to its key or repeated one. ``failed``
-    rows lay in the range but named no device or no app. The other figures count keys.
+    rows lay in the range but named no device or no app. The other figures count keys; the last
+    two are of the whole store, and are None unless the run was asked to count it.
     """
 
     start: datetime | None
@@ -40,8 +41,8 @@ class RunReport:
     repeated_apps: int
     created_keys: int
     raised_expiries: int
-    stored_keys: int
-    keys_without_expiry: int
+    stored_keys: int | None
+    keys_without_expiry: int | None
 
 
 def log_report(report: RunReport) -> None:
@@ -56,14 +57,16 @@ def _listed(report: object) -> str:
 def load_install_history(source: DataFrame, options: Mapping[str, Any]) -> RunReport:
     """Merge the postbacks from ``start`` up to ``end`` into the folder ``store``, as of ``now``.
 
-    All four options are required, so that repeating a run gives the same store.
+    All four options are required, so that repeating a run gives the same store. With
+    ``countStore=false`` the report lacks the whole store's figures, which saves a pass over it.
     """
     options = Options(options).require("start", "end", "now", "store")
     start, end, now = map(options.instant, ("start", "end", "now"))
     if end < start:
         raise OptionError("end lies before start")
     store = DeviceStore(Folder(source.sparkSession, options["store"]))
-    return merge_range(source, store, start, end, now)
+    count_store = options.flag("countStore", default=True)
+    return merge_range(source, store, start, end, now, count_store=count_store)
 
 
 def merge_range(
@@ -73,6 +76,7 @@ def merge_range(
     end: datetime,
     now: datetime,
     approve: Callable[[RunReport], None] = log_report,
+    count_store: bool = True,
 ) -> RunReport:
     """Evict expired keys and merge a range of postbacks; without ``start``, all up to ``end``.
 
@@ -82,8 +86,10 @@ def merge_range(
     """
     rows = postbacks.in_range(conform(source, INSTALLS), start, end)
     version = store.version()
-    live = store.read().where(devices.is_live(now))
-    keys, lasting = live.agg(F.count("*"), F.count_if(F.col("expires_at").isNull())).first()
+    keys = lasting = None
+    if count_store:
+        live = store.read().where(devices.is_live(now))
+        keys, lasting = live.agg(F.count("*"), F.count_if(F.col("expires_at").isNull())).first()
     rejects, counters = Observation(), Observation()
     has_key = F.col("store_key").isNotNull()
     # Incomplete rows come along as one row with a null key, so the source is read only once.
@@ -92,7 +98,7 @@ def merge_range(
             devices.touched_keys(store.covering(updates), updates, now)
             .observe(rejects, _total(F.when(~has_key, F.col("calls"))).alias("failed"))
             .where(has_key)
-            .observe(counters, *_run_counters(now, keys, lasting))
+            .observe(counters, *_run_counters(now, F.lit(keys), F.lit(lasting)))
             .withColumn("filter", F.when(F.col("new_apps") == 0, F.col("filter")))
         )
         with store.overwriting(touched, version, now):
@@ -102,7 +108,7 @@ def merge_range(
     return report
 
 
-def _run_counters(now: datetime, keys_before: int, lasting_before: int) -> list[Column]:
+def _run_counters(now: datetime, keys_before: Column, lasting_before: Column) -> list[Column]:
     calls, new_apps = _total(F.col("calls")), _total(F.col("new_apps"))
     is_new, stays = F.col("key_missing"), devices.is_live(now)
     were_lasting = F.count_if(~is_new & F.col("stored_expiry").isNull())

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def install_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_device_history(run_folder(spark, "install-history"), data_dir)
     install_history.load_install_history(
         load(spark, data_dir, "install_postbacks"),
-        {"start": MONTH_START, "end": NOW, "now": NOW, "store": store.folder},
+        {"start": MONTH_START, "end": NOW, "now": NOW, "store": store.folder, "countStore": False},
     )
     app_list = F.array_join(F.sort_array("apps"), ",").alias("app_list")
     return store.read().select("store_key", devices.app_count(), app_list, "expires_at")
@@ -52,10 +53,11 @@ def install_history_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame
 
     for number in range(1, 5):
         end = FIRST_WEEK + number * WEEK
+        run_week = partial(merge_range, source, store, end - WEEK, end, now=end, count_store=False)
         if number == 3:
             with suppress(PlannedFailure):
-                merge_range(source, store, end - WEEK, end, now=end, approve=crash)
-        merge_range(source, store, end - WEEK, end, now=end)
+                run_week(approve=crash)
+        run_week()
     return store.read().select("store_key", devices.app_count(), "expires_at")
 
 

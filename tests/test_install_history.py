@@ -87,7 +87,9 @@ def test_a_run_merges_reports_and_can_be_repeated(spark, store):
 
 def test_a_short_run_writes_only_the_keys_that_it_touches(spark, store):
     snapshot = set(store.read().inputFiles())
-    merge_range(frame(spark, INSTALLS, POSTBACKS[1:2]), store, YESTERDAY, NOW, NOW)
+    source = frame(spark, INSTALLS, POSTBACKS[1:2])
+    report = merge_range(source, store, YESTERDAY, NOW, NOW, count_store=False)
+    assert (report.new_apps, report.stored_keys) == (1, None)
     written = set(store.read().inputFiles()) - snapshot
     assert tuples(spark.read.parquet(*written).select("store_key")) == [("sp:1:lasting",)]
     assert snapshot < set(store.read().inputFiles())
