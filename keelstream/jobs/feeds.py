@@ -1,6 +1,7 @@
 """Streams that are checked against the device store and appended to a feed, each row once.
 
-A micro-batch reads only those buckets of the store in which its keys lie.
+A micro-batch reads only those buckets of the store in which its keys lie. The streams hold no
+state: what they have handled is noted in a table beside the feed.
 """
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,9 @@ from pyspark.sql import DataFrame
 from keelstream.folders import Folder
 from keelstream.operators import lookups, postbacks
 from keelstream.schemas import LONG, TEXT, schema_of
-from keelstream.session import cached
 from keelstream.sinks.keyed_table import KeyedTable
+from keelstream.sinks.seen_keys import SeenKeys
 from keelstream.streaming.runner import checkpoint_in, run_stream
-from keelstream.streaming.stateful import first_sightings
 
 FIRST_INSTALLS = schema_of(store_key=TEXT, app_id=TEXT)
 ANSWERS = schema_of(lookup_id=LONG, answer=TEXT)
@@ -21,25 +21,26 @@ def publish_first_installs(
     stream: DataFrame, devices: KeyedTable, feed: Folder, interval: str | None = None
 ) -> None:
     """Append each (store_key, app_id) of a stream of postbacks that ``devices`` does not hold."""
+    seen = SeenKeys(feed, FIRST_INSTALLS)
 
-    def append(pairs: DataFrame, batch_id: int) -> None:
-        with cached(pairs):
+    def append(rows: DataFrame, batch_id: int) -> None:
+        with seen.admitting(rows, batch_id) as pairs:
             unknown = lookups.unknown_pairs(pairs, devices.covering(pairs))
             feed.add_once(f"batch={batch_id}", unknown)
 
-    new_pairs = first_sightings(postbacks.installs(stream).select(*lookups.PAIR))
-    run_stream(new_pairs, append, checkpoint_in(feed), output_mode="update", interval=interval)
+    installs = postbacks.installs(stream).select(*lookups.PAIR)
+    run_stream(installs, append, checkpoint_in(feed), interval=interval)
 
 
 def answer_lookups(
     stream: DataFrame, devices: KeyedTable, feed: Folder, interval: str | None = None
 ) -> None:
     """Append the exact answer to each lookup of a stream."""
+    seen = SeenKeys(feed, schema_of(lookup_id=LONG), rising="lookup_id")
 
-    def append(questions: DataFrame, batch_id: int) -> None:
-        with cached(questions):
+    def append(rows: DataFrame, batch_id: int) -> None:
+        with seen.admitting(rows, batch_id) as questions:
             answers = lookups.answers(questions, devices.covering(questions))
             feed.add_once(f"batch={batch_id}", answers)
 
-    new_questions = first_sightings(lookups.keyed(stream))
-    run_stream(new_questions, append, checkpoint_in(feed), output_mode="update", interval=interval)
+    run_stream(lookups.keyed(stream), append, checkpoint_in(feed), interval=interval)

@@ -8,8 +8,8 @@ from keelstream.operators import commits, records, replies
 from keelstream.operators.consumers import ASSIGNMENT
 from keelstream.schemas import INSTANT, INT, LONG, TEXT, schema_of
 from keelstream.sinks.keyed_table import KeyedTable, latest_wins, summed
+from keelstream.sinks.seen_keys import SeenKeys
 from keelstream.streaming.runner import checkpoint_in, run_stream
-from keelstream.streaming.stateful import first_sightings
 
 _TRAFFIC = schema_of(
     topic=TEXT, partition=INT, minute_start=INSTANT, row_count=LONG, value_bytes=LONG
@@ -57,13 +57,13 @@ def watch_replies(stream: DataFrame, table: KeyedTable, interval: str | None = N
     Each batch adds its counts as the table version that follows from its id, so that a replay
     adds nothing. The table and the checkpoint therefore belong together.
     """
+    seen = SeenKeys(table.folder, schema_of(call_id=LONG, attempt=INT), rising="call_id")
 
-    def add(attempts: DataFrame, batch_id: int) -> None:
-        table.update(replies.count_metrics(attempts), version=batch_id + 1)
+    def add(rows: DataFrame, batch_id: int) -> None:
+        with seen.admitting(rows, batch_id) as attempts:
+            table.update(replies.count_metrics(attempts), version=batch_id + 1)
 
-    new_attempts = first_sightings(replies.attempt_metrics(stream))
-    checkpoint = checkpoint_in(table.folder)
-    run_stream(new_attempts, add, checkpoint, output_mode="update", interval=interval)
+    run_stream(replies.attempt_metrics(stream), add, checkpoint_in(table.folder), interval=interval)
 
 
 def _upsert_totals(totals: DataFrame, table: KeyedTable, interval: str | None) -> None:

@@ -9,7 +9,7 @@ from keelstream.operators.records import PARTITION, first_deliveries
 from keelstream.operators.skew import spread
 from keelstream.schemas import DATE, INT, LONG, TEXT, TOPIC_RECORDS, schema_of
 from keelstream.session import cached, default_settings
-from keelstream.sinks.keyed_table import Fold, KeyedTable
+from keelstream.sinks.keyed_table import KeyedTable, appended
 from keelstream.sinks.named_folders import from_folder_names, stored_schema, to_folder_names
 
 _RECORDS = stored_schema(schema_of(TOPIC_RECORDS, day=DATE))
@@ -29,7 +29,7 @@ class DailyArchive:
     def __init__(self, folder: Folder):
         self._records = folder / "records"
         self._places = folder / "places"
-        self._ranges = KeyedTable(folder / "ranges", _RANGES, Fold(PARTITION, lambda rows: rows))
+        self._ranges = KeyedTable(folder / "ranges", _RANGES, appended(*PARTITION))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Archive a micro-batch's new records. Batch ids count from 0; repeating one is safe."""

@@ -40,11 +40,12 @@ class Fold:
     """How updates combine.
 
     ``combine`` reduces the rows of several versions, which have a version column, and treats each
-    value of ``keys`` on its own. If a later row ``overwrites``, it needs no earlier one.
+    value of ``keys`` on its own; without it all rows stay. If a later row ``overwrites``, it needs
+    no earlier one.
     """
 
     keys: Sequence[str]
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame] | None
     overwrites: bool = False
 
 
@@ -66,6 +67,11 @@ def summed(*keys: str) -> Fold:
     return Fold(keys, _per_key(keys, F.sum))
 
 
+def appended(*keys: str) -> Fold:
+    """A log: a key may have any number of rows, and those of all versions stay."""
+    return Fold(keys, None)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The sizes that decide a table's files and plans. None of them affects its rows.
@@ -127,7 +133,7 @@ class KeyedTable:
         return self._scan([self._own_update.name])
 
     def update(self, changes: DataFrame, version: int | None = None) -> None:
-        """Apply ``changes``, which have at most one row per key, all at once."""
+        """Apply ``changes`` all at once. Unless rows are appended, a key has at most one."""
         with self.updating(changes, version):
             pass
 
@@ -259,6 +265,8 @@ class KeyedTable:
             versions = earlier.withColumn(VERSION, F.lit(0).cast("long")).union(changed)
             return self._fold.combine(versions).to(self.schema)
 
+        if self._fold.combine is None:
+            return stored.union(changed.drop(VERSION))
         small = _size(changes) <= self._layout.small_bytes
         if len(changes) == 1 and changes[0].overwrites and not changes[0].level:
             keys = changed.select(F.struct(*self._fold.keys).alias("_key"))

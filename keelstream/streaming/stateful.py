@@ -1,6 +1,6 @@
-"""Stateful operators that emit only what is new. Both need the 'update' output mode.
+"""A stateful operator that emits only what is new. It needs the 'update' output mode.
 
-They are built on streaming aggregation, which combines rows before the shuffle, so a flood of
+It is built on streaming aggregation, which combines rows before the shuffle, so a flood of
 rows for one key costs one row per task. ``dropDuplicates`` would send them all to one task.
 Within a stream, ``current_timestamp`` is fixed per micro-batch and is the same on a replay, so
 it tells which batch brought a row.
@@ -12,18 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first has it, however late its copies."""
-    seen_in_one_batch = F.min("_seen") == F.max("_seen")
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(seen_in_one_batch.alias("_is_new"))
-        .where("_is_new")
-        .select(*stream.columns)
-    )
-
-
 def new_leaders(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``, emitted only when a batch brings a greater one."""
     values = [name for name in stream.columns if name not in (key, *order)]

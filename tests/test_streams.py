@@ -21,7 +21,7 @@ from keelstream.schemas import (
 from keelstream.sinks.daily_archive import DailyArchive
 from keelstream.sinks.keyed_table import KeyedTable, Layout, latest_wins
 from keelstream.sources.replay import BATCH_BYTES_SETTING, Backlog, Replay
-from keelstream.streaming.runner import run_stream
+from keelstream.streaming.runner import checkpoint_in, run_stream
 from tests.awkward_tables import awkward_tables
 from tests.support import DAY, NOW, SECOND, bag, explained, frame, record, span, status, tuples
 
@@ -140,6 +140,10 @@ def test_only_newer_statuses_are_upserted_by_event_time(folder, run_twice_each):
     assert sorted(tuples(table.read())) == [(1, 10, NOW), (2, None, NOW + SECOND), (3, 10, NOW)]
 
 
+def holds_state(output):
+    return (checkpoint_in(output) / "state").exists()
+
+
 def device_table(folder, rows, layout=Layout()):
     table = KeyedTable(folder / "devices", DEVICE_HISTORY, latest_wins("store_key"), layout)
     table.replace(frame(folder.spark, DEVICE_HISTORY, rows))
@@ -156,6 +160,7 @@ def test_an_install_is_published_once(spark, folder, run_twice_each):
     )
     feed = (folder / "feed").read(feeds.FIRST_INSTALLS)
     assert sorted(tuples(feed)) == [("sp:1:d", "a"), ("sp:1:e", "a")]
+    assert not holds_state(folder / "feed")
 
 
 def test_a_batch_too_large_to_broadcast_gets_the_same_answers(spark, folder):
@@ -182,6 +187,7 @@ def test_a_lookup_is_answered_once(spark, folder, run_twice_each):
         [early, (2, "d", "a", NOW)],
     )
     assert sorted(tuples((folder / "feed").read(feeds.ANSWERS))) == [(1, "hit"), (2, "expired")]
+    assert not holds_state(folder / "feed")
 
 
 def test_a_reply_is_counted_once(folder, run_twice_each):
@@ -194,6 +200,7 @@ def test_a_reply_is_counted_once(folder, run_twice_each):
         [lost, lost_again],
     )
     assert tuples(table.read()) == [(NOW, "result_array.failed", 2)]
+    assert not holds_state(table.folder)
 
 
 def test_a_late_commit_can_reveal_a_stall(folder, run_twice_each):
@@ -206,3 +213,4 @@ def test_a_late_commit_can_reveal_a_stall(folder, run_twice_each):
         [("g", "t", 0, 5, 1, earlier)],
     )
     assert bag(table.read()) == bag([("g", "t", 0, 5, earlier, NOW, True)])
+    assert holds_state(table.folder)
