@@ -4,19 +4,26 @@ The filter has two planes: the bits that some row set, and the bits that a secon
 All bits of a repeated hash are in the second plane, so a hash that misses one is unique for
 certain. Partial filters merge in any order, which lets every task build its own. A hash keeps
 all its bits in one 64-bit word, so that testing it touches memory once.
+
+The filter is broadcast, so its size is limited. The unique rows of a larger table would fill both
+planes. There the 8-byte hashes are counted across the cluster, which shuffles about as much as the
+partial filters would, and only those that repeat enter the filter.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelstream.llm.batches import run_starts, unflatten
-from keelstream.llm.workspace import prepare_workers
+from keelstream.llm.workspace import Workspace, prepare_workers
 
 BITS_PER_ROW = 16
 MAX_FILTER_BYTES = 256 << 20
@@ -27,13 +34,27 @@ _ENTRY = np.dtype([("place", "<u4"), ("bits", "<u8")])
 _PARTIAL_FILTER = "shard int, is_second boolean, entries binary"
 
 
-def _places(hashes: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of each hash, from its high bits, and its bits in that word, from the low ones."""
-    values = hashes.to_numpy().view(np.uint64)
-    masks = np.zeros(len(values), np.uint64)
-    for bit in range(_BITS_PER_HASH):
-        masks |= np.uint64(1) << ((values >> (6 * bit)) & 63)
-    return (values >> (6 * _BITS_PER_HASH)) % words, masks
+@dataclass(frozen=True)
+class _Shape:
+    """The words of one shard of a filter, and the bits that a hash sets."""
+
+    shard_words: int
+    bits_per_hash: int
+
+    @classmethod
+    def for_rows(cls, count: int, max_bytes: int) -> "_Shape":
+        """A filter that is short of room errs least with fewer bits a hash."""
+        shard_words = max(1, min(count * BITS_PER_ROW // 8, max_bytes) // (8 * _SHARDS))
+        best = round(math.log(2) * 64 * shard_words * _SHARDS / max(count, 1))
+        return cls(shard_words, min(max(best, 1), _BITS_PER_HASH))
+
+    def places(self, hashes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's word, from its high bits, and its bits in that word, from the low ones."""
+        values = hashes.to_numpy().view(np.uint64)
+        masks = np.zeros(len(values), np.uint64)
+        for bit in range(self.bits_per_hash):
+            masks |= np.uint64(1) << ((values >> (6 * bit)) & 63)
+        return (values >> (6 * _BITS_PER_HASH)) % (self.shard_words * _SHARDS), masks
 
 
 def _fold(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
@@ -49,13 +70,13 @@ def _fold(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
     return np.stack((word, once, twice))[:, run_starts(word)]
 
 
-def _partial_filters(shard_words: int, batches: Iterator[pa.RecordBatch]):
+def _partial_filters(shape: _Shape, all_repeat: bool, batches: Iterator[pa.RecordBatch]):
     """Both planes of each batch's filter, without their empty words, cut into shards."""
     for batch in batches:
-        word, masks = _places(batch["hash"], shard_words * _SHARDS)
-        word, *planes = _fold(word, masks, np.zeros_like(masks))
-        for is_second, bits in zip((False, True), planes):
-            shards, places = np.divmod(word[bits != 0], shard_words)
+        word, masks = shape.places(batch["hash"])
+        word, once, twice = _fold(word, masks, np.zeros_like(masks))
+        for is_second, bits in [(True, once)] if all_repeat else [(False, once), (True, twice)]:
+            shards, places = np.divmod(word[bits != 0], shape.shard_words)
             if len(starts := run_starts(shards)):
                 entries = np.rec.fromarrays((places, bits[bits != 0]), _ENTRY)
                 parts = unflatten(entries, np.append(starts, len(entries)))
@@ -82,48 +103,52 @@ def _merged_shards(shard_words: int, batches: Iterator[pa.RecordBatch]):
         yield pa.record_batch({"shard": np.int32([shard]), "words": [repeated.tobytes()]})
 
 
+def _second_plane(hashes: DataFrame, shape: _Shape, all_repeat: bool) -> Broadcast:
+    spark = hashes.sparkSession
+    prepare_workers(spark)
+    shards = (
+        hashes.mapInArrow(partial(_partial_filters, shape, all_repeat), _PARTIAL_FILTER)
+        .repartition("shard")
+        .mapInArrow(partial(_merged_shards, shape.shard_words), "shard int, words binary")
+    )
+    repeated = np.zeros((_SHARDS, shape.shard_words), np.uint64)
+    for shard, words in shards.collect():
+        repeated[shard] = np.frombuffer(words, np.uint64)
+    return spark.sparkContext.broadcast(repeated.ravel())
+
+
 class RepeatFilter:
     """The first pass over a table; ``may_repeat`` is the second.
 
-    The filter takes ``bits_per_row`` for each row but never more than ``max_bytes``, which bounds
-    what is collected and broadcast. Beyond that size it clears fewer of the unique rows. It never
-    clears a repeated one.
+    The filter takes two bytes a row but never more than ``max_bytes``, which bounds what is
+    collected and broadcast. Beyond that size it takes two bytes per repeated key, and once those
+    do not fit either it clears fewer of the unique rows. It never clears a repeated one.
+
+    With ``all_repeat`` it suspects every key of ``rows``, as an ordinary Bloom filter does.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         key: Column,
-        bits_per_row: int = BITS_PER_ROW,
         max_bytes: int = MAX_FILTER_BYTES,
+        all_repeat: bool = False,
     ):
-        spark = rows.sparkSession
-        prepare_workers(spark)
-        size = min(rows.count() * bits_per_row // 8, max_bytes)
-        shard_words = max(1, size // (8 * _SHARDS))
-        shards = (
-            rows.select(F.xxhash64(key).alias("hash"))
-            .mapInArrow(partial(_partial_filters, shard_words), _PARTIAL_FILTER)
-            .repartition("shard")
-            .mapInArrow(partial(_merged_shards, shard_words), "shard int, words binary")
-        )
-        repeated = np.zeros((_SHARDS, shard_words), np.uint64)
-        for shard, words in shards.collect():
-            repeated[shard] = np.frombuffer(words, np.uint64)
-        self._repeated = spark.sparkContext.broadcast(repeated.ravel())
-
-    @classmethod
-    def of_all(cls, rows: DataFrame, key: Column) -> "RepeatFilter":
-        """A filter that suspects every key of ``rows``: an ordinary Bloom filter."""
-        return cls(rows.union(rows), key, BITS_PER_ROW // 2)
+        hashes, count = rows.select(F.xxhash64(key).alias("hash")), rows.count()
+        if not all_repeat and count * BITS_PER_ROW > 8 * max_bytes:
+            repeated = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+            hashes = Workspace(rows.sparkSession, "repeats").save("hashes", repeated)
+            count, all_repeat = hashes.count(), True
+        self._shape = _Shape.for_rows(count, max_bytes)
+        self._repeated = _second_plane(hashes, self._shape, all_repeat)
 
     def may_repeat(self, key: Column) -> Column:
         """False only if ``key`` occurs at most once in the table."""
-        repeated = self._repeated
+        shape, repeated = self._shape, self._repeated
 
         @F.arrow_udf("boolean")
         def may_repeat(hashes: pa.Array) -> pa.Array:
-            word, masks = _places(hashes, len(repeated.value))
+            word, masks = shape.places(hashes)
             return pa.array((repeated.value[word] & masks) == masks)
 
         return may_repeat(F.xxhash64(key))

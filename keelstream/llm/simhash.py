@@ -214,7 +214,8 @@ def drop_near_duplicates(
     ranked = docs.select(_rank(doc_id, text).alias("rank"), whole_row(docs))
     contested = F.lit(True)
     if not fits_broadcast(verdicts):
-        contested = RepeatFilter.of_all(verdicts, F.col("rank")).may_repeat(F.col("rank"))
+        rank = F.col("rank")
+        contested = RepeatFilter(verdicts, rank, all_repeat=True).may_repeat(rank)
     judged = look_up(ranked.where(contested), verdicts, "rank", "rows", F.spark_partition_id())
     kept = ranked.where(~contested).union(judged.where("stays IS NULL").select("rank", "row"))
     if not verdicts.where("stays").isEmpty():

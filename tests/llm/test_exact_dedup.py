@@ -63,6 +63,23 @@ def test_the_filter_suspects_every_repeated_key_and_few_others(spark, max_bytes,
     assert len(keys) - 1000 <= most_suspected * 48_000
 
 
+@pytest.mark.parametrize(("repeated", "most_suspected"), [(0, 0), (1000, 0.01), (8000, 0.45)])
+def test_a_table_far_larger_than_the_filter_still_has_its_unique_rows_cleared(
+    spark, repeated, most_suspected
+):
+    distinct = 100_000 - repeated
+    rows = spark.range(100_000, numPartitions=5).select((F.col("id") % distinct).alias("key"))
+    suspected = RepeatFilter(rows, F.col("key"), max_bytes=2048).may_repeat(F.col("key"))
+    keys = {key for (key,) in tuples(rows.where(suspected))}
+    assert keys >= set(range(repeated))
+    assert len(keys) - repeated <= most_suspected * (distinct - repeated)
+
+
+def test_dropping_beyond_the_filters_size_keeps_the_same_rows(spark):
+    docs = documents(spark, ROWS)
+    assert bag(drop_exact_duplicates(docs, max_filter_bytes=1)) == bag(drop_exact_duplicates(docs))
+
+
 def test_folding_marks_just_the_bits_that_two_entries_set():
     draw = np.random.default_rng(0)
     words = draw.integers(0, 40, 300).astype(np.uint64)
