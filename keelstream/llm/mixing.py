@@ -16,6 +16,7 @@ from keelstream.llm.joins import look_up, quoted, whole_row
 from keelstream.llm.workspace import Workspace, shuffle_partitions
 
 _COPIES_PER_RUN = 1024
+_MAX_RATE_IN_PLACE = 16
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
@@ -108,7 +109,9 @@ def replicate(
     """The shuffled mixture: ``row`` (a struct of all columns), rate, copy, copies and shuffle_key.
 
     Rows come in ascending ``shuffle_key`` across all partitions. The key is a uniform hash, so its
-    ranges are dealt to tasks directly, with one shuffle, no sampling pass and no skew.
+    ranges are dealt to tasks directly, with one shuffle, no sampling pass and no skew. A source
+    that is repeated more than 16 times is first dealt to all tasks, since the few that read it
+    would otherwise make its whole share of the mixture.
 
     The draw depends on the seed, id and text, any of which may be null or empty. Repeated rows
     each get the same copies. A source without a rate gets none, and an empty table gives no rows.
@@ -127,11 +130,13 @@ def replicate(
     # Copies are numbered in runs, so that a huge count needs no huge array.
     runs = F.when(copies > 0, F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN)))
     run = F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1)
-    mixed = (
-        rated.select("row", "rate", "draw", F.explode(F.array(count)).alias("copies"))
-        .withColumn("first", F.explode(runs))
-        .withColumn("copy", F.explode(run))
-        .select("row", "rate", "copy", "copies", F.xxhash64("draw", "copy").alias("shuffle_key"))
+    counted = rated.select("row", "rate", "draw", F.explode(F.array(count)).alias("copies"))
+    begun = counted.withColumn("first", F.explode(runs))
+    swells = F.col("rate") > _MAX_RATE_IN_PLACE
+    if not rates.where(swells).isEmpty():
+        begun = begun.where(~swells).union(begun.where(swells).repartition(tasks, "draw", "first"))
+    mixed = begun.withColumn("copy", F.explode(run)).select(
+        "row", "rate", "copy", "copies", F.xxhash64("draw", "copy").alias("shuffle_key")
     )
     task = F.floor(_uniform(F.col("shuffle_key")) * tasks).cast("int")
     return mixed.repartitionById(tasks, task).sortWithinPartitions("shuffle_key")

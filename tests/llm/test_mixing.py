@@ -97,3 +97,14 @@ def test_an_empty_table_gives_an_empty_mixture_and_bad_weights_are_refused(spark
     assert replicate(docs, repetition_rates(docs)).isEmpty()
     with pytest.raises(ValueError, match="negative"):
         repetition_rates(docs, {"a": -1})
+
+
+def test_a_much_repeated_source_is_dealt_out_before_it_is_copied(spark, monkeypatch):
+    rows = [(n, f"text {n}", "large" if n else "tiny") for n in range(5000)]
+    docs = documents(spark, rows, "doc_id long, text string, source string")
+    rates = repetition_rates(docs, {"tiny": 1, "large": 1})
+    dealt = replicate(docs, rates).select("row.doc_id", "copy")
+    monkeypatch.setattr("keelstream.llm.mixing._MAX_RATE_IN_PLACE", 10_000)
+    in_place = replicate(docs, rates).select("row.doc_id", "copy")
+    assert ["hashpartitioning(draw" in explained(x) for x in (dealt, in_place)] == [True, False]
+    assert tuples(dealt) == tuples(in_place)
