@@ -2,12 +2,18 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import documents, prose, token_ids
 from tests.support import tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
+TWICE = (5, prose(5, 80), "aa", "s")
+WORDLESS = [(None,) * 4, (2, None, "aa", "s"), (3, "", None, "s"), (4, " ", "aa", None)]
+WORDED = [TWICE, TWICE, (None, TWICE[1], None, None), (7, prose(7, 30_000), "aa", None)]
+
 
 def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, folder):
     clean = [
@@ -35,6 +41,37 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, folder):
     assert dict(tuples(packed.groupBy("doc_id").sum("length"))) == tokens
 
 
+def on_odd_rows(spark, name):
+    docs = documents(spark, WORDLESS + WORDED, DOCUMENTS)
+    return dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+
+
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("language_id", [5, 5, None, 7]),
+        ("exact_dedup", [4, 5, 7]),
+        ("simhash_near_dedup", [2, 5, 7]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_on_its_own(spark, name, staying):
+    kept = on_odd_rows(spark, name).select("doc_id")
+    assert Counter(doc_id for (doc_id,) in tuples(kept)) == Counter(staying)
+
+
+def test_mixing_takes_odd_rows_on_its_own(spark):
+    mixed = Counter(row[:4] for row in tuples(on_odd_rows(spark, "mix_sources")))
+    assert mixed and set(mixed) <= {*WORDLESS, *WORDED}
+    assert mixed[TWICE] % 2 == 0
+
+
+def test_packing_takes_odd_rows_on_its_own(spark):
+    encode, tokens = token_ids("byte_bpe_50k.json"), Counter()
+    for doc_id, text, _, _ in WORDLESS + WORDED:
+        tokens[doc_id] += len(encode(text))
+    assert dict(tuples(on_odd_rows(spark, "packing").groupBy("doc_id").sum("length"))) == tokens
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, [], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder.path).isEmpty()
