@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
-given, whatever further ones there are. The operators' own docstrings say what becomes of nulls,
-empty and very long texts, ties and repeated rows; an empty table stays empty throughout.
+given, whatever further ones there are and however those are named. Every stage reads texts of any
+length whole, and an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +12,46 @@ from keelstream.llm.workspace import Workspace
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or are in none of the languages that the labels teach."""
+    """Drop the texts that have no letter or are in none of the languages that the labels teach.
+
+    Null and empty texts go, as does one on which two languages tie. A row with a null label or id
+    is judged by its text like any other, and repeated rows all stay or all go.
+    """
     return language_id.keep_identified(docs, language_id.LanguageModel.fit(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all texts that differ only in white space: the longest, then the smallest id."""
+    """Keep one of all texts that differ only in white space: the longest, then the smallest id.
+
+    Null, empty and blank texts are one group. A null id loses a tie, and of repeated rows one
+    stays.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts whose SimHash fingerprints are linked."""
+    """Keep the smallest id of each group of texts whose SimHash fingerprints are linked.
+
+    Null, empty and blank texts are one group. A null id counts as the largest, and of repeated rows
+    one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources, thin out large ones, and shuffle. Copies keep their document's id."""
+    """Repeat small sources, thin out large ones, and shuffle. Copies keep their document's id.
+
+    Null is a source too. Null ids and null or empty texts are drawn like any other, and repeated
+    rows each get the same number of copies.
+    """
     return plans.tempered_mixture(docs).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a training sequence, with its token ids. Every copy is packed."""
+    """One row per piece of a training sequence, with its token ids. Every copy is packed.
+
+    A null or empty text is just the end id, and a null id is carried along.
+    """
     return plans.packed_pieces_of(docs)
 
 
