@@ -156,8 +156,8 @@ def _verify(passages: DataFrame, catalogue: DataFrame, scan: Scan) -> DataFrame:
     first, last = (F.array_position("passage", F.element_at("shared", end)) for end in (1, -1))
     # The match runs on past its last new shingle if the template ends in one that it had before.
     rest = F.slice("passage", last.cast("int") + 1, F.size("passage"))
-    belongs = F.transform(rest, lambda shingle: F.array_contains("wanted", shingle))
-    run_on = F.array_position(F.array_append(belongs, False), False) - 1
+    first_foreign = F.get(F.array_except(rest, "wanted"), 0)
+    run_on = F.coalesce(F.array_position(rest, first_foreign) - 1, F.size(rest))
     match = F.struct(
         containment.alias("containment"),
         F.size("shared").cast("long").alias("shared_shingles"),
