@@ -1,8 +1,9 @@
 """Near duplicates by SimHash, with candidates from Golay-code fuzzy hashing.
 
 Equal fingerprints are merged first. The distinct ones are filed under their fuzzy keys (see
-``golay``), joined on them in bounded tiles, and verified by their exact bit distance. No link is
-missed, and none is collected.
+``golay``), joined on them in bounded tiles, and verified by their exact bit distance. Keys get
+crowded as a corpus grows, so a large tile is pigeonholed again inside its task (see ``hamming``).
+No link is missed, and none is collected.
 
 A null, empty or blank text has fingerprint zero and links like any other. Texts of any length
 are read whole, in bounded memory. Repeated rows are members of the same group; a null id is never
@@ -21,19 +22,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from keelstream.llm import golay
-from keelstream.llm.batches import offsets_of
 from keelstream.llm.components import Forest, connected_components
+from keelstream.llm.hamming import link_close
 from keelstream.llm.joins import fits_broadcast, look_up, quoted, whole_row
 from keelstream.llm.repeats import RepeatFilter
 from keelstream.llm.tiles import deal_into_tiles, whole_tiles
-from keelstream.llm.workspace import Workspace, prepare_workers
+from keelstream.llm.workspace import Workspace, prepare_workers, shuffle_partitions
 
 SHINGLE_WORDS = 4
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 1 << 16
 
 _SEED = 42
 _STRETCH_BYTES = 1 << 20
 _SAMPLED_PER_BLOCK = 32
+_MIN_BLOCK_ROWS = 1024
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -88,25 +90,9 @@ def _with_keys(nodes: DataFrame) -> DataFrame:
 
 
 def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]):
-    """Compare each row with its partners in all tiles at once, one partner per step."""
     forest = Forest()
     for rows, offsets in whole_tiles(batches):
-        nodes, block, low, high = (
-            rows[name].to_numpy() for name in ("node", "block", "low_block", "high_block")
-        )
-        sizes = np.diff(offsets)
-        low_sizes = np.diff(offsets_of(block == low)[offsets])
-        high_start = np.repeat(offsets[:-1] + low_sizes, sizes)
-        partner = np.where(low == high, np.arange(len(rows)) + 1, high_start)
-        end = np.repeat(offsets[1:], sizes)
-        own, active = nodes, (block == low) & (partner < end)
-        while active.any():
-            own, partner, end = own[active], partner[active], end[active]
-            others = nodes[partner]
-            close = np.bitwise_count((own ^ others).view(np.uint64)) <= max_distance
-            forest.add(own[close], others[close])
-            partner += 1
-            active = partner < end
+        link_close(rows["node"].to_numpy(), offsets, max_distance, forest)
     node, other = np.ascontiguousarray(forest.links())
     yield pa.record_batch({"node": node, "other": other})
 
@@ -124,6 +110,9 @@ def _groups(
     distinct = workspace.save("distinct", distinct)
     nodes = distinct.select("node")
 
+    # A fingerprint has about 30 keys, so a tile of two such blocks is a quarter of a task's rows.
+    even_block = 4 * distinct.count() // shuffle_partitions(prints.sparkSession)
+    block_rows = min(block_rows, max(even_block, _MIN_BLOCK_ROWS))
     stride = max(1, block_rows // _SAMPLED_PER_BLOCK)
     sample = _with_keys(nodes.where(F.pmod(F.xxhash64("node"), F.lit(stride)) == 0))
     sizes = sample.groupBy("bucket").agg((F.count("*") * stride).alias("size"))
