@@ -27,22 +27,17 @@ _CONTEXT = 40
 _TRAITS = {"length_class": 4, "lead_class": 3}
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0), lambda total, value: total + value)
-
-
 def _running_totals(values: Column) -> Column:
-    """0 and the sum of every prefix. Blocks of root n values keep this far from quadratic."""
-    step = F.ceil(F.sqrt(F.size(values))).cast("int")
+    """0 and the sum of every prefix. Each pass doubles the stretch that a total covers."""
 
-    def extend(totals: Column, first: Column) -> Column:
-        def within(block: Column) -> Column:
-            carried = F.element_at(totals, -1)
-            return F.transform(block, lambda _, at: carried + _total(F.slice(block, 1, at + 1)))
-
-        return F.concat(totals, let(F.slice(values, first, step), within))
+    def widen(totals: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0))
+        )
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(values), step), F.array(F.lit(0)), extend)
+    powers = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+    return F.aggregate(powers, F.concat(F.array(F.lit(0)), values), widen)
 
 
 def _candidates_of_kind(number: int, text: Column) -> Column:

@@ -5,11 +5,13 @@ Every name, address, number and key in this file is made up for the tests.
 
 import random
 import re
+from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from keelstream.llm import weak_supervision
+from keelstream.llm import pii, weak_supervision
 from keelstream.llm.pii import find_personal_data
 from tests.llm.brute_force import plain_base_spans
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -38,7 +40,7 @@ HARMLESS = [
     prose(0, 2000),
     *ODD_TEXTS,
 ]
-LONG_RUNS = ["1" * 300_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c", "a@b.c " * 20_000]
+LONG_RUNS = ["1" * 300_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c", "a@b.c " * 65_536]
 
 
 def tangled_texts():
@@ -75,8 +77,14 @@ def test_a_part_of_a_base_span_is_not_reported_again(spans_of):
 
 
 def test_very_long_runs_and_very_many_matches_are_handled(spans_of):
-    assert [len(spans_of[text]) for text in LONG_RUNS] == [0, 0, 1, 20_000]
-    assert [span["start"] for span in spans_of[LONG_RUNS[3]]] == list(range(0, 120_000, 6))
+    assert [len(spans_of[text]) for text in LONG_RUNS] == [0, 0, 1, 65_536]
+    assert [span["start"] for span in spans_of[LONG_RUNS[3]]] == list(range(0, 6 * 65_536, 6))
+
+
+def test_places_add_up_for_any_number_of_matches(spark):
+    steps = F.slice(F.sequence(F.lit(1), F.lit(70)), 1, F.col("id").cast("int"))
+    for values, totals in spark.range(70).select(steps, pii._running_totals(steps)).collect():
+        assert totals == list(accumulate(values, initial=0))
 
 
 @pytest.mark.parametrize("copies", [0, 2])
