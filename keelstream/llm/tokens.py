@@ -23,13 +23,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from keelstream.llm.batches import flatten, portions, unflatten
+from keelstream.llm.plain_words import PlainWords
 from keelstream.llm.workspace import prepare_workers, release_memory
 
 _PORTION_BYTES = 1 << 20
 _IDLE_SECONDS = 3.0
 _REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_PAGE = 50_000
-_WORDS_PER_CALL = 1024
+_SLOT_BITS = 22
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _PAGE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
@@ -64,6 +66,18 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return at[(_SPACE[here] & after_visible) | (_PUNCTUATION[here] & _LETTER[before])]
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of up to eight bytes at its start, middle and end."""
+    data, offsets = flatten(words)
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    rest, foreign_bits = np.maximum(lengths - 8, 0), 8 * np.maximum(8 - lengths, 0).view(np.uint64)
+    mixed = lengths.view(np.uint64)
+    for at in (starts, starts + (rest >> 1), starts + rest):
+        mixed = (mixed ^ (mixed >> 29) ^ (eight_from[at] << foreign_bits >> foreign_bits)) * _MIXER
+    return (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 class Encoder:
     """Encodes columns of texts inside one Python worker, with a bounded memory of words.
 
@@ -75,8 +89,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._plain = PlainWords(self._tokenizer)
         self._end_id = end_id
-        self._pages: list[pa.RecordBatch] = []
+        # Words are numbered as they are learned. A page is listed with its first word's number,
+        # and a slot holds the number of the latest word that was hashed to it.
+        self._pages: list[tuple[np.uint32, pa.RecordBatch]] = []
+        self._numbers = np.zeros(1 << _SLOT_BITS, np.uint32)
+        self._learned = 0
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
         words = [part.tobytes().decode() for part in np.split(probe, word_starts(probe))]
         self._by_word = b"".join(self._tokenize(words)) == b"".join(self._tokenize([_PROBE]))
@@ -104,31 +123,46 @@ class Encoder:
         return ids.view("<u4"), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, as binaries. Only those not seen before are tokenized."""
-        words = words.cast(pa.binary())
-        known = pa.Table.from_batches(self._pages, _PAGE)
-        places = pc.index_in(known["word"], words)
-        recalled, places = known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(words)), places)
-        texts = [word.decode(errors="replace") for word in words.take(missing).to_pylist()]
-        page = pa.record_batch([words.take(missing), list(self._tokenize(texts))], schema=_PAGE)
-        self._remember(page)
-        order = np.argsort(np.concatenate((places, missing)))
-        return pa.concat_arrays([*recalled.chunks, page["ids"]]).cast(pa.large_binary()).take(order)
-
-    def _remember(self, page: pa.RecordBatch) -> None:
-        if self._pages and len(self._pages[-1]) < _WORDS_PER_PAGE:
-            page = pa.concat_batches([self._pages.pop(), page])
-        self._pages.append(page)
-        while sum(page.nbytes for page in self._pages) > _REMEMBERED_BYTES:
+        """The ids of distinct words, as binaries. Only those not remembered are tokenized."""
+        slots, words = _slots(words), words.cast(pa.binary())
+        numbers = self._numbers[slots]
+        order, parts, found = np.full(len(words), -1), [], 0
+        for first, page in self._pages:
+            places = np.flatnonzero(numbers - first < len(page))
+            known = page.take(numbers[places] - first)
+            same = np.flatnonzero(pc.equal(known["word"], words.take(places)))
+            order[places[same]] = found + same
+            parts.append(known["ids"])
+            found += len(known)
+        missing = np.flatnonzero(order < 0)
+        order[missing] = found + np.arange(len(missing))
+        new = words.take(missing)
+        texts = [word.decode(errors="replace") for word in new.to_numpy(zero_copy_only=False)]
+        page = pa.record_batch([new, list(self._tokenize(texts))], schema=_PAGE)
+        self._remember(page, slots[missing])
+        return pa.concat_arrays([*parts, page["ids"]]).cast(pa.large_binary()).take(order)
+
+    def _remember(self, page: pa.RecordBatch, slots: np.ndarray) -> None:
+        first = np.uint32(self._learned % (1 << 32))
+        self._numbers[slots] = first + np.arange(len(page), dtype=np.uint32)
+        self._learned += len(page)
+        if self._pages and len(self._pages[-1][1]) < _WORDS_PER_PAGE:
+            first, begun = self._pages.pop()
+            page = pa.concat_batches([begun, page])
+        self._pages.append((first, page))
+        while sum(page.nbytes for _, page in self._pages) > _REMEMBERED_BYTES:
             # The first pages hold the frequent words and the last ones the current subject's.
             del self._pages[len(self._pages) // 2]
 
     def _tokenize(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            call = texts[first : first + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        """Each text's ids. Plain words go straight to the tokenizer's model."""
+        model, is_plain = self._tokenizer.model, self._plain.pattern.fullmatch
+        for text in texts:
+            if is_plain(text):
+                ids = [token.id for token in model.tokenize(text.translate(self._plain.spelling))]
+            else:
+                ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            yield array("I", ids).tobytes()
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,14 @@
 import json
 from functools import cache
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from keelstream.llm import tokens
 from keelstream.llm.tokens import Encoder, tokenizer_file
@@ -53,3 +54,68 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     text = "one, two.\nthree"
     expected = Tokenizer.from_str(json.dumps(definition)).encode(text).ids
     assert encoded(Encoder(json.dumps(definition), 1), [text]) == [[*expected, 1]]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_new_words_of_letters_are_not_normalized_and_split_one_by_one(name):
+    encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), 1)
+    encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    texts = [prose(1, 300), prose(2, 300, "bb").title(), prose(3, 300, "cc").upper() + " Слово x1"]
+    whole = token_ids(name)
+    assert encoded(encoder, texts) == [whole(text) for text in texts]
+    calls = encoder._tokenizer.encode_batch_fast.call_args_list
+    assert [word for call in calls for word in call.args[0]] == [" x1"]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_every_letter_keeps_its_ids_at_any_place_in_a_word(name):
+    encoder, whole = encoders(name)
+    texts = [f"{c} {c}he T{c}e\nÜb{c} {c}{c}\tЖ{c}Σ" for c in map(chr, range(0x600))]
+    assert encoded(encoder, texts) == [whole(text) for text in texts]
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [
+        normalizers.Replace("the", "a"),
+        normalizers.Sequence([normalizers.NFD(), normalizers.Replace(Regex("in[gk]"), "")]),
+        normalizers.Sequence([normalizers.NFKD(), normalizers.StripAccents()]),
+        normalizers.NFD(),
+        pre_tokenizers.Split("her", "isolated"),
+        pre_tokenizers.Split(Regex(r" ?\p{Lu}*\p{Ll}+"), "isolated"),
+        pre_tokenizers.Split(Regex(r" ?\p{L}{1,13}"), "isolated"),
+        "ather",
+    ],
+)
+def test_rules_that_reach_inside_words_still_hold(rule):
+    tokenizer = Tokenizer.from_file(tokenizer_file(FILES[1]))
+    if isinstance(rule, normalizers.Normalizer):
+        tokenizer.normalizer = rule
+    elif isinstance(rule, pre_tokenizers.PreTokenizer):
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([rule, tokenizer.pre_tokenizer])
+    else:
+        tokenizer.add_tokens([rule])
+    text = "gathering YouTube cafés internationalization"
+    assert encoded(Encoder(tokenizer.to_str(), 1), [text]) == [[*tokenizer.encode(text).ids, 1]]
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch, name):
+    monkeypatch.setattr(tokens, "_PORTION_BYTES", 500)
+    monkeypatch.setattr(tokens, "_SLOT_BITS", 5)
+    encoder = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), 1)
+    # The numbers of the words wrap around during this run.
+    encoder._learned = (1 << 32) - 100
+    texts, whole = [prose(n % 4, 60, "cc") for n in range(12)], token_ids(name)
+    assert encoded(encoder, texts) == [whole(text) for text in texts]
+
+
+def test_a_remembered_word_is_found_beside_other_neighbours(monkeypatch):
+    monkeypatch.setattr(tokens, "_WORDS_PER_PAGE", 2)
+    encoder = Encoder(Path(tokenizer_file(FILES[0])).read_text(encoding="utf-8"), 1)
+    encoded(encoder, [" one two"])
+    encoded(encoder, [" a incomprehensibilities"])
+    encoder._tokenize = Mock(wraps=encoder._tokenize)
+    text = " incomprehensibilities two new a one"
+    assert encoded(encoder, [text]) == [token_ids(FILES[0])(text)]
+    encoder._tokenize.assert_called_once_with([" new"])
