Shuffle an ordinary device's installs once in key_lifetimes

Symptom: Nearly every install crossed three shuffles: to drop copies, to reduce it to a stretch and to bring its key together. Only flooded devices gain from the reduction.
Evidence: On 909,000 postbacks (44 MB) the shuffles wrote 64, 56 and 48 MB, for 860,869, 796,725 and 675,578 rows.
Fix: A bounded sample finds the flooded devices, which are still reduced by all tasks first. All other installs are shuffled once, by key, and lose their copies in the sort that the scan needs anyway. A life's totals come from a sorted window instead of hash tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 314 -> 304 s, shuffle 1.67 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.74 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 411 -> 235 MB; at 6 GB of input CPU 916 -> 726 s, shuffle 10.07 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 4.42 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 342 -> 306 s, shuffle 1.65 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.73 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 411 -> 235 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from keelstream.functions.arrays import count_distinct_values, distinct_values
 from keelstream.functions.times import MICROS_PER_SECOND, utc_day
-from keelstream.operators.postbacks import HORIZON_SECONDS, installs, once_each
+from keelstream.operators.postbacks import HORIZON_SECONDS, installs, once_each, store_key
+from keelstream.operators.skew import last_salt
 
 
 def is_live(now: datetime) -> Column:
@@ -137,32 +138,57 @@ def repairs(postbacks: DataFrame, stored: DataFrame, as_of: datetime) -> DataFra
 def lifetimes(postbacks: DataFrame) -> DataFrame:
     """The periods in which each key was alive. An install after the expiry starts a new one.
 
-    No life can end within half a horizon, so each app's installs are first reduced to one
-    stretch per half horizon. The scan per key then has a few rows per app, however many installs
-    the device reported.
+    An ordinary device has too few installs to gain from reducing them, so they are shuffled once,
+    to the task that scans its key. A flooded device would overload that task. A sample finds such
+    devices, and their installs are first reduced to stretches by all tasks.
+    """
+    last = last_salt(postbacks.where(F.col("dev_id").isNotNull()), ["dev_id"])
+    flooded = F.lit(False) if last is None else last > 0
+    ordinary = installs(postbacks.where(~flooded).repartition(store_key()))
+    floods = installs(postbacks.where(flooded))
+    columns = ["store_key", "timestamp", "app_id", "expires_at"]
+    singles = once_each(ordinary, *columns, by_sorting=True).withColumns(
+        {"started_at": F.col("timestamp"), "postbacks": F.lit(1)}
+    )
+    return _lives(singles).union(_lives(_stretches(once_each(floods, *columns))))
+
+
+def _stretches(calls: DataFrame) -> DataFrame:
+    """Each app's installs as one stretch per half horizon, within which no life can end.
+
+    That leaves a few rows per app, however many installs the device reported.
     """
     half_horizon = F.floor(F.unix_seconds("timestamp") / (HORIZON_SECONDS // 2))
-    stretches = (
-        once_each(installs(postbacks), "store_key", "app_id", "timestamp", "expires_at")
-        .groupBy("store_key", "app_id", half_horizon)
-        .agg(
-            F.min("timestamp").alias("started_at"),
-            F.max("expires_at").alias("expires_at"),
-            F.count("*").alias("postbacks"),
-        )
+    return calls.groupBy("store_key", "app_id", half_horizon).agg(
+        F.min("timestamp").alias("started_at"),
+        F.max("expires_at").alias("expires_at"),
+        F.count("*").alias("postbacks"),
     )
+
+
+def _lives(stretches: DataFrame) -> DataFrame:
+    """Join each key's overlapping stretches into numbered lives.
+
+    A life's totals are the running totals at its last row. A grouped distinct count would need more
+    memory, for hash tables of all the (key, app) pairs in a task.
+    """
     in_order = Window.partitionBy("store_key").orderBy("started_at")
     alive_until = F.max("expires_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    by_app = Window.partitionBy("store_key", "life_no").orderBy("app_id")
     return (
         stretches.withColumn("born", F.coalesce(F.col("started_at") >= alive_until, F.lit(True)))
         .withColumn("life_no", F.count_if("born").over(in_order))
-        .groupBy("store_key", "life_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("expires_at").alias("expires_at"),
-            F.sum("postbacks").alias("postbacks"),
-            F.count_distinct("app_id").alias("app_count"),
+        .select(
+            "store_key",
+            "life_no",
+            F.min("started_at").over(by_app).alias("started_at"),
+            F.max("expires_at").over(by_app).alias("expires_at"),
+            F.sum("postbacks").over(by_app).alias("postbacks"),
+            F.dense_rank().over(by_app).cast("long").alias("app_count"),
+            F.lead("app_id").over(by_app).isNull().alias("is_last"),
         )
+        .where("is_last")
+        .drop("is_last")
     )
 
 

@@ -68,9 +68,16 @@ def in_range(postbacks: DataFrame, start: datetime | None, end: datetime) -> Dat
     return postbacks.where(within(F.col("timestamp"), start, end))
 
 
-def once_each(postbacks: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each postback, counting rows that were loaded twice once."""
-    return postbacks.select("postback_id", *columns).distinct()
+def once_each(postbacks: DataFrame, *columns: str, by_sorting: bool = False) -> DataFrame:
+    """The given columns of each postback, counting rows that were loaded twice once.
+
+    ``by_sorting`` needs no hash table, and a window over the first columns can reuse its order.
+    """
+    rows = postbacks.select("postback_id", *columns)
+    if not by_sorting:
+        return rows.distinct()
+    copy_no = F.row_number().over(Window.partitionBy(*columns, "postback_id").orderBy(F.lit(0)))
+    return rows.withColumn("_copy", copy_no).where(F.col("_copy") == 1).drop("_copy")
 
 
 def age_seconds(now: datetime) -> Column:

@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -77,6 +78,27 @@ def explained(rows):
     return printer.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+class Shuffle(NamedTuple):
+    columns: list[str]
+    rows: int
+
+
+def shuffles_run(result):
+    """Compute a result, and return the columns and the number of rows of each of its shuffles."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(list(node.schema().fieldNames()), written)
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def record(topic, partition, offset, batch_no, value=b"x", at=NOW):
     return (topic, partition, offset, None, value, at, batch_no)
 
