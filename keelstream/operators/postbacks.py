Shuffle device and app ids once in late_postbacks

Symptom: The long device and app ids of nearly every postback crossed three shuffles, although the daily counts do not need them and few pairs have a missed postback.
Evidence: On 909,000 postbacks (44 MB) the shuffles wrote 66, 54 and 54 MB, for 860,869, 846,038 and 806,871 rows.
Fix: The daily counts drop copies by postback id and a digest of the row, without the ids. Lost pairs come from one aggregation per pair, and only they and the missed postbacks are matched to days. Every side is reduced before its shuffle, and nothing is broadcast or cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 223 s, shuffle 1.75 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.00 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 874 -> 564 s, shuffle 10.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 6.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 282 -> 252 s, shuffle 1.71 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 1.00 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 134 MB.

@@ -120,28 +120,43 @@ def late_days(postbacks: DataFrame, load_delay_seconds: int = LOAD_DELAY_SECONDS
     """
     day = utc_day(F.col("timestamp"))
     loaded = (F.unix_date(day).cast("long") + 1) * SECONDS_PER_DAY + load_delay_seconds
-    pair = ["store_key", "app_id"]
-    all_missed = F.col("missed") == F.col("postbacks")
+    missed_at = F.when(F.unix_seconds("received_at") >= loaded, F.col("received_at"))
+    # Copies are known by their postback id. Should unlike rows share one, the digest keeps them
+    # apart, so the daily counts need not shuffle the long device and app ids.
+    digest = F.xxhash64("dev_id", "app_id", "timestamp", "received_at")
+    calls = installs(postbacks).withColumns({"day": day, "missed_at": missed_at, "digest": digest})
     return (
-        once_each(installs(postbacks), *pair, "timestamp", "received_at")
-        .groupBy(*pair, day.alias("day"))
-        .agg(
-            F.count("*").alias("postbacks"),
-            F.count_if(F.unix_seconds("received_at") >= loaded).alias("missed"),
-            F.max("received_at").alias("complete_at"),
-        )
-        .withColumn("lost", F.bool_and(all_missed).over(Window.partitionBy(*pair)))
+        once_each(calls, "digest", "day", "missed_at")
+        .unionByName(_days_of_lost_pairs(calls), allowMissingColumns=True)
         .groupBy("day")
         .agg(
-            F.sum("postbacks").alias("postbacks"),
-            F.sum("missed").alias("missed"),
-            F.count_if("lost").alias("lost_pairs"),
-            F.max("complete_at").alias("complete_at"),
+            F.count("digest").alias("postbacks"),
+            F.count("missed_at").alias("missed"),
+            F.count("lost").alias("lost_pairs"),
+            # If a day has missed postbacks, its last arrival is one of them.
+            F.max("missed_at").alias("complete_at"),
         )
         .where(F.col("missed") > 0)
     )
 
 
+def _days_of_lost_pairs(calls: DataFrame) -> DataFrame:
+    """One (day, lost) row for each day of each pair whose postbacks were all missed.
+
+    Both sides are reduced before they are shuffled, so a flooded pair gathers one row per day.
+    They meet in a window, which holds one sort in memory where a join would hold two.
+    """
+    pair = ["dev_id", "app_id"]
+    missed = F.col("missed_at").isNotNull()
+    lost_pairs = calls.groupBy(*pair).agg(F.bool_and(missed).alias("lost")).where("lost")
+    missed_days = calls.where(missed).select(*pair, "day").distinct()
+    return (
+        missed_days.unionByName(lost_pairs, allowMissingColumns=True)
+        .select("day", F.bool_or("lost").over(Window.partitionBy(*pair)).alias("lost"))
+        .where(F.col("lost") & F.col("day").isNotNull())
+    )
+
+
 def hot_keys(postbacks: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The keys that get at least one in ``one_in`` of all store calls, with their exact calls."""
     calls = installs(postbacks)
